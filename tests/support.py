@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,12 +51,13 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | Iterable[Seq
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """The same column names, types and rows as the statement gives."""
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> int:
+    """The same column names, types and rows as the statement gives. Returns the row count."""
     found, wanted = actual.toArrow(), run_sql(statement, data_dir)
     assert found.schema.names == wanted.schema.names, f"{found.schema} != {wanted.schema}"
     assert found.schema.types == wanted.schema.types, f"{found.schema} != {wanted.schema}"
     assert_rows(found, tuples(wanted))
+    return found.num_rows
 
 
 def write_files(folder: Path, files: Mapping[str, str]) -> str:
@@ -70,3 +73,9 @@ def data_files(folder: str | Path) -> dict[str, int]:
         str(path.relative_to(folder)): path.stat().st_mtime_ns
         for path in Path(folder).rglob("part-*")
     }
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()

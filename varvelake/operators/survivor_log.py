@@ -25,7 +25,6 @@ from varvelake.sources.storage import Folder
 from varvelake.sources.tables import write_table
 
 SIGN = "sign"
-MERGE_NUMBER = "merge_number"
 
 
 class SurvivorLog:
@@ -79,7 +78,7 @@ class SurvivorLog:
         return self.changes(since=self._last["published"])
 
     def current(self, where: Column | None = None) -> DataFrame:
-        """The survivors, each with the ``MERGE_NUMBER`` that brought it."""
+        """The current survivors, or those of them ``where`` a condition holds."""
         entries = self.entries() if where is None else self.entries().where(where)
         added = entries.where(F.col(SIGN) == 1).drop(SIGN)
         if len(self._live_paths()) == 1:
@@ -104,7 +103,7 @@ class SurvivorLog:
             write_table(self.current().withColumn(SIGN, F.lit(1)), self._path("base", self.merges))
             self._mark("based", self.merges)
         number = self.merges + 1
-        arrivals = survivors(rows, self.rule).withColumn(MERGE_NUMBER, F.lit(number))
+        arrivals = survivors(rows, self.rule)
         changes = self._contest(arrivals) if self.merges else arrivals.withColumn(SIGN, F.lit(1))
         self._schema = write_table(changes, self._path("changes", number)).schema
         self._mark("recorded", number)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,12 @@ from varvelake.plans.records import (
     latest_record_steps,
     latest_valid_record_steps,
 )
+from varvelake.sources.feeds import FEED_SCHEMAS, LOAD_ORDER
 from varvelake.sources.folders import TOP_LEVEL_JSON, read_folder
 from varvelake.sources.json_files import parse_json
 from varvelake.sources.parsed import FILE_ORDER, with_types
 from varvelake.sources.scratch import cached
+from varvelake.sources.snapshots import read_snapshots
 from varvelake.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -35,7 +38,12 @@ def publish_records(cleaned: DataFrame, trusted_path: str, report_dir: str) -> D
         return write_table(valid, trusted_path)
 
 
-def run_basic_transform(
+def _latest(records: DataFrame, arrival: Sequence[str], filter_first: bool) -> DataFrame:
+    steps = latest_valid_record_steps(arrival) if filter_first else latest_record_steps(arrival)
+    return clean(records.select(*RECORD_FIELDS, *arrival), steps).select(*RECORD_FIELDS)
+
+
+def transform_files(
     spark: SparkSession,
     raw_folder: str,
     trusted_path: str,
@@ -43,14 +51,25 @@ def run_basic_transform(
     pattern: str = TOP_LEVEL_JSON,
     filter_first: bool = False,
 ) -> DataFrame:
-    """Publish the latest record of each id from a folder of JSON snapshots.
+    """Publish the latest record of each id from a folder of JSON files.
 
     Broken files are skipped and listed under ``report_dir``. An id whose latest record is invalid
     is dropped, unless ``filter_first`` lets its latest valid record stand in.
     """
-    steps = latest_valid_record_steps if filter_first else latest_record_steps
     files = read_folder(spark, raw_folder, pattern)
     with cached(with_types(parse_json(files, RECORD_FIELDS), RECORD_FIELDS)) as parsed:
         records = set_rejects_aside(parsed, f"{report_dir}/rejects")
-        latest = clean(records, steps(FILE_ORDER)).select(*RECORD_FIELDS)
-        return publish_records(latest, trusted_path, report_dir)
+        return publish_records(_latest(records, FILE_ORDER, filter_first), trusted_path, report_dir)
+
+
+def transform_snapshots(
+    spark: SparkSession,
+    raw_dir: str,
+    trusted_path: str,
+    report_dir: str,
+    dataset: str,
+    filter_first: bool = False,
+) -> DataFrame:
+    """Do the same for the snapshots of ``dataset`` that the ingest has landed."""
+    landed = read_snapshots(spark, raw_dir, dataset, FEED_SCHEMAS["raw_records"])
+    return publish_records(_latest(landed, LOAD_ORDER, filter_first), trusted_path, report_dir)

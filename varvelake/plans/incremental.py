@@ -20,7 +20,7 @@ from varvelake.operators import features
 from varvelake.operators.cleaning import clean
 from varvelake.operators.dedup import KeepRule, keep_latest
 from varvelake.operators.kpis import daily_totals
-from varvelake.operators.survivor_log import MERGE_NUMBER, SurvivorLog
+from varvelake.operators.survivor_log import SurvivorLog
 from varvelake.plans import orders
 from varvelake.plans.lake import Lake
 from varvelake.plans.learning import SERIES_ORDER
@@ -114,7 +114,7 @@ class LatestRecords(IncrementalTable):
 class TrustedOrders(IncrementalTable):
     """The trusted table of clean orders, each in its own month however late it came."""
 
-    SCHEMA = f"{orders.ORDER_CONTRACT.schema}, {MERGE_NUMBER} int"
+    SCHEMA = f"{orders.ORDER_CONTRACT.schema}, loaded_at timestamp_ntz"
 
     def __init__(self, spark: SparkSession, lake: Lake):
         table = PartitionedTable(spark, lake.trusted, self.SCHEMA, orders.ORDER_PARTITIONS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varvelake.errors import MalformedRawData
-from varvelake.operators.joins import lookup
+from varvelake.operators.joins import lookup, measure_bytes
 from varvelake.sources.folders import PACKED_SCHEMA
 from varvelake.sources.parsed import records_of, rejects_of
 from varvelake.sources.scratch import cached, materialize
@@ -35,12 +35,14 @@ def land_distinct_files(fetched: DataFrame, packed_raw: str) -> DataFrame:
         )
     )
     new = digests.groupBy("digest").agg(F.min("file_path").alias("file_path"))
-    if Folder(spark, packed_raw).exists():
+    exists = Folder(spark, packed_raw).exists()
+    if exists:
         new = new.join(read_table(spark, packed_raw, _LANDED_SCHEMA), "digest", "left_anti")
     with cached(new):
-        lookup(fetched, new, "file_path", "inner").write.parquet(
-            packed_raw, mode="append", compression="zstd"
-        )
+        new_bytes = measure_bytes(new)
+        if new_bytes or not exists:
+            landing = lookup(fetched, new, "file_path", "inner", new_bytes)
+            landing.write.parquet(packed_raw, mode="append", compression="zstd")
     stored_as = read_table(spark, packed_raw, _LANDED_SCHEMA).select(
         "digest", F.col("file_path").alias("landed_as")
     )

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varvelake.errors import MissingInput
-from varvelake.operators.cleaning import clean
-from varvelake.plans.basic_transform import publish_records
+from varvelake.plans.basic_transform import transform_snapshots
 from varvelake.plans.lake import Lake, Stages
 from varvelake.plans.model import SeriesLayout, run_model
 from varvelake.plans.orders import ORDER_CONTRACT, ORDER_PARTITIONS, order_totals, trusted_orders
-from varvelake.plans.records import RECORD_FIELDS, latest_record_steps
 from varvelake.plans.serving import refresh_dashboard, write_report
-from varvelake.sources.feeds import FEED_SCHEMAS, LOAD_ORDER
+from varvelake.sources.feeds import FEED_SCHEMAS
 from varvelake.sources.snapshots import land_loads, read_snapshots
 from varvelake.sources.tables import read_table, write_table
 
@@ -35,9 +33,7 @@ def record_stages(
     """The record run. Each stage reads only what earlier stages stored, so it can run alone."""
 
     def transform() -> None:
-        landed = read_snapshots(spark, lake.raw, RECORD_SNAPSHOTS, FEED_SCHEMAS["raw_records"])
-        latest = clean(landed.select(*RECORD_FIELDS, *LOAD_ORDER), latest_record_steps())
-        publish_records(latest.select(*RECORD_FIELDS), lake.trusted, lake.reports)
+        transform_snapshots(spark, lake.raw, lake.trusted, lake.reports, RECORD_SNAPSHOTS)
 
     def model() -> None:
         run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, ONE_ROW_PER_ID, database)

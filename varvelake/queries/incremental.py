@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varvelake.operators.survivor_log import MERGE_NUMBER
 from varvelake.plans.incremental import HistoryFeatures, HistoryMart, LatestRecords, TrustedOrders
 from varvelake.plans.lake import Lake
 from varvelake.plans.orders import ORDER_CONTENT, ORDER_PARTITIONS, clean_orders
@@ -17,10 +16,13 @@ LATER_LOADS_START = "2025-01-01"
 _EARLIER = f"loaded_at < '{LATER_LOADS_START}'"
 
 
+def _is_later() -> Column:
+    return F.col("loaded_at") >= F.lit(LATER_LOADS_START).cast("timestamp_ntz")
+
+
 def _earlier_and_later(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, DataFrame]:
     rows = read_feed(spark, data_dir, feed)
-    is_earlier = F.col("loaded_at") < F.lit(LATER_LOADS_START).cast("timestamp_ntz")
-    return rows.where(is_earlier), rows.where(~is_earlier)
+    return rows.where(~_is_later()), rows.where(_is_later())
 
 
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,8 @@ def orders_merge_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, later = _earlier_and_later(spark, data_dir, "raw_orders")
     table = TrustedOrders(spark, Lake.temporary(spark))
     table.merge(earlier)
-    inserted = F.col(MERGE_NUMBER) == table.merge(later)
-    return table.read().withColumn("inserted", inserted).drop(MERGE_NUMBER)
+    table.merge(later)
+    return table.read().withColumn("inserted", _is_later()).drop("loaded_at")
 
 
 MERGED_ORDERS_SQL = f"""

@@ -13,7 +13,7 @@ from varvelake.operators.dedup import conflicting_keys, survivors
 from varvelake.operators.statistics import fill_with_median
 from varvelake.plans import orders, records
 from varvelake.plans.audited_transform import order_dataset, run_audited_transform
-from varvelake.plans.basic_transform import run_basic_transform
+from varvelake.plans.basic_transform import transform_files
 from varvelake.plans.lake import Lake
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import LOAD_ORDER, feed_path, read_feed
@@ -27,7 +27,7 @@ def transform_basic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the latest record per id from the JSON snapshots; no rows if the contract fails."""
     lake, raw_folder = Lake.temporary(spark), feed_path(data_dir, "record_files")
     try:
-        return run_basic_transform(spark, raw_folder, lake.trusted, lake.reports)
+        return transform_files(spark, raw_folder, lake.trusted, lake.reports)
     except DataRejected as stop:
         logger.error("nothing was published: %s", stop)
         return small_frame(spark, [], records.RECORD_CONTRACT.schema)

@@ -5,6 +5,7 @@ A file counts as a whole: one that is cut off gives no records, not even its com
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,15 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_TYPE_BY_FIRST_CHARACTER = {
+    "s": "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "{": "object",
+    "[": "array",
+}
 
 
 def _with_records(files: DataFrame, record_type: str, text: Column) -> DataFrame:
@@ -81,31 +91,32 @@ def file_inventory(files: DataFrame, pattern: str = TOP_LEVEL_JSON) -> DataFrame
     )
 
 
-def _sound_files(files: DataFrame, value_type: str) -> DataFrame:
-    """The well-formed files, with each record as a map of all its fields."""
-    parsed = _with_records(files, f"map<string, {value_type}>", F.col("file_text"))
-    return parsed.where(F.col("records").isNotNull())
-
-
-def _json_type(value: Column) -> Column:
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    json_types = F.expr(
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', "
-        "'OBJECT', 'object', 'ARRAY', 'array')"
-    )
-    return F.when(value.isNull(), "null").otherwise(
-        F.coalesce(F.try_element_at(json_types, spark_type), F.lit("number"))
-    )
+def _sound_files(files: DataFrame, text: Column) -> DataFrame:
+    """The well-formed files, with each record as a map of all its fields to their text."""
+    return _with_records(files, "map<string, string>", text).where(F.col("records").isNotNull())
 
 
 def field_census(files: DataFrame) -> DataFrame:
     """For every field name and JSON type found: in how many records, and in which files."""
+    # Parsed as text, 12 and "12" look alike. With an s put at the start of every string, names
+    # included, the first character of a value tells its type.
+    marked = F.regexp_replace("file_text", _JSON_STRING, '"s$1')
+
+    def typed_name(field: Column) -> Column:
+        types = F.from_json(F.lit(json.dumps(_TYPE_BY_FIRST_CHARACTER)), "map<string, string>")
+        first = F.substring(F.coalesce(field["value"], F.lit("null")), 1, 1)
+        json_type = F.coalesce(F.try_element_at(types, first), F.lit("number"))
+        return F.concat(json_type, F.lit(":"), field["key"])
+
+    typed_names = F.array_distinct(F.transform(F.map_entries("record"), typed_name))
+    parts = F.split("typed_name", ":s", 2)
     per_file = (
-        _sound_files(files, "variant")
+        _sound_files(files, marked)
         .select("file_path", F.explode("records").alias("record"))
-        .select("file_path", F.explode("record").alias("field_name", "value"))
-        .groupBy("file_path", "field_name", _json_type(F.col("value")).alias("json_type"))
+        .select("file_path", F.explode(typed_names).alias("typed_name"))
+        .groupBy("file_path", "typed_name")
         .count()
+        .withColumns({"json_type": parts[0], "field_name": parts[1]})
     )
     return per_file.groupBy("field_name", "json_type").agg(
         F.sum("count").alias("record_count"),
@@ -128,7 +139,7 @@ def check_columns(files: DataFrame, required: Sequence[str]) -> DataFrame:
     expected = F.lit(list(required))
     missing = F.array_except(expected, "present")
     return (
-        _sound_files(files, "string")
+        _sound_files(files, F.col("file_text"))
         .select(
             "file_path",
             F.size("records").cast("bigint").alias("record_count"),

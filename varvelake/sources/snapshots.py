@@ -67,9 +67,10 @@ def read_snapshots(
     paths = [f"{folder.path}/{name}.jsonl" for name in _landed_names(folder, dataset)]
     if not paths and not folder.exists(f"_{dataset}.ingested"):
         raise MissingInput(f"{raw_dir} holds no snapshot of '{dataset}'; run the ingest first")
-    snapshot_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    folder_name = F.substring_index(F.col("_metadata.file_path"), ".jsonl/", 1)
+    stamp = F.substring_index(folder_name, "_", -2)
     return (
         spark.read.options(mode="FAILFAST", **LOSSLESS_JSON_TIMES)
         .json(paths, schema)
-        .withColumn("snapshot", F.substring_index(snapshot_folder, ".jsonl", 1))
+        .withColumn("snapshot", F.concat(F.lit(f"{dataset}_"), stamp))
     )
