@@ -124,10 +124,9 @@ def _loose_orders(rng: random.Random) -> list[tuple]:
 
 def _raw_products(rng: random.Random) -> list[tuple]:
     texts = [None, "", "Z", "a", "～", "📦"]
-    return [
-        (rng.choice([None, 1, 1, 2, 3, 2**40]), *rng.choices(texts, k=2), rng.choice([None, LOADS[1]]))
-        for _ in range(60)
-    ] + [(4, None, None, None)]
+    keys, times = [None, 1, 1, 2, 3, 2**40], [None, LOADS[1]]
+    rows = [(rng.choice(keys), *rng.choices(texts, k=2), rng.choice(times)) for _ in range(60)]
+    return [*rows, (4, None, None, None)]
 
 
 def _trusted_series(rng: random.Random) -> list[tuple]:
@@ -200,7 +199,7 @@ def _order_files(rng: random.Random) -> dict[str, str]:
 
 
 CSV_FILES = {
-    "plain.csv": "id_pedido,ano,mes,categoria,regiao,valor\nA,2024,03,x,sul,1.5\nB,x,3.5,,\"\",1e\n",
+    "plain.csv": 'id_pedido,ano,mes,categoria,regiao,valor\nA,2024,03,x,sul,1.5\nB,x,3.5,,"",1e\n',
     "2024/01/reordered.csv": (
         '\ufeffvalor,"categoria",id_pedido,ano,mes,extra\r\n\r\n'
         '2,"a,""b""\r\n\r\nc", C ,2024,1,\\\r\n3,5" disk,D,2024,1,\r\n\r\n'

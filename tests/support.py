@@ -45,7 +45,8 @@ def _same(actual: object, expected: object) -> bool:
 def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows in any order, with floating-point values equal up to rounding."""
     found = sorted(tuples(actual), key=_sort_key)
-    wanted = sorted(tuples(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
+    listed = tuples(expected) if isinstance(expected, DataFrame) else expected
+    wanted = sorted(listed, key=_sort_key)
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

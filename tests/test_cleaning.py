@@ -20,10 +20,9 @@ from varvelake.operators.quality import attrition, discard_log, enforce_limit, q
 
 @pytest.fixture
 def rows(spark):
-    return spark.createDataFrame(
-        [(1, "a", 0.0), (2, "a", 2.0), (3, "a", 4.0), (4, "A", 5.0), (5, None, None), (6, None, 1.0)],
-        "n int, key string, x double",
-    )
+    values = [("a", 0.0), ("a", 2.0), ("a", 4.0), ("A", 5.0), (None, None), (None, 1.0)]
+    numbered = [(n, *value) for n, value in enumerate(values, start=1)]
+    return spark.createDataFrame(numbered, "n int, key string, x double")
 
 
 @pytest.fixture
@@ -45,7 +44,12 @@ def test_clean_rows_counts_and_labels_tell_the_same_story(rows, steps):
         assert_rows(account.rows, kept)
         assert_rows(
             attrition(account).drop("dropped_pct"),
-            [(1, "zero", 6, 5, 1), (2, "repeat", 5, 3, 2), (3, "negative", 3, 3, 0), (4, "spelling", 3, 2, 1)],
+            [
+                (1, "zero", 6, 5, 1),
+                (2, "repeat", 5, 3, 2),
+                (3, "negative", 3, 3, 0),
+                (4, "spelling", 3, 2, 1),
+            ],
         )
         assert_rows(
             discard_log(account),
@@ -75,7 +79,13 @@ def test_two_steps_cannot_share_a_reason(rows, steps):
 
 @pytest.mark.parametrize(
     ("total", "discarded", "passes"),
-    [(100, 30, True), (100, 31, False), (100_000, 30_005, True), (100_000, 30_006, False), (0, 0, False)],
+    [
+        (100, 30, True),
+        (100, 31, False),
+        (100_000, 30_005, True),
+        (100_000, 30_006, False),
+        (0, 0, False),
+    ],
 )
 def test_the_guardrail_compares_the_rounded_share(spark, total, discarded, passes):
     account = audit(spark.range(total), [Discard("low", F.col("id") < discarded)])
@@ -88,7 +98,8 @@ def test_the_guardrail_compares_the_rounded_share(spark, total, discarded, passe
 
 
 def test_ties_in_the_order_are_settled_by_content_not_by_partitioning(spark):
-    tied = spark.createDataFrame([("k", 1, name) for name in "cadb"], "key string, n int, name string")
+    copies = [("k", 1, name) for name in "cadb"]
+    tied = spark.createDataFrame(copies, "key string, n int, name string")
     for partitions in (1, 3):
         latest = survivors(tied.repartition(partitions), keep_latest(["key"], ["n"]), "copies")
         assert_rows(latest, [("k", 1, "d", 4)])

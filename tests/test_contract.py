@@ -29,7 +29,8 @@ CONTRACT = Contract(
 
 @pytest.fixture
 def table(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), "n int, id string, kind string, valor double")
+    schema = "n int, id string, kind string, valor double"
+    return lambda *rows: spark.createDataFrame(list(rows), schema)
 
 
 def test_valid_rows_are_converted_and_keep_extra_columns(table):
@@ -38,7 +39,9 @@ def test_valid_rows_are_converted_and_keep_extra_columns(table):
 
 
 def test_every_failure_of_every_row_is_listed(table):
-    rows = table((1, "0", None, -1.0), (2, "x", "zz", 0.0), (3, "NaN", "a", 1.0), (4, "4", "a", 1.0))
+    rows = table(
+        (1, "0", None, -1.0), (2, "x", "zz", 0.0), (3, "NaN", "a", 1.0), (4, "4", "a", 1.0)
+    )
     assert_rows(
         CONTRACT.failure_cases(rows, ["n"]),
         [

@@ -1,10 +1,10 @@
 from __future__ import annotations
 
-import bisect
 import random
 import statistics
 from datetime import date, datetime
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,8 +24,10 @@ def evaluate(spark):
 
 def test_strip_and_title_case_agree_with_python(evaluate):
     rng = random.Random(0)
-    alphabet = "aZçÃßǆªﬁя1_'-中📦\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}" * 3 + text.WHITE_SPACE
+    characters = "aZçÃßǆªﬁя1_'-中📦\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}"
+    alphabet = characters * 3 + text.WHITE_SPACE
     texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 9))) for _ in range(3_000)]
+    texts += ["a_ b", "a__  _b_", "_ ", "$0 a\\b"]
     assert evaluate(text.strip, [*texts, None]) == [*map(str.strip, texts), None]
     assert evaluate(text.title_case, [*texts, None]) == [*map(str.title, texts), None]
 
@@ -51,7 +53,8 @@ def test_long_texts_are_processed_whole(evaluate):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_convert(evaluate, configure, ansi, source, target, round_fractions, cases):
     configure("spark.sql.ansi.enabled", ansi)
-    converted = evaluate(lambda x: numbers.convert(x, source, target, round_fractions), cases, source)
+    convert = partial(numbers.convert, source=source, target=target)
+    converted = evaluate(partial(convert, round_fractions=round_fractions), cases, source)
     assert converted == list(cases.values())
 
 
@@ -82,15 +85,6 @@ def test_load_stamps_ignore_the_session_zone(evaluate, configure):
     assert evaluate(dates.load_time_in_path, paths) == [skipped_hour, None, None]
 
 
-@pytest.mark.parametrize("length", [0, 1, 7, 8, 9])
-def test_binary_search(evaluate, length):
-    ascending = [number // 2 * 2 for number in range(length)]
-    probes = range(-1, length + 1)
-    constant = arrays.number_array(ascending, "int")
-    found = evaluate(lambda x: arrays.count_at_most(constant, length, x), probes, "int")
-    assert found == [bisect.bisect_right(ascending, probe) for probe in probes]
-
-
 def test_array_summaries(evaluate):
     series = [[1.0], [1.0, 4.0], [1.0, 2.0, 9.0], [0.1] * 7]
     assert evaluate(arrays.array_mean, series, "array<double>") == [1.0, 2.5, 4.0, 0.1]

@@ -36,10 +36,18 @@ each_table = pytest.mark.parametrize(
 
 
 def load(spark, month, *records):
-    rows = [(100 * month + n, datetime(2025, month, 1), *record, None, None) for n, record in enumerate(records)]
+    loaded_at = datetime(2025, month, 1)
+    rows = [(100 * month + n, loaded_at, *record, None, None) for n, record in enumerate(records)]
     return spark.createDataFrame(rows, FEED_SCHEMAS["raw_records"])
 
 
+def order_load(spark, day, *keys):
+    """Valid orders of one month, whose amount tells the day they were loaded on."""
+    loaded_at, content = datetime(2025, 1, day), (2024, 10, "x", None, float(day), None, None)
+    rows = [(100 * day + n, loaded_at, key, *content) for n, key in enumerate(keys)]
+    return spark.createDataFrame(rows, FEED_SCHEMAS["raw_orders"])
+
+
 def rebuilt(spark, kind, rows):
     table = kind(spark, Lake.temporary(spark))
     table.merge(rows)
@@ -72,7 +80,9 @@ def test_merging_the_same_rows_again_touches_no_file(spark, awkward_dir, lake, k
 
 
 @each_table
-def test_the_next_merge_repairs_an_interrupted_one(spark, awkward_dir, lake, monkeypatch, kind, feed):
+def test_the_next_merge_repairs_an_interrupted_one(
+    spark, awkward_dir, lake, monkeypatch, kind, feed
+):
     rows = read_feed(spark, awkward_dir, feed)
     first, second, third = (rows.where(F.col(rows.columns[0]) % 3 == part) for part in range(3))
     kind(spark, lake).merge(first)
@@ -98,13 +108,16 @@ def test_a_failed_merge_leaves_the_table_readable(spark, lake):
     with pytest.raises(PySparkException):
         table.merge(later.withColumn("valor", F.expr("if(id > 0, raise_error('stop'), valor)")))
     assert_rows(table.read(), before)
-    assert_rows(table.merge_and_compare(later), [(1, "updated", 6.0, "2024-02-01", 5.0, "2024-01-01")])
+    changes = table.merge_and_compare(later)
+    assert_rows(changes, [(1, "updated", 6.0, "2024-02-01", 5.0, "2024-01-01")])
 
 
 def test_a_late_older_record_does_not_revive_a_deleted_id(spark, lake):
     table = LatestRecords(spark, lake)
-    assert table.merge_and_compare(load(spark, 1, (1, 5.0, "2024-01-01"))).first().action == "inserted"
-    assert table.merge_and_compare(load(spark, 2, (1, -1.0, "2024-03-01"))).first().action == "deleted"
+    changes = table.merge_and_compare(load(spark, 1, (1, 5.0, "2024-01-01")))
+    assert changes.first().action == "inserted"
+    changes = table.merge_and_compare(load(spark, 2, (1, -1.0, "2024-03-01")))
+    assert changes.first().action == "deleted"
     table.merge(load(spark, 3, (1, 7.0, "2024-02-01")))
     assert table.read().isEmpty()
 
@@ -122,6 +135,38 @@ def test_a_late_order_rewrites_only_its_own_month(spark, awkward_dir, lake):
     assert {name.rpartition("/")[0] for name, _ in changed} == {"ano=2024/mes=10"}
 
 
+def test_new_orders_are_appended_until_a_compaction_is_due(spark, lake, monkeypatch):
+    monkeypatch.setattr(TrustedOrders, "COMPACT_EVERY", 3)
+    table = TrustedOrders(spark, lake)
+    table.merge(order_load(spark, 1, "A"))
+    first_files = data_files(lake.trusted)
+    table.merge(order_load(spark, 2, "A", "B"))
+    assert first_files.items() < data_files(lake.trusted).items()
+    table.merge(order_load(spark, 3, "C"))
+    assert len(data_files(lake.trusted)) == 1
+    assert_rows(table.read().select("id_pedido", "valor"), [("A", 1.0), ("B", 2.0), ("C", 3.0)])
+
+
+def test_an_append_that_was_not_acknowledged_is_not_repeated(spark, lake, monkeypatch):
+    def stop(_log):
+        raise InterruptedError
+
+    TrustedOrders(spark, lake).merge(order_load(spark, 1, "A"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SurvivorLog, "mark_published", stop)
+        TrustedOrders(spark, lake).merge(order_load(spark, 2, "B"))
+    restarted = TrustedOrders(spark, lake)
+    restarted.merge(order_load(spark, 2, "B"))
+    assert_rows(restarted.read().select("id_pedido"), [("A",), ("B",)])
+
+
+def test_an_earlier_delivery_that_comes_late_replaces_the_stored_order(spark, lake):
+    table = TrustedOrders(spark, lake)
+    table.merge(order_load(spark, 2, "A", "B"))
+    table.merge(order_load(spark, 1, "A"))
+    assert_rows(table.read().select("id_pedido", "valor"), [("A", 1.0), ("B", 2.0)])
+
+
 def test_a_day_that_loses_its_last_fact_leaves_totals_and_dimension(spark, lake):
     mart = HistoryMart(spark, lake)
     mart.merge(load(spark, 1, (1, 5.0, "2023-01-01"), (1, 6.0, "2024-01-07")))

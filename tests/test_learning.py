@@ -96,4 +96,7 @@ def test_a_constant_series_is_forecast_exactly(spark):
 def test_clipping_logs_what_each_pass_discards(spark, lake, caplog):
     with caplog.at_level(logging.INFO, "varvelake"):
         learning.write_outliers(series(spark, [1] * 30 + [50, 9_000, 9_001]), lake.quarantine)
-    assert caplog.messages == ["clipping round 1 discarded 2 rows", "clipping round 2 discarded 1 rows"]
+    assert caplog.messages == [
+        "clipping round 1 discarded 2 rows",
+        "clipping round 2 discarded 1 rows",
+    ]

@@ -18,15 +18,21 @@ from varvelake.sources.scratch import materialize
 
 
 @pytest.mark.parametrize("database", [None, "analytics"])
-def test_the_star_schema_is_named_for_sql_and_replaced_on_a_rerun(spark, awkward_dir, lake, database):
-    trusted_path, prefix = feed_path(awkward_dir, "trusted_series"), f"{database}." if database else ""
+def test_the_star_schema_is_named_for_sql_and_replaced_on_a_rerun(
+    spark, awkward_dir, lake, database
+):
+    trusted_path = feed_path(awkward_dir, "trusted_series")
+    prefix = f"{database}." if database else ""
     for _ in range(2):
         model.build_star_schema(spark, trusted_path, lake.mart, database=database)
-    joined = spark.sql(f"SELECT * FROM {prefix}fato_principal LEFT JOIN {prefix}dim_tempo USING (data)")
+    joined = spark.sql(
+        f"SELECT * FROM {prefix}fato_principal LEFT JOIN {prefix}dim_tempo USING (data)"
+    )
     assert joined.count() == spark.table(f"{prefix}trusted").count()
     assert joined.where("NOT ano <=> year(data)").isEmpty()
 
-    dictionary = model.write_dictionary(spark, lake.reports, ["absent", "dim_tempo"], database)
+    paths = {name: f"{lake.mart}/{name}" for name in ("absent", "dim_tempo")}
+    dictionary = model.write_dictionary(spark, paths, lake.reports)
     assert {row.table_name for row in dictionary.collect()} == {"dim_tempo"}
 
 
@@ -69,13 +75,16 @@ def test_surrogate_keys_are_unique_referenced_and_stable(spark, awkward_dir, lak
     catalogue = read_feed(spark, awkward_dir, "raw_products")
 
     def keys(star):
-        region, product = star.region.select("regiao", "regiao_sk"), star.product.select("id_produto", "produto_sk")
+        region = star.region.select("regiao", "regiao_sk")
+        product = star.product.select("id_produto", "produto_sk")
         return dict(tuples(region) + tuples(product))
 
-    early = keys(build_order_star(orders.where("regiao = 'SUL'"), catalogue.where("id_produto = 3"), lake.mart))
+    one_region, one_product = orders.where("regiao = 'SUL'"), catalogue.where("id_produto = 3")
+    early = keys(build_order_star(one_region, one_product, lake.mart))
     star = build_order_star(orders, catalogue, lake.mart)
     assert early and early.items() < keys(star).items()
-    for key, dimension in [("data", star.time), ("regiao_sk", star.region), ("produto_sk", star.product)]:
+    dimensions = {"data": star.time, "regiao_sk": star.region, "produto_sk": star.product}
+    for key, dimension in dimensions.items():
         assert dimension.select(key).dropna().distinct().count() == dimension.count()
         assert star.fact.dropna(subset=key).join(dimension, key, "left_anti").isEmpty()
 

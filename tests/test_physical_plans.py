@@ -7,7 +7,9 @@ import re
 import pytest
 
 from tests.support import physical_plan
+from varvelake.plans.model import feature_rows
 from varvelake.queries import dashboard, features, quality, raw, trusted
+from varvelake.sources.feeds import read_feed
 
 
 @pytest.fixture
@@ -61,3 +63,18 @@ def test_a_quarter_is_read_from_its_own_partitions(plan_of):
 @pytest.mark.parametrize("query", [raw.raw_union_by_name, raw.raw_file_inventory])
 def test_each_json_file_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json(") == 1
+
+
+@pytest.mark.parametrize(
+    "query", [trusted.normalize_strings, features.moving_average_7, features.value_rank_approx]
+)
+@pytest.mark.usefixtures("as_if_huge")
+def test_no_lambda_is_interpreted_for_every_row(plan_of, query):
+    assert "lambdafunction" not in plan_of(query)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_features_are_computed_once_even_if_the_ranks_are_too_many_to_broadcast(spark, awkward_dir):
+    plan = physical_plan(feature_rows(read_feed(spark, awkward_dir, "trusted_series")))
+    assert nodes(plan, "SortMergeJoin") == 1 and plan.count("avg(valor") == 1
+    assert "SinglePartition" not in plan

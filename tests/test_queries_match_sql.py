@@ -11,6 +11,7 @@ from varvelake.queries import dashboard, features, incremental, mart, quality, r
 
 STATED = [
     (raw.ingest_raw_snapshots, raw.LANDED_RECORDS_SQL),
+    (raw.ingest_load_novelty, raw.LOAD_NOVELTY_SQL),
     (raw.ingest_skip_repeats, raw.LANDED_FILES_SQL),
     (raw.raw_json_scan, raw.SNAPSHOT_RECORDS_SQL),
     (raw.raw_file_inventory, raw.FILE_INVENTORY_SQL),
@@ -59,6 +60,7 @@ STATED = [
     (features.raw_to_feature_store, features.HISTORY_FEATURES_SQL),
     (features.features_by_segment, features.SEGMENT_FEATURES_SQL),
     (features.features_calendar_days, features.CALENDAR_FEATURES_SQL),
+    (features.series_coverage, features.CALENDAR_COVERAGE_SQL),
     (features.outlier_discard_rounds, features.CLIPPED_OUTLIERS_SQL),
     (features.forecast_feature_rollout, features.ROLLED_FORECAST_SQL),
     (incremental.partition_overwrite, incremental.OVERWRITTEN_ORDERS_SQL),

@@ -62,7 +62,8 @@ def test_missing_raw_files_stop_the_run(spark, tmp_path):
 
 
 def test_a_broken_json_file_gives_no_records_and_is_listed(spark, tmp_path):
-    broken = ['[{"id": 1}, {"id"', '[{"id": 1},]', '[{"id": NaN}]', '[{"id": 01}]', '[{}] x', "[],[]"]
+    broken = ['[{"id": 1}, {"id"', '[{"id": 1},]', '[{"id": NaN}]', '[{"id": 01}]']
+    broken += ["[{}] x", "[],[]"]
     files = {f"{number}.json": text for number, text in enumerate(broken)}
     parsed = parse_json(packed(spark, {**files, "good.json": '[{"b": 2, "id": 1}, {}]'}), ["id"])
     rejects_path = str(tmp_path / "rejects")
@@ -75,7 +76,8 @@ def test_a_broken_json_file_gives_no_records_and_is_listed(spark, tmp_path):
 
 def test_the_census_counts_a_repeated_field_once_per_record(spark):
     census = field_census(packed(spark, {"a.json": '[{"x": 1, "x": 2, "y": {"z": 1, "z": 2}}]'}))
-    assert_rows(census.drop("first_file", "last_file"), [("x", "number", 1, 1), ("y", "object", 1, 1)])
+    counts = census.drop("first_file", "last_file")
+    assert_rows(counts, [("x", "number", 1, 1), ("y", "object", 1, 1)])
 
 
 def _parse_with_python(files):
@@ -148,6 +150,16 @@ def test_an_interrupted_landing_is_completed_by_the_next(spark, lake, monkeypatc
     assert_rows(read_snapshots(spark, lake.raw, "dataset", LOAD_SCHEMA).drop("snapshot"), loads)
 
 
+def test_a_load_scattered_over_many_tasks_does_not_land_as_tiny_files(spark, lake):
+    loads = spark.range(0, 400, numPartitions=20).selectExpr(
+        "id", "make_timestamp_ntz(1969, 12, 31, 23, 59, 58.5 + id % 2) AS loaded_at"
+    )
+    assert land_loads(loads, lake.raw, "dataset") == 400
+    snapshots = sorted(name.partition("/")[0] for name in data_files(lake.raw))
+    assert snapshots == ["dataset_19691231_235958.jsonl", "dataset_19691231_235959.jsonl"]
+    assert_rows(read_snapshots(spark, lake.raw, "dataset", loads.schema).drop("snapshot"), loads)
+
+
 def test_load_times_default_to_now_but_may_not_be_null(spark, lake):
     assert land_loads(spark.range(5), lake.raw, "dataset") == 5
     assert len(list(Path(lake.raw).glob("dataset_*.jsonl"))) == 1
@@ -165,4 +177,5 @@ def test_each_distinct_text_is_landed_once(spark, tmp_path):
 
     report = land_distinct_files(packed(spark, {"a.json": "[]", "e.json": ""}), raw_folder)
     assert_rows(report, [("a.json", False, "b.json", 2), ("e.json", True, "e.json", 0)])
-    assert_rows(read_folder(spark, raw_folder), [("b.json", "[]"), ("d.json", "[ ]"), ("e.json", "")])
+    stored = read_folder(spark, raw_folder)
+    assert_rows(stored, [("b.json", "[]"), ("d.json", "[ ]"), ("e.json", "")])

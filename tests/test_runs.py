@@ -10,12 +10,14 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_feeds import write_feeds
-from tests.support import assert_rows, data_files, tuples, write_files
+from tests.support import assert_matches_sql, assert_rows, data_files, tuples, write_files
 from varvelake.cli import main
 from varvelake.errors import MissingInput
 from varvelake.plans.lake import run_stages
-from varvelake.plans.medallion import DASHBOARD_SERIES, MONTHLY_ORDERS, order_stages
+from varvelake.plans.medallion import MONTHLY_ORDERS, order_stages
 from varvelake.plans.orders import ORDER_PARTITIONS, clean_orders, order_totals
+from varvelake.plans.reports import DASHBOARD_SERIES, DATA_DICTIONARY, RECONCILIATION, STATISTICS
+from varvelake.queries import features, mart
 from varvelake.sources.feeds import feed_path, read_feed
 from varvelake.sources.tables import write_table
 
@@ -60,7 +62,8 @@ def test_a_partly_written_layer_is_never_read_and_then_replaced(spark, awkward_d
 
 def test_a_repeated_run_leaves_the_same_contents(spark, awkward_dir, lake):
     def contents():
-        tables = [f"{lake.reports}/{name}" for name in (DASHBOARD_SERIES, "statistics", "data_dictionary")]
+        names = (DASHBOARD_SERIES, STATISTICS, DATA_DICTIONARY)
+        tables = [f"{lake.reports}/{name}" for name in names]
         return {path: spark.read.parquet(path).toArrow() for path in [lake.trusted, *tables]}
 
     command = ["run", lake.root, "--source", feed_path(awkward_dir, "raw_records")]
@@ -74,7 +77,8 @@ def test_a_repeated_run_leaves_the_same_contents(spark, awkward_dir, lake):
 
 
 def test_a_broken_contract_stops_all_later_stages(spark, tmp_path, lake):
-    data_dir = write_feeds(tmp_path, {"raw_records": [(1, datetime(2024, 1, 1), 0, 1.0, "2024-01-01")]})
+    record_with_id_0 = (1, datetime(2024, 1, 1), 0, 1.0, "2024-01-01")
+    data_dir = write_feeds(tmp_path, {"raw_records": [record_with_id_0]})
     assert main(["run", lake.root, "--source", feed_path(data_dir, "raw_records")]) == 1
     assert {path.name for path in Path(lake.root).iterdir()} == {"raw", "reports", "state"}
 
@@ -103,6 +107,9 @@ def test_the_exit_status_tells_whether_a_transform_published(spark, tmp_path, la
     assert main([*audit, "--pattern", "compras_*.json"]) == 1
     assert main(audit) == 1
     assert "discarded 50.00%" in caplog.text and not Path(lake.trusted).exists()
+    assert main(["document", lake.reports]) == 0
+    report = Path(lake.reports, "quality_report.md").read_text()
+    assert "REPROVADO" in report and "| 1 | duplicata por id_pedido | 1 | 50.0 |" in report
     assert main([*audit, "--limit-pct", "50"]) == 0
     assert spark.read.parquet(lake.trusted).count() == 1
 
@@ -113,3 +120,45 @@ def test_batch_merges_and_streams_can_feed_the_same_table(spark, awkward_dir, la
     merged = data_files(lake.trusted)
     assert main(["stream", source, lake.root, "--job", "trusted-orders"]) == 0
     assert data_files(lake.trusted) == merged != {}
+
+
+def test_the_history_run_ends_in_features_and_balanced_layers(spark, awkward_dir, lake):
+    source = feed_path(awkward_dir, "raw_records")
+    assert main(["run", lake.root, "--history", "--source", source]) == 0
+    stored_features = spark.read.parquet(lake.features)
+    assert assert_matches_sql(stored_features, features.HISTORY_FEATURES_SQL, awkward_dir) > 0
+    balance = spark.read.parquet(f"{lake.reports}/{RECONCILIATION}")
+    assert assert_matches_sql(balance, mart.LAYER_BALANCE_SQL, awkward_dir) > 0
+
+    assert main(["document", lake.reports]) == 0
+    documents = {path.name: path.read_text() for path in Path(lake.reports).glob("*.md")}
+    assert documents.keys() == {"data_dictionary.md", "report.md"}
+    assert "| dim_tempo | dia_semana | 5 | bigint |" in documents["data_dictionary.md"]
+
+
+def test_orders_go_through_the_quarantine_into_a_star(spark, awkward_dir, lake, capsys):
+    source, catalogue = feed_path(awkward_dir, "raw_orders"), feed_path(awkward_dir, "raw_products")
+    assert main(["quarantine", source, lake.trusted, lake.quarantine]) == 0
+    assert main(["star", lake.trusted, catalogue, lake.mart]) == 0
+    facts = spark.read.parquet(f"{lake.mart}/fato_pedidos").select("id_pedido", "id_produto")
+    statement = f"SELECT id_pedido, id_produto FROM ({mart.ORDER_FACTS_SQL})"
+    assert assert_matches_sql(facts, statement, awkward_dir) > 0
+    assert "duplicata por id_pedido" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "feed", "outputs", "options"),
+    [
+        ("gate", "raw_orders", ["trusted", "verdicts"], ["--limit-pct", "40"]),
+        ("profile", "raw_products", ["profile"], []),
+        ("profile", "raw_products", ["profile"], ["--approximate"]),
+        ("outliers", "trusted_series", ["outliers"], []),
+        ("forecast", "trusted_series", ["model", "scores"], ["--holdout-start", "2025-01-01"]),
+    ],
+)
+def test_commands_store_their_results(
+    spark, awkward_dir, tmp_path, command, feed, outputs, options
+):
+    paths = [str(tmp_path / name) for name in outputs]
+    assert main([command, feed_path(awkward_dir, feed), *paths, *options]) == 0
+    assert not any(spark.read.parquet(path).isEmpty() for path in paths)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import random
 from datetime import datetime, timedelta
 
@@ -14,6 +15,7 @@ from varvelake import settings
 from varvelake.operators.features import nulls_last, temporal_columns, with_temporal_features
 from varvelake.operators.joins import lookup, measure_bytes
 from varvelake.operators.ranking import with_global_rank, with_running_totals
+from varvelake.operators.search import with_count_at_most
 from varvelake.operators.skew import IS_CONTEXT, SLICE, cut_into_slices, hot_key_test
 from varvelake.sources.scratch import materialize
 
@@ -33,13 +35,22 @@ def skewed(spark):
     return materialize(spark.createDataFrame(rows, schema))
 
 
+@pytest.mark.parametrize("length", [0, 1, 7, 8, 9, 5_000])
+def test_binary_search(spark, length):
+    ascending = [number // 2 * 2 for number in range(length)]
+    found = with_count_at_most(spark.range(-1, length + 1), "id", list(map(str, ascending)), "n")
+    expected = [(probe, bisect.bisect_right(ascending, probe)) for probe in range(-1, length + 1)]
+    assert_rows(found.where("n >= 0"), expected)
+
+
 @pytest.mark.parametrize("shuffle_width", [8, 40, 400])
 @pytest.mark.usefixtures("as_if_huge")
 def test_sliced_windows_equal_a_plain_window(skewed, configure, shuffle_width):
     configure("spark.sql.shuffle.partitions", shuffle_width)
     configure(settings.MIN_SLICE_ROWS, 1)
     order = [*nulls_last(F.col("text")), "moment", "n"]
-    plain = skewed.withColumns(temporal_columns(Window.partitionBy("key").orderBy(*order), ["key"], "n"))
+    window = Window.partitionBy("key").orderBy(*order)
+    plain = skewed.withColumns(temporal_columns(window, ["key"], "n"))
     assert_rows(with_temporal_features(skewed, ["key"], order, "n"), plain)
 
 
@@ -64,15 +75,31 @@ def test_only_hot_keys_count_as_hot(skewed):
     assert hot_key_test(skewed, "n") is None
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.usefixtures("as_if_huge")
-def test_a_large_lookup_table_is_broadcast_only_for_hot_keys(spark, skewed, how):
+def test_a_large_lookup_table_is_shuffled_and_only_the_hot_keys_broadcast(spark, skewed, how):
     table = spark.range(1, 200).selectExpr("int(id) AS key", "repeat('x', id) AS name")
     joined = lookup(skewed, table, "key", how)
     assert "SortMergeJoin" in physical_plan(joined) and "BroadcastHashJoin" in physical_plan(joined)
     assert_rows(joined, skewed.join(table, "key", how).select(joined.columns))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_shuffled_lookup_spreads_identical_rows_over_the_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    joined = lookup(rows, spark.range(90_000).selectExpr("id AS key", "-id AS found"), "key")
+    assert joined.where("found = -key").count() == 90_000
+    tasks = joined.select("key", F.spark_partition_id().alias("task"))
+    shares = [row[1] for row in tasks.where("key = 7").groupBy("task").count().collect()]
+    assert len(shares) > 3 and max(shares) < sum(shares) / 2
+
+
+def test_a_lookup_refuses_keys_of_different_types(spark, skewed):
+    with pytest.raises(TypeError, match="same types for key"):
+        lookup(skewed, spark.range(3).toDF("key"), "key")
+
+
 def test_lookup_tables_are_measured_uncompressed(spark):
     table = materialize(spark.range(100).selectExpr("id", "repeat('é', 5000) AS text", "array(id)"))
     assert 1_000_000 < measure_bytes(table) < 1_010_000
@@ -82,7 +109,8 @@ def test_lookup_tables_are_measured_uncompressed(spark):
 def test_running_totals_equal_a_global_window(skewed):
     totals = with_running_totals(skewed, ["key", "n"], {"place": F.lit(1), "total": F.col("n")})
     everything = Window.orderBy("key", "n")
-    assert_rows(totals, skewed.select("*", F.row_number().over(everything), F.sum("n").over(everything)))
+    naive = skewed.select("*", F.row_number().over(everything), F.sum("n").over(everything))
+    assert_rows(totals, naive)
 
 
 @pytest.mark.parametrize("condition", ["true", "value = 5", "value IS NULL", "false"])

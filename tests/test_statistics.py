@@ -49,7 +49,8 @@ def data_dir(request):
 
 def test_approximate_quartiles_are_within_a_thousandth(spark, data_dir):
     facts = dashboard.FACTS_WITH_CALENDAR_SQL
-    by_year = f"SELECT ano, list(valor) FROM ({facts}) WHERE ano > 0 AND NOT isnan(valor) GROUP BY 1"
+    usable = f"SELECT * FROM ({facts}) WHERE ano > 0 AND NOT isnan(valor)"
+    by_year = f"SELECT ano, list(valor) FROM ({usable}) GROUP BY ano"
     years = dict(tuples(run_sql(by_year, data_dir)))
     estimates = dashboard.report_quartiles_approx(spark, data_dir).collect()
     assert sorted(row.ano for row in estimates) == sorted(years)

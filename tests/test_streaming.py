@@ -23,12 +23,15 @@ def merging(kind):
     return lambda spark, lake: MergeStream(lake, kind(spark, lake))
 
 
+record_files = partial(RawFileStream, fields=RECORD_FIELDS)
+record_monitor = partial(ContractMonitor, contract=RECORD_CONTRACT)
+
 JOBS = {
-    "files": (partial(RawFileStream, fields=RECORD_FIELDS), "record_files", streams.ARRIVED_RECORDS_SQL),
+    "files": (record_files, "record_files", streams.ARRIVED_RECORDS_SQL),
     "records": (merging(LatestRecords), "raw_records", streams.LATEST_RECORDS_SQL),
     "orders": (merging(TrustedOrders), "raw_orders", streams.TRUSTED_ORDERS_SQL),
     "features": (merging(LatestFeatures), "trusted_series", streams.NEWEST_FEATURES_SQL),
-    "contract": (partial(ContractMonitor, contract=RECORD_CONTRACT), "raw_records", streams.LOAD_VIOLATIONS_SQL),
+    "contract": (record_monitor, "raw_records", streams.LOAD_VIOLATIONS_SQL),
     "quality": (QualityMonitor, "raw_orders", streams.LOAD_DISCARDS_SQL),
     "series": (DailySeries, "trusted_series", streams.DAILY_TOTALS_SQL),
 }
@@ -78,5 +81,6 @@ def test_a_running_stream_picks_up_files_and_lists_broken_ones(spark, tmp_path,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(job.catch_up(stream_folder(spark, str(inbox))), [("a.json", 1, 1), ("b.json", 1, 1)])
+    stored = job.catch_up(stream_folder(spark, str(inbox)))
+    assert_rows(stored, [("a.json", 1, 1), ("b.json", 1, 1)])
     assert_rows(job.rejected_files().select("file_path"), [("cut.json",)])

@@ -23,7 +23,8 @@ def records(*rows):
 
 def orders(*changes):
     usual = {"ano": 2024, "mes": 1, "categoria": " livros", "valor": 1}
-    return json.dumps([{"id_pedido": f"P{n}", **usual, **change} for n, change in enumerate(changes)])
+    rows = [{"id_pedido": f"P{n}", **usual, **change} for n, change in enumerate(changes)]
+    return json.dumps(rows)
 
 
 @pytest.fixture
@@ -52,7 +53,7 @@ def test_an_invalid_newest_record_erases_its_id_unless_filtered_first(basic):
 
 def test_a_broken_contract_leaves_the_trusted_table_untouched(spark, lake, basic):
     basic({"a.json": records((1, 5, "2024-01-01")), "cut.json": "[{"})
-    assert [row[0] for row in spark.read.parquet(f"{lake.reports}/rejects").collect()] == ["cut.json"]
+    assert_rows(spark.read.parquet(f"{lake.reports}/rejects").select("file_path"), [("cut.json",)])
     published = data_files(lake.trusted)
     with pytest.raises(ContractViolation):
         basic({"b.json": records((0, 1, "2024-01-01"), (2, 1, None))})
@@ -64,12 +65,14 @@ def test_a_broken_contract_leaves_the_trusted_table_untouched(spark, lake, basic
 
 
 def test_the_audited_transform_publishes_partitions_and_a_report(spark, lake, audited):
-    files = {"a.json": orders({}, {"id_pedido": "P0", "valor": 9}, {"mes": "02"}, {}, {"ano": 2019.6})}
+    repeat = {"id_pedido": "P0", "valor": 9}
+    files = {"a.json": orders({}, repeat, {"mes": "02"}, {}, {"ano": 2019.6})}
     for _ in range(2):
         trusted = audited(files).select("id_pedido", "mes", "categoria", "regiao", "valor")
         rest = ("Livros", "NÃO INFORMADA", 1.0)
         assert_rows(trusted, [("P0", 1, *rest), ("P2", 2, *rest), ("P3", 1, *rest)])
-    assert {str(Path(name).parent) for name in data_files(lake.trusted)} == {"ano=2024/mes=1", "ano=2024/mes=2"}
+    partitions = {str(Path(name).parent) for name in data_files(lake.trusted)}
+    assert partitions == {"ano=2024/mes=1", "ano=2024/mes=2"}
     summary = spark.read.parquet(f"{lake.reports}/quality_summary")
     assert_rows(summary.drop("gerado_em"), [(4, 3, 1, 25.0, 30, "APROVADO")])
     discards = spark.read.parquet(f"{lake.reports}/quality_discards")
@@ -114,7 +117,8 @@ def test_custom_datasets_agree_with_pandas(spark, sample_dir):
 
     sales = raw.raw_union_by_name(spark, sample_dir).toPandas().dropna(subset="canal")
     last = sales.dropna(subset="id_pedido").query("valor >= 0")
-    last = last.sort_values(["file_path", "record_position"]).drop_duplicates("id_pedido", keep="last")
+    last = last.sort_values(["file_path", "record_position"])
+    last = last.drop_duplicates("id_pedido", keep="last")
 
     expected = [
         (name, f"{key}={value}", len(rows), rows.valor.sum(), len(loaded), share, None)
@@ -140,5 +144,6 @@ def test_a_repeated_split_replaces_both_tables(spark, awkward_dir, lake):
     split_into_quarantine(everything, lake.trusted, lake.quarantine)
     one_month = everything.where("mes = 10")
     trusted, quarantine = split_into_quarantine(one_month, lake.trusted, lake.quarantine)
-    assert_rows(one_month.select("row_id"), tuples(trusted.select("row_id")) + tuples(quarantine.select("row_id")))
+    stored = trusted.select("row_id").union(quarantine.select("row_id"))
+    assert_rows(stored, one_month.select("row_id"))
     assert_rows(quarantine.drop("motivo"), one_month.join(quarantine, "row_id", "left_semi"))

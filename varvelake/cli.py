@@ -8,17 +8,23 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varvelake.errors import RunStopped
-from varvelake.plans import incremental, medallion, serving
+from varvelake.operators.dictionary import approximate_profile, exact_profile
+from varvelake.operators.quality import DEFAULT_LIMIT_PCT
+from varvelake.plans import incremental, learning, medallion, serving
 from varvelake.plans.audited_transform import run_audited_transform
 from varvelake.plans.basic_transform import transform_files, transform_snapshots
 from varvelake.plans.ingest import land_distinct_files
 from varvelake.plans.lake import Lake, run_stages
 from varvelake.plans.model import SeriesLayout, run_model
+from varvelake.plans.order_gates import gate_loads, split_into_quarantine
+from varvelake.plans.order_mart import build_order_star
 from varvelake.plans.records import RECORD_CONTRACT, RECORD_FIELDS
+from varvelake.plans.reports import QUALITY_SUMMARY, write_documents
 from varvelake.session import build_session
 from varvelake.sources.feeds import FEED_SCHEMAS
 from varvelake.sources.folders import ALL_FILES, TOP_LEVEL_JSON, read_folder, stream_folder
@@ -30,6 +36,12 @@ from varvelake.streaming.tables import MergeStream, RawFileStream
 
 logger = logging.getLogger(__name__)
 
+_Handler = Callable[[SparkSession, Namespace], DataFrame | None]
+_Option = tuple[str, dict[str, Any]]
+
+# A command shows this many rows of its result; what it stores is always complete.
+_SHOWN_ROWS = 50
+
 # Each incremental table and monitor, with the feed whose schema its source has.
 _TABLES = {
     "latest-records": (incremental.LatestRecords, "raw_records"),
@@ -44,24 +56,78 @@ _MONITORS = {
     "daily-series": (DailySeries, "trusted_series"),
 }
 
+_PARSER = ArgumentParser(prog="varvelake", description=__doc__)
+_COMMANDS = _PARSER.add_subparsers(required=True, metavar="command")
+
+
+def _option(flag: str, help: str, **settings: Any) -> _Option:
+    return flag, {"help": help, **settings}
+
+
+def _command(*arguments: str | _Option) -> Callable[[_Handler], _Handler]:
+    """Make a function the command of its name. Plain names are the locations it needs."""
+
+    def register(handler: _Handler) -> _Handler:
+        name, purpose = handler.__name__.lstrip("_"), handler.__doc__
+        parser = _COMMANDS.add_parser(name, help=purpose, description=purpose)
+        parser.set_defaults(handler=handler)
+        for argument in arguments:
+            flag, settings = (argument, {}) if isinstance(argument, str) else argument
+            parser.add_argument(flag, **settings)
+        return handler
+
+    return register
+
+
+_PATTERN = _option("--pattern", "glob of the files to read", default=TOP_LEVEL_JSON)
+_LAYOUT = [
+    _option("--record-key", "the columns that identify a row", nargs="+", default=["id"]),
+    _option("--entity", "the columns that identify a series", nargs="+", default=["id"]),
+    _option("--value", "the amount column", default="valor"),
+    _option("--date", "the date column", default="data"),
+]
+
+
+def _layout(args: Namespace) -> SeriesLayout:
+    return SeriesLayout(args.record_key, args.entity, args.value, args.date)
+
+
+def _read_as(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    return read_table(spark, path, FEED_SCHEMAS[feed])
 
+
+@_command(
+    "source",
+    "raw",
+    _option("--dataset", "what snapshot names start with", default=medallion.RECORD_SNAPSHOTS),
+)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """land the loads of a Parquet source as immutable JSON snapshots"""
     land_loads(read_table(spark, args.source), args.raw, args.dataset)
 
 
+@_command("fetched", "packed", _PATTERN)
 def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
     """add fetched files to a packed raw folder, each distinct content once"""
     fetches = land_distinct_files(read_folder(spark, args.fetched, args.pattern), args.packed)
     return fetches.groupBy("landed").count()
 
 
+@_command("raw", _PATTERN)
 def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """count the usable, empty, broken and ignored files of a raw folder"""
     files = file_inventory(read_folder(spark, args.raw, ALL_FILES), args.pattern)
     return files.groupBy("status").agg({"*": "count", "record_count": "sum", "size_bytes": "sum"})
 
 
+@_command(
+    "raw",
+    "trusted",
+    "reports",
+    _PATTERN,
+    _option("--snapshots", "read what ingest has landed under this name", metavar="DATASET"),
+    _option("--filter-first", "take each id's latest valid record", action="store_true"),
+)
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """publish the latest record per id, if the contract holds"""
     folders = (args.raw, args.trusted, args.reports)
@@ -71,49 +137,157 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
         transform_files(spark, *folders, args.pattern, args.filter_first)
 
 
+@_command(
+    "raw",
+    "trusted",
+    "reports",
+    _option("--pattern", "glob of the files to read; by default the dataset's"),
+    _option("--limit-pct", "greatest share to discard; by default the dataset's", type=float),
+    _option(
+        "--dataset",
+        "a function that returns the Dataset; by default that of the orders",
+        default="varvelake.plans.audited_transform:order_dataset",
+        metavar="MODULE:FUNCTION",
+    ),
+)
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """publish a dataset through contract, audited cleaning and discard limit"""
     given = {"pattern": args.pattern, "limit_pct": args.limit_pct}
     overrides = {name: value for name, value in given.items() if value is not None}
     dataset = replace(pkgutil.resolve_name(args.dataset)(), **overrides)
     run_audited_transform(spark, dataset, args.raw, args.trusted, args.reports)
-    return read_table(spark, f"{args.reports}/quality_summary")
-
-
-def _layout(args: Namespace) -> SeriesLayout:
-    return SeriesLayout(args.record_key, args.entity, args.value, args.date)
-
-
+    return read_table(spark, f"{args.reports}/{QUALITY_SUMMARY}")
+
+
+@_command("source", "trusted", "quarantine")
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """publish the good orders, and set every other row aside with its reason"""
+    orders = _read_as(spark, args.source, "raw_orders")
+    _, quarantined = split_into_quarantine(orders, args.trusted, args.quarantine)
+    return quarantined.groupBy("motivo").count()
+
+
+@_command(
+    "source",
+    "trusted",
+    "verdicts",
+    _option("--limit-pct", "greatest share to discard", type=float, default=DEFAULT_LIMIT_PCT),
+)
+def _gate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """judge each load of orders by itself, and publish the approved ones"""
+    orders = _read_as(spark, args.source, "raw_orders")
+    verdicts = gate_loads(orders, args.trusted, args.verdicts, args.limit_pct)
+    return verdicts.groupBy("veredicto").count()
+
+
+@_command(
+    "trusted",
+    "mart",
+    "features",
+    "reports",
+    *_LAYOUT,
+    _option("--database", "catalog database to register the tables in"),
+)
 def _model(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the star schema, the feature table and the data dictionary"""
     folders = (args.trusted, args.mart, args.features, args.reports)
     return run_model(spark, *folders, _layout(args), args.database)
 
 
+@_command("trusted", "catalogue", "mart")
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """model trusted orders as a star with time, region and product dimensions"""
+    trusted = _read_as(spark, args.trusted, "raw_orders")
+    build_order_star(trusted, _read_as(spark, args.catalogue, "raw_products"), args.mart)
+
+
+@_command("table", "output", _option("--approximate", "estimate the counts", action="store_true"))
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """count the missing and distinct values in each column of a Parquet table"""
+    profile = approximate_profile if args.approximate else exact_profile
+    return write_table(profile(read_table(spark, args.table)), args.output)
+
+
+@_command(
+    "mart",
+    *_LAYOUT,
+    _option("--years", "the years to select; by default all", nargs="*", type=int),
+    _option("--output", "store the series here"),
+)
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """compute the daily series and headline figures from the mart"""
     series = serving.refresh_dashboard(spark, args.mart, args.years, _layout(args))
     return write_table(series, args.output).orderBy(args.date) if args.output else series
 
 
+@_command(
+    "mart",
+    "reports",
+    *_LAYOUT,
+    _option("--extract", "preview on this many facts", type=int, metavar="ROWS"),
+)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """write the report's statistics and daily sums"""
     return serving.write_report(spark, args.mart, args.reports, _layout(args), args.extract)
 
 
+@_command("reports")
+def _document(spark: SparkSession, args: Namespace) -> None:
+    """render the stored quality report, data dictionary and statistics as Markdown"""
+    logger.info("wrote %s", ", ".join(write_documents(spark, args.reports)))
+
+
+@_command("series", "output")
+def _outliers(spark: SparkSession, args: Namespace) -> None:
+    """store the records that repeated three-sigma clipping discards from each id"""
+    learning.write_outliers(_read_as(spark, args.series, "trusted_series"), args.output)
+
+
+@_command(
+    "series",
+    "model",
+    "scores",
+    _option("--holdout-start", "the first day to score", required=True, metavar="YYYY-MM-DD"),
+)
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """train a forecast model on the earlier days and score the later ones"""
+    series = _read_as(spark, args.series, "trusted_series")
+    learning.score_holdout(series, args.holdout_start, args.model, args.scores)
+
+
+@_command(
+    "lake",
+    _option("--source", "the Parquet source that the ingest stage lands"),
+    _option("--orders", "the source holds orders, not records", action="store_true"),
+    _option("--history", "keep every day of each record id", action="store_true"),
+    _option("--only", "run just this stage", metavar="STAGE"),
+    _option("--run-id", "give the id of a stopped run to resume it"),
+)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """run all stages, or one, under a lake folder"""
-    lake, source = Lake(args.lake), read_table(spark, args.source) if args.source else None
-    stages = medallion.order_stages if args.orders else medallion.record_stages
+    if args.orders:
+        stages = medallion.order_stages
+    else:
+        stages = medallion.history_stages if args.history else medallion.record_stages
+    lake = Lake(args.lake)
+    source = read_table(spark, args.source) if args.source else None
     run_stages(spark, lake, stages(spark, lake, source), args.run_id, args.only)
 
 
+@_command("source", "lake", _option("--table", "the table to feed", required=True, choices=_TABLES))
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """merge new loads into an incremental table"""
     table, feed = _TABLES[args.table]
-    table(spark, Lake(args.lake)).merge(read_table(spark, args.source, FEED_SCHEMAS[feed]))
+    table(spark, Lake(args.lake)).merge(_read_as(spark, args.source, feed))
 
 
+@_command(
+    "source",
+    "lake",
+    _option("--job", "what to keep", required=True, choices=["raw-files", *_TABLES, *_MONITORS]),
+    _option("--every", "keep running, e.g. '5 minutes'; by default catch up once"),
+    _option("--max-files", "greatest number of files per micro-batch", type=int),
+)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """keep a table or monitor current from the files that arrive in a folder"""
     lake = Lake(args.lake)
@@ -127,75 +301,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(stream, args.every).awaitTermination()
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="varvelake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(handler: Callable, *locations: str) -> ArgumentParser:
-        subparser = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__)
-        subparser.set_defaults(handler=handler)
-        for location in locations:
-            subparser.add_argument(location)
-        return subparser
-
-    def with_pattern(subparser: ArgumentParser, default: str | None = TOP_LEVEL_JSON):
-        subparser.add_argument("--pattern", default=default, help="glob of the files to read")
-        return subparser
-
-    def with_layout(subparser: ArgumentParser) -> ArgumentParser:
-        subparser.add_argument("--record-key", nargs="+", default=["id"], help="identifies a row")
-        subparser.add_argument("--entity", nargs="+", default=["id"], help="identifies a series")
-        subparser.add_argument("--value", default="valor", help="the amount column")
-        subparser.add_argument("--date", default="data", help="the date column")
-        return subparser
-
-    ingest = command(_ingest, "source", "raw")
-    ingest.add_argument("--dataset", default=medallion.RECORD_SNAPSHOTS, help="snapshot name")
-
-    with_pattern(command(_pack, "fetched", "packed"))
-    with_pattern(command(_inventory, "raw"))
-
-    transform = with_pattern(command(_transform, "raw", "trusted", "reports"))
-    transform.add_argument("--snapshots", metavar="DATASET", help="read what ingest has landed")
-    transform.add_argument("--filter-first", action="store_true", help="take latest valid records")
-
-    audit = with_pattern(command(_audit, "raw", "trusted", "reports"), default=None)
-    audit.add_argument("--limit-pct", type=float, help="greatest share of rows to discard")
-    audit.add_argument(
-        "--dataset",
-        default="varvelake.plans.audited_transform:order_dataset",
-        metavar="MODULE:FUNCTION",
-        help="a function that returns the Dataset; by default that of the orders",
-    )
-
-    model = with_layout(command(_model, "trusted", "mart", "features", "reports"))
-    model.add_argument("--database", help="catalog database to register the tables in")
-
-    dashboard = with_layout(command(_dashboard, "mart"))
-    dashboard.add_argument("--years", nargs="*", type=int, help="by default all")
-    dashboard.add_argument("--output", help="store the series here")
-
-    report = with_layout(command(_report, "mart", "reports"))
-    report.add_argument("--extract", type=int, metavar="ROWS", help="preview on this many facts")
-
-    run = command(_run, "lake")
-    run.add_argument("--source", help="the Parquet source that the ingest stage lands")
-    run.add_argument("--orders", action="store_true", help="the source holds orders, not records")
-    run.add_argument("--only", metavar="STAGE", help="run just this stage")
-    run.add_argument("--run-id", help="give the id of a stopped run to resume it")
-
-    merge = command(_merge, "source", "lake")
-    merge.add_argument("--table", required=True, choices=_TABLES)
-
-    stream = command(_stream, "source", "lake")
-    stream.add_argument("--job", required=True, choices=["raw-files", *_TABLES, *_MONITORS])
-    stream.add_argument("--every", help="keep running, e.g. '5 minutes'; by default catch up once")
-    stream.add_argument("--max-files", type=int, help="greatest number of files per micro-batch")
-    return parser
-
-
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    args = _PARSER.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("varvelake").setLevel(logging.INFO)
     try:
@@ -204,5 +311,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("stopped: %s", stop)
         return 1
     if result is not None:
-        result.show(truncate=False)
+        result.show(_SHOWN_ROWS, truncate=False)
     return 0

@@ -1,4 +1,4 @@
-"""Constant arrays, binary search in them, and summaries of short arrays."""
+"""Constant arrays, and summaries of short arrays."""
 
 from __future__ import annotations
 
@@ -14,15 +14,12 @@ def number_array(values: Sequence[float], dtype: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{dtype}>")
 
 
-def count_at_most(ascending: Column, length: int, probe: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are at most ``probe``."""
-    steps = [2**bit for bit in reversed(range(length.bit_length()))]
+def evaluated_once(value: Column) -> Column:
+    """A costly ``value``, to be added as a column that later filters may refer to freely.
 
-    def advance(count: Column, step: Column) -> Column:
-        further = count + step
-        return F.when(F.try_element_at(ascending, further) <= probe, further).otherwise(count)
-
-    return F.aggregate(number_array(steps, "int"), F.lit(0), advance)
+    Spark copies an expression into every filter on its result, but not past a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def last_values(values: Column, count: int) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # Unicode white space plus the separators U+001C to U+001F; none lies above U+3000.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
-_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
-_CASED_OR_UNCASED_RUN = f"[{_CASED}]+|[^{_CASED}]+"
+_UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+# Follows every uncased character, underscores too, so it never occurs in marked text by chance.
+_WORD_BREAK = "_ "
 
 
 def strip(text: Column) -> Column:
@@ -20,7 +21,7 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters: ``d'água 4k`` becomes ``D'Água 4K``.
 
-    ``initcap`` starts a new word only after a space, so it is applied to each run separately.
+    ``initcap`` starts a new word only after a space, so the other breaks are marked for it.
     """
-    runs = F.regexp_extract_all(text, F.lit(_CASED_OR_UNCASED_RUN), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    marked = F.regexp_replace(text, _UNCASED, f"$0{_WORD_BREAK}")
+    return F.replace(F.initcap(marked), F.lit(_WORD_BREAK), F.lit(""))

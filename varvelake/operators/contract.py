@@ -202,16 +202,20 @@ class Contract:
 
     def enforce(self, rows: DataFrame) -> DataFrame:
         """Return the converted rows, or stop the run at the first broken rule."""
-        for rule in self.rule_summary(rows).where("stops_run").collect():
-            raise ContractViolation({rule.rule_name: rule.violations})
+        broken = self.rule_summary(rows).where("stops_run").first()
+        if broken:
+            raise ContractViolation({broken.rule_name: broken.violations})
         return self.coerce(rows)
 
-    def enforce_all(self, rows: DataFrame, identify_by: Sequence[str], cases_path: str) -> DataFrame:
+    def enforce_all(
+        self, rows: DataFrame, identify_by: Sequence[str], cases_path: str
+    ) -> DataFrame:
         """Return the converted rows, or store every failure case and then stop the run."""
         broken = self.rule_summary(rows).where("violations > 0").collect()
         if broken:
             write_table(self.failure_cases(rows, identify_by), cases_path)
-            raise ContractViolation({rule.rule_name: rule.violations for rule in broken}, cases_path)
+            violations = {rule.rule_name: rule.violations for rule in broken}
+            raise ContractViolation(violations, cases_path)
         return self.coerce(rows)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from varvelake.operators.joins import join_with_nulls
+from varvelake.functions.numbers import INTEGER_TYPES
+from varvelake.operators.joins import lookup
+from varvelake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -43,26 +45,34 @@ def keep_latest(key: Sequence[str], order: Sequence[str], count: int = 1) -> Kee
     return KeepRule(tuple(key), tuple(order), latest=True, count=count)
 
 
-def _ordered_row(order: Sequence[str], others: Sequence[str]) -> Column:
-    """A struct that compares by ``order`` first and carries the other columns along."""
-    return F.struct(*order, *[name for name in others if name not in order])
+def _group_by(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """Group for an aggregation over structs, which Spark runs by sorting on the key.
+
+    Its sorter is fast only where the first eight bytes differ. Text keys often share those and
+    compound keys repeat them, so a hash is put in front.
+    """
+    if len(key) == 1 and dict(rows.dtypes)[key[0]] in INTEGER_TYPES:
+        return rows.groupBy(*key)
+    return rows.groupBy(F.hash(*key).alias("_sort_prefix"), *key)
 
 
 def survivors(rows: DataFrame, rule: KeepRule, count_as: str | None = None) -> DataFrame:
     """The rows that ``rule`` keeps. ``count_as`` adds the number of input rows of each key.
 
     Every map task reduces its own rows before the shuffle, so a hot key costs no more than any
-    other. For several survivors, Spark does the same to a limited ``row_number``.
+    other. For several survivors, Spark does the same to a limited ``row_number``. All columns
+    of ``rows`` are shuffled, so select the needed ones first.
     """
     if rule.count > 1:
         if count_as:
             raise ValueError("count_as needs a rule that keeps one row per key")
         numbered = rows.withColumn("_place", F.row_number().over(rule.window()))
         return numbered.where(F.col("_place") <= rule.count).drop("_place")
-    payload = [name for name in rows.columns if name not in rule.key]
-    best = (F.max if rule.latest else F.min)(_ordered_row(rule.order, payload))
+    # Structs compare field by field, so the order decides and the other columns ride along.
+    ordered_row = F.struct(*rule.order, *rows.drop(*rule.identity).columns)
+    best = F.max(ordered_row) if rule.latest else F.min(ordered_row)
     return (
-        rows.groupBy(*rule.key)
+        _group_by(rows, rule.key)
         .agg(best.alias("_best"), F.count("*").alias("_rows"))
         .select(
             *[name if name in rule.key else f"_best.`{name}`" for name in rows.columns],
@@ -74,21 +84,25 @@ def survivors(rows: DataFrame, rule: KeepRule, count_as: str | None = None) -> D
 def flag_survivors(rows: DataFrame, rule: KeepRule, among: Column, flag: str) -> DataFrame:
     """All rows, with ``flag`` true for those that ``rule`` keeps among the rows ``among``.
 
-    The survivors are joined back on key *and* order, which spreads a hot key over all tasks.
+    Only repeated keys need a decision, so only their survivors are looked up. If those are few,
+    the rows are not shuffled. The rule must keep one row per key.
     """
-    kept = survivors(rows.where(among).select(rule.identity), rule).withColumn(flag, F.lit(True))
-    return join_with_nulls(rows, kept, rule.identity, "left").fillna(False, flag)
+    place = F.struct(*rule.order)
+    repeated = survivors(rows.where(among).select(rule.identity), rule, "_rows").where("_rows > 1")
+    kept_places = materialize(repeated.select(*rule.key, place.alias("_kept")))
+    is_kept = F.when(among, place == F.coalesce("_kept", place)).otherwise(False)
+    return lookup(rows, kept_places, rule.key).withColumn(flag, is_kept).drop("_kept")
 
 
-def conflicting_keys(
-    rows: DataFrame, rule: KeepRule, content: Sequence[str]
-) -> DataFrame:
+def conflicting_keys(rows: DataFrame, rule: KeepRule, content: Sequence[str]) -> DataFrame:
     """The keys whose rows disagree in ``content``, where null equals null and NaN equals NaN.
 
     Gives the number of ``deliveries`` and of distinct ``variants``, and the order and content
     columns of the ``first`` and the ``last`` row as structs.
     """
-    variants = rows.groupBy(*rule.key, *content).agg(
+    repeated = materialize(rows.groupBy(*rule.key).count().where("count > 1").drop("count"))
+    deliveries = lookup(rows, repeated, rule.key, "left_semi")
+    variants = _group_by(deliveries, [*rule.key, *content]).agg(
         F.count("*").alias("_rows"),
         F.min(F.struct(*rule.order)).alias("_first"),
         F.max(F.struct(*rule.order)).alias("_last"),

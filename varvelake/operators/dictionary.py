@@ -35,7 +35,7 @@ def _one_row_each(rows: DataFrame, entries: Iterable[Mapping[str, object]]) -> D
 
 
 def _missing_as_null(table: DataFrame) -> DataFrame:
-    return table.select([nan_to_null(F.col(name), dtype).alias(name) for name, dtype in table.dtypes])
+    return table.withColumns({name: nan_to_null(F.col(name), kind) for name, kind in table.dtypes})
 
 
 def column_types(table: DataFrame) -> DataFrame:

@@ -95,6 +95,24 @@ def calendar_features(rows: DataFrame, entity: Sequence[str], day: str, value: s
     )
 
 
+def calendar_coverage(rows: DataFrame, entity: Sequence[str], day: str) -> DataFrame:
+    """Per entity: its first and last day, and how far its series is from one row a day.
+
+    Features counted in rows equal those counted in days only if no day is missing or crowded.
+    """
+    previous_day = F.lag(day).over(Window.partitionBy(*entity).orderBy(day))
+    gap = F.coalesce(F.datediff(day, previous_day) - 1, F.lit(0))
+    daily = rows.groupBy(*entity, day).agg(F.count("*").alias("_rows")).withColumn("_gap", gap)
+    return daily.groupBy(*entity).agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.count("*").alias("days_present"),
+        F.sum("_gap").alias("days_missing"),
+        F.max("_gap").alias("longest_gap"),
+        F.count_if(F.col("_rows") > 1).alias("crowded_days"),
+    )
+
+
 def gather_tails(
     last_rows: DataFrame, entity: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:

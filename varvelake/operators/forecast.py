@@ -21,6 +21,10 @@ _SITUATIONS = range(8)
 _BINS_PER_UNIT, _GREATEST_RATIO = 1_000, 10.0
 
 
+def _clamped(value: Column, greatest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(greatest))
+
+
 def roll_forward(tails: DataFrame, horizon: int) -> DataFrame:
     """Replace each ``tail`` of values by ``horizon`` rows, each with its ``forecast``.
 
@@ -63,7 +67,7 @@ class WeekdayModel:
 
         For each situation that is the median of value / level, weighted by level.
         """
-        ratio = F.least(F.greatest(F.col(value) / F.col("level"), F.lit(0.0)), F.lit(_GREATEST_RATIO))
+        ratio = _clamped(F.col(value) / F.col("level"), _GREATEST_RATIO)
         histogram = (
             examples.where("level > 0")
             .groupBy("situation", F.rint(ratio * _BINS_PER_UNIT).alias("bin"))
@@ -78,7 +82,7 @@ class WeekdayModel:
     def prediction(self) -> Column:
         """Finite and at least 0 for every row that has a level."""
         scaled = F.col("level") * F.get(number_array(self.factors, "double"), "situation")
-        return F.least(F.greatest(scaled, F.lit(0.0)), F.lit(sys.float_info.max))
+        return _clamped(scaled, sys.float_info.max)
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [{"situation": n, "factor": factor} for n, factor in enumerate(self.factors)]
@@ -86,4 +90,5 @@ class WeekdayModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WeekdayModel:
-        return cls([row.factor for row in sorted(read_table(spark, path, _FACTOR_SCHEMA).collect())])
+        stored = dict(read_table(spark, path, _FACTOR_SCHEMA).collect())
+        return cls([stored[number] for number in _SITUATIONS])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from varvelake.operators.skew import hot_key_test
+from varvelake.operators.skew import hot_keys, key_hash
 from varvelake.settings import max_broadcast_bytes
+from varvelake.sources.scratch import small_frame
 
 _FIELD_BYTES = 8
 
@@ -29,33 +30,67 @@ def _variable_bytes(field: StructField) -> Column:
     return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
 
 
-def fixed_row_bytes(table: DataFrame) -> int:
-    """The size of one row in memory, apart from text and nested values."""
-    return _FIELD_BYTES * (len(table.columns) + 1)
-
-
 def measure_bytes(table: DataFrame) -> int:
     """The size of a table's rows in memory. File sizes say little: Parquet compresses well."""
-    row_bytes = sum(map(_variable_bytes, table.schema.fields), F.lit(fixed_row_bytes(table)))
+    fixed_bytes = F.lit(_FIELD_BYTES * (len(table.columns) + 1))
+    row_bytes = sum(map(_variable_bytes, table.schema.fields), fixed_bytes)
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure ``table``, and tell whether every executor may get a copy of it."""
+    return measure_bytes(table) <= max_broadcast_bytes(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` as the right side of a join without skew: broadcast if it fits, else shuffled.
+
+    Left to itself, Spark would judge by compressed file sizes, or only after shuffling both sides.
+    """
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, hot: Mapping[int, int]
+) -> DataFrame:
+    """Deal each hot key's rows into shares, and give each share a copy of the key's table row."""
+    listed = [{"_hash": hashed, "_shares": shares} for hashed, shares in hot.items()]
+    hot_table = F.broadcast(small_frame(rows.sparkSession, listed, "_hash bigint, _shares int"))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash(key)).join(hot_table, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_shares")
+
+    # The partition number parts even identical rows, and is the same when a task is repeated.
+    dealt = salted(rows, F.spark_partition_id() % shares)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_with_nulls(dealt, copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", table_bytes: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    *,
+    is_small: bool | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per ``key``; null matches null.
 
-    The table is measured, unless ``table_bytes`` is known, and broadcast if it is small enough.
-    Otherwise only its rows for the hot keys of ``rows`` are broadcast, whose number is bounded,
-    and the remaining, evenly spread rows take a shuffle join.
+    The table is measured, unless ``is_small`` tells the outcome already, and broadcast if it
+    fits. Otherwise both sides are shuffled, with the hot keys salted. Those are found in a sample
+    of ``rows`` or, if computing the rows is costly, of ``sample_from``.
     """
-    size = measure_bytes(table) if table_bytes is None else table_bytes
-    if size <= max_broadcast_bytes(rows.sparkSession):
-        return join_with_nulls(rows, F.broadcast(table), [key], how)
-    is_hot = hot_key_test(rows, key)
-    # The hint keeps Spark from broadcasting after all, on its estimate from compressed sizes.
-    shuffled = table.hint("merge")
-    if is_hot is None:
-        return join_with_nulls(rows, shuffled, [key], how)
-    hot = join_with_nulls(rows.where(is_hot), F.broadcast(table.where(is_hot)), [key], how)
-    return hot.unionByName(join_with_nulls(rows.where(~is_hot), shuffled, [key], how))
+    key = [key] if isinstance(key, str) else list(key)
+    if rows.select(key).dtypes != table.select(key).dtypes:
+        raise TypeError(f"both sides of a lookup need the same types for {', '.join(key)}")
+    if is_small is None:
+        is_small = fits_broadcast(table)
+    if is_small:
+        return join_with_nulls(rows, F.broadcast(table), key, how)
+    hot = hot_keys(rows if sample_from is None else sample_from, key)
+    if hot:
+        return _salted_join(rows, table, key, how, hot)
+    return join_with_nulls(rows, table.hint("merge"), key, how)

@@ -92,14 +92,19 @@ def filter_options(rows: DataFrame, columns: Sequence[str], count_as: str) -> Da
     choices = materialize(
         rows.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias(count_as))
     )
+    # Each row is a choice of one filter, and null in the columns of the others.
+    belongs_to = {f"_{name}_place": F.col(name).isNotNull().cast("int") for name in columns}
 
-    def options(name: str) -> DataFrame:
-        numbered = with_running_totals(choices.dropna(subset=name), [name], {"_place": F.lit(1)})
-        return numbered.select(
+    def option(name: str) -> Column:
+        described = F.struct(
             F.lit(name).alias("filter_name"),
             F.col(name).cast("string").alias("option_value"),
-            F.col("_place").cast("int").alias("option_position"),
-            count_as,
+            F.col(f"_{name}_place").cast("int").alias("option_position"),
         )
+        return F.when(F.col(name).isNotNull(), described)
 
-    return reduce(DataFrame.unionByName, map(options, columns))
+    return (
+        with_running_totals(choices.dropna("all", subset=list(columns)), columns, belongs_to)
+        .select(F.coalesce(*map(option, columns)).alias("option"), count_as)
+        .select("option.*", count_as)
+    )

@@ -44,10 +44,11 @@ def _clip_in_place(
     columns = rows.columns
     rows = rows.withColumn(DISCARD_ROUND, F.lit(None).cast("int"))
     for number in range(1, max_rounds + 1):
+        discard_round = F.coalesce(DISCARD_ROUND, F.when(outside, number))
         rows = (
             _with_fence(rows.withColumns(spread), deviations)
             .where(discarded | F.col("_clips"))
-            .select(*columns, F.coalesce(DISCARD_ROUND, F.when(outside, number)).alias(DISCARD_ROUND))
+            .select(*columns, discard_round.alias(DISCARD_ROUND))
         )
     return rows.where(discarded)
 

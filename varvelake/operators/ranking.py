@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varvelake.functions.arrays import count_at_most, number_array
+from varvelake.functions.arrays import number_array
 from varvelake.functions.numbers import nan_to_null
-from varvelake.operators.joins import fixed_row_bytes, lookup
+from varvelake.operators.joins import fits_broadcast, lookup
+from varvelake.operators.search import with_count_at_most
 from varvelake.operators.skew import SLICE, cut_into_slices
 from varvelake.sources.scratch import materialize
 
@@ -45,7 +47,7 @@ def with_global_rank(
 
     Ranks are worked out for the distinct values and then looked up, so ties of any size cost
     nothing, and the rows are not shuffled at all if the distinct values fit a broadcast.
-    ``population`` is the table to rank within, if ``rows`` are only a part of it.
+    ``population`` is the stored table to rank within, if ``rows`` are derived from it.
     """
     ranked = rows if population is None else population
     ties = materialize(ranked.groupBy(value).agg(F.count("*").alias("_ties")))
@@ -54,7 +56,8 @@ def with_global_rank(
     ranks = with_running_totals(ties, descending, {"_through": F.col("_ties")}).select(
         value, (F.col("_through") - F.col("_ties") + 1).alias(name)
     )
-    return lookup(rows, ranks, value, table_bytes=ties.count() * fixed_row_bytes(ranks))
+    # The ranks take as much room as the stored ties, which are cheaper to measure.
+    return lookup(rows, ranks, value, is_small=fits_broadcast(ties), sample_from=ranked)
 
 
 def with_approximate_rank(
@@ -74,12 +77,13 @@ def with_approximate_rank(
         F.count(number),
         F.percentile_approx(number, midpoints, 2 * points),
     ).first()
-    grid = grid or []
-    points_above = points - count_at_most(number_array(grid, "double"), len(grid), amount)
+    grid_json = [json.dumps(point) for point in grid or ()]
+    placed = with_count_at_most(rows.withColumn("_amount", amount), "_amount", grid_json, "_below")
+    points_above = points - F.col("_below")
     numbers_above = F.least(F.floor(points_above * (numbers / points)), F.lit(numbers - 1))
     ahead = (
         F.when(F.isnan(amount), 0)
         .when(amount.isNull(), nans + numbers)
         .otherwise(nans + numbers_above)
     )
-    return rows.withColumn(name, (ahead + 1).cast("bigint"))
+    return placed.withColumn(name, (ahead + 1).cast("bigint")).drop("_amount", "_below")

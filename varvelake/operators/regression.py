@@ -51,7 +51,9 @@ class LinearModel:
         return cls(coefficients, terms[0].training_rows, terms[0].rmse)
 
 
-def fit_least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> LinearModel | None:
+def fit_least_squares(
+    rows: DataFrame, target: str, predictors: Sequence[str]
+) -> LinearModel | None:
     """Fit ``target`` on the rows that have all columns; None if the fit is not unique.
 
     Spark ML's ``LinearRegression`` would fall back to an iterative solver in that case, and

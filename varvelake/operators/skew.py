@@ -2,19 +2,19 @@
 
 Both work from a sample whose size is bounded by the width of the shuffle (see
 ``settings.slice_rows``). The sample decides only how evenly work is spread, never a result.
-Both read their input twice more, so it should be a stored table.
+Both count and sample their input before it is used, so it should be a stored table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from varvelake.functions.arrays import count_at_most
 from varvelake.functions.dates import LOSSLESS_JSON_TIMES
+from varvelake.operators.search import with_count_at_most
 from varvelake.settings import slice_rows
 
 SLICE = "_slice"
@@ -34,25 +34,32 @@ def _sample(rows: DataFrame, per_slice: int) -> tuple[DataFrame, int] | None:
     return rows.sample(per_slice / size, seed=0), per_slice
 
 
-def hot_key_test(rows: DataFrame, key: str) -> Column | None:
-    """A condition that is true for the hot values of ``key``, or None if it has none."""
-    sampled = _sample(rows.select(key), _SAMPLES_PER_SLICE)
+def key_hash(key: Sequence[str]) -> Column:
+    """Stands in for a key of any type, null included, wherever a collision does no harm."""
+    return F.xxhash64(*key)
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The ``key_hash`` of each key that fills more than one slice, with how many it fills."""
+    sampled = _sample(rows.select(*key), _SAMPLES_PER_SLICE)
     if sampled is None:
-        return None
+        return {}
     sample, per_slice = sampled
-    sizes = sample.groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = [row[0] for row in sizes.where(F.col("_rows") > per_slice).collect()]
-    if not hot:
-        return None
-    is_listed = F.col(key).isin([value for value in hot if value is not None])
-    return F.col(key).isNull() | is_listed if None in hot else F.col(key).isNotNull() & is_listed
+    hot = sample.groupBy(key_hash(key)).count().where(F.col("count") > per_slice)
+    return {hashed: math.ceil(count / per_slice) for hashed, count in hot.collect()}
+
+
+def hot_key_test(rows: DataFrame, key: str) -> Column | None:
+    """A condition that is true for the hot values of ``key``, or None if it has none."""
+    hot = hot_keys(rows, [key])
+    return key_hash([key]).isin(list(hot)) if hot else None
 
 
-def _marks(positions: DataFrame, key: Sequence[str], overlap: int) -> tuple[str, int]:
-    """The sorted positions at which slices and their context start, as JSON, and their number."""
+def _marks(positions: DataFrame, key: Sequence[str], overlap: int) -> list[str]:
+    """The positions at which slices and their context start, sorted and each as JSON."""
     sampled = _sample(positions, _SAMPLES_PER_SLICE * (overlap + 1))
     if sampled is None:
-        return "[]", 0
+        return []
     sample, per_slice = sampled
     in_order = Window.partitionBy(*key).orderBy("_position")
     context_start = [F.lag("_position", overlap).over(in_order)] if overlap else []
@@ -62,8 +69,9 @@ def _marks(positions: DataFrame, key: Sequence[str], overlap: int) -> tuple[str,
         .where("cut")
         .select(F.explode("pair").alias("mark"))
     )
-    as_json = F.to_json(F.sort_array(F.collect_list("mark")), LOSSLESS_JSON_TIMES)
-    return tuple(marks.agg(as_json, F.count("*")).first())
+    ascending = F.sort_array(F.collect_list("mark"))
+    as_json = F.transform(ascending, lambda mark: F.to_json(mark, LOSSLESS_JSON_TIMES))
+    return marks.agg(as_json).first()[0]
 
 
 def cut_into_slices(
@@ -81,17 +89,14 @@ def cut_into_slices(
     parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
     position = F.struct(*[part.alias(f"part{number}") for number, part in enumerate(parts)])
     placed = rows.withColumn("_position", position)
-    as_json, count = _marks(placed.select(*key, "_position"), key, overlap)
-    marks_type = ArrayType(placed.schema["_position"].dataType)
-    marks = F.from_json(F.lit(as_json), marks_type, LOSSLESS_JSON_TIMES)
-    passed = count_at_most(marks, count, F.col("_position"))
+    marks = _marks(placed.select(*key, "_position"), key, overlap)
+    placed = with_count_at_most(placed, "_position", marks, "_passed").drop("_position")
     if not overlap:
-        return placed.withColumn(SLICE, passed).drop("_position"), count + 1
-    # Marks alternate between context start and slice start, so an odd count means both at once.
+        return placed.withColumnRenamed("_passed", SLICE), len(marks) + 1
+    # Marks alternate between context start and slice start, so a row that has passed an odd
+    # number of them belongs to one slice and is context for the next.
     copies = F.expr("explode(if(_passed % 2 = 1, array(false, true), array(false)))")
-    sliced = (
-        placed.withColumn("_passed", passed)
-        .withColumn(IS_CONTEXT, copies)
-        .withColumn(SLICE, F.shiftright("_passed", 1) + F.col(IS_CONTEXT).cast("int"))
+    sliced = placed.withColumn(IS_CONTEXT, copies).withColumn(
+        SLICE, F.shiftright("_passed", 1) + F.col(IS_CONTEXT).cast("int")
     )
-    return sliced.drop("_position", "_passed"), count // 2 + 1
+    return sliced.drop("_passed"), len(marks) // 2 + 1

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.operators.dedup import KeepRule, survivors
-from varvelake.operators.joins import join_with_nulls
+from varvelake.operators.joins import broadcast_if_small, fits_broadcast, join_with_nulls
+from varvelake.operators.skew import key_hash
+from varvelake.sources.scratch import cached
 from varvelake.sources.storage import Folder
 from varvelake.sources.tables import write_table
 
@@ -84,30 +86,46 @@ class SurvivorLog:
         if len(self._live_paths()) == 1:
             return added
         displaced = entries.where(F.col(SIGN) == -1).select(self.rule.identity)
-        return join_with_nulls(added, displaced, self.rule.identity, "left_anti")
+        return join_with_nulls(added, broadcast_if_small(displaced), displaced.columns, "left_anti")
+
+    def _rivals(self, arrivals: DataFrame) -> DataFrame:
+        """The entries of at least the arriving keys. Few arrivals spare the rest the shuffle."""
+        hashed = key_hash(self.rule.key)
+        arriving = arrivals.select(hashed.alias("_arriving"))
+        if not fits_broadcast(arriving):
+            return self.entries()
+        return self.entries().join(F.broadcast(arriving), hashed == F.col("_arriving"), "left_semi")
 
     def _contest(self, arrivals: DataFrame) -> DataFrame:
-        """The changes that follow from ranking the arrivals among the entries of their keys."""
+        """The changes that follow from ranking the arrivals among the entries of their keys.
+
+        A key has only a few entries per merge since the base, so none of them is hot.
+        """
         rule, sign = self.rule, F.col(SIGN)
-        rivals = join_with_nulls(self.entries(), arrivals.select(*rule.key), rule.key, "left_semi")
         # Peers in the order are copies of one row; it is a survivor now if their signs sum to 1.
         held = F.sum(SIGN).over(rule.window().rangeBetween(0, 0)) == 1
         wins = F.dense_rank().over(rule.window()) <= rule.count
         change = F.when((sign == 0) & wins & ~held, 1).when((sign == 1) & held & ~wins, -1)
-        contestants = rivals.unionByName(arrivals.withColumn(SIGN, F.lit(0)))
+        contestants = self._rivals(arrivals).unionByName(arrivals.withColumn(SIGN, F.lit(0)))
         return contestants.withColumn(SIGN, change).dropna(subset=SIGN)
 
+    def _append(self, changes: DataFrame) -> None:
+        number = self.merges + 1
+        self._schema = write_table(changes, self._path("changes", number)).schema
+        self._mark("recorded", number)
+
     def record(self, rows: DataFrame) -> int:
         """Merge ``rows`` in and return the merge's number. Rows seen before change nothing."""
         if self.merges - self._last["based"] >= self.base_every:
             write_table(self.current().withColumn(SIGN, F.lit(1)), self._path("base", self.merges))
             self._mark("based", self.merges)
-        number = self.merges + 1
         arrivals = survivors(rows, self.rule)
-        changes = self._contest(arrivals) if self.merges else arrivals.withColumn(SIGN, F.lit(1))
-        self._schema = write_table(changes, self._path("changes", number)).schema
-        self._mark("recorded", number)
-        return number
+        if self.merges:
+            with cached(arrivals):
+                self._append(self._contest(arrivals))
+        else:
+            self._append(arrivals.withColumn(SIGN, F.lit(1)))
+        return self.merges
 
     def mark_published(self) -> None:
         self._mark("published", self.merges)

@@ -20,10 +20,9 @@ from varvelake.operators.quality import (
     quality_summary,
 )
 from varvelake.plans import orders
-from varvelake.plans.ingest import set_rejects_aside
-from varvelake.sources.csv_files import parse_csv
-from varvelake.sources.folders import TOP_LEVEL_JSON, read_folder
-from varvelake.sources.json_files import parse_json
+from varvelake.plans.ingest import parse_folder, set_rejects_aside
+from varvelake.plans.reports import QUALITY_DISCARDS, QUALITY_SUMMARY, REJECTS
+from varvelake.sources.folders import TOP_LEVEL_JSON
 from varvelake.sources.parsed import FILE_ORDER
 from varvelake.sources.scratch import cached
 from varvelake.sources.tables import file_statistics, replace_partitions, write_table
@@ -80,15 +79,15 @@ def write_quality_report(
 ) -> DataFrame:
     """Store the summary and the discards by reason, whatever the verdict; return the summary."""
     audit = evaluated(audit)
-    write_table(discard_log(audit), f"{report_dir}/quality_discards")
+    write_table(discard_log(audit), f"{report_dir}/{QUALITY_DISCARDS}")
     summary = quality_summary(audit, limit_pct).withColumn("gerado_em", F.current_timestamp())
-    return write_table(summary, f"{report_dir}/quality_summary")
+    return write_table(summary, f"{report_dir}/{QUALITY_SUMMARY}")
 
 
 def export_if_approved(
     rows: DataFrame, summary: Row, trusted_path: str, partition_by: Sequence[str]
 ) -> DataFrame:
-    """Replace the partitions that ``rows`` has, or raise ``DiscardLimitExceeded`` and write nothing."""
+    """Replace the partitions that ``rows`` has, or raise ``DiscardLimitExceeded`` instead."""
     enforce_limit(summary)
     return replace_partitions(rows, trusted_path, partition_by)
 
@@ -101,11 +100,10 @@ def run_audited_transform(
     The files are parsed once. Every stop raises a ``RunStopped`` before any trusted data is
     written. Published rows keep the file and position they came from.
     """
-    parse = parse_csv if dataset.pattern.endswith(".csv") else parse_json
     contract, late_check = dataset.contract, dataset.validate_after_cleaning
-    files = read_folder(spark, raw_folder, dataset.pattern)
-    with cached(parse(files, dataset.source_fields or contract.column_names)) as parsed:
-        records = set_rejects_aside(parsed, f"{report_dir}/rejects", dataset.skip_malformed)
+    field_names = dataset.source_fields or contract.column_names
+    with cached(parse_folder(spark, raw_folder, dataset.pattern, field_names)) as parsed:
+        records = set_rejects_aside(parsed, f"{report_dir}/{REJECTS}", dataset.skip_malformed)
         loaded = dataset.projection(records)
         typed = contract.coerce(loaded) if late_check else contract.enforce(loaded)
         with cached_audit(typed, dataset.steps) as audit:

@@ -15,6 +15,7 @@ from varvelake.plans.records import (
     latest_record_steps,
     latest_valid_record_steps,
 )
+from varvelake.plans.reports import FAILURE_CASES, REJECTS
 from varvelake.sources.feeds import FEED_SCHEMAS, LOAD_ORDER
 from varvelake.sources.folders import TOP_LEVEL_JSON, read_folder
 from varvelake.sources.json_files import parse_json
@@ -34,7 +35,7 @@ def publish_records(cleaned: DataFrame, trusted_path: str, report_dir: str) -> D
     """
     with cached(cleaned):
         logger.info("%d records are left after cleaning", cleaned.count())
-        valid = RECORD_CONTRACT.enforce_all(cleaned, ["id"], f"{report_dir}/failure_cases")
+        valid = RECORD_CONTRACT.enforce_all(cleaned, ["id"], f"{report_dir}/{FAILURE_CASES}")
         return write_table(valid, trusted_path)
 
 
@@ -58,7 +59,7 @@ def transform_files(
     """
     files = read_folder(spark, raw_folder, pattern)
     with cached(with_types(parse_json(files, RECORD_FIELDS), RECORD_FIELDS)) as parsed:
-        records = set_rejects_aside(parsed, f"{report_dir}/rejects")
+        records = set_rejects_aside(parsed, f"{report_dir}/{REJECTS}")
         return publish_records(_latest(records, FILE_ORDER, filter_first), trusted_path, report_dir)
 
 

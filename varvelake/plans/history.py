@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from varvelake.operators.features import with_trailing_window
 from varvelake.plans.basic_transform import publish_records
 from varvelake.plans.lake import Lake
 from varvelake.plans.model import SeriesLayout
-from varvelake.plans.records import record_history
+from varvelake.plans.records import dated_records, record_history
+from varvelake.sources.feeds import LOAD_ORDER
 
 HISTORY_LAYOUT = SeriesLayout(record_key=("id", "data"), entity=("id",))
 
@@ -19,11 +21,40 @@ NO_PERIOD = "sem data"
 _SUM_TOLERANCE = 1e-9
 
 
-def publish_history(records: DataFrame, lake: Lake, layout: SeriesLayout = HISTORY_LAYOUT) -> DataFrame:
+def publish_history(
+    records: DataFrame, lake: Lake, layout: SeriesLayout = HISTORY_LAYOUT
+) -> DataFrame:
     """Deduplicate by record key rather than by entity, validate, and replace the trusted table."""
     return publish_records(record_history(records, layout.record_key), lake.trusted, lake.reports)
 
 
+def load_novelty(records: DataFrame) -> DataFrame:
+    """What each load did to the history: how many records it added, repeated and corrected.
+
+    A delivery corrects a record if its amount differs from that of the delivery before it. The
+    greatest delay of a new record tells how far back a merge of that load reaches.
+    """
+
+    def against_previous(window: WindowSpec) -> dict[str, Column]:
+        return {
+            "is_new": F.lag("row_id").over(window).isNull(),
+            "is_same": F.lag("valor").over(window).eqNullSafe(F.col("valor")),
+        }
+
+    deliveries = dated_records(records).dropna(subset="data")
+    compared = with_trailing_window(
+        deliveries, HISTORY_LAYOUT.record_key, LOAD_ORDER, against_previous, reach=1
+    )
+    is_new, is_same = F.col("is_new"), F.col("is_same")
+    delay = F.datediff(F.col("loaded_at").cast("date"), "data")
+    return compared.groupBy("loaded_at").agg(
+        F.count_if(is_new).alias("new_records"),
+        F.count_if(~is_new & is_same).alias("repeats"),
+        F.count_if(~is_new & ~is_same).alias("corrections"),
+        F.max(F.when(is_new, delay)).alias("max_delay_days"),
+    )
+
+
 def _daily_figures(layer: str, stored: DataFrame) -> DataFrame:
     return stored.groupBy(HISTORY_LAYOUT.day(stored).alias("day")).agg(
         F.count("*").alias(f"{layer}_rows"), F.sum("valor").alias(f"{layer}_valor")

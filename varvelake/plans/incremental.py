@@ -19,17 +19,20 @@ from varvelake.functions.numbers import is_valid_amount
 from varvelake.operators import features
 from varvelake.operators.cleaning import clean
 from varvelake.operators.dedup import KeepRule, keep_latest
+from varvelake.operators.joins import broadcast_if_small
 from varvelake.operators.kpis import daily_totals
-from varvelake.operators.survivor_log import SurvivorLog
+from varvelake.operators.survivor_log import SIGN, SurvivorLog
 from varvelake.plans import orders
 from varvelake.plans.lake import Lake
 from varvelake.plans.learning import SERIES_ORDER
 from varvelake.plans.model import FACT, TIME_DIMENSION, write_time_dimension
 from varvelake.plans.records import RECORD_FIELDS, dated_records, latest_record
 from varvelake.sources.feeds import LOAD_ORDER
+from varvelake.sources.scratch import cached
 from varvelake.sources.tables import Partition, PartitionedTable, in_partitions, read_table
 
 BY_MONTH = ("ano", "mes")
+DAILY_TOTALS = "totais_diarios"
 _LAST_DELIVERY_OF_DAY = keep_latest(["id", "data"], LOAD_ORDER)
 
 
@@ -65,6 +68,10 @@ class IncrementalTable(ABC):
         in_touched = in_partitions(self.table.partition_by, touched)
         self.table.replace_partitions(self._content(in_touched), touched)
 
+    def _is_one_merge_behind(self) -> bool:
+        """True if the stored table can be built on: it exists, and no merge broke off in it."""
+        return self.log.merges > 1 and self.log.unpublished_merges == 1
+
     def merge(self, rows: DataFrame) -> int:
         """Merge new rows in, and return the number of this merge."""
         number = self.log.record(self._candidates(rows))
@@ -112,9 +119,15 @@ class LatestRecords(IncrementalTable):
 
 
 class TrustedOrders(IncrementalTable):
-    """The trusted table of clean orders, each in its own month however late it came."""
+    """The trusted table of clean orders, each in its own month however late it came.
+
+    Late orders reach nearly every month, so rewriting the touched months would rewrite the
+    table. A merge that only adds orders, as it does when loads come in order, appends instead.
+    """
 
     SCHEMA = f"{orders.ORDER_CONTRACT.schema}, loaded_at timestamp_ntz"
+    # Every so many merges rewrite their months after all, which gathers the appended files.
+    COMPACT_EVERY = 16
 
     def __init__(self, spark: SparkSession, lake: Lake):
         table = PartitionedTable(spark, lake.trusted, self.SCHEMA, orders.ORDER_PARTITIONS)
@@ -129,6 +142,14 @@ class TrustedOrders(IncrementalTable):
     def _content(self, in_touched: Column) -> DataFrame:
         return super()._content(in_touched).withColumns(orders.standard_names())
 
+    def _publish(self, touched: Sequence[Partition]) -> None:
+        changes = self._publishable(self.log.unpublished())
+        may_append = self._is_one_merge_behind() and self.log.merges % self.COMPACT_EVERY != 0
+        if may_append and changes.where(F.col(SIGN) < 0).isEmpty():
+            self.table.append(changes.withColumns(orders.standard_names()))
+        else:
+            super()._publish(touched)
+
 
 class HistoryMart(IncrementalTable):
     """The fact table of each id's daily history, with its daily totals and time dimension."""
@@ -139,7 +160,8 @@ class HistoryMart(IncrementalTable):
     def __init__(self, spark: SparkSession, lake: Lake):
         table = PartitionedTable(spark, f"{lake.mart}/{FACT}", self.SCHEMA, BY_MONTH)
         super().__init__(lake, "fact_history", table, _LAST_DELIVERY_OF_DAY)
-        self.totals = PartitionedTable(spark, f"{lake.mart}/totais_diarios", self.TOTALS_SCHEMA, ["ano"])
+        totals_path = f"{lake.mart}/{DAILY_TOTALS}"
+        self.totals = PartitionedTable(spark, totals_path, self.TOTALS_SCHEMA, ["ano"])
         self._mart_dir = lake.mart
 
     def _candidates(self, rows: DataFrame) -> DataFrame:
@@ -178,6 +200,8 @@ class HistoryFeatures(IncrementalTable):
         return dated_records(rows).withColumns(_month_of(F.col("data")))
 
     def _touched(self, changes: DataFrame) -> DataFrame:
+        if self.log.merges == 1:
+            return changes.dropna(subset="data")
         earliest = changes.groupBy("id").agg(F.min("data").alias("since"))
         months = self.log.entries().groupBy("id", *BY_MONTH).agg(F.max("data").alias("until"))
         return months.join(earliest, "id").where("until >= since")
@@ -188,13 +212,17 @@ class HistoryFeatures(IncrementalTable):
         return features.with_known_predecessor(featured).select(self.table.columns)
 
     def _content(self, in_touched: Column) -> DataFrame:
-        # After an interrupted merge the touched partitions may be incomplete, so none is reused.
-        if self.log.merges == 1 or self.log.unpublished_merges > 1:
-            return self._computed(self.log.current()).where(in_touched)
-        changed_ids = self.log.unpublished().select("id").distinct()
-        recomputed = self._computed(self.log.current().join(changed_ids, "id", "left_semi"))
-        untouched = self.read().join(changed_ids, "id", "left_anti")
-        return untouched.unionByName(recomputed).where(in_touched)
+        return self._computed(self.log.current()).where(in_touched)
+
+    def _publish(self, touched: Sequence[Partition]) -> None:
+        if not self._is_one_merge_behind():
+            super()._publish(touched)
+            return
+        with cached(self.log.unpublished().select("id").distinct()) as ids:
+            changed = broadcast_if_small(ids)
+            recomputed = self._computed(self.log.current().join(changed, "id", "left_semi"))
+            rows = self.read().join(changed, "id", "left_anti").unionByName(recomputed)
+            self.table.replace_partitions(rows.where(in_partitions(BY_MONTH, touched)), touched)
 
 
 class LatestFeatures(IncrementalTable):

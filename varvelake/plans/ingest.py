@@ -1,17 +1,20 @@
-"""Taking in fetched files: landing each distinct content once, and setting broken input aside."""
+"""Taking in fetched files: landing each content once, parsing, and setting broken input aside."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.errors import MalformedRawData
-from varvelake.operators.joins import lookup, measure_bytes
-from varvelake.sources.folders import PACKED_SCHEMA
-from varvelake.sources.parsed import records_of, rejects_of
-from varvelake.sources.scratch import cached, materialize
+from varvelake.operators.joins import lookup
+from varvelake.sources.csv_files import parse_csv
+from varvelake.sources.folders import PACKED_SCHEMA, read_folder
+from varvelake.sources.json_files import parse_json
+from varvelake.sources.parsed import Fields, records_of, rejects_of, with_types
+from varvelake.sources.scratch import materialize
 from varvelake.sources.storage import Folder
 from varvelake.sources.tables import read_table, write_table
 
@@ -38,11 +41,10 @@ def land_distinct_files(fetched: DataFrame, packed_raw: str) -> DataFrame:
     exists = Folder(spark, packed_raw).exists()
     if exists:
         new = new.join(read_table(spark, packed_raw, _LANDED_SCHEMA), "digest", "left_anti")
-    with cached(new):
-        new_bytes = measure_bytes(new)
-        if new_bytes or not exists:
-            landing = lookup(fetched, new, "file_path", "inner", new_bytes)
-            landing.write.parquet(packed_raw, mode="append", compression="zstd")
+    new = materialize(new)
+    if not exists or not new.isEmpty():
+        landing = lookup(fetched, new, "file_path", "inner")
+        landing.write.parquet(packed_raw, mode="append", compression="zstd")
     stored_as = read_table(spark, packed_raw, _LANDED_SCHEMA).select(
         "digest", F.col("file_path").alias("landed_as")
     )
@@ -52,6 +54,14 @@ def land_distinct_files(fetched: DataFrame, packed_raw: str) -> DataFrame:
     )
 
 
+def parse_folder(
+    spark: SparkSession, raw_folder: str, pattern: str, field_names: Iterable[str]
+) -> DataFrame:
+    """The records and rejects of the matching files: CSV if ``pattern`` ends so, else JSON."""
+    parse = parse_csv if pattern.endswith(".csv") else parse_json
+    return parse(read_folder(spark, raw_folder, pattern), field_names)
+
+
 def set_rejects_aside(parsed: DataFrame, rejects_path: str, tolerate: bool = True) -> DataFrame:
     """Store the files and records that could not be parsed, and return the other records.
 
@@ -64,3 +74,13 @@ def set_rejects_aside(parsed: DataFrame, rejects_path: str, tolerate: bool = Tru
             raise MalformedRawData(finding)
         logger.warning(finding)
     return records_of(parsed)
+
+
+def store_parsed(
+    parsed: DataFrame, fields: Fields, parsed_path: str, rejects_path: str
+) -> DataFrame:
+    """Store a parsed folder with its declared types, list its rejects, and return its records.
+
+    Parsing costs far more than reading Parquet, so both are taken from the stored table.
+    """
+    return set_rejects_aside(write_table(with_types(parsed, fields), parsed_path), rejects_path)

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varvelake.errors import MissingInput
 from varvelake.plans.basic_transform import transform_snapshots
+from varvelake.plans.history import HISTORY_LAYOUT, publish_history, reconcile_layers
 from varvelake.plans.lake import Lake, Stages
-from varvelake.plans.model import SeriesLayout, run_model
+from varvelake.plans.model import FACT, SeriesLayout, run_model
 from varvelake.plans.orders import ORDER_CONTRACT, ORDER_PARTITIONS, order_totals, trusted_orders
+from varvelake.plans.reports import DASHBOARD_SERIES, RECONCILIATION
 from varvelake.plans.serving import refresh_dashboard, write_report
 from varvelake.sources.feeds import FEED_SCHEMAS
 from varvelake.sources.snapshots import land_loads, read_snapshots
 from varvelake.sources.tables import read_table, write_table
 
-# The names that the two datasets' snapshots start with, and the tables their runs end in.
+# The names that the two datasets' snapshots start with, and the table the order run ends in.
 RECORD_SNAPSHOTS, ORDER_SNAPSHOTS = "dataset", "vendas"
-DASHBOARD_SERIES, MONTHLY_ORDERS = "dashboard_series", "pedidos_mensais"
+MONTHLY_ORDERS = "pedidos_mensais"
 
 ONE_ROW_PER_ID = SeriesLayout(record_key=("id",))
 
@@ -27,26 +29,60 @@ def _ingest(source: DataFrame | None, lake: Lake, dataset: str) -> None:
     land_loads(source, lake.raw, dataset)
 
 
+def _analytic_stages(
+    spark: SparkSession, lake: Lake, layout: SeriesLayout, database: str | None
+) -> Stages:
+    """The stages that follow the trusted layer."""
+
+    def model() -> None:
+        run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, layout, database)
+
+    def dashboard() -> None:
+        series = refresh_dashboard(spark, lake.mart, layout=layout)
+        write_table(series, f"{lake.reports}/{DASHBOARD_SERIES}")
+
+    def report() -> None:
+        write_report(spark, lake.mart, lake.reports, layout)
+
+    return {"model": model, "dashboard": dashboard, "report": report}
+
+
 def record_stages(
     spark: SparkSession, lake: Lake, source: DataFrame | None = None, database: str | None = None
 ) -> Stages:
-    """The record run. Each stage reads only what earlier stages stored, so it can run alone."""
+    """The record run, which keeps the latest record of each id.
+
+    Each stage reads only what earlier stages stored, so it can run alone.
+    """
 
     def transform() -> None:
         transform_snapshots(spark, lake.raw, lake.trusted, lake.reports, RECORD_SNAPSHOTS)
 
-    def model() -> None:
-        run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, ONE_ROW_PER_ID, database)
+    return {
+        "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS),
+        "transform": transform,
+        **_analytic_stages(spark, lake, ONE_ROW_PER_ID, database),
+    }
 
-    def dashboard() -> None:
-        write_table(refresh_dashboard(spark, lake.mart), f"{lake.reports}/{DASHBOARD_SERIES}")
+
+def history_stages(
+    spark: SparkSession, lake: Lake, source: DataFrame | None = None, database: str | None = None
+) -> Stages:
+    """The record run that keeps every day of each id, as features need, and then checks itself."""
+
+    def landed() -> DataFrame:
+        return read_snapshots(spark, lake.raw, RECORD_SNAPSHOTS, FEED_SCHEMAS["raw_records"])
+
+    def reconcile() -> None:
+        paths = (lake.trusted, f"{lake.mart}/{FACT}", lake.features)
+        balance = reconcile_layers(landed(), *[read_table(spark, path) for path in paths])
+        write_table(balance, f"{lake.reports}/{RECONCILIATION}")
 
     return {
         "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS),
-        "transform": transform,
-        "model": model,
-        "dashboard": dashboard,
-        "report": lambda: write_report(spark, lake.mart, lake.reports, ONE_ROW_PER_ID),
+        "transform": lambda: publish_history(landed(), lake),
+        **_analytic_stages(spark, lake, HISTORY_LAYOUT, database),
+        "reconcile": reconcile,
     }
 
 
@@ -55,7 +91,7 @@ def order_stages(spark: SparkSession, lake: Lake, source: DataFrame | None = Non
 
     def transform() -> None:
         landed = read_snapshots(spark, lake.raw, ORDER_SNAPSHOTS, FEED_SCHEMAS["raw_orders"])
-        write_table(trusted_orders(landed), lake.trusted, ORDER_PARTITIONS)
+        write_table(trusted_orders(landed, "id_produto"), lake.trusted, ORDER_PARTITIONS)
 
     def model() -> None:
         trusted = read_table(spark, lake.trusted, ORDER_CONTRACT.schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from varvelake.operators import features
 from varvelake.operators.dictionary import column_types, data_dictionary
 from varvelake.operators.dimensions import time_dimension
 from varvelake.operators.ranking import with_global_rank
+from varvelake.plans.reports import DATA_DICTIONARY
 from varvelake.sources.tables import name_table, read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,8 @@ class SeriesLayout:
     @property
     def keys(self) -> list[str]:
         """The record key and entity columns, each once, without the date."""
-        return [name for name in dict.fromkeys([*self.record_key, *self.entity]) if name != self.date]
+        names = dict.fromkeys([*self.record_key, *self.entity])
+        return [name for name in names if name != self.date]
 
     def day(self, trusted: DataFrame) -> Column:
         return day_of(F.col(self.date), dict(trusted.dtypes)[self.date])
@@ -51,6 +53,8 @@ DEFAULT_LAYOUT = SeriesLayout()
 
 
 class Mart(NamedTuple):
+    """The fact table and its time dimension."""
+
     fact: DataFrame
     time: DataFrame
 
@@ -60,7 +64,9 @@ def fact_rows(trusted: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> Data
     return trusted.select(*layout.keys, layout.value, layout.day(trusted).alias(layout.date))
 
 
-def write_fact(trusted: DataFrame, mart_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
+def write_fact(
+    trusted: DataFrame, mart_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     return write_table(fact_rows(trusted, layout), f"{mart_dir}/{FACT}")
 
 
@@ -127,23 +133,17 @@ def build_feature_store(
     return stored
 
 
-def write_dictionary(
-    spark: SparkSession,
-    report_dir: str,
-    names: Sequence[str] = (TRUSTED, FACT, TIME_DIMENSION),
-    database: str | None = None,
-) -> DataFrame:
-    """Store the columns, types and sizes of the named tables. One that does not exist is skipped."""
+def write_dictionary(spark: SparkSession, paths: Mapping[str, str], report_dir: str) -> DataFrame:
+    """Store the columns, types and sizes of the named tables, skipping any that does not exist."""
     tables = {}
-    for name in names:
-        qualified = f"{database}.{name}" if database else name
-        if spark.catalog.tableExists(qualified):
-            tables[name] = spark.table(qualified)
-        else:
-            logger.warning("table %s does not exist and is left out of the dictionary", qualified)
+    for name, path in paths.items():
+        try:
+            tables[name] = read_table(spark, path)
+        except MissingInput:
+            logger.warning("table %s does not exist and is left out of the dictionary", name)
     if not tables:
-        raise MissingInput(f"none of the tables {', '.join(names)} exists")
-    return write_table(data_dictionary(tables, column_types), f"{report_dir}/data_dictionary")
+        raise MissingInput(f"none of the tables {', '.join(paths)} exists")
+    return write_table(data_dictionary(tables, column_types), f"{report_dir}/{DATA_DICTIONARY}")
 
 
 def run_model(
@@ -158,4 +158,5 @@ def run_model(
     """Build the star schema and the feature table; return the stored data dictionary."""
     build_star_schema(spark, trusted_path, mart_dir, layout, database)
     build_feature_store(read_table(spark, trusted_path), feature_path, layout)
-    return write_dictionary(spark, report_dir, database=database)
+    mart_paths = {name: f"{mart_dir}/{name}" for name in (FACT, TIME_DIMENSION)}
+    return write_dictionary(spark, {TRUSTED: trusted_path, **mart_paths}, report_dir)

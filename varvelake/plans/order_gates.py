@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varvelake.functions.numbers import percentage
@@ -16,11 +16,12 @@ from varvelake.plans.orders import (
     ORDER_PARTITIONS,
     audit_steps,
     in_business_years,
+    is_business_year,
     standard_names,
     tolerant_steps,
 )
 from varvelake.sources.feeds import LOAD_ORDER
-from varvelake.sources.scratch import cached
+from varvelake.sources.scratch import cached, materialize
 from varvelake.sources.tables import write_table
 
 # The verdict on a load that breaks the contract and is therefore never cleaned.
@@ -46,12 +47,15 @@ def split_into_quarantine(
 
 def _check_loads(orders: DataFrame) -> DataFrame:
     """One row per load, also for one without rows in the business years."""
-    failures = ORDER_CONTRACT.failure_counts(in_business_years(orders), ["loaded_at"]).select(
-        "loaded_at",
-        F.col("checked_rows").alias("total_inicial"),
-        F.col("failed_rows").alias("invalid_rows"),
+    scoped = orders.withColumn("_counts", is_business_year())
+    failures = ORDER_CONTRACT.failure_counts(scoped, ["loaded_at", "_counts"])
+
+    def counted(rows: str) -> Column:
+        return F.sum(F.when(F.col("_counts"), F.col(rows)).otherwise(0))
+
+    return failures.groupBy("loaded_at").agg(
+        counted("checked_rows").alias("total_inicial"), counted("failed_rows").alias("invalid_rows")
     )
-    return orders.select("loaded_at").distinct().join(failures, "loaded_at", "left").fillna(0)
 
 
 def gate_loads(
@@ -77,10 +81,8 @@ def gate_loads(
 
     candidates = in_business_years(orders).select(*ORDER_FIELDS, *LOAD_ORDER)
     within_load = audit_steps(arrival=["row_id"], key=["id_pedido", "loaded_at"])
-    with (
-        cached(_check_loads(orders)) as checked,
-        cached(clean(of_loads(candidates, checked.where(meets_contract)), within_load)) as cleaned,
-    ):
+    checked = materialize(_check_loads(orders))
+    with cached(clean(of_loads(candidates, checked.where(meets_contract)), within_load)) as cleaned:
         counted = checked.join(cleaned.groupBy("loaded_at").count(), "loaded_at", "left")
         verdicts = write_table(counted.withColumns(judgement).drop("count"), verdicts_path)
         approved = of_loads(cleaned, verdicts.where(F.col("veredicto") == APPROVED))

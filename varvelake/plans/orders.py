@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from varvelake.functions.numbers import is_valid_amount
 from varvelake.functions.text import strip, title_case
-from varvelake.operators.cleaning import Deduplicate, Discard, Rewrite, Step, clean
+from varvelake.operators.cleaning import Audit, Deduplicate, Discard, Rewrite, Step, audit, clean
 from varvelake.operators.contract import NOT_EMPTY, Contract, Field, greater_than_or_equal_to, isin
 from varvelake.operators.dedup import keep_first
 from varvelake.sources.feeds import LOAD_ORDER
@@ -46,9 +46,13 @@ ORDER_CONTENT = [name for name in ORDER_FIELDS if name != "id_pedido"]
 FIRST_DELIVERY = keep_first(["id_pedido"], LOAD_ORDER)
 
 
+def is_business_year() -> Column:
+    """True if an order's year lies in range as given, before any rounding."""
+    return F.col("ano").between(FIRST_YEAR, LAST_YEAR)
+
+
 def in_business_years(orders: DataFrame) -> DataFrame:
-    """The orders whose year lies in range as given, before any rounding."""
-    return orders.where(F.col("ano").between(FIRST_YEAR, LAST_YEAR))
+    return orders.where(is_business_year())
 
 
 def month_start() -> Column:
@@ -83,6 +87,12 @@ def audit_steps(
     ]
 
 
+def count_discards(orders: DataFrame, by: Sequence[str] = ()) -> Audit:
+    """The account of the ``audit_steps`` alone, which shuffles only the columns they test."""
+    tested = orders.select(*by, *FIRST_DELIVERY.identity, "categoria", "valor")
+    return audit(tested, [step for step in audit_steps() if not isinstance(step, Rewrite)], by)
+
+
 def _outside(column: str, least: int, greatest: int) -> Column:
     return F.col(column).isNull() | ~F.col(column).between(least, greatest)
 

@@ -58,7 +58,7 @@ def dated_records(records: DataFrame) -> DataFrame:
 
 
 def record_history(records: DataFrame, record_key: Sequence[str] = ("id", "data")) -> DataFrame:
-    """The last delivery of each ``record_key``, if its amount is valid: an id keeps all its days."""
+    """The last delivery of each ``record_key``, if its amount is valid: ids keep all their days."""
     deliveries = dated_records(records).dropna(subset="data")
     latest = survivors(deliveries, keep_latest(record_key, LOAD_ORDER))
     return latest.where(is_valid_amount(F.col("valor"))).select(*RECORD_FIELDS)

@@ -11,6 +11,7 @@ from varvelake.operators.joins import lookup
 from varvelake.operators.kpis import daily_totals, roll_up, selected
 from varvelake.operators.statistics import describe
 from varvelake.plans.model import DEFAULT_LAYOUT, FACT, Mart, SeriesLayout, read_mart
+from varvelake.plans.reports import DAILY_SUMS, STATISTICS
 from varvelake.sources.scratch import materialize
 from varvelake.sources.tables import read_table, write_table
 
@@ -80,6 +81,6 @@ def write_report(
     fact = read_table(spark, f"{mart_dir}/{FACT}")
     if extract_size is not None:
         fact = materialize(report_extract(fact, extract_size, layout))
-    daily = daily_totals(fact, layout.date, layout.value)
-    write_table(daily.select(layout.date, F.col("total").alias(layout.value)), f"{report_dir}/daily_sums")
-    return write_table(describe(fact), f"{report_dir}/statistics")
+    daily = daily_totals(fact, layout.date, layout.value).select(layout.date, "total")
+    write_table(daily.withColumnRenamed("total", layout.value), f"{report_dir}/{DAILY_SUMS}")
+    return write_table(describe(fact), f"{report_dir}/{STATISTICS}")

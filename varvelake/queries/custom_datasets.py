@@ -17,6 +17,7 @@ from varvelake.operators.dedup import keep_first, keep_latest
 from varvelake.plans import orders
 from varvelake.plans.audited_transform import Dataset, run_audited_transform
 from varvelake.plans.lake import Lake
+from varvelake.plans.reports import QUALITY_SUMMARY
 from varvelake.sources.feeds import feed_path
 from varvelake.sources.parsed import FILE_ORDER
 from varvelake.sources.scratch import small_frame
@@ -85,7 +86,7 @@ def _outcome(spark: SparkSession, name: str, dataset: Dataset, raw_folder: str)
     except DataRejected as stop:
         logger.error("%s was not published: %s", name, stop)
         return small_frame(spark, [{"dataset": name, "stopped_by": str(stop)}], _OUTCOME_SCHEMA)
-    summary = read_table(spark, f"{lake.reports}/quality_summary").first()
+    summary = read_table(spark, f"{lake.reports}/{QUALITY_SUMMARY}").first()
     folder = F.concat_ws("/", *[F.concat(F.lit(f"{key}="), key) for key in dataset.partition_by])
     return trusted.groupBy(F.lit(name).alias("dataset"), folder.alias("partition")).agg(
         F.count("*").alias("row_count"),

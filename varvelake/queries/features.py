@@ -120,7 +120,8 @@ WINDOW series AS (PARTITION BY categoria, regiao ORDER BY data) QUALIFY lag_1d I
 def features_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sums per id, with moving average and lags over calendar days rather than rows."""
     facts = model.fact_rows(read_feed(spark, data_dir, "trusted_series"))
-    return features.calendar_features(facts.dropna(subset=["data", "valor"]), ["id"], "data", "valor")
+    usable = facts.dropna(subset=["data", "valor"])
+    return features.calendar_features(usable, ["id"], "data", "valor")
 
 
 CALENDAR_FEATURES_SQL = f"""
@@ -138,6 +139,24 @@ GROUP BY ALL
 """
 
 
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing and crowded days of each id, which tell whether its row lags are day lags."""
+    facts = model.fact_rows(read_feed(spark, data_dir, "trusted_series"))
+    return features.calendar_coverage(facts.dropna(subset="data"), ["id"], "data")
+
+
+CALENDAR_COVERAGE_SQL = f"""
+SELECT id, min(data) AS first_day, max(data) AS last_day, count(DISTINCT data) AS days_present,
+    last_day - first_day + 1 - days_present AS days_missing,
+    greatest(max(step) - 1, 0)::INT AS longest_gap,
+    count(DISTINCT data) FILTER (step = 0) AS crowded_days
+FROM (
+    SELECT id, data, data - lag(data) OVER (PARTITION BY id ORDER BY data) AS step
+    FROM ({sql.FACTS}) WHERE data IS NOT NULL
+) GROUP BY id
+"""
+
+
 def outlier_discard_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that repeated three-sigma clipping discards from each id, and in which round."""
     trusted = read_feed(spark, data_dir, "trusted_series").drop("data")

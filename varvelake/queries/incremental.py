@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varvelake.operators.joins import lookup
 from varvelake.plans.incremental import HistoryFeatures, HistoryMart, LatestRecords, TrustedOrders
 from varvelake.plans.lake import Lake
 from varvelake.plans.orders import ORDER_CONTENT, ORDER_PARTITIONS, clean_orders
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import read_feed
+from varvelake.sources.scratch import materialize
 from varvelake.sources.tables import replace_partitions
 
 LATER_LOADS_START = "2025-01-01"
@@ -20,7 +22,9 @@ def _is_later() -> Column:
     return F.col("loaded_at") >= F.lit(LATER_LOADS_START).cast("timestamp_ntz")
 
 
-def _earlier_and_later(spark: SparkSession, data_dir: str, feed: str) -> tuple[DataFrame, DataFrame]:
+def _earlier_and_later(
+    spark: SparkSession, data_dir: str, feed: str
+) -> tuple[DataFrame, DataFrame]:
     rows = read_feed(spark, data_dir, feed)
     return rows.where(~_is_later()), rows.where(_is_later())
 
@@ -29,13 +33,14 @@ def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export two runs into one table; the second replaces only the months it has orders for."""
     path = Lake.temporary(spark).trusted
     for number, loads in enumerate(_earlier_and_later(spark, data_dir, "raw_orders"), start=1):
-        run = clean_orders(loads).select("id_pedido", F.lit(number).alias("run_number"), *ORDER_CONTENT)
+        run = clean_orders(loads).withColumn("run_number", F.lit(number))
         table = replace_partitions(run, path, ORDER_PARTITIONS)
-    return table
+    return table.select("id_pedido", "run_number", *ORDER_CONTENT)
 
 
 OVERWRITTEN_ORDERS_SQL = f"""
-WITH first_run AS ({sql.clean_orders(_EARLIER)}), second_run AS ({sql.clean_orders(f"NOT {_EARLIER}")})
+WITH first_run AS ({sql.clean_orders(_EARLIER)}),
+    second_run AS ({sql.clean_orders(f"NOT {_EARLIER}")})
 SELECT id_pedido, 1 AS run_number, ano, mes, categoria, regiao, valor
 FROM first_run ANTI JOIN second_run USING (ano, mes)
 UNION ALL SELECT id_pedido, 2, ano, mes, categoria, regiao, valor FROM second_run
@@ -75,8 +80,8 @@ FROM ({sql.TRUSTED_ORDERS})
 
 
 def _flag_refreshed(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    changed = changes.select(key, F.lit(True).alias("refreshed")).distinct()
-    return rows.join(changed, key, "left").fillna(False, "refreshed")
+    changed = materialize(changes.select(key, F.lit(True).alias("refreshed")).distinct())
+    return lookup(rows, changed, key).fillna(False, "refreshed")
 
 
 def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from varvelake.operators.dictionary import approximate_profile, data_dictionary,
 from varvelake.plans import model, order_mart, orders
 from varvelake.plans.history import HISTORY_LAYOUT, publish_history, reconcile_layers
 from varvelake.plans.lake import Lake, run_stages
-from varvelake.plans.medallion import DASHBOARD_SERIES, RECORD_SNAPSHOTS, record_stages
+from varvelake.plans.medallion import RECORD_SNAPSHOTS, record_stages
+from varvelake.plans.reports import DASHBOARD_SERIES
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import feed_path, read_feed
 from varvelake.sources.scratch import small_frame

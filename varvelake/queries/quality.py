@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.errors import DiscardLimitExceeded
-from varvelake.operators.cleaning import audit, cached_audit
+from varvelake.operators.cleaning import Audit, audit, cached_audit
 from varvelake.operators.contract import outside_domain
 from varvelake.operators.quality import (
     DEFAULT_LIMIT_PCT,
@@ -207,7 +207,7 @@ def _counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_discard_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders each cleaning step discards, and their share of the initial rows."""
-    return discard_log(audit(_counted_orders(spark, data_dir), orders.audit_steps()))
+    return discard_log(orders.count_discards(_counted_orders(spark, data_dir)))
 
 
 DISCARD_LOG_SQL = f"""
@@ -222,7 +222,7 @@ FROM audited WHERE step IS NOT NULL GROUP BY step
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality report of the orders, and give its totals and verdict."""
-    account = audit(_counted_orders(spark, data_dir), orders.audit_steps())
+    account = orders.count_discards(_counted_orders(spark, data_dir))
     return write_quality_report(account, Lake.temporary(spark).reports).drop("gerado_em")
 
 
@@ -234,25 +234,28 @@ FROM ({sql.AUDITED_ORDERS})
 """
 
 
+def _attempt_export(spark: SparkSession, account: Audit, limit_pct: int) -> dict[str, object]:
+    """Export into an empty folder if the limit allows, and count what is there afterwards."""
+    contract, partitions = orders.ORDER_CONTRACT, orders.ORDER_PARTITIONS
+    table = PartitionedTable(spark, Lake.temporary(spark).trusted, contract.schema, partitions)
+    summary = quality_summary(account, limit_pct).first()
+    stopped = False
+    try:
+        export_if_approved(account.rows.select(table.columns), summary, table.path, partitions)
+    except DiscardLimitExceeded as stop:
+        logger.error("nothing was published: %s", stop)
+        stopped = True
+    return {**summary.asDict(), "stopped": stopped, "published_rows": table.read().count()}
+
+
 def quality_guardrail_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to publish the cleaned orders under a strict and the default discard limit."""
-    schema, partitions = orders.ORDER_CONTRACT.schema, orders.ORDER_PARTITIONS
-    attempts = []
+    limits = (STRICT_LIMIT_PCT, DEFAULT_LIMIT_PCT)
     with cached_audit(_counted_orders(spark, data_dir), orders.audit_steps()) as account:
-        account = evaluated(account)
-        for limit_pct in (STRICT_LIMIT_PCT, DEFAULT_LIMIT_PCT):
-            table = PartitionedTable(spark, Lake.temporary(spark).trusted, schema, partitions)
-            summary, stopped = quality_summary(account, limit_pct).first(), False
-            try:
-                export_if_approved(account.rows.select(table.columns), summary, table.path, partitions)
-            except DiscardLimitExceeded as stop:
-                logger.error("nothing was published: %s", stop)
-                stopped = True
-            found = table.read().count()
-            attempts.append({**summary.asDict(), "stopped": stopped, "published_rows": found})
-    return small_frame(
-        spark, attempts, "limite_pct int, pct_descartado double, stopped boolean, published_rows long"
-    )
+        counted = evaluated(account)
+        attempts = [_attempt_export(spark, counted, limit_pct) for limit_pct in limits]
+    schema = "limite_pct int, pct_descartado double, stopped boolean, published_rows bigint"
+    return small_frame(spark, attempts, schema)
 
 
 GUARDRAIL_ATTEMPTS_SQL = f"""
@@ -268,7 +271,7 @@ def quality_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discards of each order month, by reason. Unknown months are grouped as month 0."""
     month = F.when(F.col("mes").between(1, 12), F.col("mes")).otherwise(0)
     counted = _counted_orders(spark, data_dir).withColumn("mes", month)
-    account = audit(counted, orders.audit_steps(), by=orders.ORDER_PARTITIONS)
+    account = orders.count_discards(counted, by=orders.ORDER_PARTITIONS)
     by_reason = ["duplicatas", "categoria_nula", "valor_invalido"]
     return quality_summary(account, step_columns=by_reason).drop("total_descartado", "limite_pct")
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.functions.dates import load_time_in_path
-from varvelake.plans.ingest import land_distinct_files, set_rejects_aside
+from varvelake.plans.history import load_novelty
+from varvelake.plans.ingest import land_distinct_files, parse_folder, store_parsed
 from varvelake.plans.lake import Lake
 from varvelake.plans.medallion import RECORD_SNAPSHOTS
 from varvelake.plans.orders import ORDER_FIELDS
 from varvelake.plans.records import RECORD_FIELDS
+from varvelake.plans.reports import REJECTS
 from varvelake.queries import shared_sql as sql
-from varvelake.sources.csv_files import parse_csv
 from varvelake.sources.feeds import feed_path, read_feed
-from varvelake.sources.folders import ALL_FILES, read_folder
+from varvelake.sources.folders import ALL_FILES, TOP_LEVEL_JSON, read_folder
 from varvelake.sources.json_files import field_census, file_inventory, parse_json
 from varvelake.sources.parsed import FILE_ORDER, records_of, rejects_of, with_types
 from varvelake.sources.snapshots import land_loads, read_snapshots
@@ -36,6 +37,24 @@ FROM raw_records
 """
 
 
+def ingest_load_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each load, how many records are new, repeated or corrected, and how late they came."""
+    return load_novelty(read_feed(spark, data_dir, "raw_records"))
+
+
+LOAD_NOVELTY_SQL = f"""
+SELECT loaded_at, count(*) FILTER (delivery = 1) AS new_records,
+    count(*) FILTER (delivery > 1 AND valor IS NOT DISTINCT FROM previous) AS repeats,
+    count(*) FILTER (delivery > 1 AND valor IS DISTINCT FROM previous) AS corrections,
+    (max(loaded_at::DATE - data) FILTER (delivery = 1))::INT AS max_delay_days
+FROM (
+    SELECT *, row_number() OVER arrivals AS delivery, lag(valor) OVER arrivals AS previous
+    FROM ({sql.DATED_RECORDS}) WHERE id > 0 AND data IS NOT NULL
+    WINDOW arrivals AS (PARTITION BY id, data ORDER BY loaded_at, row_id)
+) GROUP BY loaded_at
+"""
+
+
 def ingest_skip_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetched order files, each distinct text once, and tell where every fetch went."""
     fetched = read_folder(spark, feed_path(data_dir, "order_files"), required=False)
@@ -53,10 +72,11 @@ WINDOW same_text AS (PARTITION BY file_text)
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all sound snapshots, with their origin. Broken files are listed."""
     fields = {**RECORD_FIELDS, "origem": "string", "observacao": "string"}
-    parsed = parse_json(read_folder(spark, feed_path(data_dir, "record_files")), fields)
-    records = set_rejects_aside(parsed, f"{Lake.temporary(spark).reports}/rejects")
+    lake = Lake.temporary(spark)
+    parsed = parse_folder(spark, feed_path(data_dir, "record_files"), TOP_LEVEL_JSON, fields)
+    records = store_parsed(parsed, fields, lake.parsed, f"{lake.reports}/{REJECTS}")
     loaded_at = load_time_in_path(F.col("file_path")).alias("loaded_at")
-    return with_types(records, fields).select(*FILE_ORDER, loaded_at, *fields)
+    return records.select(*FILE_ORDER, loaded_at, *fields)
 
 
 SNAPSHOT_RECORDS_SQL = sql.FILE_RECORDS
@@ -114,14 +134,14 @@ GROUP BY ALL
 
 
 def _parsed_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_csv(read_folder(spark, feed_path(data_dir, "csv_files"), "**/*.csv"), ORDER_FIELDS)
+    return parse_folder(spark, feed_path(data_dir, "csv_files"), "**/*.csv", ORDER_FIELDS)
 
 
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed orders of all CSV files, at any depth. Malformed records are kept aside."""
-    parsed = _parsed_csv_orders(spark, data_dir)
-    records = set_rejects_aside(parsed, f"{Lake.temporary(spark).reports}/rejects")
-    return with_types(records, ORDER_FIELDS).drop("record_position")
+    lake, parsed = Lake.temporary(spark), _parsed_csv_orders(spark, data_dir)
+    records = store_parsed(parsed, ORDER_FIELDS, lake.parsed, f"{lake.reports}/{REJECTS}")
+    return records.drop("record_position")
 
 
 def raw_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

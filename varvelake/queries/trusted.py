@@ -45,9 +45,9 @@ SELECT * FROM cleaned WHERE NOT EXISTS (FROM cleaned WHERE id <= 0 OR data IS NU
 
 def transform_audited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order files through contract, cleaning and guardrail; no rows if it stops."""
-    lake, raw_folder = Lake.temporary(spark), feed_path(data_dir, "order_files")
+    lake, folder = Lake.temporary(spark), feed_path(data_dir, "order_files")
     try:
-        table = run_audited_transform(spark, order_dataset(), raw_folder, lake.trusted, lake.reports)
+        table = run_audited_transform(spark, order_dataset(), folder, lake.trusted, lake.reports)
     except DataRejected as stop:
         logger.error("nothing was published: %s", stop)
         return small_frame(spark, [], orders.ORDER_CONTRACT.schema)
@@ -152,8 +152,8 @@ GROUP BY id_pedido HAVING variants > 1
 def clean_latest_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each id's latest valid record, so that a corrupt newer one does not erase the id."""
     raw = read_feed(spark, data_dir, "raw_records").select(*records.RECORD_FIELDS, *LOAD_ORDER)
-    latest = clean(raw, records.latest_valid_record_steps())
-    return write_table(latest.select("id", "row_id", "valor", "data"), Lake.temporary(spark).trusted)
+    latest = clean(raw, records.latest_valid_record_steps()).select("id", "row_id", "valor", "data")
+    return write_table(latest, Lake.temporary(spark).trusted)
 
 
 LATEST_VALID_RECORDS_SQL = f"""

@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varvelake.functions.arrays import evaluated_once
 from varvelake.sources.parsed import REJECT_REASON, REJECTED_TEXT
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
@@ -44,16 +45,16 @@ def parse_csv(files: DataFrame, field_names: Iterable[str]) -> DataFrame:
     """
     names = list(field_names)
     text = F.regexp_replace("file_text", r"\A\x{FEFF}", "")
+    lines = F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0)
     header = F.transform(_split_fields(F.get("lines", 0)), _decode)
     places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
     records = (
-        files.select("file_path", F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0).alias("lines"))
+        files.select("file_path", lines.alias("lines"))
         .withColumn("header", header)
         .select("file_path", "lines", F.size("header").alias("width"), places.alias("places"))
         .select("file_path", "width", "places", F.posexplode_outer("lines").alias("index", "line"))
         .where(F.col("index") > 0)
-        # Passing through a generator keeps later filters from each repeating the split.
-        .withColumn("fields", F.explode(F.array(_split_fields(F.col("line")))))
+        .withColumn("fields", evaluated_once(_split_fields(F.col("line"))))
     )
     line = F.col("line")
     reason = (

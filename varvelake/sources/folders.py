@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.errors import MissingInput
-from varvelake.sources.scratch import small_frame
 from varvelake.sources.storage import Folder
 from varvelake.sources.tables import NEVER_TOO_OLD, stream_table
 
@@ -25,6 +24,7 @@ ALL_FILES = "**/*"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _WILDCARDS = {"**/": "(?s:.*/)?", "*": "[^/]*", "?": "[^/]"}
 _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def matches(pattern: str) -> Column:
@@ -51,13 +51,22 @@ def _listing_options(pattern: str) -> dict[str, str]:
 
 
 def _read_directory(spark: SparkSession, folder: Folder, pattern: str) -> DataFrame:
-    files = spark.read.load(folder.path, "binaryFile", **_listing_options(pattern))
+    scanned = spark.read.load(folder.path, "binaryFile", **_listing_options(pattern))
+    files = _as_texts(scanned, folder)
     # Spark lists empty files but never scans them, and an empty download must be reported.
-    listed = small_frame(spark, [{"path": unquote(uri)} for uri in files.inputFiles()], "path string")
-    empty = _as_texts(listed.withColumn("content", F.lit("")), folder).join(
-        _as_texts(files, folder).select("file_path"), "file_path", "left_anti"
-    )
-    return _as_texts(files, folder).unionByName(empty)
+    paths = [(unquote(uri), "") for uri in scanned.inputFiles()]
+    listed = _as_texts(spark.createDataFrame(paths, "path string, content string"), folder)
+    return files.unionByName(listed.join(files.select("file_path"), "file_path", "left_anti"))
+
+
+def _spread(files: DataFrame, packed: Folder) -> DataFrame:
+    """Give every core a share of a packed folder that is too small for Spark to split.
+
+    Packed text compresses so well that a single split holds much parsing work.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    leaves_most_idle = packed.size_bytes() < _SMALLEST_SPLIT_BYTES * cores / 2
+    return files.repartition(cores, "file_path") if leaves_most_idle else files
 
 
 def read_folder(
@@ -74,7 +83,7 @@ def read_folder(
     files = files.where(matches(pattern))
     if required and files.isEmpty():
         raise MissingInput(f"no raw file in {location} matches '{pattern}'; run the ingest first")
-    return files
+    return _spread(files, folder) if _is_packed(location) else files
 
 
 def stream_folder(

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varvelake.functions.arrays import evaluated_once
 from varvelake.functions.dates import load_time_in_path
 from varvelake.sources.folders import TOP_LEVEL_JSON, matches
 from varvelake.sources.parsed import REJECT_REASON
@@ -44,10 +45,8 @@ def _with_records(files: DataFrame, record_type: str, text: Column) -> DataFrame
         & (F.size(arrays) == 2)
         & F.forall(records, lambda record: record.isNotNull())
     )
-    # Passing through a generator keeps later filters from each repeating the parse.
-    parsed = F.explode(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
     return (
-        files.withColumn("envelope", parsed)
+        files.withColumn("envelope", evaluated_once(F.from_json(envelope, schema, _STRICT_JSON)))
         .withColumn("records", F.when(is_sound, records))
         .drop("envelope")
     )

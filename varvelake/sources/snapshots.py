@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,44 +19,75 @@ from varvelake.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
+# Below this many rows per file, creating the files costs more than a shuffle that avoids them.
+_MIN_FILE_ROWS = 10_000
 
-def _landed_names(folder: Folder, dataset: str) -> list[str]:
-    name = re.compile(rf"({re.escape(dataset)}_\d{{8}}_\d{{6}})\.jsonl")
+
+class _Load(NamedTuple):
+    """The rows of one snapshot, and the number of input partitions they are spread over."""
+
+    second: int | None
+    stamp: str | None
+    rows: int
+    pieces: int
+
+
+def _second_of(loaded_at: str) -> Column:
+    """Numbers the snapshots. The writer sorts by it, and sorts numbers far faster than names."""
+    start = F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", start, F.col(loaded_at).cast("timestamp_ntz"))
+
+
+def _find_loads(records: DataFrame, loaded_at: str) -> list[_Load]:
+    pieces = records.select(loaded_at, F.spark_partition_id().alias("_piece"))
+    sizes = pieces.groupBy(loaded_at, "_piece").count()
+    snapshots = sizes.groupBy(_second_of(loaded_at), load_stamp(F.col(loaded_at)))
+    loads = [_Load(*row) for row in snapshots.agg(F.sum("count"), F.count("*")).collect()]
+    for load in loads:
+        if load.second is None:
+            raise MalformedRawData(f"{load.rows} records have no {loaded_at}")
+    return loads
+
+
+def _write_loads(records: DataFrame, loaded_at: str, loads: Sequence[_Load], path: str) -> None:
+    """Write each of ``loads`` into a folder of its own, all in one job."""
+    chosen = records.withColumn("_second", _second_of(loaded_at)).where(
+        F.col("_second").isin([load.second for load in loads])
+    )
+    rows, files = sum(load.rows for load in loads), sum(load.pieces for load in loads)
+    if files > max(2 * len(loads), rows // _MIN_FILE_ROWS):
+        chosen = chosen.hint("rebalance", "_second")
+    chosen.write.options(**LOSSLESS_JSON_TIMES).partitionBy("_second").json(path)
+
+
+def _landed_stamps(folder: Folder, dataset: str) -> list[str]:
+    name = re.compile(rf"{re.escape(dataset)}_(\d{{8}}_\d{{6}})\.jsonl")
     return [found[1] for found in map(name.fullmatch, folder.names()) if found]
 
 
-def land_loads(
-    records: DataFrame, raw_dir: str, dataset: str, loaded_at: str = "loaded_at"
-) -> int:
+def land_loads(records: DataFrame, raw_dir: str, dataset: str, loaded_at: str = "loaded_at") -> int:
     """Land each load as a snapshot ``<dataset>_<YYYYmmdd_HHMMSS>.jsonl``; return the rows landed.
 
     A snapshot is a folder of JSON Lines files, so a load of any size is written and read in
-    parallel. All new loads are written in one job under a hidden name, and each gets its own name
-    only once it is complete. A load whose snapshot exists is skipped, so a repeated or restarted
-    run lands nothing twice. Records without a ``loaded_at`` column form one load, stamped now.
+    parallel. New loads are written under a hidden name, and each gets its own name only once it
+    is complete. A load whose snapshot exists is skipped, so a repeated or restarted run lands
+    nothing twice. Records without a ``loaded_at`` column form one load, stamped now.
     """
     folder = Folder(records.sparkSession, raw_dir)
     if loaded_at not in records.columns:
         now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
         records = records.withColumn(loaded_at, F.lit(now).cast("timestamp_ntz"))
-    snapshot = F.concat(F.lit(f"{dataset}_"), load_stamp(F.col(loaded_at))).alias("_snapshot")
-    loads = records.groupBy(loaded_at).count().groupBy(snapshot).sum("count")
-    sizes = dict(loads.collect())
-    if None in sizes:
-        raise MalformedRawData(f"{sizes[None]} records have no {loaded_at}")
-    new = sorted(sizes.keys() - set(_landed_names(folder, dataset)))
+    known = set(_landed_stamps(folder, dataset))
+    new = sorted(load for load in _find_loads(records, loaded_at) if load.stamp not in known)
 
     staging = f"_landing-{uuid.uuid4().hex}"
     if new:
-        fresh = records if len(new) == len(sizes) else records.where(snapshot.isin(new))
-        fresh.select("*", snapshot).write.options(**LOSSLESS_JSON_TIMES).partitionBy("_snapshot").json(
-            f"{folder.make_temporary(staging)}/loads"
-        )
-    for name in new:
-        folder.rename(f"{staging}/loads/_snapshot={name}", f"{name}.jsonl")
+        _write_loads(records, loaded_at, new, f"{folder.make_temporary(staging)}/loads")
+    for load in new:
+        folder.rename(f"{staging}/loads/_second={load.second}", f"{dataset}_{load.stamp}.jsonl")
     folder.mark(f"_{dataset}.ingested")
 
-    landed = sum(sizes[name] for name in new)
+    landed = sum(load.rows for load in new)
     logger.info("landed %d records in %d new snapshots in %s", landed, len(new), raw_dir)
     return landed
 
@@ -64,13 +97,11 @@ def read_snapshots(
 ) -> DataFrame:
     """All landed records of a dataset, each with the name of its ``snapshot``."""
     folder = Folder(spark, raw_dir)
-    paths = [f"{folder.path}/{name}.jsonl" for name in _landed_names(folder, dataset)]
+    paths = [f"{folder.path}/{dataset}_{stamp}.jsonl" for stamp in _landed_stamps(folder, dataset)]
     if not paths and not folder.exists(f"_{dataset}.ingested"):
         raise MissingInput(f"{raw_dir} holds no snapshot of '{dataset}'; run the ingest first")
     folder_name = F.substring_index(F.col("_metadata.file_path"), ".jsonl/", 1)
     stamp = F.substring_index(folder_name, "_", -2)
-    return (
-        spark.read.options(mode="FAILFAST", **LOSSLESS_JSON_TIMES)
-        .json(paths, schema)
-        .withColumn("snapshot", F.concat(F.lit(f"{dataset}_"), stamp))
+    return spark.read.json(paths, schema, mode="FAILFAST").withColumn(
+        "snapshot", F.concat(F.lit(f"{dataset}_"), stamp)
     )

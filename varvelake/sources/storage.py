@@ -32,6 +32,10 @@ class Folder:
         entries = self._fs.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_bytes(self) -> int:
+        """The total size of all files in and below the folder."""
+        return self._fs.getContentSummary(self._at("")).getLength()
+
     def mark(self, name: str) -> None:
         """Create an empty marker file. Having no content, it cannot be half written."""
         self._fs.create(self._at(name), True).close()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,12 +40,14 @@ def stream_table(
     return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(f"{parent}{separator}{{{name}}}")
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     # Rebalancing gathers each partition into few files, and splits one too large for a task.
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.option("partitionOverwriteMode", scope).parquet(
-        path, mode="overwrite", partitionBy=list(partition_by), compression="zstd"
-    )
+    return arranged.write.partitionBy(*partition_by).option("compression", "zstd")
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+    _writer(rows, partition_by).option("partitionOverwriteMode", scope).parquet(path, "overwrite")
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
@@ -55,7 +57,7 @@ def _read_back(rows: DataFrame, path: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole table with ``rows`` as zstd Parquet, and return it as stored."""
-    _write(rows, path, partition_by, "static")
+    _overwrite(rows, path, partition_by, "static")
     return _read_back(rows, path)
 
 
@@ -71,10 +73,10 @@ def replace_partitions(
     table = Folder(rows.sparkSession, path)
     folders = ["/".join(map("{}={}".format, partition_by, values)) for values in expected]
     files_before = {folder: table.names(folder) for folder in folders}
-    _write(rows, path, partition_by, "dynamic")
+    _overwrite(rows, path, partition_by, "dynamic")
     for folder, files in files_before.items():
         if files and table.exists(f"{folder}/{files[-1]}"):
-            _write(rows.drop(*partition_by).limit(0), f"{path}/{folder}", (), "static")
+            _overwrite(rows.drop(*partition_by).limit(0), f"{path}/{folder}", (), "static")
     return _read_back(rows, path)
 
 
@@ -94,6 +96,10 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame, expected: Collection[Partition] = ()) -> None:
         replace_partitions(rows.select(self.columns), self.path, self.partition_by, expected)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files. Unlike replacing partitions, this is not safe to repeat."""
+        _writer(rows.select(self.columns), self.partition_by).parquet(self.path, "append")
+
 
 def in_partitions(partition_by: Sequence[str], partitions: Collection[Partition]) -> Column:
     """True for the rows of the given partitions."""
@@ -130,6 +136,6 @@ def name_table(stored: DataFrame, path: str, name: str, database: str | None = N
             raise ValueError(f"{qualified} is not an external table; replacing it would lose data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": qualified})
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    spark.catalog.createTable(qualified, path=Folder(spark, path).qualified_path(), source="parquet")
+    spark.catalog.createTable(qualified, Folder(spark, path).qualified_path(), "parquet")
     if any(column.isPartition for column in spark.catalog.listColumns(qualified)):
         spark.catalog.recoverPartitions(qualified)

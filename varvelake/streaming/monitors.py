@@ -31,7 +31,8 @@ class _AggregateStream(StreamJob):
 
     def __init__(self, spark: SparkSession, lake: Lake, name: str, schema: str):
         super().__init__(lake, name)
-        self._table = PartitionedTable(spark, f"{lake.reports}/{name}", f"{schema}, ano int", ["ano"])
+        path = f"{lake.reports}/{name}"
+        self._table = PartitionedTable(spark, path, f"{schema}, ano int", ["ano"])
 
     @abstractmethod
     def _aggregate(self, stream: DataFrame) -> DataFrame:
@@ -97,7 +98,9 @@ class QualityMonitor(StreamJob):
         state, report = f"{lake.state}/quality_monitor", f"{lake.reports}/quality_monitor"
         self._limit_pct = limit_pct
         self._log = SurvivorLog(spark, f"{state}/first_orders", FIRST_DELIVERY)
-        self._arrivals = PartitionedTable(spark, f"{state}/arrivals", self._ARRIVALS_SCHEMA, ["batch"])
+        self._arrivals = PartitionedTable(
+            spark, f"{state}/arrivals", self._ARRIVALS_SCHEMA, ["batch"]
+        )
         self._figures = PartitionedTable(spark, report, self._FIGURES_SCHEMA, ["ano"])
 
     def _counts_per_load(self) -> DataFrame:
