@@ -19,7 +19,7 @@ from varvelake.sources.feeds import feed_path, read_feed
 from varvelake.sources.folders import ALL_FILES, PACKED_SCHEMA, read_folder
 from varvelake.sources.json_files import field_census, parse_json
 from varvelake.sources.parsed import rejects_of
-from varvelake.sources.snapshots import land_loads, read_snapshots
+from varvelake.sources.snapshots import JSON_LINES, PARQUET, land_loads, read_snapshots
 from varvelake.sources.storage import Folder
 
 LOAD_SCHEMA = "row_id bigint, loaded_at timestamp_ntz, valor double, text string"
@@ -120,10 +120,11 @@ def test_csv_records_with_broken_quoting_are_rejected_with_their_text(spark):
     )
 
 
-def test_snapshots_are_lossless_immutable_and_landed_once(spark, lake):
+@pytest.mark.parametrize("first_format", [JSON_LINES, PARQUET])
+def test_snapshots_are_lossless_immutable_and_landed_once(spark, lake, first_format):
     rows = [(1, FIRST, NAN, ""), (2, FIRST, -INF, " a\r\n📦"), (3, SECOND, None, None)]
     loads = spark.createDataFrame(rows, LOAD_SCHEMA)
-    assert land_loads(loads.where("row_id < 3"), lake.raw, "my set") == 2
+    assert land_loads(loads.where("row_id < 3"), lake.raw, "my set", first_format) == 2
     first_files = data_files(lake.raw)
 
     assert land_loads(loads, lake.raw, "my set") == 1

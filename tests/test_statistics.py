@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.support import INF, NAN, assert_rows, run_sql, tuples
-from varvelake.operators import statistics
+from varvelake.operators import quantiles, statistics
+from varvelake.operators.dictionary import exact_profile
 from varvelake.queries import dashboard, features, mart
 
 
@@ -25,8 +26,29 @@ def test_describe_is_exact(spark, size):
     assert_rows(described, [("valor", size + 2, 1, size, values.mean(), deviation, *spread)])
 
 
+def test_quantiles_are_exact_beyond_the_sample_size_and_in_sparse_columns(spark):
+    size, probabilities = 1_000_001, [0, 0.001, 0.25, 0.5, 1]
+    numbers = spark.range(size).selectExpr(
+        "double(id * id % 99991) AS dense", "double(if(id IN (5, 8), id, NULL)) AS sparse"
+    )
+    found = quantiles.exact_quantiles(numbers, {"dense": size, "sparse": 2}, probabilities)
+    assert found == {
+        "dense": pytest.approx(np.quantile(np.arange(size) ** 2 % 99991, probabilities), rel=1e-12),
+        "sparse": pytest.approx(np.quantile([5, 8], probabilities), rel=1e-12),
+    }
+
+
+def test_a_profile_takes_any_number_of_columns_and_types(spark):
+    wide = [f"int(id % {number}) AS c{number}" for number in range(1, 101)]
+    table = spark.range(200).selectExpr(*wide, "id > 0 AS flag", "DATE '2024-02-29' AS day")
+    expected = [(f"c{n}", "int", 200, 0, n, 0.0, n - 1.0, None, None) for n in range(1, 101)]
+    expected.append(("flag", "boolean", 200, 0, 2, None, None, "false", "true"))
+    expected.append(("day", "date", 200, 0, 1, None, None, "2024-02-29", "2024-02-29"))
+    assert_rows(exact_profile(table), expected)
+
+
 def test_the_median_stays_exact_if_the_sketch_misleads(spark, monkeypatch):
-    monkeypatch.setattr(statistics, "_brackets", lambda sketch: [(10.0, 20.0)])
+    monkeypatch.setattr(quantiles, "_brackets", lambda *_: {"valor": [(10.0, 20.0)]})
     assert statistics.exact_median(amounts(spark, map(float, range(100))), "valor") == 49.5
 
 

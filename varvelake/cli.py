@@ -29,7 +29,7 @@ from varvelake.session import build_session
 from varvelake.sources.feeds import FEED_SCHEMAS
 from varvelake.sources.folders import ALL_FILES, TOP_LEVEL_JSON, read_folder, stream_folder
 from varvelake.sources.json_files import file_inventory
-from varvelake.sources.snapshots import land_loads
+from varvelake.sources.snapshots import JSON_LINES, PARQUET, land_loads
 from varvelake.sources.tables import read_table, stream_table, write_table
 from varvelake.streaming.monitors import ContractMonitor, DailySeries, QualityMonitor
 from varvelake.streaming.tables import MergeStream, RawFileStream
@@ -80,6 +80,9 @@ def _command(*arguments: str | _Option) -> Callable[[_Handler], _Handler]:
 
 
 _PATTERN = _option("--pattern", "glob of the files to read", default=TOP_LEVEL_JSON)
+_RAW_FORMAT = _option(
+    "--raw-format", "the format of new snapshots", choices=[JSON_LINES, PARQUET], default=JSON_LINES
+)
 _LAYOUT = [
     _option("--record-key", "the columns that identify a row", nargs="+", default=["id"]),
     _option("--entity", "the columns that identify a series", nargs="+", default=["id"]),
@@ -100,10 +103,11 @@ def _read_as(spark: SparkSession, path: str, feed: str) -> DataFrame:
     "source",
     "raw",
     _option("--dataset", "what snapshot names start with", default=medallion.RECORD_SNAPSHOTS),
+    _RAW_FORMAT,
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """land the loads of a Parquet source as immutable JSON snapshots"""
-    land_loads(read_table(spark, args.source), args.raw, args.dataset)
+    """land the loads of a Parquet source as immutable snapshots"""
+    land_loads(read_table(spark, args.source), args.raw, args.dataset, args.raw_format)
 
 
 @_command("fetched", "packed", _PATTERN)
@@ -258,6 +262,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "lake",
     _option("--source", "the Parquet source that the ingest stage lands"),
+    _RAW_FORMAT,
     _option("--orders", "the source holds orders, not records", action="store_true"),
     _option("--history", "keep every day of each record id", action="store_true"),
     _option("--only", "run just this stage", metavar="STAGE"),
@@ -271,7 +276,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         stages = medallion.history_stages if args.history else medallion.record_stages
     lake = Lake(args.lake)
     source = read_table(spark, args.source) if args.source else None
-    run_stages(spark, lake, stages(spark, lake, source), args.run_id, args.only)
+    run_stages(spark, lake, stages(spark, lake, source, args.raw_format), args.run_id, args.only)
 
 
 @_command("source", "lake", _option("--table", "the table to feed", required=True, choices=_TABLES))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +108,15 @@ def _stretches(steps: Sequence[Step]) -> list[tuple[Deduplicate | None, list[Ste
     return stretches
 
 
+def _remaining_counts(row_steps: Sequence[Step], label: str) -> list[Column]:
+    """Aggregates over labelled rows: how many there are, and how many each discard leaves."""
+    counts = [F.count("*")]
+    for step in row_steps:
+        if isinstance(step, Discard):
+            counts.append(counts[-1] - F.count_if(F.col(label) == step.reason))
+    return counts
+
+
 def audit(
     rows: DataFrame,
     steps: Sequence[Step],
@@ -122,26 +131,19 @@ def audit(
     reasons = [step.reason for step in steps if not isinstance(step, Rewrite)]
     if len(set(reasons)) < len(reasons):
         raise ValueError("every discarding step needs a reason of its own")
-    tallies, start = [], 0
+    tallies, names = [], []
     for deduplication, row_steps in _stretches(steps):
         if deduplication:
             rows = reuse(survivors(rows, deduplication.rule))
-        # A row that enters here is counted in the places from _start to just before _end.
-        end = start + 1 + sum(isinstance(step, Discard) for step in row_steps)
-        discarded_at = F.array_position(F.lit(reasons).cast("array<string>"), F.col("_reason"))
-        tallies.append(
-            label_discards(rows, row_steps, "_reason")
-            .groupBy(*by, "_reason")
-            .agg(F.count("*").alias("_rows"))
-            .withColumns({"_start": F.lit(start), "_end": F.coalesce(discarded_at, F.lit(end))})
-        )
-        rows, start = clean(rows, row_steps), end
-    remaining = [
-        F.expr(f"coalesce(sum(_rows) FILTER (WHERE _start <= {place} AND {place} < _end), 0)")
-        for place in range(len(reasons) + 1)
-    ]
-    tally = reduce(DataFrame.unionByName, tallies)
-    return Audit(rows, tally.groupBy(*by).agg(F.array(*remaining).alias("remaining")), reasons)
+        remaining = _remaining_counts(row_steps, "_reason")
+        counts = {f"_count_{place}": count for place, count in enumerate(remaining, len(names))}
+        labelled = label_discards(rows, row_steps, "_reason")
+        tallies.append(labelled.groupBy(*by).agg(*[counts[name].alias(name) for name in counts]))
+        names += counts
+        rows = clean(rows, row_steps)
+    tally = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    totals = F.array(*[F.coalesce(F.sum(name), F.lit(0)) for name in names])
+    return Audit(rows, tally.groupBy(*by).agg(totals.alias("remaining")), reasons)
 
 
 @contextmanager

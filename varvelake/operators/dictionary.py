@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import starmap
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from varvelake.functions.numbers import nan_to_null
+from varvelake.operators.skew import with_bounded_fan_in
+from varvelake.sources.scratch import small_frame
 
 # 2**14 registers give a standard error of 0.8 percent and take 16 kB per column.
 _SKETCH_PRECISION = 14
@@ -54,50 +58,64 @@ def column_types(table: DataFrame) -> DataFrame:
     )
 
 
-def _range_of(field: StructField) -> dict[str, Column]:
-    def number(value: Column) -> Column:
-        return (value if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")
+def _cells(table: DataFrame) -> DataFrame:
+    """One row per value: the number of its ``column``, and the value in the slot for its type."""
+    types = list(dict.fromkeys(field.dataType for field in table.schema))
 
-    def text(value: Column) -> Column:
-        if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
-            return F.substring_index(value.cast("string"), ".", 1)
-        return (F.lit(None) if isinstance(field.dataType, NumericType) else value).cast("string")
+    def cell(number: int, field: StructField) -> Column:
+        slots = [F.lit(None).cast(dtype) for dtype in types]
+        slots[types.index(field.dataType)] = F.col(field.name)
+        named = [slot.alias(f"slot{place}") for place, slot in enumerate(slots)]
+        return F.struct(F.lit(number).alias("column"), *named)
 
-    least, greatest = F.min(field.name), F.max(field.name)
-    return {
-        "min_number": number(least),
-        "max_number": number(greatest),
-        "min_text": text(least),
-        "max_text": text(greatest),
-    }
+    return table.select(F.inline(F.array(*starmap(cell, enumerate(table.schema)))))
+
+
+def _as_text(value: Column, dtype: DataType) -> Column:
+    text = value.cast("string")
+    is_time = isinstance(dtype, (TimestampType, TimestampNTZType))
+    return F.substring_index(text, ".", 1) if is_time else text
+
+
+def _ranges(slots: Sequence[StructField]) -> list[Column]:
+    """Aggregates: the least and greatest value, as a number if it is one and else as text."""
+    numbers, texts = [], []
+    for name, extreme in (("min", F.min), ("max", F.max)):
+        as_number, as_text = [F.lit(None).cast("double")], [F.lit(None).cast("string")]
+        for slot in slots:
+            if isinstance(slot.dataType, NumericType):
+                as_number.append(extreme(slot.name).cast("double"))
+            else:
+                as_text.append(_as_text(extreme(slot.name), slot.dataType))
+        numbers.append(F.coalesce(*as_number).alias(f"{name}_number"))
+        texts.append(F.coalesce(*as_text).alias(f"{name}_text"))
+    return numbers + texts
 
 
 def exact_profile(table: DataFrame) -> DataFrame:
     """Type, missing values, exact number of distinct values and range of each column.
 
-    One grouping set per column counts each distinct value; everything else follows from those
-    counts. Outside its own grouping set a column is null, so aggregates over it skip the others.
+    One scan counts each distinct value of each column; everything else follows from those counts.
     """
-    names = table.columns
-    frequencies = (
-        _missing_as_null(table)
-        .groupingSets([[name] for name in names], *names)
-        .agg(F.count("*").alias("_rows"))
+    cells = _cells(_missing_as_null(table))
+    slots = cells.drop("column").schema.fields
+    is_present = reduce(or_, (F.col(slot.name).isNotNull() for slot in slots))
+    # These counts of nothing give every column its row, even if the table is empty.
+    zeros = [{"column": number, "count": 0} for number in range(len(table.columns))]
+    counts = small_frame(table.sparkSession, zeros, "column int, count bigint").unionByName(
+        cells.groupBy(cells.columns).count(), allowMissingColumns=True
+    )
+    profile = counts.groupBy("column").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(is_present, 0).otherwise(F.col("count"))).alias("missing_count"),
+        F.count_if(is_present).alias("distinct_count"),
+        *_ranges(slots),
+    )
+    return profile.select(
+        F.get(F.lit(table.columns), "column").alias("column_name"),
+        F.get(F.lit([dtype for _, dtype in table.dtypes]), "column").alias("column_type"),
+        *profile.drop("column").columns,
     )
-    row_count = F.expr(f"coalesce(sum(_rows) div {len(names)}, 0)")
-
-    def entry(field: StructField) -> dict[str, object]:
-        present = F.expr(f"coalesce(sum(_rows) FILTER (WHERE `{field.name}` IS NOT NULL), 0)")
-        return {
-            "column_name": field.name,
-            "column_type": field.dataType.simpleString(),
-            "row_count": row_count,
-            "missing_count": row_count - present,
-            "distinct_count": F.count(field.name),
-            **_range_of(field),
-        }
-
-    return _one_row_each(frequencies, map(entry, table.schema))
 
 
 def approximate_profile(table: DataFrame) -> DataFrame:
@@ -114,4 +132,4 @@ def approximate_profile(table: DataFrame) -> DataFrame:
             "distinct_estimate": F.least(estimate, F.count(name)),
         }
 
-    return _one_row_each(_missing_as_null(table), map(entry, table.columns))
+    return _one_row_each(with_bounded_fan_in(_missing_as_null(table)), map(entry, table.columns))

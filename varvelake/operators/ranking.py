@@ -13,7 +13,7 @@ from varvelake.functions.arrays import number_array
 from varvelake.functions.numbers import nan_to_null
 from varvelake.operators.joins import fits_broadcast, lookup
 from varvelake.operators.search import with_count_at_most
-from varvelake.operators.skew import SLICE, cut_into_slices
+from varvelake.operators.skew import SLICE, cut_into_slices, with_bounded_fan_in
 from varvelake.sources.scratch import materialize
 
 
@@ -72,7 +72,7 @@ def with_approximate_rank(
     amount = F.col(value).cast("double")
     number = nan_to_null(amount)
     midpoints = number_array([(point + 0.5) / points for point in range(points)], "double")
-    nans, numbers, grid = rows.agg(
+    nans, numbers, grid = with_bounded_fan_in(rows).agg(
         F.count_if(F.isnan(amount)),
         F.count(number),
         F.percentile_approx(number, midpoints, 2 * points),

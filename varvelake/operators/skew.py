@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from varvelake.functions.dates import LOSSLESS_JSON_TIMES
 from varvelake.operators.search import with_count_at_most
-from varvelake.settings import slice_rows
+from varvelake.settings import shuffle_width, slice_rows
 
 SLICE = "_slice"
 IS_CONTEXT = "_is_context"
@@ -34,6 +34,15 @@ def _sample(rows: DataFrame, per_slice: int) -> tuple[DataFrame, int] | None:
     return rows.sample(per_slice / size, seed=0), per_slice
 
 
+def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than a shuffle has, without shuffling them.
+
+    A sketch or top list is made for each partition, and a single task merges them all. For the
+    million file splits of a very large table, that task would take longer than the scan.
+    """
+    return rows.coalesce(shuffle_width(rows.sparkSession))
+
+
 def key_hash(key: Sequence[str]) -> Column:
     """Stands in for a key of any type, null included, wherever a collision does no harm."""
     return F.xxhash64(*key)
@@ -55,9 +64,9 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     return key_hash([key]).isin(list(hot)) if hot else None
 
 
-def _marks(positions: DataFrame, key: Sequence[str], overlap: int) -> list[str]:
+def _marks(rows: DataFrame, key: Sequence[str], position: Column, overlap: int) -> list[str]:
     """The positions at which slices and their context start, sorted and each as JSON."""
-    sampled = _sample(positions, _SAMPLES_PER_SLICE * (overlap + 1))
+    sampled = _sample(rows, _SAMPLES_PER_SLICE * (overlap + 1))
     if sampled is None:
         return []
     sample, per_slice = sampled
@@ -65,7 +74,8 @@ def _marks(positions: DataFrame, key: Sequence[str], overlap: int) -> list[str]:
     context_start = [F.lag("_position", overlap).over(in_order)] if overlap else []
     starts_slice = F.row_number().over(in_order) % max(per_slice, overlap + 1) == 0
     marks = (
-        sample.select(F.array(*context_start, "_position").alias("pair"), starts_slice.alias("cut"))
+        sample.select(*key, position.alias("_position"))
+        .select(F.array(*context_start, "_position").alias("pair"), starts_slice.alias("cut"))
         .where("cut")
         .select(F.explode("pair").alias("mark"))
     )
@@ -88,8 +98,8 @@ def cut_into_slices(
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
     position = F.struct(*[part.alias(f"part{number}") for number, part in enumerate(parts)])
+    marks = _marks(rows, key, position, overlap)
     placed = rows.withColumn("_position", position)
-    marks = _marks(placed.select(*key, "_position"), key, overlap)
     placed = with_count_at_most(placed, "_position", marks, "_passed").drop("_position")
     if not overlap:
         return placed.withColumnRenamed("_passed", SLICE), len(marks) + 1

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
-from varvelake.functions.arrays import number_array
 from varvelake.functions.numbers import is_missing, nan_to_null
-from varvelake.operators.ranking import with_running_totals
-from varvelake.sources.scratch import materialize, small_frame
+from varvelake.operators.quantiles import exact_quantiles
+from varvelake.operators.skew import with_bounded_fan_in
+from varvelake.sources.scratch import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -22,101 +22,12 @@ STATISTICS_SCHEMA = (
     "max_value double"
 )
 
-# A sketch of this accuracy misplaces a quantile by at most 1/2,000 of the rows. Brackets reach
-# three times as far to either side, which covers both neighbours of the quantile once there are
-# as many values as the accuracy.
-_SKETCH_ACCURACY = 2_000
-_BRACKET_REACH = 3 / _SKETCH_ACCURACY
-
-Bracket = tuple[float, float]
-_EVERYTHING = [(-math.inf, math.inf)]
-
-
-def _sketch(name: str, probabilities: Sequence[float]) -> list[Column]:
-    """Aggregates for the first pass: the count, and bounds around each wanted quantile."""
-    edges = [
-        min(max(probability + side * _BRACKET_REACH, 0.0), 1.0)
-        for probability in probabilities
-        for side in (-1, 1)
-    ]
-    return [
-        F.count(name).alias("value_count"),
-        F.percentile_approx(name, edges, _SKETCH_ACCURACY).alias("edges"),
-    ]
-
-
-def _brackets(sketch: Row) -> list[Bracket]:
-    if sketch.value_count < _SKETCH_ACCURACY:
-        return _EVERYTHING
-    return sorted(zip(sketch.edges[::2], sketch.edges[1::2]))
-
-
-def _collapsed(value: Column, brackets: Sequence[Bracket]) -> Column:
-    """Keep the values within a bracket; replace those of each gap by one value from that gap."""
-    collapsed = F.when(value.isNull(), None)
-    for low, high in brackets:
-        just_below = F.lit(math.nextafter(low, -math.inf))
-        collapsed = collapsed.when(value <= high, F.greatest(value, just_below))
-    return collapsed.otherwise(math.nextafter(brackets[-1][1], math.inf))
-
-
-def _values_at(
-    numbers: DataFrame, positions: Mapping[str, set[int]], brackets: Mapping[str, list[Bracket]]
-) -> dict[tuple[str, int], float]:
-    """The values at zero-based positions of each sorted column.
-
-    Spark's exact ``percentile`` gathers all distinct values in one task. Here only the values
-    within the brackets stay distinct, and a sliced running total of their counts finds the wanted
-    ones. Should a bracket miss, the search is repeated without brackets.
-    """
-    collapsed = F.array(*[_collapsed(F.col(name), brackets[name]) for name in positions])
-    values = numbers.select(F.posexplode(collapsed).alias("column", "value")).dropna()
-    ties = materialize(values.groupBy("column", "value").agg(F.count("*").alias("ties")))
-    own_ties = {f"end{n}": F.expr(f"if(column = {n}, ties, 0)") for n in range(len(positions))}
-    wanted = F.array(*[number_array(sorted(places), "bigint") for places in positions.values()])
-    hits = (
-        with_running_totals(ties, ["column", "value"], own_ties)
-        .withColumn("end", F.get(F.array(*own_ties), "column"))
-        .withColumn("position", F.explode(F.get(wanted, "column")))
-        .where("end - ties <= position AND position < end")
-    )
-    names = list(positions)
-    found = {(names[hit.column], hit.position): hit.value for hit in hits.collect()}
-    for (name, _), value in found.items():
-        if not any(low <= value <= high for low, high in brackets[name]):
-            return _values_at(numbers, positions, dict.fromkeys(positions, _EVERYTHING))
-    return found
-
-
-def _exact_quantiles(
-    numbers: DataFrame, sketches: Mapping[str, Row], probabilities: Sequence[float]
-) -> dict[str, list[float]]:
-    """Linearly interpolated quantiles of each column that has values."""
-    places = {
-        name: [probability * (sketch.value_count - 1) for probability in probabilities]
-        for name, sketch in sketches.items()
-        if sketch.value_count
-    }
-    if not places:
-        return {}
-    neighbours = {
-        name: {side(place) for place in places[name] for side in (math.floor, math.ceil)}
-        for name in places
-    }
-    values = _values_at(numbers, neighbours, {name: _brackets(sketches[name]) for name in places})
-
-    def interpolated(name: str, place: float) -> float:
-        low, high = values[name, math.floor(place)], values[name, math.ceil(place)]
-        return low if low == high else low * (1 - place % 1) + high * (place % 1)
-
-    return {name: [interpolated(name, place) for place in places[name]] for name in places}
-
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
     """The median of a column's present values; None if it has none."""
     numbers = rows.select(nan_to_null(F.col(column).cast("double")).alias(column))
-    sketch = numbers.agg(*_sketch(column, [0.5])).first()
-    return _exact_quantiles(numbers, {column: sketch}, [0.5]).get(column, [None])[0]
+    count = numbers.agg(F.count(column)).first()[0]
+    return exact_quantiles(numbers, {column: count}, [0.5])[column][0] if count else None
 
 
 def fill_with_median(rows: DataFrame, column: str, flag: str) -> DataFrame:
@@ -135,7 +46,7 @@ def describe(table: DataFrame) -> DataFrame:
     """The table's shape and, for each numeric or date column, its exact statistics.
 
     Null and NaN are skipped. Dates count as days since 1970-01-01 and have no deviation.
-    The table is scanned twice, however many columns it has.
+    The table is scanned three times, however many columns it has.
     """
     as_numbers, dates = {}, set()
     for field in table.schema:
@@ -145,29 +56,28 @@ def describe(table: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, NumericType):
             as_numbers[field.name] = nan_to_null(F.col(field.name).cast("double"))
     numbers = table.withColumns(as_numbers)
-    probabilities = list(QUARTILES.values())
 
-    def first_pass(name: str) -> Column:
+    def moments_of(name: str) -> Column:
         return F.struct(
-            *_sketch(name, probabilities),
+            F.count(name).alias("value_count"),
             F.avg(name).alias("mean_value"),
             (F.lit(None) if name in dates else F.stddev_samp(name)).alias("std_value"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
         )
 
-    total_rows, *moments = numbers.agg(F.count("*"), *map(first_pass, as_numbers)).first()
-    sketches = dict(zip(as_numbers, moments))
-    quartiles = _exact_quantiles(numbers, sketches, probabilities)
+    total_rows, *moments = numbers.agg(F.count("*"), *map(moments_of, as_numbers)).first()
+    counts = {name: figures.value_count for name, figures in zip(as_numbers, moments)}
+    quartiles = exact_quantiles(numbers, counts, list(QUARTILES.values()))
     lines = [
         {
             "column_name": name,
             "total_rows": total_rows,
             "total_columns": len(table.columns),
-            **sketch.asDict(),
+            **figures.asDict(),
             **dict(zip(QUARTILES, quartiles.get(name, ()))),
         }
-        for name, sketch in sketches.items()
+        for name, figures in zip(as_numbers, moments)
     ]
     return small_frame(table.sparkSession, lines, STATISTICS_SCHEMA)
 
@@ -181,7 +91,7 @@ def approximate_quartiles(
     """
     sketch = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / relative_error))
     return (
-        rows.dropna(subset=value)
+        with_bounded_fan_in(rows.dropna(subset=value))
         .groupBy(*by)
         .agg(
             F.count("*").alias("value_count"),

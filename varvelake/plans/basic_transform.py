@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from varvelake.operators.cleaning import clean
+from varvelake.operators.contract import Contract
 from varvelake.plans.ingest import set_rejects_aside
 from varvelake.plans.records import (
     RECORD_CONTRACT,
@@ -27,7 +28,9 @@ from varvelake.sources.tables import write_table
 logger = logging.getLogger(__name__)
 
 
-def publish_records(cleaned: DataFrame, trusted_path: str, report_dir: str) -> DataFrame:
+def publish_records(
+    cleaned: DataFrame, trusted_path: str, report_dir: str, contract: Contract = RECORD_CONTRACT
+) -> DataFrame:
     """Validate cleaned records and replace the trusted table with them.
 
     If the contract is broken, every failure case is stored under ``report_dir`` and
@@ -35,7 +38,7 @@ def publish_records(cleaned: DataFrame, trusted_path: str, report_dir: str) -> D
     """
     with cached(cleaned):
         logger.info("%d records are left after cleaning", cleaned.count())
-        valid = RECORD_CONTRACT.enforce_all(cleaned, ["id"], f"{report_dir}/{FAILURE_CASES}")
+        valid = contract.enforce_all(cleaned, ["id"], f"{report_dir}/{FAILURE_CASES}")
         return write_table(valid, trusted_path)
 
 

@@ -11,7 +11,7 @@ from varvelake.operators.features import with_trailing_window
 from varvelake.plans.basic_transform import publish_records
 from varvelake.plans.lake import Lake
 from varvelake.plans.model import SeriesLayout
-from varvelake.plans.records import dated_records, record_history
+from varvelake.plans.records import DATED_RECORD_CONTRACT, dated_records, record_history
 from varvelake.sources.feeds import LOAD_ORDER
 
 HISTORY_LAYOUT = SeriesLayout(record_key=("id", "data"), entity=("id",))
@@ -25,7 +25,8 @@ def publish_history(
     records: DataFrame, lake: Lake, layout: SeriesLayout = HISTORY_LAYOUT
 ) -> DataFrame:
     """Deduplicate by record key rather than by entity, validate, and replace the trusted table."""
-    return publish_records(record_history(records, layout.record_key), lake.trusted, lake.reports)
+    history = record_history(records, layout.record_key)
+    return publish_records(history, lake.trusted, lake.reports, DATED_RECORD_CONTRACT)
 
 
 def load_novelty(records: DataFrame) -> DataFrame:

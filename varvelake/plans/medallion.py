@@ -13,7 +13,7 @@ from varvelake.plans.orders import ORDER_CONTRACT, ORDER_PARTITIONS, order_total
 from varvelake.plans.reports import DASHBOARD_SERIES, RECONCILIATION
 from varvelake.plans.serving import refresh_dashboard, write_report
 from varvelake.sources.feeds import FEED_SCHEMAS
-from varvelake.sources.snapshots import land_loads, read_snapshots
+from varvelake.sources.snapshots import JSON_LINES, land_loads, read_snapshots
 from varvelake.sources.tables import read_table, write_table
 
 # The names that the two datasets' snapshots start with, and the table the order run ends in.
@@ -23,19 +23,17 @@ MONTHLY_ORDERS = "pedidos_mensais"
 ONE_ROW_PER_ID = SeriesLayout(record_key=("id",))
 
 
-def _ingest(source: DataFrame | None, lake: Lake, dataset: str) -> None:
+def _ingest(source: DataFrame | None, lake: Lake, dataset: str, file_format: str) -> None:
     if source is None:
         raise MissingInput("the ingest stage needs a source")
-    land_loads(source, lake.raw, dataset)
+    land_loads(source, lake.raw, dataset, file_format)
 
 
-def _analytic_stages(
-    spark: SparkSession, lake: Lake, layout: SeriesLayout, database: str | None
-) -> Stages:
+def _analytic_stages(spark: SparkSession, lake: Lake, layout: SeriesLayout) -> Stages:
     """The stages that follow the trusted layer."""
 
     def model() -> None:
-        run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, layout, database)
+        run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, layout)
 
     def dashboard() -> None:
         series = refresh_dashboard(spark, lake.mart, layout=layout)
@@ -48,7 +46,7 @@ def _analytic_stages(
 
 
 def record_stages(
-    spark: SparkSession, lake: Lake, source: DataFrame | None = None, database: str | None = None
+    spark: SparkSession, lake: Lake, source: DataFrame | None = None, raw_format: str = JSON_LINES
 ) -> Stages:
     """The record run, which keeps the latest record of each id.
 
@@ -59,14 +57,14 @@ def record_stages(
         transform_snapshots(spark, lake.raw, lake.trusted, lake.reports, RECORD_SNAPSHOTS)
 
     return {
-        "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS),
+        "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS, raw_format),
         "transform": transform,
-        **_analytic_stages(spark, lake, ONE_ROW_PER_ID, database),
+        **_analytic_stages(spark, lake, ONE_ROW_PER_ID),
     }
 
 
 def history_stages(
-    spark: SparkSession, lake: Lake, source: DataFrame | None = None, database: str | None = None
+    spark: SparkSession, lake: Lake, source: DataFrame | None = None, raw_format: str = JSON_LINES
 ) -> Stages:
     """The record run that keeps every day of each id, as features need, and then checks itself."""
 
@@ -79,14 +77,16 @@ def history_stages(
         write_table(balance, f"{lake.reports}/{RECONCILIATION}")
 
     return {
-        "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS),
+        "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS, raw_format),
         "transform": lambda: publish_history(landed(), lake),
-        **_analytic_stages(spark, lake, HISTORY_LAYOUT, database),
+        **_analytic_stages(spark, lake, HISTORY_LAYOUT),
         "reconcile": reconcile,
     }
 
 
-def order_stages(spark: SparkSession, lake: Lake, source: DataFrame | None = None) -> Stages:
+def order_stages(
+    spark: SparkSession, lake: Lake, source: DataFrame | None = None, raw_format: str = JSON_LINES
+) -> Stages:
     """The order run: raw snapshots, the partitioned trusted table, and monthly totals."""
 
     def transform() -> None:
@@ -98,7 +98,7 @@ def order_stages(spark: SparkSession, lake: Lake, source: DataFrame | None = Non
         write_table(order_totals(trusted, ORDER_PARTITIONS), f"{lake.mart}/{MONTHLY_ORDERS}")
 
     return {
-        "ingest": lambda: _ingest(source, lake, ORDER_SNAPSHOTS),
+        "ingest": lambda: _ingest(source, lake, ORDER_SNAPSHOTS, raw_format),
         "transform": transform,
         "model": model,
     }

@@ -110,7 +110,8 @@ def feature_rows(trusted: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> D
     if not tie_break and dict(trusted.dtypes)[date] == "date":
         series = features.with_periodic_features(dated, entity, date, value)
     else:
-        order = [*features.nulls_last(F.col("_day")), date, *tie_break]
+        # Readable dates sort like their days, whether they are text or times.
+        order = [F.col("_day").isNull(), date, *tie_break]
         series = features.with_temporal_features(dated, entity, order, value)
     usable = features.with_known_predecessor(series)
     return with_global_rank(usable, value, VALUE_RANK, population=trusted).select(

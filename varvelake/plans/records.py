@@ -14,13 +14,12 @@ from varvelake.operators.contract import Contract, Field, greater_than, greater_
 from varvelake.operators.dedup import KeepRule, keep_latest, survivors
 from varvelake.sources.feeds import LOAD_ORDER
 
-RECORD_CONTRACT = Contract(
-    [
-        Field("id", "bigint", [greater_than(0)]),
-        Field("valor", "double", [greater_than_or_equal_to(0)]),
-        Field("data", "string"),
-    ]
-)
+_ID = Field("id", "bigint", [greater_than(0)])
+_AMOUNT = Field("valor", "double", [greater_than_or_equal_to(0)])
+
+RECORD_CONTRACT = Contract([_ID, _AMOUNT, Field("data", "string")])
+# The same rules, for records whose date has been read as a day.
+DATED_RECORD_CONTRACT = Contract([_ID, _AMOUNT, Field("data", "date")])
 RECORD_FIELDS = RECORD_CONTRACT.column_types
 
 

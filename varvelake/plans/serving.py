@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.operators.joins import lookup
 from varvelake.operators.kpis import daily_totals, roll_up, selected
+from varvelake.operators.skew import with_bounded_fan_in
 from varvelake.operators.statistics import describe
 from varvelake.plans.model import DEFAULT_LAYOUT, FACT, Mart, SeriesLayout, read_mart
 from varvelake.plans.reports import DAILY_SUMS, STATISTICS
@@ -43,8 +45,12 @@ def refresh_dashboard(
     Each day has its calendar attributes, its sum and ``registros_dia``, and repeats the headline
     figures of the whole selection. Facts are summed by day before they meet the dimension.
     """
-    mart = read_mart(spark, mart_dir)
-    days = with_calendar(daily_totals(mart.fact, layout.date, layout.value), mart.time, layout.date)
+    fact, time = read_mart(spark, mart_dir)
+    if years:
+        # The selection below implies this range, but Parquet can skip row groups with it.
+        first_day, last_day = date(min(years), 1, 1), date(max(years), 12, 31)
+        fact = fact.where(F.col(layout.date).between(first_day, last_day))
+    days = with_calendar(daily_totals(fact, layout.date, layout.value), time, layout.date)
     series = materialize(days.where(selected(days, {"ano": years})))
     overall = roll_up(series, []).first()
     return series.orderBy(layout.date).select(
@@ -64,7 +70,7 @@ def report_extract(
     fact: DataFrame, size: int = EXTRACT_ROWS, layout: SeriesLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """The facts with the least record keys: a sample that is the same on every run."""
-    return fact.orderBy(*layout.record_key).limit(size)
+    return with_bounded_fan_in(fact).orderBy(*layout.record_key).limit(size)
 
 
 def write_report(

@@ -16,7 +16,7 @@ from varvelake.plans.reports import DASHBOARD_SERIES
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import feed_path, read_feed
 from varvelake.sources.scratch import small_frame
-from varvelake.sources.snapshots import land_loads, read_snapshots
+from varvelake.sources.snapshots import PARQUET, land_loads, read_snapshots
 from varvelake.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -175,7 +175,7 @@ GROUP BY day
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four layers of the record history, then compare them month by month."""
     lake, source = Lake.temporary(spark), read_feed(spark, data_dir, "raw_records")
-    land_loads(source, lake.raw, RECORD_SNAPSHOTS)
+    land_loads(source, lake.raw, RECORD_SNAPSHOTS, PARQUET)
     raw = read_snapshots(spark, lake.raw, RECORD_SNAPSHOTS, source.schema)
     trusted = publish_history(raw, lake)
     fact = model.write_fact(trusted, lake.mart, HISTORY_LAYOUT)

@@ -15,7 +15,7 @@ from varvelake.plans.records import RECORD_FIELDS
 from varvelake.plans.reports import REJECTS
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import feed_path, read_feed
-from varvelake.sources.folders import ALL_FILES, TOP_LEVEL_JSON, read_folder
+from varvelake.sources.folders import ALL_FILES, read_folder
 from varvelake.sources.json_files import field_census, file_inventory, parse_json
 from varvelake.sources.parsed import FILE_ORDER, records_of, rejects_of, with_types
 from varvelake.sources.snapshots import land_loads, read_snapshots
@@ -72,11 +72,11 @@ WINDOW same_text AS (PARTITION BY file_text)
 def raw_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all sound snapshots, with their origin. Broken files are listed."""
     fields = {**RECORD_FIELDS, "origem": "string", "observacao": "string"}
-    lake = Lake.temporary(spark)
-    parsed = parse_folder(spark, feed_path(data_dir, "record_files"), TOP_LEVEL_JSON, fields)
+    lake, files = Lake.temporary(spark), read_folder(spark, feed_path(data_dir, "record_files"))
+    dated = files.withColumn("loaded_at", load_time_in_path(F.col("file_path")))
+    parsed = parse_json(dated, fields)
     records = store_parsed(parsed, fields, lake.parsed, f"{lake.reports}/{REJECTS}")
-    loaded_at = load_time_in_path(F.col("file_path")).alias("loaded_at")
-    return records.select(*FILE_ORDER, loaded_at, *fields)
+    return records.select(*FILE_ORDER, "loaded_at", *fields)
 
 
 SNAPSHOT_RECORDS_SQL = sql.FILE_RECORDS

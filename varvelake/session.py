@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and micro-batches run the same plans again and again. These let them reuse the
+    # compiled code, which Spark would otherwise evict or keep apart for each stream.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

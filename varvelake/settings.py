@@ -17,18 +17,23 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to spread a large table over."""
+    return max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
+        spark.sparkContext.defaultParallelism,
+    )
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many of ``total_rows`` one key may hold before it counts as hot and is split.
 
     The size grows with the table, so the number of slices and of hot keys is bounded by the
     width of the shuffle and not by the amount of data.
     """
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "1")),
-        spark.sparkContext.defaultParallelism,
-    )
-    return max(_setting(spark, MIN_SLICE_ROWS), total_rows // (tasks * _SLICES_PER_TASK))
+    slices = shuffle_width(spark) * _SLICES_PER_TASK
+    return max(_setting(spark, MIN_SLICE_ROWS), total_rows // slices)
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -55,19 +55,18 @@ def _with_records(files: DataFrame, record_type: str, text: Column) -> DataFrame
 def parse_json(files: DataFrame, field_names: Iterable[str]) -> DataFrame:
     """One row per record, with its position and the named fields as text; one per broken file.
 
-    Fields match by exact name in any order. Absent ones are null and others are skipped.
+    Fields match by exact name in any order. Absent ones are null and others are skipped. Each
+    row keeps the columns of its file, except for the text.
     """
     record_type = "struct<{}>".format(", ".join(f"`{name}` string" for name in field_names))
+    origin = files.drop("file_text").columns
+    reason = F.when(F.col("records").isNull(), "not a well-formed array of objects")
     return (
         _with_records(files, record_type, F.col("file_text"))
-        .withColumn(
-            REJECT_REASON, F.when(F.col("records").isNull(), "not a well-formed array of objects")
-        )
-        .select("file_path", REJECT_REASON, F.posexplode_outer("records").alias("index", "record"))
+        .withColumn(REJECT_REASON, reason)
+        .select(*origin, REJECT_REASON, F.posexplode_outer("records").alias("index", "record"))
         .where(F.col("index").isNotNull() | F.col(REJECT_REASON).isNotNull())
-        .select(
-            "file_path", (F.col("index") + 1).alias("record_position"), "record.*", REJECT_REASON
-        )
+        .select(*origin, (F.col("index") + 1).alias("record_position"), "record.*", REJECT_REASON)
     )
 
 

@@ -6,10 +6,10 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,10 @@ from varvelake.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
 
+# The formats of a snapshot, by its extension. JSON Lines can be read with any tool; Parquet is
+# several times smaller and faster to read.
+JSON_LINES, PARQUET = "jsonl", "parquet"
+
 # Below this many rows per file, creating the files costs more than a shuffle that avoids them.
 _MIN_FILE_ROWS = 10_000
 
@@ -32,10 +36,18 @@ class _Load(NamedTuple):
     pieces: int
 
 
+def _local_time(column: str) -> Column:
+    return F.col(column).cast("timestamp_ntz")
+
+
+def _time_literal(time: datetime) -> Column:
+    """``time`` as it reads. A plain literal would be shifted by this machine's time zone."""
+    return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def _second_of(loaded_at: str) -> Column:
     """Numbers the snapshots. The writer sorts by it, and sorts numbers far faster than names."""
-    start = F.lit("0001-01-01").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", start, F.col(loaded_at).cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", _time_literal(datetime.min), _local_time(loaded_at))
 
 
 def _find_loads(records: DataFrame, loaded_at: str) -> list[_Load]:
@@ -49,42 +61,60 @@ def _find_loads(records: DataFrame, loaded_at: str) -> list[_Load]:
     return loads
 
 
-def _write_loads(records: DataFrame, loaded_at: str, loads: Sequence[_Load], path: str) -> None:
-    """Write each of ``loads`` into a folder of its own, all in one job."""
-    chosen = records.withColumn("_second", _second_of(loaded_at)).where(
-        F.col("_second").isin([load.second for load in loads])
+def _writer(records: DataFrame, loaded_at: str, loads: Sequence[_Load]) -> DataFrameWriter:
+    """Writes each of ``loads`` into a folder of its own, all in one job."""
+    # The first test follows from the second, but lets the scan skip the files of older loads.
+    earliest = datetime.min + timedelta(seconds=min(load.second for load in loads))
+    chosen = (
+        records.where(_local_time(loaded_at) >= _time_literal(earliest))
+        .withColumn("_second", _second_of(loaded_at))
+        .where(F.col("_second").isin([load.second for load in loads]))
     )
     rows, files = sum(load.rows for load in loads), sum(load.pieces for load in loads)
     if files > max(2 * len(loads), rows // _MIN_FILE_ROWS):
         chosen = chosen.hint("rebalance", "_second")
-    chosen.write.options(**LOSSLESS_JSON_TIMES).partitionBy("_second").json(path)
+    return chosen.write.partitionBy("_second")
 
 
-def _landed_stamps(folder: Folder, dataset: str) -> list[str]:
-    name = re.compile(rf"{re.escape(dataset)}_(\d{{8}}_\d{{6}})\.jsonl")
-    return [found[1] for found in map(name.fullmatch, folder.names()) if found]
+def _landed(folder: Folder, dataset: str) -> dict[str, str]:
+    """The stamp of each landed snapshot of ``dataset``, with its path."""
+    name = re.compile(rf"{re.escape(dataset)}_(\d{{8}}_\d{{6}})\.(?:{JSON_LINES}|{PARQUET})")
+    matches = filter(None, map(name.fullmatch, folder.names()))
+    return {match[1]: f"{folder.path}/{match[0]}" for match in matches}
 
 
-def land_loads(records: DataFrame, raw_dir: str, dataset: str, loaded_at: str = "loaded_at") -> int:
-    """Land each load as a snapshot ``<dataset>_<YYYYmmdd_HHMMSS>.jsonl``; return the rows landed.
+def land_loads(
+    records: DataFrame,
+    raw_dir: str,
+    dataset: str,
+    file_format: str = JSON_LINES,
+    loaded_at: str = "loaded_at",
+) -> int:
+    """Land each load as a snapshot ``<dataset>_<YYYYmmdd_HHMMSS>``; return the rows landed.
 
-    A snapshot is a folder of JSON Lines files, so a load of any size is written and read in
-    parallel. New loads are written under a hidden name, and each gets its own name only once it
-    is complete. A load whose snapshot exists is skipped, so a repeated or restarted run lands
-    nothing twice. Records without a ``loaded_at`` column form one load, stamped now.
+    A snapshot is a folder of files, so a load of any size is written and read in parallel. New
+    loads are written under a hidden name, and each gets its own name only once it is complete.
+    A load whose snapshot exists is skipped, so a repeated or restarted run lands nothing twice.
+    Records without a ``loaded_at`` column form one load, stamped now.
     """
+    if file_format not in (JSON_LINES, PARQUET):
+        raise ValueError(f"snapshots are {JSON_LINES} or {PARQUET}, not {file_format}")
     folder = Folder(records.sparkSession, raw_dir)
     if loaded_at not in records.columns:
-        now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
-        records = records.withColumn(loaded_at, F.lit(now).cast("timestamp_ntz"))
-    known = set(_landed_stamps(folder, dataset))
+        records = records.withColumn(loaded_at, _time_literal(datetime.now(timezone.utc)))
+    known = _landed(folder, dataset)
     new = sorted(load for load in _find_loads(records, loaded_at) if load.stamp not in known)
 
     staging = f"_landing-{uuid.uuid4().hex}"
     if new:
-        _write_loads(records, loaded_at, new, f"{folder.make_temporary(staging)}/loads")
+        writer, path = _writer(records, loaded_at, new), f"{folder.make_temporary(staging)}/loads"
+        if file_format == PARQUET:
+            writer.parquet(path, compression="zstd")
+        else:
+            writer.options(**LOSSLESS_JSON_TIMES).json(path)
     for load in new:
-        folder.rename(f"{staging}/loads/_second={load.second}", f"{dataset}_{load.stamp}.jsonl")
+        name = f"{dataset}_{load.stamp}.{file_format}"
+        folder.rename(f"{staging}/loads/_second={load.second}", name)
     folder.mark(f"_{dataset}.ingested")
 
     landed = sum(load.rows for load in new)
@@ -95,13 +125,17 @@ def land_loads(records: DataFrame, raw_dir: str, dataset: str, loaded_at: str =
 def read_snapshots(
     spark: SparkSession, raw_dir: str, dataset: str, schema: StructType | str
 ) -> DataFrame:
-    """All landed records of a dataset, each with the name of its ``snapshot``."""
+    """All landed records of a dataset, in either format, each with the name of its ``snapshot``."""
     folder = Folder(spark, raw_dir)
-    paths = [f"{folder.path}/{dataset}_{stamp}.jsonl" for stamp in _landed_stamps(folder, dataset)]
+    paths = _landed(folder, dataset).values()
     if not paths and not folder.exists(f"_{dataset}.ingested"):
         raise MissingInput(f"{raw_dir} holds no snapshot of '{dataset}'; run the ingest first")
-    folder_name = F.substring_index(F.col("_metadata.file_path"), ".jsonl/", 1)
-    stamp = F.substring_index(folder_name, "_", -2)
-    return spark.read.json(paths, schema, mode="FAILFAST").withColumn(
-        "snapshot", F.concat(F.lit(f"{dataset}_"), stamp)
-    )
+
+    def read(file_format: str, reader: DataFrameReader) -> DataFrame:
+        rows = reader.schema(schema).load([path for path in paths if path.endswith(file_format)])
+        # Only the stamp is taken from the path, in which the dataset's name is URL-encoded.
+        stamp = F.substring_index(F.substring_index("_metadata.file_path", "_", -2), ".", 1)
+        return rows.withColumn("snapshot", F.concat(F.lit(f"{dataset}_"), stamp))
+
+    as_text = read(JSON_LINES, spark.read.format("json").option("mode", "FAILFAST"))
+    return as_text.unionByName(read(PARQUET, spark.read.format("parquet")))

@@ -32,6 +32,11 @@ class Folder:
         entries = self._fs.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_name(self, subfolder: str) -> str | None:
+        """The name of one entry of ``subfolder``, if it has any. Cheap however many there are."""
+        entries = self._fs.listStatus(self._at(subfolder)) if self.exists(subfolder) else []
+        return entries[0].getPath().getName() if len(entries) else None
+
     def size_bytes(self) -> int:
         """The total size of all files in and below the folder."""
         return self._fs.getContentSummary(self._at("")).getLength()

@@ -72,10 +72,11 @@ def replace_partitions(
     """
     table = Folder(rows.sparkSession, path)
     folders = ["/".join(map("{}={}".format, partition_by, values)) for values in expected]
-    files_before = {folder: table.names(folder) for folder in folders}
+    old_files = {folder: table.any_name(folder) for folder in folders}
     _overwrite(rows, path, partition_by, "dynamic")
-    for folder, files in files_before.items():
-        if files and table.exists(f"{folder}/{files[-1]}"):
+    for folder, old_file in old_files.items():
+        got_no_rows = old_file and table.exists(f"{folder}/{old_file}")
+        if got_no_rows:
             _overwrite(rows.drop(*partition_by).limit(0), f"{path}/{folder}", (), "static")
     return _read_back(rows, path)
 
