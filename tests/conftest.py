@@ -71,3 +71,4 @@ def as_if_huge(configure) -> None:
     configure(settings.MIN_SLICE_ROWS, 10)
     configure(settings.MAX_BROADCAST_BYTES, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")

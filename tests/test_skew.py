@@ -58,7 +58,7 @@ def test_a_hot_key_is_cut_into_even_slices_with_little_overlap(spark, configure)
     configure(settings.MIN_SLICE_ROWS, 1)
     total = 300_000
     rows = spark.range(total).selectExpr("id", "if(id % 3 = 0, -1, id div 30) AS key")
-    sliced, _ = cut_into_slices(rows, ["key"], ["id"], overlap=7)
+    sliced = cut_into_slices(rows, ["key"], ["id"], overlap=7)
     largest = sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 1.5 * settings.slice_rows(spark, total) < total / 20
     assert 0 < sliced.where(IS_CONTEXT).count() < total / 50
@@ -108,6 +108,7 @@ def test_lookup_tables_are_measured_uncompressed(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_running_totals_equal_a_global_window(skewed):
     totals = with_running_totals(skewed, ["key", "n"], {"place": F.lit(1), "total": F.col("n")})
+    assert len(totals.inputFiles()) > 1, "the rows must have been split into several ranges"
     everything = Window.orderBy("key", "n")
     naive = skewed.select("*", F.row_number().over(everything), F.sum("n").over(everything))
     assert_rows(totals, naive)

@@ -36,7 +36,7 @@ def with_trailing_window(
     The result is that of a plain window, with the same single shuffle. But a long series is cut
     into overlapping slices, so an entity with a third of all rows is shared among the tasks.
     """
-    sliced, _ = cut_into_slices(rows, entity, order, overlap=reach)
+    sliced = cut_into_slices(rows, entity, order, overlap=reach)
     window = Window.partitionBy(*entity, SLICE).orderBy(*order)
     return (
         sliced.withColumns(dict(columns(window))).where(~F.col(IS_CONTEXT)).drop(SLICE, IS_CONTEXT)

@@ -73,22 +73,18 @@ def lookup(
     table: DataFrame,
     key: str | Sequence[str],
     how: str = "left",
-    *,
-    is_small: bool | None = None,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per ``key``; null matches null.
 
-    The table is measured, unless ``is_small`` tells the outcome already, and broadcast if it
-    fits. Otherwise both sides are shuffled, with the hot keys salted. Those are found in a sample
-    of ``rows`` or, if computing the rows is costly, of ``sample_from``.
+    The table is measured, and broadcast if it fits. Otherwise both sides are shuffled, with the
+    hot keys salted. Those are found in a sample of ``rows`` or, if computing the rows is costly,
+    of ``sample_from``.
     """
     key = [key] if isinstance(key, str) else list(key)
     if rows.select(key).dtypes != table.select(key).dtypes:
         raise TypeError(f"both sides of a lookup need the same types for {', '.join(key)}")
-    if is_small is None:
-        is_small = fits_broadcast(table)
-    if is_small:
+    if fits_broadcast(table):
         return join_with_nulls(rows, F.broadcast(table), key, how)
     hot = hot_keys(rows if sample_from is None else sample_from, key)
     if hot:

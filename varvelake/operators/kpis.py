@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from varvelake.functions.numbers import nan_to_null, sum_or_zero
 from varvelake.operators.ranking import with_running_totals
-from varvelake.sources.scratch import materialize
 
 # The allowed values of each filtered column. None selects every value present, but not null.
 Selection = Mapping[str, Collection[object] | None]
@@ -89,9 +88,8 @@ def period_totals(daily: DataFrame, year: str, levels: Sequence[str]) -> DataFra
 
 def filter_options(rows: DataFrame, columns: Sequence[str], count_as: str) -> DataFrame:
     """The choices of each filter: its distinct values as text, numbered in their sort order."""
-    choices = materialize(
-        rows.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias(count_as))
-    )
+    each_alone = rows.groupingSets([[name] for name in columns], *columns)
+    choices = each_alone.agg(F.count("*").alias(count_as))
     # Each row is a choice of one filter, and null in the columns of the others.
     belongs_to = {f"_{name}_place": F.col(name).isNotNull().cast("int") for name in columns}
 

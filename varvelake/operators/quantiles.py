@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import number_array
 from varvelake.operators.ranking import with_running_totals
-from varvelake.sources.scratch import materialize
 
 Bracket = tuple[float, float]
 _EVERYTHING = [(-math.inf, math.inf)]
@@ -69,7 +68,7 @@ def _values_at(
     names = list(positions)
     collapsed = F.array(*[_collapsed(F.col(name), brackets[name]) for name in names])
     values = numbers.select(F.posexplode(collapsed).alias("column", "value")).dropna()
-    ties = materialize(values.groupBy("column", "value").agg(F.count("*").alias("ties")))
+    ties = values.groupBy("column", "value").agg(F.count("*").alias("ties"))
     own_ties = {f"end{n}": F.expr(f"if(column = {n}, ties, 0)") for n in range(len(names))}
     wanted = F.array(*[number_array(sorted(positions[name]), "bigint") for name in names])
     hits = (

@@ -11,33 +11,35 @@ from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import number_array
 from varvelake.functions.numbers import nan_to_null
-from varvelake.operators.joins import fits_broadcast, lookup
+from varvelake.operators.joins import lookup
 from varvelake.operators.search import with_count_at_most
-from varvelake.operators.skew import SLICE, cut_into_slices, with_bounded_fan_in
+from varvelake.operators.skew import with_bounded_fan_in
 from varvelake.sources.scratch import materialize
 
+_RANGE = "_range"
+
 
 def with_running_totals(
     rows: DataFrame, order: Sequence[Column | str], counts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named count, its total over this row and all rows before it in ``order``.
 
-    Each slice of the order is summed by itself and shifted by the totals of the slices before.
+    The order must tell the rows apart. They are split into ranges of it, and each range is
+    summed by itself and shifted by the totals of the ranges before. Spark draws new range bounds
+    for every action, so the split is stored first.
     """
-    sliced, slice_count = cut_into_slices(rows, (), order)
-    slice_totals = {}
-    if slice_count > 1:
-        sums = [F.sum(count).alias(name) for name, count in counts.items()]
-        slice_totals = {row[SLICE]: row for row in sliced.groupBy(SLICE).agg(*sums).collect()}
+    ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+    sums = [F.sum(count).alias(name) for name, count in counts.items()]
+    totals = {row[_RANGE]: row for row in ranged.groupBy(_RANGE).agg(*sums).collect()}
 
     def carried(name: str) -> Column:
-        totals = (slice_totals[n][name] if n in slice_totals else 0 for n in range(slice_count))
-        return F.get(number_array(list(accumulate(totals, initial=0)), "bigint"), SLICE)
+        each = (totals[n][name] if n in totals else 0 for n in range(max(totals, default=0)))
+        return F.get(number_array(list(accumulate(each, initial=0)), "bigint"), _RANGE)
 
-    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.withColumns(
+    so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumns(
         {name: carried(name) + F.sum(count).over(so_far) for name, count in counts.items()}
-    ).drop(SLICE)
+    ).drop(_RANGE)
 
 
 def with_global_rank(
@@ -50,14 +52,10 @@ def with_global_rank(
     ``population`` is the stored table to rank within, if ``rows`` are derived from it.
     """
     ranked = rows if population is None else population
-    ties = materialize(ranked.groupBy(value).agg(F.count("*").alias("_ties")))
-    amount = F.col(value)
-    descending = [amount.isNull(), ~F.isnan(amount), -amount]
-    ranks = with_running_totals(ties, descending, {"_through": F.col("_ties")}).select(
-        value, (F.col("_through") - F.col("_ties") + 1).alias(name)
-    )
-    # The ranks take as much room as the stored ties, which are cheaper to measure.
-    return lookup(rows, ranks, value, is_small=fits_broadcast(ties), sample_from=ranked)
+    ties = ranked.groupBy(value).agg(F.count("*").alias("_ties"))
+    totals = with_running_totals(ties, [F.desc_nulls_last(value)], {"_through": F.col("_ties")})
+    ranks = totals.select(value, (F.col("_through") - F.col("_ties") + 1).alias(name))
+    return lookup(rows, ranks, value, sample_from=ranked)
 
 
 def with_approximate_rank(

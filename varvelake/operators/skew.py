@@ -71,11 +71,11 @@ def _marks(rows: DataFrame, key: Sequence[str], position: Column, overlap: int)
         return []
     sample, per_slice = sampled
     in_order = Window.partitionBy(*key).orderBy("_position")
-    context_start = [F.lag("_position", overlap).over(in_order)] if overlap else []
+    context_start = F.lag("_position", overlap).over(in_order)
     starts_slice = F.row_number().over(in_order) % max(per_slice, overlap + 1) == 0
     marks = (
         sample.select(*key, position.alias("_position"))
-        .select(F.array(*context_start, "_position").alias("pair"), starts_slice.alias("cut"))
+        .select(F.array(context_start, "_position").alias("pair"), starts_slice.alias("cut"))
         .where("cut")
         .select(F.explode("pair").alias("mark"))
     )
@@ -85,28 +85,27 @@ def _marks(rows: DataFrame, key: Sequence[str], position: Column, overlap: int)
 
 
 def cut_into_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], overlap: int = 0
-) -> tuple[DataFrame, int]:
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], overlap: int
+) -> DataFrame:
     """Number the rows so that a window over (key, ``SLICE``) never gets too many of them.
 
-    Returns the rows and the number of slices. ``order`` is ascending with nulls first and must
-    tell the rows of a key apart. Slice numbers rise with key and order; a small key stays whole.
+    ``order`` is ascending with nulls first and must tell the rows of a key apart. Slice numbers
+    rise with key and order; a small key stays whole.
 
-    With ``overlap``, each slice also gets copies of at least that many rows of its key from just
-    before it, flagged ``IS_CONTEXT``. They need no pass of their own: a slice starts at a sampled
-    row, its context starts ``overlap`` sampled rows earlier, and sampled rows are real rows.
+    Each slice also gets copies of at least ``overlap`` rows of its key from just before it,
+    flagged ``IS_CONTEXT``. They need no pass of their own: a slice starts at a sampled row, its
+    context starts ``overlap`` sampled rows earlier, and sampled rows are real rows.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
     position = F.struct(*[part.alias(f"part{number}") for number, part in enumerate(parts)])
     marks = _marks(rows, key, position, overlap)
     placed = rows.withColumn("_position", position)
-    placed = with_count_at_most(placed, "_position", marks, "_passed").drop("_position")
-    if not overlap:
-        return placed.withColumnRenamed("_passed", SLICE), len(marks) + 1
     # Marks alternate between context start and slice start, so a row that has passed an odd
     # number of them belongs to one slice and is context for the next.
     copies = F.expr("explode(if(_passed % 2 = 1, array(false, true), array(false)))")
-    sliced = placed.withColumn(IS_CONTEXT, copies).withColumn(
-        SLICE, F.shiftright("_passed", 1) + F.col(IS_CONTEXT).cast("int")
+    return (
+        with_count_at_most(placed, "_position", marks, "_passed")
+        .withColumn(IS_CONTEXT, copies)
+        .withColumn(SLICE, F.shiftright("_passed", 1) + F.col(IS_CONTEXT).cast("int"))
+        .drop("_position", "_passed")
     )
-    return sliced.drop("_passed"), len(marks) // 2 + 1

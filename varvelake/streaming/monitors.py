@@ -38,12 +38,12 @@ class _AggregateStream(StreamJob):
     def _aggregate(self, stream: DataFrame) -> DataFrame:
         """The figures, with their year as ``ano``."""
 
+    def _store(self, figures: DataFrame, _batch_id: int) -> None:
+        # A stream with state cannot rebalance, and would write a file per year and state store.
+        self._table.replace_partitions(figures.repartition("ano"))
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return (
-            self._aggregate(stream)
-            .writeStream.outputMode("complete")
-            .foreachBatch(lambda figures, _batch_id: self._table.replace_partitions(figures))
-        )
+        return self._aggregate(stream).writeStream.outputMode("complete").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("ano")
