@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_feeds import write_awkward_feeds
-from varvelake import settings
+from tests.support import AS_IF_HUGE
 from varvelake.plans.lake import Lake
 from varvelake.session import build_session
 
@@ -67,8 +67,5 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure) -> None:
-    """Make a few hundred rows take the paths meant for huge tables: slices and shuffle joins."""
-    configure(settings.MIN_SLICE_ROWS, 10)
-    configure(settings.MAX_BROADCAST_BYTES, -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    for name, value in AS_IF_HUGE.items():
+        configure(name, value)

@@ -12,10 +12,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from varvelake import settings
 from varvelake.sources.feeds import FEED_SCHEMAS, feed_path
 
 NAN, INF = math.nan, math.inf
 
+# Settings that make a few hundred rows take the paths meant for huge tables.
+AS_IF_HUGE = {
+    settings.MIN_SLICE_ROWS: "10",
+    settings.MAX_BROADCAST_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:

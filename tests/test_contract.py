@@ -76,6 +76,15 @@ def test_full_validation_stores_all_cases_before_it_stops(spark, table, lake):
         CONTRACT.enforce_all(table((1, "1", "a", -1.0), (2, "2", None, -1.0)), ["n"], lake.reports)
     assert stop.value.violations == {"kind_not_null": 1, "valor_not_negative": 2}
     assert spark.read.parquet(lake.reports).count() == 3
+    CONTRACT.enforce_all(table((1, "1", "a", 1.0)), ["n"], lake.reports)
+    assert spark.read.parquet(lake.reports).isEmpty()
+
+
+def test_a_contract_without_rules_passes_every_row(table, lake):
+    lenient, rows = Contract([Field("kind", "string", nullable=True)]), table((1, "x", None, -1.0))
+    assert_rows(lenient.enforce(rows), rows)
+    assert_rows(lenient.enforce_all(rows, ["n"], lake.reports), rows)
+    assert lenient.failure_cases(rows, ["n"]).isEmpty()
 
 
 def test_a_required_column_must_exist(table):

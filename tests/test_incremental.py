@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_files, tuples
+from varvelake.errors import RunStopped
 from varvelake.operators.dedup import keep_latest
 from varvelake.operators.survivor_log import SIGN, SurvivorLog
 from varvelake.plans.incremental import (
@@ -20,6 +21,8 @@ from varvelake.plans.incremental import (
     TrustedOrders,
 )
 from varvelake.plans.lake import Lake
+from varvelake.plans.model import read_mart
+from varvelake.plans.serving import dashboard_rows
 from varvelake.sources.feeds import FEED_SCHEMAS, read_feed
 from varvelake.sources.tables import PartitionedTable
 
@@ -100,6 +103,35 @@ def test_the_next_merge_repairs_an_interrupted_one(
     assert_rows(restarted.read(), rebuilt(spark, kind, rows))
 
 
+@each_table
+def test_rows_delivered_twice_in_one_merge_count_once(spark, awkward_dir, lake, kind, feed):
+    rows, table = read_feed(spark, awkward_dir, feed), kind(spark, lake)
+    table.merge(rows.union(rows))
+    assert_rows(table.read(), rebuilt(spark, kind, rows))
+
+
+def test_jobs_that_take_turns_see_each_others_merges(spark, lake):
+    stream, batch = TrustedOrders(spark, lake), TrustedOrders(spark, lake)
+    stream.merge(order_load(spark, 1, "A"))
+    batch.merge(order_load(spark, 2, "B"))
+    stream.merge(order_load(spark, 3, "B", "C"))
+    assert_rows(stream.read().select("id_pedido", "valor"), [("A", 1.0), ("B", 2.0), ("C", 3.0)])
+
+
+def test_a_table_that_another_job_wrote_is_not_merged_into(spark, lake):
+    LatestRecords(spark, lake).merge(load(spark, 1, (1, 5.0, "2024-10-01")))
+    before = data_files(lake.trusted)
+    with pytest.raises(RunStopped, match="another job"):
+        TrustedOrders(spark, lake).merge(order_load(spark, 1, "A"))
+    assert data_files(lake.trusted) == before
+
+
+def test_the_dashboard_reads_a_merged_mart(spark, lake):
+    HistoryMart(spark, lake).merge(load(spark, 1, (1, 5.0, "2024-04-01")))
+    rows = dashboard_rows(read_mart(spark, lake.mart))
+    assert_rows(rows, [(1, 5.0, date(2024, 4, 1), 2024, 4, 2)])
+
+
 def test_a_failed_merge_leaves_the_table_readable(spark, lake):
     table = LatestRecords(spark, lake)
     table.merge(load(spark, 1, (1, 5.0, "2024-01-01")))

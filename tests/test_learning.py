@@ -11,16 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, run_sql, tuples
 from varvelake.operators.regression import LinearModel, fit_least_squares
 from varvelake.plans import learning
-from varvelake.queries import features, shared_sql
+from varvelake.queries import features
 from varvelake.sources.feeds import FEED_SCHEMAS, read_feed
 
-EXAMPLES = f"""
-SELECT record_id, id, day, valor, {shared_sql.LAGS},
-    avg(valor) OVER (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS media_anterior
-FROM ({shared_sql.SERIES_WITH_DAY}) WHERE day IS NOT NULL AND isfinite(valor)
-WINDOW series AS (PARTITION BY id ORDER BY data, record_id)
-"""
-
 
 def series(spark, values, day="2024-01-01"):
     rows = [(number, 1, float(value), day) for number, value in enumerate(values)]
@@ -31,7 +24,7 @@ def series(spark, values, day="2024-01-01"):
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_regression_agrees_with_numpy(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    training = run_sql(f"{EXAMPLES} QUALIFY lag_7d IS NOT NULL", data_dir).to_pandas()
+    training = run_sql(features.REGRESSION_EXAMPLES_SQL, data_dir).to_pandas()
     design = training.assign(intercept=1.0)[["intercept", "lag_1d", "lag_7d", "media_anterior"]]
     coefficients, squared_error, *_ = np.linalg.lstsq(design, training.valor)
     fit = len(training), np.sqrt(squared_error[0] / len(training))
@@ -58,7 +51,7 @@ def test_a_perfect_fit_has_no_error_and_survives_saving(spark, lake):
 def test_the_holdout_is_scored_whole_and_beats_the_baseline(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scores = features.feature_forecast_holdout(spark, data_dir)
-    held_out = run_sql(f"{EXAMPLES} QUALIFY lag_1d IS NOT NULL AND day >= '2025-01-01'", data_dir)
+    held_out = run_sql(features.HELD_OUT_EXAMPLES_SQL, data_dir)
     assert_rows(scores.drop("prediction"), [row[:5] for row in tuples(held_out)])
     scored = scores.toPandas()
     assert np.isfinite(scored.prediction).all() and (scored.prediction >= 0).all()

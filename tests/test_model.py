@@ -49,6 +49,15 @@ def test_any_columns_can_play_the_roles(spark, lake):
     assert_rows(series, [(day, 2024, 1, 1, 12.0, 2, 12.0, 6.0, 2)])
 
 
+@pytest.mark.parametrize("record_key", [["n"], ["day"]])
+def test_without_an_entity_the_table_is_one_series_with_unknown_days_last(spark, record_key):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    rows = [(1, None, 3.0), (2, second, 2.0), (3, first, 1.0)]
+    trusted = spark.createDataFrame(rows, "n int, day date, valor double")
+    featured = model.feature_rows(trusted, model.SeriesLayout(record_key, (), date="day"))
+    assert_rows(featured.select("day", "lag_1d"), [(second, 1.0), (None, 2.0)])
+
+
 def test_the_dashboard_filters_by_year_in_date_order_and_only_reads(spark, awkward_dir, lake):
     mart = model.write_mart(read_feed(spark, awkward_dir, "trusted_series"), lake.mart)
     before = data_files(lake.mart)

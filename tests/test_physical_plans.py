@@ -47,7 +47,7 @@ def test_rows_are_shuffled_no_more_than_needed(plan_of, query, shuffles):
 
 def test_hot_keys_are_reduced_before_the_shuffle(plan_of):
     assert "partial_min" in plan_of(trusted.dedup_first)
-    assert re.search(r"row_number\(\), 7, Partial", plan_of(features.forecast_feature_rollout))
+    assert re.search(r"dense_rank\(.*\), 7, Partial", plan_of(features.forecast_feature_rollout))
 
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):

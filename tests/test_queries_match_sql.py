@@ -2,84 +2,86 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward_feeds import write_feeds
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql
 from varvelake.errors import MissingInput
 from varvelake.queries import dashboard, features, incremental, mart, quality, raw, streams, trusted
 
-STATED = [
-    (raw.ingest_raw_snapshots, raw.LANDED_RECORDS_SQL),
-    (raw.ingest_load_novelty, raw.LOAD_NOVELTY_SQL),
-    (raw.ingest_skip_repeats, raw.LANDED_FILES_SQL),
-    (raw.raw_json_scan, raw.SNAPSHOT_RECORDS_SQL),
-    (raw.raw_file_inventory, raw.FILE_INVENTORY_SQL),
-    (raw.raw_union_by_name, raw.ORDER_FILE_RECORDS_SQL),
-    (raw.raw_schema_drift, raw.FIELD_CENSUS_SQL),
-    (trusted.transform_basic, trusted.PUBLISHED_RECORDS_SQL),
-    (trusted.transform_audited, trusted.PUBLISHED_ORDERS_SQL),
-    (trusted.typed_projection, trusted.TYPED_ORDERS_SQL),
-    (trusted.dedup_latest, trusted.LATEST_RAW_RECORDS_SQL),
-    (trusted.dedup_first, trusted.FIRST_DELIVERIES_SQL),
-    (trusted.duplicate_order_conflicts, trusted.ORDER_CONFLICTS_SQL),
-    (trusted.clean_latest_valid, trusted.LATEST_VALID_RECORDS_SQL),
-    (trusted.normalize_strings, trusted.STANDARD_NAMES_SQL),
-    (trusted.impute_median, trusted.MEDIAN_FILLED_SQL),
-    (trusted.partition_pruned_read, trusted.QUARTER_TOTALS_SQL),
-    (quality.contract_failure_cases, quality.RECORD_FAILURES_SQL),
-    (quality.contract_coercion_failures, quality.HAND_TYPED_FAILURES_SQL),
-    (quality.contract_first_failure, quality.ORDER_RULE_SUMMARY_SQL),
-    (quality.contract_required_columns, quality.FILE_COLUMNS_SQL),
-    (quality.contract_product_domain, quality.UNKNOWN_PRODUCTS_SQL),
-    (quality.load_quality_gate, quality.LOAD_VERDICTS_SQL),
-    (quality.orders_quarantine_split, quality.ORDER_DESTINATIONS_SQL),
-    (quality.quality_discard_log, quality.DISCARD_LOG_SQL),
-    (quality.quality_report, quality.QUALITY_SUMMARY_SQL),
-    (quality.quality_guardrail_stop, quality.GUARDRAIL_ATTEMPTS_SQL),
-    (quality.quality_by_partition, quality.MONTHLY_QUALITY_SQL),
-    (quality.basic_clean_attrition, quality.RECORD_ATTRITION_SQL),
-    (mart.model_star_schema, mart.FACT_TABLE_SQL),
-    (mart.dim_date, mart.TIME_DIMENSION_SQL),
-    (mart.model_stage_dictionary, mart.MODEL_DICTIONARY_SQL),
-    (mart.data_dictionary_profile, mart.COLUMN_PROFILE_SQL),
-    (mart.medallion_full_run, mart.LATEST_RECORD_SERIES_SQL),
-    (mart.layer_reconciliation, mart.LAYER_BALANCE_SQL),
-    (dashboard.dashboard_dataset, dashboard.FACTS_WITH_CALENDAR_SQL),
-    (dashboard.dashboard_refresh, dashboard.DAILY_SERIES_WITH_FIGURES_SQL),
-    (dashboard.orders_dashboard_series, dashboard.RECENT_ORDER_SERIES_SQL),
-    (dashboard.dashboard_filter_options, dashboard.FILTER_OPTIONS_SQL),
-    (dashboard.dashboard_filtered_kpis, dashboard.SELECTION_FIGURES_SQL),
-    (dashboard.mart_period_totals, dashboard.PERIOD_TOTALS_SQL),
-    (dashboard.report_sample, dashboard.REPORT_EXTRACT_SQL),
-    (dashboard.report_statistics, dashboard.FACT_STATISTICS_SQL),
-    (features.model_feature_store, features.FEATURE_TABLE_SQL),
-    (features.moving_average_7, features.RAW_MOVING_AVERAGE_SQL),
-    (features.lag_features, features.RAW_LAGS_SQL),
-    (features.global_value_rank, features.VALUE_RANK_SQL),
-    (features.raw_to_feature_store, features.HISTORY_FEATURES_SQL),
-    (features.features_by_segment, features.SEGMENT_FEATURES_SQL),
-    (features.features_calendar_days, features.CALENDAR_FEATURES_SQL),
-    (features.series_coverage, features.CALENDAR_COVERAGE_SQL),
-    (features.outlier_discard_rounds, features.CLIPPED_OUTLIERS_SQL),
-    (features.forecast_feature_rollout, features.ROLLED_FORECAST_SQL),
-    (incremental.partition_overwrite, incremental.OVERWRITTEN_ORDERS_SQL),
-    (incremental.trusted_upsert_loads, incremental.RECORD_CHANGES_SQL),
-    (incremental.orders_merge_new_loads, incremental.MERGED_ORDERS_SQL),
-    (incremental.mart_incremental_refresh, incremental.REFRESHED_DAILY_TOTALS_SQL),
-    (incremental.features_incremental_refresh, incremental.REFRESHED_FEATURES_SQL),
-    (streams.stream_raw_files, streams.ARRIVED_RECORDS_SQL),
-    (streams.stream_trusted_latest, streams.LATEST_RECORDS_SQL),
-    (streams.stream_orders_trusted, streams.TRUSTED_ORDERS_SQL),
-    (streams.stream_contract_monitor, streams.LOAD_VIOLATIONS_SQL),
-    (streams.stream_quality_guardrail, streams.LOAD_DISCARDS_SQL),
-    (streams.stream_daily_series, streams.DAILY_TOTALS_SQL),
-    (streams.stream_latest_features, streams.NEWEST_FEATURES_SQL),
-    (trusted.partitioned_export_stats, trusted.PARTITION_ROW_COUNTS_SQL),
-    (mart.dim_product, mart.CURRENT_PRODUCTS_SQL),
-    (mart.dim_region, mart.REGIONS_SQL),
-    (mart.orders_star_schema, mart.ORDER_FACTS_SQL),
-]
+STATED = {
+    raw.ingest_raw_snapshots: raw.LANDED_RECORDS_SQL,
+    raw.ingest_load_novelty: raw.LOAD_NOVELTY_SQL,
+    raw.ingest_skip_repeats: raw.LANDED_FILES_SQL,
+    raw.raw_json_scan: raw.SNAPSHOT_RECORDS_SQL,
+    raw.raw_file_inventory: raw.FILE_INVENTORY_SQL,
+    raw.raw_union_by_name: raw.ORDER_FILE_RECORDS_SQL,
+    raw.raw_schema_drift: raw.FIELD_CENSUS_SQL,
+    trusted.transform_basic: trusted.PUBLISHED_RECORDS_SQL,
+    trusted.transform_audited: trusted.PUBLISHED_ORDERS_SQL,
+    trusted.typed_projection: trusted.TYPED_ORDERS_SQL,
+    trusted.dedup_latest: trusted.LATEST_RAW_RECORDS_SQL,
+    trusted.dedup_first: trusted.FIRST_DELIVERIES_SQL,
+    trusted.duplicate_order_conflicts: trusted.ORDER_CONFLICTS_SQL,
+    trusted.clean_latest_valid: trusted.LATEST_VALID_RECORDS_SQL,
+    trusted.normalize_strings: trusted.STANDARD_NAMES_SQL,
+    trusted.impute_median: trusted.MEDIAN_FILLED_SQL,
+    trusted.partition_pruned_read: trusted.QUARTER_TOTALS_SQL,
+    quality.contract_failure_cases: quality.RECORD_FAILURES_SQL,
+    quality.contract_coercion_failures: quality.HAND_TYPED_FAILURES_SQL,
+    quality.contract_first_failure: quality.ORDER_RULE_SUMMARY_SQL,
+    quality.contract_required_columns: quality.FILE_COLUMNS_SQL,
+    quality.contract_product_domain: quality.UNKNOWN_PRODUCTS_SQL,
+    quality.load_quality_gate: quality.LOAD_VERDICTS_SQL,
+    quality.orders_quarantine_split: quality.ORDER_DESTINATIONS_SQL,
+    quality.quality_discard_log: quality.DISCARD_LOG_SQL,
+    quality.quality_report: quality.QUALITY_SUMMARY_SQL,
+    quality.quality_guardrail_stop: quality.GUARDRAIL_ATTEMPTS_SQL,
+    quality.quality_by_partition: quality.MONTHLY_QUALITY_SQL,
+    quality.basic_clean_attrition: quality.RECORD_ATTRITION_SQL,
+    mart.model_star_schema: mart.FACT_TABLE_SQL,
+    mart.dim_date: mart.TIME_DIMENSION_SQL,
+    mart.model_stage_dictionary: mart.MODEL_DICTIONARY_SQL,
+    mart.data_dictionary_profile: mart.COLUMN_PROFILE_SQL,
+    mart.medallion_full_run: mart.LATEST_RECORD_SERIES_SQL,
+    mart.layer_reconciliation: mart.LAYER_BALANCE_SQL,
+    dashboard.dashboard_dataset: dashboard.FACTS_WITH_CALENDAR_SQL,
+    dashboard.dashboard_refresh: dashboard.DAILY_SERIES_WITH_FIGURES_SQL,
+    dashboard.orders_dashboard_series: dashboard.RECENT_ORDER_SERIES_SQL,
+    dashboard.dashboard_filter_options: dashboard.FILTER_OPTIONS_SQL,
+    dashboard.dashboard_filtered_kpis: dashboard.SELECTION_FIGURES_SQL,
+    dashboard.mart_period_totals: dashboard.PERIOD_TOTALS_SQL,
+    dashboard.report_sample: dashboard.REPORT_EXTRACT_SQL,
+    dashboard.report_statistics: dashboard.FACT_STATISTICS_SQL,
+    features.model_feature_store: features.FEATURE_TABLE_SQL,
+    features.moving_average_7: features.RAW_MOVING_AVERAGE_SQL,
+    features.lag_features: features.RAW_LAGS_SQL,
+    features.global_value_rank: features.VALUE_RANK_SQL,
+    features.raw_to_feature_store: features.HISTORY_FEATURES_SQL,
+    features.features_by_segment: features.SEGMENT_FEATURES_SQL,
+    features.features_calendar_days: features.CALENDAR_FEATURES_SQL,
+    features.series_coverage: features.CALENDAR_COVERAGE_SQL,
+    features.outlier_discard_rounds: features.CLIPPED_OUTLIERS_SQL,
+    features.forecast_feature_rollout: features.ROLLED_FORECAST_SQL,
+    incremental.partition_overwrite: incremental.OVERWRITTEN_ORDERS_SQL,
+    incremental.trusted_upsert_loads: incremental.RECORD_CHANGES_SQL,
+    incremental.orders_merge_new_loads: incremental.MERGED_ORDERS_SQL,
+    incremental.mart_incremental_refresh: incremental.REFRESHED_DAILY_TOTALS_SQL,
+    incremental.features_incremental_refresh: incremental.REFRESHED_FEATURES_SQL,
+    streams.stream_raw_files: streams.ARRIVED_RECORDS_SQL,
+    streams.stream_trusted_latest: streams.LATEST_RECORDS_SQL,
+    streams.stream_orders_trusted: streams.TRUSTED_ORDERS_SQL,
+    streams.stream_contract_monitor: streams.LOAD_VIOLATIONS_SQL,
+    streams.stream_quality_guardrail: streams.LOAD_DISCARDS_SQL,
+    streams.stream_daily_series: streams.DAILY_TOTALS_SQL,
+    streams.stream_latest_features: streams.NEWEST_FEATURES_SQL,
+    trusted.partitioned_export_stats: trusted.PARTITION_ROW_COUNTS_SQL,
+    mart.dim_product: mart.CURRENT_PRODUCTS_SQL,
+    mart.dim_region: mart.REGIONS_SQL,
+    mart.orders_star_schema: mart.ORDER_FACTS_SQL,
+}
 
 # Columns that depend on hashing or file layout. Other tests check their properties.
 BEYOND_SQL = {
@@ -90,31 +92,17 @@ BEYOND_SQL = {
 }
 NEED_RAW_FILES = (raw.raw_json_scan, trusted.transform_basic, trusted.transform_audited)
 
-each_query = pytest.mark.parametrize(
-    ("query", "statement"), STATED, ids=[query.__name__ for query, _ in STATED]
-)
-
 
 def matching_rows(spark, query, statement, data_dir) -> int:
     result = query(spark, data_dir).drop(*BEYOND_SQL.get(query, ()))
     return assert_matches_sql(result, statement, data_dir)
 
 
-@each_query
-def test_on_sample_data(spark, sample_dir, query, statement):
-    assert matching_rows(spark, query, statement, sample_dir) > 0
+def check_with_rows(spark, query, statement, data_dir) -> None:
+    assert matching_rows(spark, query, statement, data_dir) > 0
 
 
-@each_query
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_awkward_data(spark, awkward_dir, configure, query, statement):
-    configure("spark.sql.session.timeZone", "America/New_York")
-    assert matching_rows(spark, query, statement, awkward_dir) > 0
-
-
-@each_query
-def test_on_empty_feeds(spark, tmp_path, query, statement):
-    empty_dir = write_feeds(tmp_path, {})
+def check_without_rows(spark, query, statement, empty_dir) -> None:
     if query in NEED_RAW_FILES:
         with pytest.raises(MissingInput, match="no raw file"):
             query(spark, empty_dir)
@@ -126,6 +114,33 @@ def test_on_empty_feeds(spark, tmp_path, query, statement):
         matching_rows(spark, query, statement, empty_dir)
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, tmp_path_factory):
+    """The checks of all selected tests, run several at a time: alone, each uses about one core."""
+    strained = spark.newSession()
+    for name, value in {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}.items():
+        strained.conf.set(name, value)
+    setups = {
+        "sample": (check_with_rows, spark, sample_dir),
+        "awkward": (check_with_rows, strained, awkward_dir),
+        "empty": (check_without_rows, spark, write_feeds(tmp_path_factory.mktemp("empty"), {})),
+    }
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if request.fixturename in test.fixturenames:
+            data, query = test.callspec.params["data"], test.callspec.params["query"]
+            check, session, folder = setups[data]
+            futures[data, query] = pool.submit(check, session, query, STATED[query], folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_the_query_gives_what_its_sql_states(checks, data, query):
+    checks[data, query].result()
+
+
 @pytest.mark.parametrize(
     "altered",
     ["* REPLACE (valor + 0.001 AS valor) FROM ({})", "* FROM ({}) OFFSET 1", "id FROM ({})"],

@@ -161,6 +161,15 @@ def test_a_load_scattered_over_many_tasks_does_not_land_as_tiny_files(spark, lak
     assert_rows(read_snapshots(spark, lake.raw, "dataset", loads.schema).drop("snapshot"), loads)
 
 
+def test_loads_around_a_clock_change_keep_their_own_snapshots(spark, lake, configure):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    times = [datetime(2024, 3, 10, hour, 30) for hour in (2, 3)] + [datetime(2024, 11, 3, 1, 30)]
+    loads = spark.createDataFrame([(1, time, 1.0, "a") for time in times], LOAD_SCHEMA)
+    land_loads(loads, lake.raw, "dataset")
+    landed = read_snapshots(spark, lake.raw, "dataset", LOAD_SCHEMA).select("loaded_at", "snapshot")
+    assert_rows(landed, [(time, f"dataset_{time:%Y%m%d_%H%M%S}") for time in times])
+
+
 def test_load_times_default_to_now_but_may_not_be_null(spark, lake):
     assert land_loads(spark.range(5), lake.raw, "dataset") == 5
     assert len(list(Path(lake.raw).glob("dataset_*.jsonl"))) == 1

@@ -114,6 +114,25 @@ def test_the_exit_status_tells_whether_a_transform_published(spark, tmp_path, la
     assert spark.read.parquet(lake.trusted).count() == 1
 
 
+@pytest.mark.parametrize("raw_format", ["jsonl", "parquet"])
+def test_landed_orders_can_be_audited(spark, tmp_path, lake, raw_format):
+    january, february = datetime(2024, 1, 31), datetime(2024, 2, 29)
+    deliveries = [
+        (5, january, "A", 2024, 1, "livros", None, 1.0),
+        (1, february, "A", 2024, 1, "livros", None, 9.0),
+        (2, february, "B", 2024, 2, " jogos", "sul", 2.0),
+        (3, february, None, 2019, 2, None, None, -1.0),
+    ]
+    source = feed_path(write_feeds(tmp_path, {"raw_orders": deliveries}), "raw_orders")
+    assert main(["ingest", source, lake.raw, "--dataset", "a_b", "--raw-format", raw_format]) == 0
+    folders = [lake.raw, lake.trusted, lake.reports]
+    assert main(["audit", *folders, "--snapshots", "a_b", "--limit-pct", "34"]) == 0
+    assert_rows(
+        spark.read.parquet(lake.trusted).select("id_pedido", "categoria", "valor", "file_path"),
+        [("A", "Livros", 1.0, "a_b_20240131_000000"), ("B", "Jogos", 2.0, "a_b_20240229_000000")],
+    )
+
+
 def test_batch_merges_and_streams_can_feed_the_same_table(spark, awkward_dir, lake):
     source = feed_path(awkward_dir, "raw_orders")
     assert main(["merge", source, lake.root, "--table", "trusted-orders"]) == 0

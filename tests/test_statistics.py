@@ -70,10 +70,7 @@ def data_dir(request):
 
 
 def test_approximate_quartiles_are_within_a_thousandth(spark, data_dir):
-    facts = dashboard.FACTS_WITH_CALENDAR_SQL
-    usable = f"SELECT * FROM ({facts}) WHERE ano > 0 AND NOT isnan(valor)"
-    by_year = f"SELECT ano, list(valor) FROM ({usable}) GROUP BY ano"
-    years = dict(tuples(run_sql(by_year, data_dir)))
+    years = dict(tuples(run_sql(dashboard.YEARLY_AMOUNTS_SQL, data_dir)))
     estimates = dashboard.report_quartiles_approx(spark, data_dir).collect()
     assert sorted(row.ano for row in estimates) == sorted(years)
     for row in estimates:
@@ -85,8 +82,7 @@ def test_approximate_quartiles_are_within_a_thousandth(spark, data_dir):
 
 
 def test_approximate_ranks_are_close_and_in_order(spark, data_dir):
-    ranked = "SELECT record_id, rank() OVER (ORDER BY valor DESC) FROM trusted_series"
-    exact = dict(tuples(run_sql(ranked, data_dir)))
+    exact = dict(tuples(run_sql(features.EXACT_RANKS_SQL, data_dir)))
     estimates = features.value_rank_approx(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     pairs = sorted({(exact[row.record_id], row.rank_estimate) for row in estimates})

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, data_files, tuples, write_files
+from tests.support import assert_rows, data_files, write_files
 from varvelake.errors import ContractViolation, DiscardLimitExceeded, MalformedRawData
+from varvelake.operators.cleaning import Deduplicate
+from varvelake.operators.contract import Contract, Field
+from varvelake.operators.dedup import keep_first
 from varvelake.plans.audited_transform import order_dataset, run_audited_transform
 from varvelake.plans.basic_transform import transform_files
 from varvelake.plans.order_gates import gate_loads, split_into_quarantine
 from varvelake.queries import custom_datasets, raw
 from varvelake.sources.feeds import read_feed
+from varvelake.sources.parsed import FILE_ORDER
 
 
 def records(*rows):
@@ -109,6 +114,27 @@ def test_validating_after_cleaning_lets_the_steps_remove_faults(audited):
         audited({"a.json": orders({}, {"mes": 13})}, **options)
 
 
+@pytest.mark.parametrize(
+    "files",
+    [
+        {"a.json": '[{"Nº do pedido": "P", "count": "2", "line": "x", "index": "2024-01-02"}]'},
+        {"a.csv": "Nº do pedido,count,line,index\nP,2,x,2024-01-02\n"},
+    ],
+    ids=["json", "csv"],
+)
+def test_fields_may_have_spaces_or_the_names_of_working_columns(audited, files):
+    types = {"Nº do pedido": "string", "count": "int", "line": "string", "index": "date"}
+    trusted = audited(
+        files,
+        pattern=next(iter(files)),
+        projection=lambda records: records,
+        contract=Contract([Field(name, dtype) for name, dtype in types.items()]),
+        steps=[Deduplicate("repeat", keep_first(["Nº do pedido"], FILE_ORDER))],
+        partition_by=["index", "Nº do pedido"],
+    )
+    assert_rows(trusted.select(*types), [("P", 2, "x", date(2024, 1, 2))])
+
+
 def test_custom_datasets_agree_with_pandas(spark, sample_dir):
     exports = raw.raw_csv_scan(spark, sample_dir).toPandas().sort_values("file_path", kind="stable")
     first = exports[exports.ano.between(2020, 2025)].dropna(subset="id_pedido")

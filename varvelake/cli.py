@@ -16,7 +16,7 @@ from varvelake.errors import RunStopped
 from varvelake.operators.dictionary import approximate_profile, exact_profile
 from varvelake.operators.quality import DEFAULT_LIMIT_PCT
 from varvelake.plans import incremental, learning, medallion, serving
-from varvelake.plans.audited_transform import run_audited_transform
+from varvelake.plans.audited_transform import audit_snapshots, run_audited_transform
 from varvelake.plans.basic_transform import transform_files, transform_snapshots
 from varvelake.plans.ingest import land_distinct_files
 from varvelake.plans.lake import Lake, run_stages
@@ -80,6 +80,7 @@ def _command(*arguments: str | _Option) -> Callable[[_Handler], _Handler]:
 
 
 _PATTERN = _option("--pattern", "glob of the files to read", default=TOP_LEVEL_JSON)
+_SNAPSHOTS = _option("--snapshots", "read what ingest landed under this name", metavar="DATASET")
 _RAW_FORMAT = _option(
     "--raw-format", "the format of new snapshots", choices=[JSON_LINES, PARQUET], default=JSON_LINES
 )
@@ -129,7 +130,7 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     "trusted",
     "reports",
     _PATTERN,
-    _option("--snapshots", "read what ingest has landed under this name", metavar="DATASET"),
+    _SNAPSHOTS,
     _option("--filter-first", "take each id's latest valid record", action="store_true"),
 )
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -146,6 +147,7 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
     "trusted",
     "reports",
     _option("--pattern", "glob of the files to read; by default the dataset's"),
+    _SNAPSHOTS,
     _option("--limit-pct", "greatest share to discard; by default the dataset's", type=float),
     _option(
         "--dataset",
@@ -159,7 +161,11 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     given = {"pattern": args.pattern, "limit_pct": args.limit_pct}
     overrides = {name: value for name, value in given.items() if value is not None}
     dataset = replace(pkgutil.resolve_name(args.dataset)(), **overrides)
-    run_audited_transform(spark, dataset, args.raw, args.trusted, args.reports)
+    folders = (args.raw, args.trusted, args.reports)
+    if args.snapshots:
+        audit_snapshots(spark, dataset, *folders, args.snapshots)
+    else:
+        run_audited_transform(spark, dataset, *folders)
     return read_table(spark, f"{args.reports}/{QUALITY_SUMMARY}")
 
 

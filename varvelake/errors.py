@@ -13,6 +13,10 @@ class MissingInput(RunStopped):
     """A layer that the job reads does not exist or holds no matching file."""
 
 
+class ForeignTable(RunStopped):
+    """The table to merge into was written by a job that keeps no log of it, or another log."""
+
+
 class DataRejected(RunStopped):
     """The input exists but is not fit for publication."""
 

@@ -19,8 +19,11 @@ from varvelake.errors import ContractViolation
 from varvelake.functions.numbers import convert, is_missing
 from varvelake.operators.joins import lookup
 from varvelake.sources.scratch import materialize
+from varvelake.sources.storage import Folder
 from varvelake.sources.tables import write_table
 
+_CASE_TYPE = "struct<column_name string, check_name string, failure_case string>"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -140,19 +143,15 @@ class Contract:
         offending input as text in ``failure_case``, after the ``identify_by`` columns.
         """
         checked, rules = self._compile(rows)
-        cases = [
-            F.when(
-                rule.broken,
-                F.struct(
-                    F.lit(rule.column).alias("column_name"),
-                    F.lit(rule.check_name).alias("check_name"),
-                    F.col("_given")[rule.column].cast("string").alias("failure_case"),
-                ),
-            )
-            for rule in rules
-        ]
+
+        def case(rule: _Rule) -> Column:
+            given = F.col("_given")[rule.column].cast("string")
+            described = F.struct(F.lit(rule.column), F.lit(rule.check_name), given)
+            return F.when(rule.broken, described.cast(_CASE_TYPE))
+
+        each_case = F.explode(F.array(*map(case, rules)).cast(f"array<{_CASE_TYPE}>"))
         return (
-            checked.select(*identify_by, F.explode(F.array(*cases)).alias("_case"))
+            checked.select(*identify_by, each_case.alias("_case"))
             .where(F.col("_case").isNotNull())
             .select(*identify_by, "_case.*")
         )
@@ -216,6 +215,9 @@ class Contract:
             write_table(self.failure_cases(rows, identify_by), cases_path)
             violations = {rule.rule_name: rule.violations for rule in broken}
             raise ContractViolation(violations, cases_path)
+        if Folder(rows.sparkSession, cases_path).exists():
+            # The cases of an earlier run must not pass for those of this one.
+            write_table(self.failure_cases(rows, identify_by).limit(0), cases_path)
         return self.coerce(rows)
 
 

@@ -56,18 +56,28 @@ def _group_by(rows: DataFrame, key: Sequence[str]) -> GroupedData:
     return rows.groupBy(F.hash(*key).alias("_sort_prefix"), *key)
 
 
+def _several_survivors(rows: DataFrame, rule: KeepRule) -> DataFrame:
+    """Spark applies the limit on the rank before the shuffle too. Copies of a row count once."""
+    placed = rows.withColumn("_place", F.dense_rank().over(rule.window()))
+    is_first_copy = F.lag("_place", 1, 0).over(rule.window()) != F.col("_place")
+    return (
+        placed.where(F.col("_place") <= rule.count)
+        .withColumn("_is_first_copy", is_first_copy)
+        .where("_is_first_copy")
+        .drop("_place", "_is_first_copy")
+    )
+
+
 def survivors(rows: DataFrame, rule: KeepRule, count_as: str | None = None) -> DataFrame:
     """The rows that ``rule`` keeps. ``count_as`` adds the number of input rows of each key.
 
     Every map task reduces its own rows before the shuffle, so a hot key costs no more than any
-    other. For several survivors, Spark does the same to a limited ``row_number``. All columns
-    of ``rows`` are shuffled, so select the needed ones first.
+    other. All columns of ``rows`` are shuffled, so select the needed ones first.
     """
     if rule.count > 1:
         if count_as:
             raise ValueError("count_as needs a rule that keeps one row per key")
-        numbered = rows.withColumn("_place", F.row_number().over(rule.window()))
-        return numbered.where(F.col("_place") <= rule.count).drop("_place")
+        return _several_survivors(rows, rule)
     # Structs compare field by field, so the order decides and the other columns ride along.
     ordered_row = F.struct(*rule.order, *rows.drop(*rule.identity).columns)
     best = F.max(ordered_row) if rule.latest else F.min(ordered_row)

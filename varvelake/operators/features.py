@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def with_trailing_window(
 
 def temporal_columns(window: WindowSpec, entity: Sequence[str], value: str) -> dict[str, Column]:
     """The moving average and both lags. Rows that belong to no known entity get no lags."""
-    is_known = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in entity))
+    is_known = reduce(and_, (F.col(name).isNotNull() for name in entity), F.lit(True))
     return {
         MOVING_AVERAGE: F.avg(value).over(window.rowsBetween(1 - SPAN, 0)),
         SHORT_LAG: F.when(is_known, F.lag(value, 1).over(window)),
@@ -69,7 +71,7 @@ def with_periodic_features(
 
     The calendar bounds the length of such a series, so it needs no slicing.
     """
-    window = Window.partitionBy(*entity).orderBy(day)
+    window = Window.partitionBy(*entity).orderBy(F.asc_nulls_last(day))
     return rows.withColumns(temporal_columns(window, entity, value))
 
 

@@ -15,6 +15,7 @@ Nothing is ever modified or removed. One job at a time may write to a log.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,35 @@ from varvelake.sources.tables import write_table
 SIGN = "sign"
 
 
-class SurvivorLog:
-    """The survivors, under ``rule``, of all rows merged so far, in whatever order they came."""
+def _mark_name(event: str, number: int) -> str:
+    return f"marks/{number:06d}.{event}"
+
 
-    def __init__(self, spark: SparkSession, path: str, rule: KeepRule, base_every: int = 16):
+class SurvivorLog:
+    """The survivors, under ``rule``, of all rows merged so far, in whatever order they came.
+
+    A base is sorted by ``sort_by``, so that filters on those columns skip most of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: KeepRule,
+        sort_by: Sequence[str] = (),
+        base_every: int = 16,
+    ):
         self.spark, self.rule, self.base_every = spark, rule, base_every
+        self._base_order = [*sort_by, *rule.key]
         self._folder = Folder(spark, path)
         self._schema = None
         self._last = defaultdict(int)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Take note of merges that another job has recorded in the meantime."""
+        if not self._folder.exists(_mark_name("recorded", self.merges + 1)):
+            return
         for mark in self._folder.names("marks"):
             number, _, event = mark.partition(".")
             self._last[event] = max(self._last[event], int(number))
@@ -54,7 +76,7 @@ class SurvivorLog:
         return f"{self._folder.path}/{kind}-{number:06d}"
 
     def _mark(self, event: str, number: int) -> None:
-        self._folder.mark(f"marks/{number:06d}.{event}")
+        self._folder.mark(_mark_name(event, number))
         self._last[event] = number
 
     def _changes_after(self, number: int) -> list[str]:
@@ -109,6 +131,11 @@ class SurvivorLog:
         contestants = self._rivals(arrivals).unionByName(arrivals.withColumn(SIGN, F.lit(0)))
         return contestants.withColumn(SIGN, change).dropna(subset=SIGN)
 
+    def _write_base(self) -> None:
+        base = self.current().withColumn(SIGN, F.lit(1)).sortWithinPartitions(self._base_order)
+        write_table(base, self._path("base", self.merges))
+        self._mark("based", self.merges)
+
     def _append(self, changes: DataFrame) -> None:
         number = self.merges + 1
         self._schema = write_table(changes, self._path("changes", number)).schema
@@ -116,9 +143,9 @@ class SurvivorLog:
 
     def record(self, rows: DataFrame) -> int:
         """Merge ``rows`` in and return the merge's number. Rows seen before change nothing."""
+        self.catch_up()
         if self.merges - self._last["based"] >= self.base_every:
-            write_table(self.current().withColumn(SIGN, F.lit(1)), self._path("base", self.merges))
-            self._mark("based", self.merges)
+            self._write_base()
         arrivals = survivors(rows, self.rule)
         if self.merges:
             with cached(arrivals):

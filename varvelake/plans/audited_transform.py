@@ -25,6 +25,7 @@ from varvelake.plans.reports import QUALITY_DISCARDS, QUALITY_SUMMARY, REJECTS
 from varvelake.sources.folders import TOP_LEVEL_JSON
 from varvelake.sources.parsed import FILE_ORDER
 from varvelake.sources.scratch import cached
+from varvelake.sources.snapshots import read_snapshots
 from varvelake.sources.tables import file_statistics, replace_partitions, write_table
 
 logger = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ class Dataset:
         partition_by: Partition columns of the trusted table.
         limit_pct: Greatest share of the loaded rows that the steps may discard.
         source_fields: Fields to read from the files; by default the contract's columns.
-        projection: Renames, derives and filters the text fields before anything is counted.
+        projection: Renames, derives and filters the raw fields before anything is counted.
         skip_malformed: Set unparseable files and records aside instead of stopping.
         validate_after_cleaning: Check the contract on the cleaned rather than the loaded rows.
     """
@@ -62,7 +63,8 @@ def order_dataset() -> Dataset:
 
     def in_scope(records: DataFrame) -> DataFrame:
         # An unreadable year cannot be placed outside the range, so the contract gets to see it.
-        in_range = parse_double(F.col("ano")).between(orders.FIRST_YEAR, orders.LAST_YEAR)
+        year = parse_double(F.col("ano").cast("string"))
+        in_range = year.between(orders.FIRST_YEAR, orders.LAST_YEAR)
         return records.where(F.coalesce(in_range, F.col("ano").isNotNull()))
 
     return Dataset(
@@ -92,30 +94,52 @@ def export_if_approved(
     return replace_partitions(rows, trusted_path, partition_by)
 
 
-def run_audited_transform(
-    spark: SparkSession, dataset: Dataset, raw_folder: str, trusted_path: str, report_dir: str
+def publish_audited(
+    records: DataFrame, dataset: Dataset, trusted_path: str, report_dir: str
 ) -> DataFrame:
-    """Load, validate, clean and publish a dataset; return the trusted table.
+    """Validate, clean and publish raw records that have a ``FILE_ORDER``; return the table.
 
-    The files are parsed once. Every stop raises a ``RunStopped`` before any trusted data is
-    written. Published rows keep the file and position they came from.
+    Every stop raises a ``RunStopped`` before any trusted data is written. Published rows keep the
+    file and position they came from. The records are read several times.
     """
     contract, late_check = dataset.contract, dataset.validate_after_cleaning
-    field_names = dataset.source_fields or contract.column_names
+    loaded = dataset.projection(records)
+    typed = contract.coerce(loaded) if late_check else contract.enforce(loaded)
+    with cached_audit(typed, dataset.steps) as audit:
+        summary = write_quality_report(audit, report_dir, dataset.limit_pct).first()
+        logger.info("cleaning kept %d of %d rows", summary.total_final, summary.total_inicial)
+        cleaned = contract.enforce(audit.rows) if late_check else audit.rows
+        trusted = export_if_approved(cleaned, summary, trusted_path, dataset.partition_by)
+    rows, files, size = file_statistics(trusted).first()
+    logger.info("%s holds %d rows in %d files (%.2f MB)", trusted_path, rows, files, size / 2**20)
+    return trusted
+
+
+def run_audited_transform(
+    spark: SparkSession, dataset: Dataset, raw_folder: str, trusted_path: str, report_dir: str
+) -> DataFrame:
+    """Put a folder of delivered files through ``publish_audited``, parsing them only once."""
+    field_names = dataset.source_fields or dataset.contract.column_names
     with cached(parse_folder(spark, raw_folder, dataset.pattern, field_names)) as parsed:
         records = set_rejects_aside(parsed, f"{report_dir}/{REJECTS}", dataset.skip_malformed)
-        loaded = dataset.projection(records)
-        typed = contract.coerce(loaded) if late_check else contract.enforce(loaded)
-        with cached_audit(typed, dataset.steps) as audit:
-            summary = write_quality_report(audit, report_dir, dataset.limit_pct).first()
-            cleaned = contract.enforce(audit.rows) if late_check else audit.rows
-            trusted = export_if_approved(cleaned, summary, trusted_path, dataset.partition_by)
-    size = file_statistics(trusted).first()
-    logger.info(
-        "%s holds %d rows in %d files (%.2f MB)",
-        trusted_path,
-        size.row_count,
-        size.file_count,
-        size.size_bytes / 2**20,
-    )
-    return trusted
+        return publish_audited(records, dataset, trusted_path, report_dir)
+
+
+def audit_snapshots(
+    spark: SparkSession,
+    dataset: Dataset,
+    raw_dir: str,
+    trusted_path: str,
+    report_dir: str,
+    landed_as: str,
+) -> DataFrame:
+    """Do the same for the snapshots that the ingest has landed; ``row_id`` orders each one.
+
+    A field has its type in the contract, or is text if the contract does not name it.
+    """
+    types = dataset.contract.column_types
+    fields = [f"`{name}` {types.get(name, 'string')}" for name in dataset.source_fields or types]
+    landed = read_snapshots(spark, raw_dir, landed_as, ", ".join(["row_id bigint", *fields]))
+    origin = dict(zip(["snapshot", "row_id"], FILE_ORDER))
+    with cached(landed.withColumnsRenamed(origin)) as records:
+        return publish_audited(records, dataset, trusted_path, report_dir)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varvelake.errors import ForeignTable
 from varvelake.functions.dates import day_of
 from varvelake.functions.numbers import is_valid_amount
 from varvelake.operators import features
@@ -46,7 +47,7 @@ class IncrementalTable(ABC):
 
     def __init__(self, lake: Lake, name: str, table: PartitionedTable, rule: KeepRule):
         self.name, self.table = name, table
-        self.log = SurvivorLog(table.spark, f"{lake.state}/{name}", rule)
+        self.log = SurvivorLog(table.spark, f"{lake.state}/{name}", rule, table.partition_by)
 
     @abstractmethod
     def _candidates(self, rows: DataFrame) -> DataFrame:
@@ -74,6 +75,9 @@ class IncrementalTable(ABC):
 
     def merge(self, rows: DataFrame) -> int:
         """Merge new rows in, and return the number of this merge."""
+        self.log.catch_up()
+        if not self.log.merges and self.table.exists():
+            raise ForeignTable(f"another job wrote {self.table.path}; merge into a new lake")
         number = self.log.record(self._candidates(rows))
         affected = self._touched(self.log.unpublished()).select(*self.table.partition_by)
         touched = [tuple(row) for row in affected.distinct().collect()]
@@ -104,6 +108,7 @@ class LatestRecords(IncrementalTable):
 
     def merge_and_compare(self, rows: DataFrame) -> DataFrame:
         """Merge, and tell for each id, old or new, what happened to it and what it held before."""
+        self.log.catch_up()
         stored = self._publishable(self.log.current()) if self.log.merges else self.read()
         before = stored.selectExpr("id", "valor AS old_valor", "data AS old_data")
         self.merge(rows)

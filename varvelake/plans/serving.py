@@ -22,7 +22,8 @@ EXTRACT_ROWS = 1_000
 
 def with_calendar(rows: DataFrame, time: DataFrame, day: str = "data") -> DataFrame:
     """Add year, month and quarter from the time dimension; null for a row without a day."""
-    return lookup(rows, time.select(day, "ano", "mes", "trimestre"), day)
+    attributes = ["ano", "mes", "trimestre"]
+    return lookup(rows.drop(*attributes), time.select(day, *attributes), day)
 
 
 def dashboard_rows(mart: Mart, day: str = "data") -> DataFrame:

@@ -178,3 +178,9 @@ def report_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the amount per year, from a single scan."""
     yearly = _facts(spark, data_dir).select(F.year("data").cast("bigint").alias("ano"), "valor")
     return approximate_quartiles(yearly, ["ano"], "valor").dropna(subset="ano")
+
+
+YEARLY_AMOUNTS_SQL = f"""
+SELECT year(data) AS ano, list(valor) AS amounts FROM ({sql.FACTS})
+WHERE data IS NOT NULL AND NOT isnan(valor) GROUP BY ano
+"""

@@ -87,6 +87,9 @@ def value_rank_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_approximate_rank(trusted, "valor", "rank_estimate")
 
 
+EXACT_RANKS_SQL = "SELECT record_id, rank() OVER (ORDER BY valor DESC) FROM trusted_series"
+
+
 def raw_to_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw loads to a usable feature table, by way of each id's daily history."""
     lake = Lake.temporary(spark)
@@ -203,9 +206,23 @@ def feature_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.save(spark, f"{Lake.temporary(spark).models}/feature_regression")
 
 
+LAGGED_EXAMPLES_SQL = f"""
+SELECT record_id, id, day, valor, {sql.LAGS},
+    avg(valor) OVER (series ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS media_anterior
+FROM ({sql.SERIES_WITH_DAY}) WHERE day IS NOT NULL AND isfinite(valor)
+WINDOW series AS (PARTITION BY id ORDER BY data, record_id)
+"""
+REGRESSION_EXAMPLES_SQL = f"{LAGGED_EXAMPLES_SQL} QUALIFY lag_7d IS NOT NULL"
+
+
 def feature_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the years before 2025, and predict every later amount one step ahead."""
     lake, trusted = Lake.temporary(spark), read_feed(spark, data_dir, "trusted_series")
     return learning.score_holdout(
         trusted, HOLDOUT_START, f"{lake.models}/weekday_model", f"{lake.reports}/holdout_scores"
     )
+
+
+HELD_OUT_EXAMPLES_SQL = f"""
+{LAGGED_EXAMPLES_SQL} QUALIFY lag_1d IS NOT NULL AND day >= '{HOLDOUT_START}'
+"""

@@ -7,6 +7,7 @@ Paths are relative to the folder, so both forms give the same rows.
 
 from __future__ import annotations
 
+import logging
 import re
 from urllib.parse import unquote
 
@@ -17,6 +18,8 @@ from varvelake.errors import MissingInput
 from varvelake.sources.storage import Folder
 from varvelake.sources.tables import NEVER_TOO_OLD, stream_table
 
+logger = logging.getLogger(__name__)
+
 PACKED_SCHEMA = "file_path string, file_text string"
 TOP_LEVEL_JSON = "*.json"
 ALL_FILES = "**/*"
@@ -69,6 +72,13 @@ def _spread(files: DataFrame, packed: Folder) -> DataFrame:
     return files.repartition(cores, "file_path") if leaves_most_idle else files
 
 
+def _require_some(files: DataFrame, location: str, pattern: str) -> None:
+    count = files.count()
+    if not count:
+        raise MissingInput(f"no raw file in {location} matches '{pattern}'; run the ingest first")
+    logger.info("%d raw files in %s match '%s'", count, location, pattern)
+
+
 def read_folder(
     spark: SparkSession, location: str, pattern: str = TOP_LEVEL_JSON, required: bool = True
 ) -> DataFrame:
@@ -81,8 +91,8 @@ def read_folder(
     else:
         files = _read_directory(spark, folder, pattern)
     files = files.where(matches(pattern))
-    if required and files.isEmpty():
-        raise MissingInput(f"no raw file in {location} matches '{pattern}'; run the ingest first")
+    if required:
+        _require_some(files, location, pattern)
     return _spread(files, folder) if _is_packed(location) else files
 
 
@@ -92,7 +102,10 @@ def stream_folder(
     pattern: str = TOP_LEVEL_JSON,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that match ``pattern``, as a stream in which each arrives once."""
+    """The files that match ``pattern``, as a stream in which each arrives once.
+
+    Files must appear in a directory complete, by a rename. Spark skips those of zero bytes.
+    """
     if _is_packed(location):
         files = stream_table(spark, location, PACKED_SCHEMA, max_files_per_batch)
     else:

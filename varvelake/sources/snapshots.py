@@ -46,8 +46,11 @@ def _time_literal(time: datetime) -> Column:
 
 
 def _second_of(loaded_at: str) -> Column:
-    """Numbers the snapshots. The writer sorts by it, and sorts numbers far faster than names."""
-    return F.timestamp_diff("SECOND", _time_literal(datetime.min), _local_time(loaded_at))
+    """Numbers the snapshots. The writer sorts by it, and sorts numbers far faster than names.
+
+    ``timestamp_diff`` would pass through the session zone and move times in a daylight-saving gap.
+    """
+    return (_local_time(loaded_at) - _time_literal(datetime.min)).cast("bigint")
 
 
 def _find_loads(records: DataFrame, loaded_at: str) -> list[_Load]:

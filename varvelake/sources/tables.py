@@ -42,7 +42,7 @@ def stream_table(
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     # Rebalancing gathers each partition into few files, and splits one too large for a task.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged = rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
     return arranged.write.partitionBy(*partition_by).option("compression", "zstd")
 
 
@@ -89,9 +89,12 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
-        paths = [self.path] if Folder(self.spark, self.path).exists() else []
+        paths = [self.path] if self.exists() else []
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.columns)
 
     def replace_partitions(self, rows: DataFrame, expected: Collection[Partition] = ()) -> None:
