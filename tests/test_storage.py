@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, tuples
 from varvelake.errors import MissingInput
 from varvelake.sources import tables
 from varvelake.sources.scratch import cached, materialize, new_work_folder
@@ -49,6 +50,15 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(lake, three_months):
     assert data_files(lake.trusted) == before
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, lake, three_months):
+    left_behind = Path(lake.trusted, "_temporary/0/task_202401010000_0001_m_000000/ano=2025")
+    shutil.copytree(f"{lake.trusted}/ano=2024", left_behind)
+    expected = [*tuples(three_months), ("x", 2024, 1)]
+    table = tables.PartitionedTable(spark, lake.trusted, SCHEMA, MONTHS)
+    table.append(spark.createDataFrame(expected[-1:], SCHEMA))
+    assert_rows(table.read(), expected)
+
+
 def test_a_partition_filter_selects_exactly_its_partitions(three_months):
     chosen = three_months.where(tables.in_partitions(MONTHS, [(2024, 2), (2025, 1)]))
     assert_rows(chosen.select("name"), [("b",), ("c",), ("d",)])

@@ -16,7 +16,7 @@ from varvelake.sources.json_files import parse_json
 from varvelake.sources.parsed import Fields, records_of, rejects_of, with_types
 from varvelake.sources.scratch import materialize
 from varvelake.sources.storage import Folder
-from varvelake.sources.tables import read_table, write_table
+from varvelake.sources.tables import append_to_table, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -43,8 +43,7 @@ def land_distinct_files(fetched: DataFrame, packed_raw: str) -> DataFrame:
         new = new.join(read_table(spark, packed_raw, _LANDED_SCHEMA), "digest", "left_anti")
     new = materialize(new)
     if not exists or not new.isEmpty():
-        landing = lookup(fetched, new, "file_path", "inner")
-        landing.write.parquet(packed_raw, mode="append", compression="zstd")
+        append_to_table(lookup(fetched, new, "file_path", "inner"), packed_raw)
     stored_as = read_table(spark, packed_raw, _LANDED_SCHEMA).select(
         "digest", F.col("file_path").alias("landed_as")
     )

@@ -5,7 +5,6 @@ A file counts as a whole: one that is cut off gives no records, not even its com
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,14 +21,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_TYPE_BY_FIRST_CHARACTER = {
-    "s": "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-    "{": "object",
-    "[": "array",
-}
+_TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def _with_records(files: DataFrame, record_type: str, text: Column) -> DataFrame:
@@ -94,27 +86,39 @@ def _sound_files(files: DataFrame, text: Column) -> DataFrame:
     return _with_records(files, "map<string, string>", text).where(F.col("records").isNotNull())
 
 
-def field_census(files: DataFrame) -> DataFrame:
-    """For every field name and JSON type found: in how many records, and in which files."""
-    # Parsed as text, 12 and "12" look alike. With an s put at the start of every string, names
-    # included, the first character of a value tells its type.
+def _record_shapes(files: DataFrame) -> DataFrame:
+    """Count each file's records by the ``names`` of their fields and the ``initials`` of their
+    values. Parsed as text, 12 and "12" look alike, so an s is put at the start of every string,
+    names included. Then the initial of a value tells its type.
+    """
     marked = F.regexp_replace("file_text", _JSON_STRING, '"s$1')
-
-    def typed_name(field: Column) -> Column:
-        types = F.from_json(F.lit(json.dumps(_TYPE_BY_FIRST_CHARACTER)), "map<string, string>")
-        first = F.substring(F.coalesce(field["value"], F.lit("null")), 1, 1)
-        json_type = F.coalesce(F.try_element_at(types, first), F.lit("number"))
-        return F.concat(json_type, F.lit(":"), field["key"])
-
-    typed_names = F.array_distinct(F.transform(F.map_entries("record"), typed_name))
-    parts = F.split("typed_name", ":s", 2)
-    per_file = (
+    initials = F.transform(F.map_values("record"), lambda value: F.substring(value, 1, 1))
+    return (
         _sound_files(files, marked)
         .select("file_path", F.explode("records").alias("record"))
-        .select("file_path", F.explode(typed_names).alias("typed_name"))
-        .groupBy("file_path", "typed_name")
+        .groupBy("file_path", F.map_keys("record").alias("names"), initials.alias("initials"))
         .count()
-        .withColumns({"json_type": parts[0], "field_name": parts[1]})
+    )
+
+
+def _typed_field(marked_name: Column, initial: Column) -> Column:
+    json_type = F.when(initial.isNull(), "null")
+    for character, name in _TYPE_BY_INITIAL.items():
+        json_type = json_type.when(initial == character, name)
+    return F.struct(
+        F.substr(marked_name, F.lit(2)).alias("field_name"),
+        json_type.otherwise("number").alias("json_type"),
+    )
+
+
+def field_census(files: DataFrame) -> DataFrame:
+    """For every field name and JSON type found: in how many records, and in which files."""
+    fields = F.array_distinct(F.zip_with("names", "initials", _typed_field))
+    per_file = (
+        _record_shapes(files)
+        .select("file_path", "count", F.inline(fields))
+        .groupBy("file_path", "field_name", "json_type")
+        .agg(F.sum("count").alias("count"))
     )
     return per_file.groupBy("field_name", "json_type").agg(
         F.sum("count").alias("record_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -81,6 +82,14 @@ def replace_partitions(
     return _read_back(rows, path)
 
 
+def append_to_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` in new files. Unlike replacing partitions, this is not safe to repeat."""
+    # All appends stage their files under attempt number 0 unless told otherwise, so this one
+    # would also commit whatever a killed one had left there.
+    own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+    _writer(rows, partition_by).options(**own_attempt).parquet(path, "append")
+
+
 class PartitionedTable:
     """A partitioned table with a declared schema, for jobs that update it again and again."""
 
@@ -101,8 +110,7 @@ class PartitionedTable:
         replace_partitions(rows.select(self.columns), self.path, self.partition_by, expected)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` in new files. Unlike replacing partitions, this is not safe to repeat."""
-        _writer(rows.select(self.columns), self.partition_by).parquet(self.path, "append")
+        append_to_table(rows.select(self.columns), self.path, self.partition_by)
 
 
 def in_partitions(partition_by: Sequence[str], partitions: Collection[Partition]) -> Column:
