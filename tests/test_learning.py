@@ -59,6 +59,17 @@ def test_the_holdout_is_scored_whole_and_beats_the_baseline(spark, request, fold
     assert (scored.prediction - scored.valor).abs().mean() < 0.9 * baseline_error
 
 
+def test_the_model_also_beats_the_baseline_where_values_come_in_runs(
+    spark, larger_sample_dir, lake
+):
+    copy = F.expr("explode(sequence(0, if(id % 2 = 0, 4, 0)))")
+    repeated = read_feed(spark, larger_sample_dir, "trusted_series").withColumn("copy", copy)
+    trusted = repeated.withColumn("record_id", F.expr("record_id * 5 + copy")).drop("copy")
+    scored = learning.score_holdout(trusted, "2025-01-01", lake.models, lake.reports).toPandas()
+    baseline_error = (scored.lag_1d - scored.valor).abs().mean()
+    assert (scored.prediction - scored.valor).abs().mean() < 0.97 * baseline_error
+
+
 def test_predictions_depend_on_no_amount_of_their_own_day_or_later(spark, sample_dir, lake):
     trusted = read_feed(spark, sample_dir, "trusted_series")
     one_per_day = trusted.groupBy("id", F.substring("data", 1, 10).alias("data")).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,9 +15,10 @@ from varvelake.operators.features import SPAN
 from varvelake.sources.scratch import small_frame
 from varvelake.sources.tables import read_table, write_table
 
-_FACTOR_SCHEMA = "situation int, factor double"
-# Situation 0 is a series that has not moved lately; 1 to 7 are the weekdays, from Sunday.
-_SITUATIONS = range(8)
+_RULE_SCHEMA = "situation int, level int, factor double"
+# A situation is a weekday together with a pattern; see with_model_inputs.
+_WEEKDAYS, _PATTERNS = 7, 6
+_SITUATIONS = range(_PATTERNS * _WEEKDAYS)
 # Ratios are binned in thousandths up to 10, so training keeps a bounded histogram.
 _BINS_PER_UNIT, _GREATEST_RATIO = 1_000, 10.0
 
@@ -39,56 +41,88 @@ def roll_forward(tails: DataFrame, horizon: int) -> DataFrame:
     return tails.select("*", steps).withColumn("horizon", F.col("horizon") + 1).drop("tail")
 
 
-def with_level(examples: DataFrame, day: str, previous: str) -> DataFrame:
-    """Add the inputs of a ``WeekdayModel``, given the array of each row's ``previous`` values."""
-    ascending = F.col("_ascending")
-    is_steady = (F.size(ascending) > 1) & (F.get(ascending, 0) == F.array_max(ascending))
+def with_model_inputs(examples: DataFrame, day: str, previous: str, same_day: Column) -> DataFrame:
+    """Add what a ``WeekdayModel`` needs, given each row's ``previous`` values, newest first.
+
+    ``levels`` are their median and the newest of them. The pattern in ``situation`` tells whether
+    the last two or all of them are equal, and whether the newest is from the ``same_day``.
+    """
+    ascending, newest = F.col("_ascending"), F.get(previous, 0)
+    all_equal = F.get(ascending, 0) == F.array_max(ascending)
+    repetition = F.when(newest == F.get(previous, 1), 1 + all_equal.cast("int")).otherwise(0)
+    pattern = repetition * 2 + same_day.cast("int")
     inputs = {
-        "level": sorted_array_median(ascending),
-        "situation": F.when(is_steady, 0).otherwise(F.dayofweek(day)),
+        "levels": F.array(sorted_array_median(ascending), newest),
+        "situation": pattern * _WEEKDAYS + F.weekday(day),
     }
     sorted_values = examples.withColumn("_ascending", F.sort_array(previous))
     return sorted_values.withColumns(inputs).drop("_ascending", previous)
 
 
+def _best_factors(examples: DataFrame, value: str) -> DataFrame:
+    """For each ``situation`` and ``level``: the ``factor`` with the least absolute ``error``.
+
+    That is the median of value / level, weighted by level. It is read from a histogram.
+    """
+    trials = examples.select("situation", value, F.posexplode("levels").alias("level", "weight"))
+    weight = F.greatest("weight", F.lit(0.0))
+    ratio = _clamped(F.try_divide(value, weight), _GREATEST_RATIO)
+    histogram = trials.groupBy(
+        "situation", "level", (F.rint(ratio * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("ratio")
+    ).agg(F.sum(weight).alias("weight"), F.sum(value).alias("total"))
+
+    trial = Window.partitionBy("situation", "level")
+    share = F.try_divide(F.sum("weight").over(trial.orderBy("ratio")), F.sum("weight").over(trial))
+    median = F.min(F.when(F.col("share") >= 0.5, F.col("ratio"))).over(trial)
+    error = F.abs(F.col("total") - F.col("factor") * F.col("weight"))
+    return (
+        histogram.withColumn("share", share)
+        .withColumn("factor", F.coalesce(median, F.lit(1.0)))
+        .groupBy("situation", "level", "factor")
+        .agg(F.sum(error).alias("error"))
+    )
+
+
 @dataclass(frozen=True)
 class WeekdayModel:
-    """Predicts the median of an entity's recent values, times a learned factor for the weekday.
+    """Predicts an entity's recent level, times a learned factor for the weekday.
 
-    The median follows each entity's level and drift and ignores spikes. The factors, shared by
-    all entities, add the weekly rhythm.
+    The median of the recent values follows drift and ignores spikes, but the newest value is the
+    better level where values come in runs. The model learns which to take in each pattern.
+    ``levels`` and ``factors`` have one entry per situation, shared by all entities.
     """
 
+    levels: Sequence[int]
     factors: Sequence[float]
 
     @classmethod
     def fit(cls, examples: DataFrame, value: str) -> WeekdayModel:
-        """Choose the factors with the least absolute error over ``examples``.
-
-        For each situation that is the median of value / level, weighted by level.
-        """
-        ratio = _clamped(F.col(value) / F.col("level"), _GREATEST_RATIO)
-        histogram = (
-            examples.where("level > 0")
-            .groupBy("situation", F.rint(ratio * _BINS_PER_UNIT).alias("bin"))
-            .agg(F.sum("level").alias("weight"))
-        )
-        situation = Window.partitionBy("situation")
-        share = F.sum("weight").over(situation.orderBy("bin")) / F.sum("weight").over(situation)
-        medians = histogram.withColumn("share", share).where("share >= 0.5").groupBy("situation")
-        factors = dict(medians.agg(F.min("bin") / _BINS_PER_UNIT).collect())
-        return cls([factors.get(number, 1.0) for number in _SITUATIONS])
+        """Minimise the absolute error over ``examples``. Unseen situations predict the median."""
+        factors, errors = {}, defaultdict(Counter)
+        for trial in _best_factors(examples, value).collect():
+            factors[trial.situation, trial.level] = trial.factor
+            errors[trial.situation // _WEEKDAYS][trial.level] += trial.error
+
+        def best_level(pattern: int) -> int:
+            return min(sorted(errors[pattern]), key=errors[pattern].get, default=0)
+
+        levels = [best_level(situation // _WEEKDAYS) for situation in _SITUATIONS]
+        return cls(levels, [factors.get(choice, 1.0) for choice in enumerate(levels)])
 
     def prediction(self) -> Column:
-        """Finite and at least 0 for every row that has a level."""
-        scaled = F.col("level") * F.get(number_array(self.factors, "double"), "situation")
-        return _clamped(scaled, sys.float_info.max)
+        """Finite and at least 0 for every row that has a previous value."""
+        level = F.get("levels", F.get(number_array(self.levels, "int"), "situation"))
+        factor = F.get(number_array(self.factors, "double"), "situation")
+        return _clamped(level * factor, sys.float_info.max)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        rows = [{"situation": n, "factor": factor} for n, factor in enumerate(self.factors)]
-        write_table(small_frame(spark, rows, _FACTOR_SCHEMA), path)
+        rules = [
+            {"situation": situation, "level": level, "factor": factor}
+            for situation, level, factor in zip(_SITUATIONS, self.levels, self.factors)
+        ]
+        write_table(small_frame(spark, rules, _RULE_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WeekdayModel:
-        stored = dict(read_table(spark, path, _FACTOR_SCHEMA).collect())
-        return cls([stored[number] for number in _SITUATIONS])
+        rules = sorted(read_table(spark, path, _RULE_SCHEMA).collect())
+        return cls([rule.level for rule in rules], [rule.factor for rule in rules])

@@ -17,7 +17,7 @@ from varvelake.operators.features import (
     gather_tails,
     with_trailing_window,
 )
-from varvelake.operators.forecast import WeekdayModel, roll_forward, with_level
+from varvelake.operators.forecast import WeekdayModel, roll_forward, with_model_inputs
 from varvelake.operators.outliers import DISCARD_ROUND, clipped_outliers
 from varvelake.operators.regression import LinearModel, fit_least_squares
 from varvelake.sources.scratch import cached
@@ -71,7 +71,10 @@ def _forecast_examples(trusted: DataFrame) -> DataFrame:
     """Every observation that has a predecessor, with inputs taken from earlier rows only."""
 
     def lags(window: WindowSpec) -> dict[str, Column]:
-        return {"_lags": F.array(*[F.lag("valor", n + 1).over(window) for n in range(SPAN)])}
+        return {
+            "_lags": F.array(*[F.lag("valor", n + 1).over(window) for n in range(SPAN)]),
+            "same_day": F.lag("data").over(window).startswith(F.substring("data", 1, 10)),
+        }
 
     lagged = with_trailing_window(_observations(trusted), ["id"], SERIES_ORDER, lags)
     examples = lagged.select(
@@ -81,8 +84,9 @@ def _forecast_examples(trusted: DataFrame) -> DataFrame:
         "valor",
         F.get("_lags", 0).alias(SHORT_LAG),
         F.array_compact("_lags").alias("previous"),
-    )
-    return with_level(examples.dropna(subset=SHORT_LAG), "data", "previous")
+        "same_day",
+    ).dropna(subset=SHORT_LAG)
+    return with_model_inputs(examples, "data", "previous", F.col("same_day")).drop("same_day")
 
 
 def score_holdout(
@@ -99,7 +103,7 @@ def score_holdout(
         WeekdayModel.fit(examples.where(~is_held_out), "valor").save(spark, model_path)
         prediction = WeekdayModel.load(spark, model_path).prediction()
         scored = examples.where(is_held_out).withColumn("prediction", prediction)
-        scores = write_table(scored.drop("level", "situation"), scores_path)
+        scores = write_table(scored.drop("levels", "situation"), scores_path)
     errors = [F.avg(F.abs(F.col("valor") - F.col(name))) for name in ("prediction", SHORT_LAG)]
     logger.info("mean absolute error: model %s, baseline %s", *scores.agg(*errors).first())
     return scores

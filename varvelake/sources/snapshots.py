@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 JSON_LINES, PARQUET = "jsonl", "parquet"
 
 # Below this many rows per file, creating the files costs more than a shuffle that avoids them.
-_MIN_FILE_ROWS = 10_000
+_MIN_FILE_ROWS = 50_000
 
 
 class _Load(NamedTuple):
