@@ -52,9 +52,12 @@ class Folder:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._fs.create(self._at(name), True)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode("utf-8"))
 
     def rename(self, source: str, target: str) -> None:
         """Give an entry a name that is not taken yet."""
