@@ -165,17 +165,17 @@ _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
 
-# Where matches overlap, the earlier format wins.
+# Each format sees only what the earlier ones have left, so those of no fixed length come last.
 FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
     Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     Format("phone", _alone(_AMERICAN_PHONE), _american_phone),
-    Format("phone", _alone(r"\+[2-9](?:[ .-]?\(?\d\)?){7,14}"), _other_phone),
     Format("card", _alone(_CARD), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("date", _alone(rf"{_YEAR}-(?P<month>\d\d)-(?P<day>\d\d)"), _date),
     Format("date", _alone(rf"(?P<day>\d\d?)[./](?P<month>\d\d?)[./]{_YEAR}"), _date),
     Format("date", _alone(rf"(?P<day>\d\d?) {_MONTH_NAME} {_YEAR}"), _date),
     Format("date", _alone(rf"{_MONTH_NAME} (?P<day>\d\d?), {_YEAR}"), _date),
+    Format("phone", _alone(r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){4,12}"), _other_phone),
 )

@@ -38,16 +38,18 @@ def _replacements(
     line: str, formats: Sequence[Format], permuter: Permuter
 ) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and pseudonym of each valid value in a line, from left to right."""
-    found, is_taken = [], bytearray(len(line))
+    found = []
     for each in formats:
-        position = 0
+        rest, copied_to, position = [], 0, 0
         while match := each.pattern.search(line, position):
-            start, end = match.span()
-            pseudonym = None if any(is_taken[start:end]) else each.replace(match, permuter)
-            if pseudonym is not None:
-                found.append((start, end, each.kind, pseudonym))
-                is_taken[start:end] = b"\1" * (end - start)
-            position = start + 1 if pseudonym is None else end
+            (start, end), pseudonym = match.span(), each.replace(match, permuter)
+            if pseudonym is None:
+                position = start + 1
+                continue
+            found.append((start, end, each.kind, pseudonym))
+            rest += [line[copied_to:start], "\n" * (end - start)]
+            copied_to = position = end
+        line = "".join([*rest, line[copied_to:]])
     return sorted(found)
 
 
