@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from varvelake import settings
 from varvelake.sources.feeds import FEED_SCHEMAS, feed_path
@@ -26,6 +28,13 @@ AS_IF_HUGE = {
 }
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Unlike ``createDataFrame`` on a list, this starts no Python workers whenever it is read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    listed = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(listed, fields), schema)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for feed in FEED_SCHEMAS:
@@ -85,6 +94,22 @@ def data_files(folder: str | Path) -> dict[str, int]:
     }
 
 
+def _task_totals(spark: SparkSession, metric: str) -> dict[int, int]:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jvm, no_quantiles = spark._jvm, spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(100)
+    newest = jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): getattr(stage, metric)() for stage in newest}
+
+
+def rows_counted(spark: SparkSession, metric: str, work: Callable[[], object]) -> int:
+    """A task metric, such as ``inputRecords``, summed over the stages that ``work`` runs."""
+    earlier = max(_task_totals(spark, metric), default=-1)
+    work()
+    return sum(rows for stage, rows in _task_totals(spark, metric).items() if stage > earlier)
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as output:
         rows.explain("formatted")

@@ -16,6 +16,8 @@ from varvelake.sources.scratch import small_frame
 # The greatest share of rows, in percent, that cleaning may discard, and the two verdicts.
 DEFAULT_LIMIT_PCT = 30
 APPROVED, REJECTED = "APROVADO", "REPROVADO"
+# The outcomes of input that is malformed or breaks its contract, and of a run that failed.
+CONTRACT_BROKEN, FAILED = "CONTRATO", "FALHOU"
 
 
 def verdict(discarded_pct: Column, limit_pct: float) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from varvelake.functions.numbers import percentage
 from varvelake.operators.cleaning import clean, label_discards
 from varvelake.operators.contract import Contract
+from varvelake.operators.dedup import keep_latest, survivors
 from varvelake.operators.joins import lookup
-from varvelake.operators.quality import APPROVED, DEFAULT_LIMIT_PCT, verdict
+from varvelake.operators.quality import APPROVED, CONTRACT_BROKEN, DEFAULT_LIMIT_PCT, verdict
 from varvelake.plans.orders import (
     ORDER_CONTRACT,
     ORDER_FIELDS,
@@ -22,10 +23,7 @@ from varvelake.plans.orders import (
 )
 from varvelake.sources.feeds import LOAD_ORDER
 from varvelake.sources.scratch import cached, materialize
-from varvelake.sources.tables import write_table
-
-# The verdict on a load that breaks the contract and is therefore never cleaned.
-CONTRACT_BROKEN = "CONTRATO"
+from varvelake.sources.tables import PartitionedTable, in_partitions, write_table
 
 
 def split_into_quarantine(
@@ -58,13 +56,38 @@ def _check_loads(orders: DataFrame) -> DataFrame:
     )
 
 
+def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup(rows, loads.select("loaded_at"), "loaded_at", how)
+
+
+def _publish_loads(rows: DataFrame, loads: DataFrame, trusted_path: str) -> None:
+    """Add the ``rows`` of ``loads`` to the table, in place of any that it has of them already."""
+    table = PartitionedTable(rows.sparkSession, trusted_path, rows.schema.toDDL(), ORDER_PARTITIONS)
+    outdated = _of_loads(table.read(), loads)
+    if outdated.isEmpty():
+        table.append(rows)
+        return
+    months = outdated.unionByName(rows).select(*ORDER_PARTITIONS).distinct().collect()
+    touched = table.read().where(in_partitions(ORDER_PARTITIONS, months))
+    table.replace_partitions(_of_loads(touched, loads, "left_anti").unionByName(rows), months)
+
+
+def _record_verdicts(verdicts: DataFrame, path: str) -> None:
+    """Keep each load's latest verdict. An approval stands, because its rows stay published."""
+    table = PartitionedTable(verdicts.sparkSession, path, verdicts.schema.toDDL(), ())
+    earlier, new = table.read().withColumn("_age", F.lit(-1)), verdicts.withColumn("_age", F.lit(0))
+    ranked = earlier.union(new).withColumn("_approved", F.col("veredicto") == APPROVED)
+    table.replace_partitions(survivors(ranked, keep_latest(["loaded_at"], ["_approved", "_age"])))
+
+
 def gate_loads(
     orders: DataFrame, trusted_path: str, verdicts_path: str, limit_pct: float = DEFAULT_LIMIT_PCT
 ) -> DataFrame:
-    """Judge each load by itself and publish only the approved ones; return the stored verdicts.
+    """Judge each load by itself and publish only the approved ones; return their verdicts.
 
     A load must meet the contract, and its cleaning must stay within the discard limit. All loads
-    go through the same few Spark jobs, however many there are.
+    go through the same few Spark jobs, however many there are. What earlier calls published of
+    other loads stays, and so do their verdicts, which are stored once the data is.
     """
     meets_contract = (F.col("invalid_rows") == 0) & (F.col("total_inicial") > 0)
     kept = F.coalesce("count", F.lit(0))
@@ -76,15 +99,14 @@ def gate_loads(
         "published_rows": F.when(outcome == APPROVED, kept).otherwise(0),
     }
 
-    def of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
-        return lookup(rows, loads.select("loaded_at"), "loaded_at", "left_semi")
-
     candidates = in_business_years(orders).select(*ORDER_FIELDS, *LOAD_ORDER)
     within_load = audit_steps(arrival=["row_id"], key=["id_pedido", "loaded_at"])
     checked = materialize(_check_loads(orders))
-    with cached(clean(of_loads(candidates, checked.where(meets_contract)), within_load)) as cleaned:
+    admitted = _of_loads(candidates, checked.where(meets_contract))
+    with cached(clean(admitted, within_load)) as cleaned:
         counted = checked.join(cleaned.groupBy("loaded_at").count(), "loaded_at", "left")
-        verdicts = write_table(counted.withColumns(judgement).drop("count"), verdicts_path)
-        approved = of_loads(cleaned, verdicts.where(F.col("veredicto") == APPROVED))
-        write_table(approved, trusted_path, ORDER_PARTITIONS)
+        verdicts = materialize(counted.withColumns(judgement).drop("count"))
+        approved = verdicts.where(F.col("veredicto") == APPROVED)
+        _publish_loads(_of_loads(cleaned, approved), approved, trusted_path)
+    _record_verdicts(verdicts, verdicts_path)
     return verdicts

@@ -7,13 +7,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from varvelake.sources.storage import Folder
-from varvelake.sources.tables import write_table
+from varvelake.sources.tables import read_back, write_files
+
+# The folder of the innermost ``work_scope``, if there is one.
+_scope: ContextVar[str | None] = ContextVar("work_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,12 +36,29 @@ def new_work_folder(spark: SparkSession) -> str:
     return Folder(spark, _shared_folder(spark)).make_temporary(f"varvelake-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Whatever is materialized within the block is removed at its end.
+
+    For work that a long-running application repeats, such as a micro-batch.
+    """
+    shared, _, name = new_work_folder(spark).rpartition("/")
+    outer = _scope.set(f"{shared}/{name}")
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        Folder(spark, shared).remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in shared storage, and return that table.
 
     For results that are read several times and outlive the call that made them.
     """
-    return write_table(rows, f"{new_work_folder(rows.sparkSession)}/rows")
+    path = f"{_scope.get() or new_work_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    write_files(rows, path)
+    return read_back(rows, path)
 
 
 @contextmanager

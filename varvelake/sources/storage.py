@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Spark reads no file or folder whose name starts with one of these.
+HIDING_PREFIXES = ("_", ".")
+
+_GLOB_SIGNS = str.maketrans({sign: f"\\{sign}" for sign in "\\*?[]{}"})
+
 
 class Folder:
     """A folder on any Hadoop-compatible file system. Names are relative to it."""
@@ -32,10 +38,20 @@ class Folder:
         entries = self._fs.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def any_name(self, subfolder: str) -> str | None:
-        """The name of one entry of ``subfolder``, if it has any. Cheap however many there are."""
-        entries = self._fs.listStatus(self._at(subfolder)) if self.exists(subfolder) else []
-        return entries[0].getPath().getName() if len(entries) else None
+    def data_files(self, subfolder: str = "") -> Iterator[str]:
+        """The names of the files in and below ``subfolder`` that Spark would read."""
+        for entry in self._fs.listStatus(self._at(subfolder)):
+            name = entry.getPath().getName()
+            relative = f"{subfolder}/{name}".lstrip("/")
+            if "=" in name or not name.startswith(HIDING_PREFIXES):
+                yield from self.data_files(relative) if entry.isDirectory() else [relative]
+
+    def glob(self, pattern: str) -> Iterator[tuple[str, bool]]:
+        """The name of each entry that matches, and whether it is a folder."""
+        root = self._fs.makeQualified(self._at("")).toUri().getPath().rstrip("/")
+        escaped = self._hadoop_path(f"{self.path.translate(_GLOB_SIGNS)}/{pattern}")
+        for entry in self._fs.globStatus(escaped) or ():
+            yield entry.getPath().toUri().getPath()[len(root) + 1 :], entry.isDirectory()
 
     def size_bytes(self) -> int:
         """The total size of all files in and below the folder."""
@@ -60,10 +76,19 @@ class Folder:
         self.write_bytes(name, text.encode("utf-8"))
 
     def rename(self, source: str, target: str) -> None:
-        """Give an entry a name that is not taken yet."""
-        if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
+        """Give an entry a name that is not taken yet, in a subfolder that need not exist."""
+        destination = self._at(target)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._at(source), destination):
             raise OSError(f"cannot rename {source} to {target} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that this application made itself, with everything in it."""
+        if not name.strip("/"):
+            raise ValueError("only a subfolder can be removed")
+        self._fs.cancelDeleteOnExit(self._at(name))
+        self._fs.delete(self._at(name), True)
+
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder that is removed when the application exits; return its path."""
         if self.exists(name):

@@ -1,30 +1,46 @@
-"""Parquet tables of the trusted, mart and feature layers."""
+"""Parquet tables of the trusted, mart and feature layers.
+
+Every write here is all or nothing (see ``staging``), and may read from the table that it changes.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varvelake.errors import MissingInput
+from varvelake.functions.names import all_named
+from varvelake.sources.staging import WHOLE, Staging, finish_switch, staging_for
 from varvelake.sources.storage import Folder
 
+logger = logging.getLogger(__name__)
+
 # The values of a table's integer partition columns that name one partition.
 Partition = tuple[int, ...]
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 NEVER_TOO_OLD = "36500d"
 
+_FILE_KEY = "_file_key"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    finish_switch(spark, path)
+    return Folder(spark, path).exists()
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet file, folder or partitioned folder.
 
     Give ``schema`` for partitioned tables: an empty one has no file to take it from.
     """
-    if not Folder(spark, path).exists():
+    if not table_exists(spark, path):
         raise MissingInput(f"there is no table at {path}; run the stage that writes it first")
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
@@ -41,25 +57,61 @@ def stream_table(
     return reader.option("maxFileAge", NEVER_TOO_OLD).parquet(f"{parent}{separator}{{{name}}}")
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    # Rebalancing gathers each partition into few files, and splits one too large for a task.
-    arranged = rows.hint("rebalance", *map(F.col, partition_by)) if partition_by else rows
-    return arranged.write.partitionBy(*partition_by).option("compression", "zstd")
+def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each group together, for few files; one too large for a task is split."""
+    return rows.hint("rebalance", *all_named(by)) if by else rows
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
-    _writer(rows, partition_by).option("partitionOverwriteMode", scope).parquet(path, "overwrite")
+def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write zstd Parquet into a new folder that nothing reads yet."""
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
 
 
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, with the columns of the ``rows`` that were written to it."""
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored if stored.columns == rows.columns else stored.select(rows.columns)
+    return stored if stored.columns == rows.columns else stored.select(all_named(rows.columns))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the whole table with ``rows`` as zstd Parquet, and return it as stored."""
-    _overwrite(rows, path, partition_by, "static")
-    return _read_back(rows, path)
+@contextmanager
+def _staged(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Iterator[Staging]:
+    with staging_for(rows.sparkSession, path) as staging:
+        write_files(rows, staging.files.path, partition_by)
+        staging.claim_files()
+        if logger.isEnabledFor(logging.INFO):
+            files, size = sum(1 for _ in staging.files.data_files()), staging.files.size_bytes()
+            logger.info("wrote %d files (%.2f MB) for %s", files, size / 2**20, path)
+        yield staging
+
+
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    approve: Callable[[DataFrame], object] | None = None,
+) -> DataFrame:
+    """Replace the whole table with ``rows``, and return it as stored.
+
+    ``approve`` is shown the new table before anyone else, and prevents the change by raising.
+    """
+    with _staged(gathered(rows, partition_by), path, partition_by) as staging:
+        if approve:
+            approve(read_back(rows, staging.files.path))
+        staging.switch([WHOLE], {WHOLE: WHOLE})
+    return read_back(rows, path)
+
+
+def switch_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], expected: Collection[Partition] = ()
+) -> None:
+    """``replace_partitions`` for rows that are arranged already: each task writes its own files."""
+    with _staged(rows, path, partition_by) as staging:
+        if partition_by and Folder(rows.sparkSession, path).exists():
+            new = set(map(dirname, staging.files.data_files()))
+            vacated = {"/".join(map("{}={}".format, partition_by, each)) for each in expected}
+        else:
+            new, vacated = {WHOLE}, set()
+        staging.switch(sorted(new | vacated), {name: name for name in sorted(new)})
 
 
 def replace_partitions(
@@ -68,26 +120,32 @@ def replace_partitions(
     """Replace the partitions that ``rows`` has rows for, and return the whole table as stored.
 
     The files of all other partitions stay as they are, except that a partition listed in
-    ``expected`` is emptied if it gets no rows. New files are swapped in only after every task
-    has succeeded, so a failed job leaves the table as it was, and ``rows`` may read from it.
+    ``expected`` goes if it gets no rows.
+    """
+    switch_partitions(gathered(rows, partition_by), path, partition_by, expected)
+    return read_back(rows, path)
+
+
+def append_to_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_per: str | None = None
+) -> None:
+    """Add ``rows`` in new files. Unlike replacing partitions, this is not safe to repeat.
+
+    No file mixes values of the column ``file_per``, as if each had been appended by itself.
     """
-    table = Folder(rows.sparkSession, path)
-    folders = ["/".join(map("{}={}".format, partition_by, values)) for values in expected]
-    old_files = {folder: table.any_name(folder) for folder in folders}
-    _overwrite(rows, path, partition_by, "dynamic")
-    for folder, old_file in old_files.items():
-        got_no_rows = old_file and table.exists(f"{folder}/{old_file}")
-        if got_no_rows:
-            _overwrite(rows.drop(*partition_by).limit(0), f"{path}/{folder}", (), "static")
-    return _read_back(rows, path)
+    if file_per:
+        rows = rows.withColumn(_FILE_KEY, F.hex(F.xxhash64(*all_named([file_per]))))
+    folders = [*partition_by, _FILE_KEY] if file_per else partition_by
 
+    def name_in_table(staged: str) -> str:
+        partition, marker, rest = staged.rpartition(f"{_FILE_KEY}=")
+        return f"{partition}part-{rest.replace('/part', '')}" if marker else staged
 
-def append_to_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add ``rows`` in new files. Unlike replacing partitions, this is not safe to repeat."""
-    # All appends stage their files under attempt number 0 unless told otherwise, so this one
-    # would also commit whatever a killed one had left there.
-    own_attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-    _writer(rows, partition_by).options(**own_attempt).parquet(path, "append")
+    with _staged(gathered(rows, folders), path, folders) as staging:
+        if file_per or Folder(rows.sparkSession, path).exists():
+            staging.switch([], {name: name_in_table(name) for name in staging.files.data_files()})
+        else:
+            staging.switch([], {WHOLE: WHOLE})
 
 
 class PartitionedTable:
@@ -99,18 +157,19 @@ class PartitionedTable:
         self.columns = self.schema.fieldNames()
 
     def exists(self) -> bool:
-        return Folder(self.spark, self.path).exists()
+        return table_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing has been written yet."""
         paths = [self.path] if self.exists() else []
-        return self.spark.read.schema(self.schema).parquet(*paths).select(self.columns)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(all_named(self.columns))
 
     def replace_partitions(self, rows: DataFrame, expected: Collection[Partition] = ()) -> None:
-        replace_partitions(rows.select(self.columns), self.path, self.partition_by, expected)
+        arranged = gathered(rows.select(all_named(self.columns)), self.partition_by)
+        switch_partitions(arranged, self.path, self.partition_by, expected)
 
     def append(self, rows: DataFrame) -> None:
-        append_to_table(rows.select(self.columns), self.path, self.partition_by)
+        append_to_table(rows.select(all_named(self.columns)), self.path, self.partition_by)
 
 
 def in_partitions(partition_by: Sequence[str], partitions: Collection[Partition]) -> Column:
