@@ -11,8 +11,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import INF, NAN, assert_rows, data_files, tuples, write_files
-from varvelake.errors import MalformedRawData, MissingInput
-from varvelake.plans.ingest import land_distinct_files, set_rejects_aside
+from varvelake.errors import ConflictingDelivery, MalformedRawData, MissingInput
+from varvelake.plans.ingest import land_distinct_files, land_files, parse_folder, set_rejects_aside
 from varvelake.queries import raw
 from varvelake.sources.csv_files import parse_csv
 from varvelake.sources.feeds import feed_path, read_feed
@@ -52,6 +52,16 @@ def test_patterns(spark, tmp_path, pattern, expected):
     assert sorted(row.file_path for row in files.collect()) == expected
 
 
+def test_files_that_spark_would_pass_over_stop_the_run_by_name(spark, tmp_path):
+    names = ["a.json", "_b.json", ".c.json", "_SUCCESS", "old/_hidden/deep/d.json"]
+    folder = write_files(tmp_path / "raw", dict.fromkeys(names, "[]"))
+    with pytest.raises(MalformedRawData, match=r"cannot read \.c.json, _b.json in "):
+        read_folder(spark, folder)
+    with pytest.raises(MalformedRawData, match="cannot read old/_hidden/deep/d.json in "):
+        read_folder(spark, folder, "**/d.json")
+    assert_rows(read_folder(spark, folder, "a*.json"), [("a.json", "[]")])
+
+
 def test_missing_raw_files_stop_the_run(spark, tmp_path):
     with pytest.raises(MissingInput, match="does not exist"):
         read_folder(spark, str(tmp_path / "nowhere"))
@@ -63,14 +73,14 @@ def test_missing_raw_files_stop_the_run(spark, tmp_path):
 
 def test_a_broken_json_file_gives_no_records_and_is_listed(spark, tmp_path):
     broken = ['[{"id": 1}, {"id"', '[{"id": 1},]', '[{"id": NaN}]', '[{"id": 01}]']
-    broken += ["[{}] x", "[],[]"]
+    broken += ["[{}] x", "[],[]", '[{"id":1}],[]]} junk', '[{"id":1}],[]],"seal":0} junk']
     files = {f"{number}.json": text for number, text in enumerate(broken)}
     parsed = parse_json(packed(spark, {**files, "good.json": '[{"b": 2, "id": 1}, {}]'}), ["id"])
     rejects_path = str(tmp_path / "rejects")
     records = set_rejects_aside(parsed, rejects_path)
     assert_rows(records, [("good.json", 1, "1"), ("good.json", 2, None)])
     assert {row.file_path for row in spark.read.parquet(rejects_path).collect()} == set(files)
-    with pytest.raises(MalformedRawData, match="6 raw files"):
+    with pytest.raises(MalformedRawData, match="8 raw files"):
         set_rejects_aside(parsed, rejects_path, tolerate=False)
 
 
@@ -112,6 +122,22 @@ def test_csv_agrees_with_pythons_parser(spark, request, folder):
     assert_rows(raw.raw_csv_rejects(spark, data_dir).drop("rejected_text"), rejects)
 
 
+def test_a_csv_directory_is_parsed_across_file_splits_like_whole_texts(
+    spark, awkward_dir, tmp_path, configure
+):
+    long_field = '"a\n\n' + 'long, ""b""\n' * 40 + '"'
+    records = [f"1,{long_field}", '2,5" disk', '"3\r\n","\n,"', "", "4,x,y"] * 5
+    short_files = read_feed(spark, awkward_dir, "csv_files").where("length(file_text) < 999")
+    files = dict(tuples(short_files))
+    files["large 100% + é.csv"] = "\r\n".join(["\n" * 300, "mes,regiao", *records, '5,"cut', "6,z"])
+    files["empty.csv"] = ""
+    whole_texts = packed(spark, files).where("file_path LIKE '%.csv'")
+    expected = tuples(parse_csv(whole_texts, ["mes", "regiao"]))
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    directory = write_files(tmp_path, files)
+    assert_rows(parse_folder(spark, directory, "**/*.csv", ["mes", "regiao"]), expected)
+
+
 def test_csv_records_with_broken_quoting_are_rejected_with_their_text(spark):
     parsed = parse_csv(packed(spark, {"a.csv": 'x,y\n"a"b,1\n2,"cut off'}), ["x"])
     assert_rows(
@@ -135,6 +161,32 @@ def test_snapshots_are_lossless_immutable_and_landed_once(spark, lake, first_for
     assert_rows(landed, [(*row, name) for row, name in zip(rows, names)])
 
 
+@pytest.mark.parametrize(
+    "again",
+    [
+        [(2, FIRST.replace(microsecond=900_000), 2.0, "b")],
+        [(1, FIRST, 1.0, "a"), (1, FIRST, 1.0, "a")],
+        [(1, FIRST, 1.0, "changed")],
+    ],
+    ids=["same second", "second part", "other value"],
+)
+def test_other_rows_under_a_landed_stamp_stop_the_landing(spark, lake, again):
+    land_loads(spark.createDataFrame([(1, FIRST, 1.0, "a")], LOAD_SCHEMA), lake.raw, "dataset")
+    landed, loads = data_files(lake.raw), [*again, (3, SECOND, 3.0, "c")]
+    with pytest.raises(ConflictingDelivery, match="landed for 20240102_030405;"):
+        land_loads(spark.createDataFrame(loads, LOAD_SCHEMA), lake.raw, "dataset")
+    assert data_files(lake.raw) == landed
+
+
+def test_each_path_is_landed_once_and_never_with_another_text(spark, tmp_path):
+    raw_folder = str(tmp_path / "raw.parquet")
+    land_files(packed(spark, {"a.json": "[]"}), raw_folder)
+    land_files(packed(spark, {"a.json": "[]", "b.json": "[]"}), raw_folder)
+    with pytest.raises(ConflictingDelivery, match="another a.json"):
+        land_files(packed(spark, {"a.json": "[ ]", "c.json": "[]"}), raw_folder)
+    assert_rows(read_folder(spark, raw_folder), [("a.json", "[]"), ("b.json", "[]")])
+
+
 def test_an_interrupted_landing_is_completed_by_the_next(spark, lake, monkeypatch):
     loads = spark.createDataFrame([(1, FIRST, 1.0, "a"), (2, SECOND, 2.0, "b")], LOAD_SCHEMA)
     rename = Folder.rename

@@ -14,7 +14,6 @@ from varvelake.plans.incremental import LatestFeatures, LatestRecords, TrustedOr
 from varvelake.plans.records import RECORD_CONTRACT, RECORD_FIELDS
 from varvelake.queries import streams
 from varvelake.sources.feeds import feed_path, stream_feed
-from varvelake.sources.folders import stream_folder
 from varvelake.streaming.monitors import ContractMonitor, DailySeries, QualityMonitor
 from varvelake.streaming.tables import MergeStream, RawFileStream
 
@@ -57,9 +56,9 @@ def test_shuffled_deliveries_with_a_restart_and_a_replay(spark, awkward_dir, tmp
         for part in parts:
             pq.write_table(source.take(order[part::3]), inbox / f"{part}.parquet")
         if feed == "record_files":
-            stream = stream_folder(spark, str(inbox), max_files_per_batch=1)
-        else:
-            stream = stream_feed(spark, str(tmp_path), feed, max_files_per_batch=1)
+            job = make_job(spark, lake, inbox=str(inbox))
+            return job.catch_up(job.arrivals(max_files_per_batch=1))
+        stream = stream_feed(spark, str(tmp_path), feed, max_files_per_batch=1)
         return make_job(spark, lake).catch_up(stream)
 
     assert not deliver_and_run(0, 1).isEmpty()
@@ -72,15 +71,16 @@ def test_a_running_stream_picks_up_files_and_lists_broken_ones(spark, tmp_path,
     # The snapshots, sound and broken, are made up for the test.
     inbox, snapshot = tmp_path / "inbox", '[{"id": "1"}]'
     write_files(inbox, {"a.json": snapshot, "cut.json": snapshot[:-1], "old/a.json": snapshot})
-    job = RawFileStream(spark, lake, {"id": "bigint"})
-    query = job.start(stream_folder(spark, str(inbox)), every="100 milliseconds")
+    job = RawFileStream(spark, lake, {"id": "bigint"}, str(inbox))
+    query = job.start(job.arrivals(), every="100 milliseconds")
     try:
         query.processAllAvailable()
-        write_files(inbox, {"b.json.tmp": snapshot})
+        write_files(inbox, {"b.json.tmp": snapshot, "no bytes.json": "", "_c.json": snapshot})
         (inbox / "b.json.tmp").rename(inbox / "b.json")
         query.processAllAvailable()
     finally:
         query.stop()
-    stored = job.catch_up(stream_folder(spark, str(inbox)))
+    stored = job.catch_up(job.arrivals())
     assert_rows(stored, [("a.json", 1, 1), ("b.json", 1, 1)])
-    assert_rows(job.rejected_files().select("file_path"), [("cut.json",)])
+    rejected = job.rejected_files().select("file_path")
+    assert_rows(rejected, [("cut.json",), ("no bytes.json",), ("_c.json",)])

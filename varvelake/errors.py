@@ -25,6 +25,10 @@ class MalformedRawData(DataRejected):
     """Raw files or records could not be parsed, and the job tolerates none."""
 
 
+class ConflictingDelivery(DataRejected):
+    """A load or file differs from the one that has been landed under the same name."""
+
+
 class ContractViolation(DataRejected):
     """Rows break the data contract. ``violations`` maps each reported rule to its count."""
 

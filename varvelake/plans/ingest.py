@@ -5,24 +5,44 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from varvelake.errors import MalformedRawData
+from varvelake.errors import ConflictingDelivery, MalformedRawData
 from varvelake.operators.joins import lookup
-from varvelake.sources.csv_files import parse_csv
-from varvelake.sources.folders import PACKED_SCHEMA, read_folder
+from varvelake.sources.csv_files import parse_csv, parse_csv_lines
+from varvelake.sources.folders import PACKED_SCHEMA, is_packed, read_folder, read_lines
 from varvelake.sources.json_files import parse_json
-from varvelake.sources.parsed import Fields, records_of, rejects_of, with_types
+from varvelake.sources.parsed import REJECT_REASON, Fields, records_of, rejects_of, with_types
 from varvelake.sources.scratch import materialize
-from varvelake.sources.storage import Folder
-from varvelake.sources.tables import append_to_table, read_table, write_table
+from varvelake.sources.tables import append_to_table, read_table, table_exists, write_table
 
 logger = logging.getLogger(__name__)
 
 _LANDED_SCHEMA = f"{PACKED_SCHEMA}, digest string"
 
 
+def land_files(fetched: DataFrame, packed_raw: str) -> None:
+    """Append to a packed raw folder, unchanged, the fetched files whose path it does not hold yet.
+
+    If it holds another text under one of the paths, ``ConflictingDelivery`` is raised instead.
+    """
+    spark = fetched.sparkSession
+    files = fetched.withColumn("digest", F.sha2("file_text", 256))
+    if table_exists(spark, packed_raw):
+        landed = read_table(spark, packed_raw, _LANDED_SCHEMA)
+        landed = landed.select("file_path", F.col("digest").alias("landed_digest"))
+        compared = materialize(files.drop("file_text").join(landed, "file_path", "left"))
+        changed = compared.where("digest <> landed_digest").first()
+        if changed:
+            raise ConflictingDelivery(f"another {changed.file_path} has been landed already")
+        new = compared.where("landed_digest IS NULL").select("file_path")
+        if new.isEmpty():
+            return
+        files = lookup(files, new, "file_path", "left_semi")
+    append_to_table(files, packed_raw)
+
+
 def land_distinct_files(fetched: DataFrame, packed_raw: str) -> DataFrame:
     """Append to a packed raw folder the fetched files whose text it does not hold yet.
 
@@ -38,7 +58,7 @@ def land_distinct_files(fetched: DataFrame, packed_raw: str) -> DataFrame:
         )
     )
     new = digests.groupBy("digest").agg(F.min("file_path").alias("file_path"))
-    exists = Folder(spark, packed_raw).exists()
+    exists = table_exists(spark, packed_raw)
     if exists:
         new = new.join(read_table(spark, packed_raw, _LANDED_SCHEMA), "digest", "left_anti")
     new = materialize(new)
@@ -57,29 +77,36 @@ def parse_folder(
     spark: SparkSession, raw_folder: str, pattern: str, field_names: Iterable[str]
 ) -> DataFrame:
     """The records and rejects of the matching files: CSV if ``pattern`` ends so, else JSON."""
-    parse = parse_csv if pattern.endswith(".csv") else parse_json
+    is_csv = pattern.endswith(".csv")
+    if is_csv and not is_packed(raw_folder):
+        return parse_csv_lines(read_lines(spark, raw_folder, pattern), field_names)
+    parse = parse_csv if is_csv else parse_json
     return parse(read_folder(spark, raw_folder, pattern), field_names)
 
 
-def set_rejects_aside(parsed: DataFrame, rejects_path: str, tolerate: bool = True) -> DataFrame:
-    """Store the files and records that could not be parsed, and return the other records.
+def set_rejects_aside(
+    parsed: DataFrame, rejects_path: str, tolerate: bool = True, parsed_path: str | None = None
+) -> DataFrame:
+    """List the files and records that could not be parsed, and return the other records.
 
-    Unless told to ``tolerate`` them, stop the run if there are any.
+    Unless told to ``tolerate`` them, stop the run if there are any. Parsing costs far more than
+    reading Parquet, so it is done once, into ``parsed_path`` or else into working storage.
     """
-    malformed = write_table(rejects_of(parsed), rejects_path).count()
+    tally = Observation()
+    counted = parsed.observe(tally, F.count(REJECT_REASON).alias("malformed"))
+    stored = write_table(counted, parsed_path) if parsed_path else materialize(counted)
+    malformed = tally.get["malformed"]
+    write_table(rejects_of(stored if malformed else stored.limit(0)), rejects_path)
     if malformed:
         finding = f"{malformed} raw files or records are malformed; see {rejects_path}"
         if not tolerate:
             raise MalformedRawData(finding)
         logger.warning(finding)
-    return records_of(parsed)
+    return records_of(stored)
 
 
 def store_parsed(
     parsed: DataFrame, fields: Fields, parsed_path: str, rejects_path: str
 ) -> DataFrame:
-    """Store a parsed folder with its declared types, list its rejects, and return its records.
-
-    Parsing costs far more than reading Parquet, so both are taken from the stored table.
-    """
-    return set_rejects_aside(write_table(with_types(parsed, fields), parsed_path), rejects_path)
+    """Store a parsed folder with its declared types, list its rejects, and return its records."""
+    return set_rejects_aside(with_types(parsed, fields), rejects_path, parsed_path=parsed_path)

@@ -10,15 +10,15 @@ from varvelake.plans.orders import ORDER_FIELDS
 from varvelake.plans.records import RECORD_CONTRACT, RECORD_FIELDS
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import feed_path, stream_feed
-from varvelake.sources.folders import stream_folder
 from varvelake.streaming.monitors import ContractMonitor, DailySeries, QualityMonitor
 from varvelake.streaming.tables import MergeStream, RawFileStream
 
 
 def stream_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the records of arriving JSON snapshots to a table, each file exactly once."""
-    job = RawFileStream(spark, Lake.temporary(spark), RECORD_FIELDS)
-    return job.catch_up(stream_folder(spark, feed_path(data_dir, "record_files")))
+    inbox = feed_path(data_dir, "record_files")
+    job = RawFileStream(spark, Lake.temporary(spark), RECORD_FIELDS, inbox)
+    return job.catch_up(job.arrivals())
 
 
 ARRIVED_RECORDS_SQL = f"""
@@ -101,7 +101,7 @@ def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each id's newest feature values ready for scoring, whatever the order of arrival."""
     lake = Lake.temporary(spark)
     job = MergeStream(lake, LatestFeatures(spark, lake))
-    return job.catch_up(stream_feed(spark, data_dir, "trusted_series")).drop("bucket")
+    return job.catch_up(stream_feed(spark, data_dir, "trusted_series"))
 
 
 NEWEST_FEATURES_SQL = f"""

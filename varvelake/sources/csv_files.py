@@ -1,25 +1,31 @@
 """Raw CSV files whose headers differ from file to file.
 
 Spark's CSV source applies one column order to all files, so it would silently mix up the columns
-of a file with another header. Here each file is split under its own header instead.
+of a file with another header, and it cannot split a file whose fields may hold line breaks. Here
+each record is read under its own file's header, from whole texts or from lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import evaluated_once
 from varvelake.sources.parsed import REJECT_REASON, REJECTED_TEXT
+from varvelake.sources.scratch import materialize
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPEN_QUOTED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPEN_QUOTED}"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _NON_BLANK_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _WELL_QUOTED_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _WELL_QUOTED_RECORD = rf"\A{_WELL_QUOTED_FIELD}(?:,{_WELL_QUOTED_FIELD})*+\z"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_OPEN_QUOTED}\z'
+
+_SPLIT = ["file_path", "split"]
 
 
 def _split_fields(record: Column) -> Column:
@@ -36,35 +42,32 @@ def _decode(field: Column) -> Column:
     )
 
 
-def parse_csv(files: DataFrame, field_names: Iterable[str]) -> DataFrame:
-    """One row per record, with its position and the named columns as text.
+def _records_in(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0)
 
-    A byte order mark and blank lines are skipped. Columns match the header by exact name; absent
-    ones are null. A record with broken quoting, or another number of fields than its header, gets
-    a reject reason and keeps its text.
-    """
-    names = list(field_names)
-    text = F.regexp_replace("file_text", r"\A\x{FEFF}", "")
-    lines = F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0)
-    header = F.transform(_split_fields(F.get("lines", 0)), _decode)
+
+def _with_layout(rows: DataFrame, header_record: Column, names: list[str]) -> DataFrame:
+    """Add the header's ``width``, and the ``places`` in it of the wanted columns, from 1."""
     places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
-    records = (
-        files.select("file_path", lines.alias("lines"))
-        .withColumn("header", header)
-        .select("file_path", "lines", F.size("header").alias("width"), places.alias("places"))
-        .select("file_path", "width", "places", F.posexplode_outer("lines").alias("index", "line"))
-        .where(F.col("index") > 0)
-        .withColumn("fields", evaluated_once(_split_fields(F.col("line"))))
+    return (
+        rows.withColumn("header", F.transform(_split_fields(header_record), _decode))
+        .withColumns({"width": F.size("header"), "places": places})
+        .drop("header")
     )
+
+
+def _parse_records(records: DataFrame, names: list[str]) -> DataFrame:
+    """Split each ``line`` but the header, whose ``index`` is 0, by its file's layout."""
     line = F.col("line")
     reason = (
         F.when(line.contains('"') & ~line.rlike(_WELL_QUOTED_RECORD), "broken quoting")
         .when(F.size("fields") < F.col("width"), "too few fields")
         .when(F.size("fields") > F.col("width"), "too many fields")
     )
-    return records.withColumn(REJECT_REASON, reason).select(
+    split = records.where("index > 0").withColumn("fields", evaluated_once(_split_fields(line)))
+    return split.withColumn(REJECT_REASON, reason).select(
         "file_path",
-        F.col("index").alias("record_position"),
+        F.col("index").cast("int").alias("record_position"),
         *[
             _decode(F.get("fields", F.col("places")[number] - 1)).alias(name)
             for number, name in enumerate(names)
@@ -72,3 +75,99 @@ def parse_csv(files: DataFrame, field_names: Iterable[str]) -> DataFrame:
         REJECT_REASON,
         F.when(F.col(REJECT_REASON).isNotNull(), line).alias(REJECTED_TEXT),
     )
+
+
+def parse_csv(files: DataFrame, field_names: Iterable[str]) -> DataFrame:
+    """One row per record of packed files, with its position and the named columns as text.
+
+    A byte order mark and blank lines are skipped. Columns match the header by exact name; absent
+    ones are null. A record with broken quoting, or another number of fields than its header, gets
+    a reject reason and keeps its text.
+    """
+    names = list(field_names)
+    text = F.regexp_replace("file_text", r"\A\x{FEFF}", "")
+    texts = files.select("file_path", _records_in(text).alias("lines"))
+    records = _with_layout(texts, F.get("lines", 0), names).select(
+        "file_path", "width", "places", F.posexplode_outer("lines").alias("index", "line")
+    )
+    return _parse_records(records, names)
+
+
+def _with_quote_state(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain steps that each either ``sets`` whether we are in quotes (0 or 1) or ``flips`` it.
+
+    ``so_far`` is the one step of that kind that has the effect of all up to the current row.
+    """
+    through = order.rowsBetween(Window.unboundedPreceding, 0)
+    before_flips = F.last(F.col("sets") - F.col("_flips"), ignorenulls=True).over(through)
+    combined = F.struct(
+        F.pmod(before_flips + F.col("_flips"), F.lit(2)).alias("sets"),
+        (F.col("_flips") % 2).alias("flips"),
+    )
+    return steps.withColumn("_flips", F.sum("flips").over(through)).withColumn("so_far", combined)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans. Each text stays in the split where it starts.
+
+    Whether a line starts inside quotes depends on all lines before it. So each split first sums
+    up its effect, and these few summaries are chained through the file.
+    """
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_number")
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    from_outside = F.col("line").rlike(_ENDS_IN_QUOTES).cast("int")
+    from_inside = F.concat(F.lit('"'), "line").rlike(_ENDS_IN_QUOTES).cast("int")
+    steps = lines.withColumns(
+        {
+            "sets": F.when(from_outside == from_inside, from_outside),
+            "flips": (from_outside > from_inside).cast("int"),
+        }
+    )
+    before = F.lag("so_far").over(in_split).alias("before")
+    stated = _with_quote_state(steps, in_split)
+    chained = materialize(stated.select(*lines.columns, "so_far", before))
+
+    def start_of_record(entry_state: Column | int) -> Column:
+        flipped = (F.col("before.flips") + entry_state) % 2
+        is_outside = F.coalesce("before.sets", flipped, F.lit(entry_state)) == 0
+        return F.when(is_outside, F.struct("split", "line_number"))
+
+    effects = chained.groupBy(*_SPLIT).agg(
+        F.max_by("so_far", "line_number").alias("effect"),
+        F.array(F.max(start_of_record(0)), F.max(start_of_record(1))).alias("last_starts"),
+    )
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    entries = (
+        _with_quote_state(effects.select("*", "effect.*"), in_file)
+        .withColumn("_after", F.coalesce("so_far.sets", "so_far.flips").cast("int"))
+        .withColumn("entry_state", F.lag("_after", 1, 0).over(in_file))
+        .withColumn("carried", F.max(F.get("last_starts", "entry_state")).over(earlier))
+        .select(*_SPLIT, "entry_state", "carried")
+    )
+    start = F.coalesce(F.max(start_of_record(F.col("entry_state"))).over(in_split), "carried")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_number", "line")))["line"]
+    return (
+        chained.join(entries, _SPLIT)
+        .withColumn("start", start)
+        .groupBy("file_path", "start")
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        .select("file_path", "start.*", F.posexplode(_records_in(F.col("text"))))
+        .withColumnRenamed("col", "line")
+    )
+
+
+def parse_csv_lines(lines: DataFrame, field_names: Iterable[str]) -> DataFrame:
+    """The same as ``parse_csv``, from ``read_lines``. No task holds more than one file split."""
+    names = list(field_names)
+    place = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("line_number", "pos")) - 1
+    records = materialize(_whole_records(lines).select(*_SPLIT, "line", place.alias("place")))
+
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    splits = (
+        records.groupBy(*_SPLIT)
+        .agg(F.count("*").alias("size"), F.min_by("line", "place").alias("opening"))
+        .withColumn("earlier", F.sum("size").over(in_file) - F.col("size"))
+        .withColumn("opening", F.first("opening").over(in_file))
+    )
+    placed = records.join(_with_layout(splits, F.col("opening"), names), _SPLIT)
+    return _parse_records(placed.withColumn("index", F.col("earlier") + F.col("place")), names)

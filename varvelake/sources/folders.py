@@ -7,59 +7,116 @@ Paths are relative to the folder, so both forms give the same rows.
 
 from __future__ import annotations
 
-import logging
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varvelake.errors import MissingInput
+from varvelake.errors import MalformedRawData, MissingInput
+from varvelake.sources.parsed import REJECT_REASON
+from varvelake.sources.scratch import small_frame
 from varvelake.sources.storage import Folder
-from varvelake.sources.tables import NEVER_TOO_OLD, stream_table
-
-logger = logging.getLogger(__name__)
+from varvelake.sources.tables import NEVER_TOO_OLD, stream_table, table_exists
 
 PACKED_SCHEMA = "file_path string, file_text string"
 TOP_LEVEL_JSON = "*.json"
 ALL_FILES = "**/*"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Why Spark passes over a file in a directory.
+HIDDEN_NAME, NO_BYTES = "name starts with an underscore or a dot", "file has no bytes"
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _WILDCARDS = {"**/": "(?s:.*/)?", "*": "[^/]*", "?": "[^/]"}
 _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def _as_regex(pattern: str) -> str:
+    pieces = re.split(r"(\*\*/|\*|\?)", pattern)
+    return "".join(_WILDCARDS.get(piece) or re.escape(piece) for piece in pieces)
+
+
 def matches(pattern: str) -> Column:
     """True if ``file_path`` matches a glob. ``*`` and ``?`` stay in a folder; ``**/`` descends."""
-    pieces = re.split(r"(\*\*/|\*|\?)", pattern)
-    regex = "".join(_WILDCARDS.get(piece) or re.escape(piece) for piece in pieces)
-    return F.col("file_path").rlike(rf"\A{regex}\z")
+    return F.col("file_path").rlike(rf"\A{_as_regex(pattern)}\z")
 
 
-def _is_packed(location: str) -> bool:
+def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _as_texts(binary_files: DataFrame, folder: Folder) -> DataFrame:
+def _relative(path: Column, folder: Folder) -> Column:
     root = re.sub(_SCHEME_AND_HOST, "", folder.qualified_path()).rstrip("/")
-    return binary_files.select(
-        F.regexp_replace("path", _SCHEME_AND_HOST + re.escape(f"{root}/"), "").alias("file_path"),
-        F.col("content").cast("string").alias("file_text"),
-    )
+    return F.regexp_replace(path, _SCHEME_AND_HOST + re.escape(f"{root}/"), "").alias("file_path")
+
+
+def _decoded(uri: Column | str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _as_texts(binary_files: DataFrame, folder: Folder) -> DataFrame:
+    text = F.col("content").cast("string").alias("file_text")
+    return binary_files.select(_relative(F.col("path"), folder), text)
 
 
 def _listing_options(pattern: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": pattern.rpartition("/")[2]}
 
 
-def _read_directory(spark: SparkSession, folder: Folder, pattern: str) -> DataFrame:
-    scanned = spark.read.load(folder.path, "binaryFile", **_listing_options(pattern))
-    files = _as_texts(scanned, folder)
-    # Spark lists empty files but never scans them, and an empty download must be reported.
-    paths = [(unquote(uri), "") for uri in scanned.inputFiles()]
-    listed = _as_texts(spark.createDataFrame(paths, "path string, content string"), folder)
-    return files.unionByName(listed.join(files.select("file_path"), "file_path", "left_anti"))
+def _scan(spark: SparkSession, folder: Folder, pattern: str) -> DataFrame:
+    return spark.read.load(folder.path, "binaryFile", **_listing_options(pattern))
+
+
+def _zero_byte_files(scan: DataFrame, folder: Folder) -> DataFrame:
+    """The files that a scan lists but gives no row for. The listing stays in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    as_sequence = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    uris = as_sequence(scan._jdf.inputFiles())
+    as_strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark)
+    with_content = scan.select(_relative(F.col("path"), folder))
+    return listed.select(_relative(_decoded("value"), folder)).exceptAll(with_content)
+
+
+def _hidden_files(spark: SparkSession, folder: Folder, pattern: str) -> list[str]:
+    """The matching files that Spark does not list, for their own name or a folder's."""
+
+    def at_any_depth(root: Folder, name: str) -> Iterator[tuple[str, bool]]:
+        for depth in count() if "**" in pattern else range(pattern.count("/") + 1):
+            if depth and not next(root.glob("*/" * depth + "*"), None):
+                return
+            yield from root.glob("*/" * depth + name)
+
+    found = set()
+    for name, is_folder in at_any_depth(folder, "[_.]*"):
+        inside = at_any_depth(Folder(spark, f"{folder.path}/{name}"), "*") if is_folder else ()
+        found.update(f"{name}/{inner}" for inner, is_subfolder in inside if not is_subfolder)
+        if not is_folder:
+            found.add(name)
+    return sorted(filter(re.compile(_as_regex(pattern)).fullmatch, found))
+
+
+def refuse_hidden_files(spark: SparkSession, location: str, pattern: str) -> None:
+    """Stop the run if a directory has matching files that Spark would silently pass over."""
+    hidden = [] if is_packed(location) else _hidden_files(spark, Folder(spark, location), pattern)
+    if hidden:
+        raise MalformedRawData(
+            f"cannot read {', '.join(hidden)} in {location}: {HIDDEN_NAME}; rename or move them"
+        )
+
+
+def skipped_files(spark: SparkSession, location: str, pattern: str = TOP_LEVEL_JSON) -> DataFrame:
+    """The matching files that ``stream_folder`` cannot deliver, each with the reason."""
+    folder, schema = Folder(spark, location), f"file_path string, {REJECT_REASON} string"
+    if is_packed(location):
+        return small_frame(spark, [], schema)
+    names = _hidden_files(spark, folder, pattern)
+    hidden = [{"file_path": name, REJECT_REASON: HIDDEN_NAME} for name in names]
+    empty = _zero_byte_files(_scan(spark, folder, pattern), folder).where(matches(pattern))
+    return small_frame(spark, hidden, schema).union(empty.select("file_path", F.lit(NO_BYTES)))
 
 
 def _spread(files: DataFrame, packed: Folder) -> DataFrame:
@@ -72,28 +129,44 @@ def _spread(files: DataFrame, packed: Folder) -> DataFrame:
     return files.repartition(cores, "file_path") if leaves_most_idle else files
 
 
-def _require_some(files: DataFrame, location: str, pattern: str) -> None:
-    count = files.count()
-    if not count:
-        raise MissingInput(f"no raw file in {location} matches '{pattern}'; run the ingest first")
-    logger.info("%d raw files in %s match '%s'", count, location, pattern)
-
-
 def read_folder(
     spark: SparkSession, location: str, pattern: str = TOP_LEVEL_JSON, required: bool = True
 ) -> DataFrame:
-    """The files that match ``pattern``. If there are none and ``required``, stop the run."""
+    """The files that match ``pattern``. If there are none and ``required``, stop the run.
+
+    The run also stops if a matching file has a name that Spark cannot read. ``ALL_FILES`` does
+    not ask for those, since they include the markers that other tools leave behind.
+    """
     folder = Folder(spark, location)
-    if not folder.exists():
+    if not table_exists(spark, location):
         raise MissingInput(f"the raw folder {location} does not exist; run the ingest first")
-    if _is_packed(location):
+    if pattern != ALL_FILES:
+        refuse_hidden_files(spark, location, pattern)
+    if is_packed(location):
         files = spark.read.schema(PACKED_SCHEMA).parquet(location)
     else:
-        files = _read_directory(spark, folder, pattern)
+        scan = _scan(spark, folder, pattern)
+        empty = _zero_byte_files(scan, folder).withColumn("file_text", F.lit(""))
+        files = _as_texts(scan, folder).unionByName(empty)
     files = files.where(matches(pattern))
-    if required:
-        _require_some(files, location, pattern)
-    return _spread(files, folder) if _is_packed(location) else files
+    if required and files.isEmpty():
+        raise MissingInput(f"no raw file in {location} matches '{pattern}'; run the ingest first")
+    return _spread(files, folder) if is_packed(location) else files
+
+
+def read_lines(spark: SparkSession, directory: str, pattern: str) -> DataFrame:
+    """Each ``line`` of the files that ``read_folder`` gives, however large they are.
+
+    A file's lines are ordered by ``split`` and, within that, by ``line_number``.
+    """
+    read_folder(spark, directory, pattern)
+    lines = spark.read.options(**_listing_options(pattern)).text(directory, lineSep="\n")
+    return lines.select(
+        _relative(_decoded("_metadata.file_path"), Folder(spark, directory)),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_number"),
+        F.col("value").alias("line"),
+    ).where(matches(pattern))
 
 
 def stream_folder(
@@ -104,14 +177,14 @@ def stream_folder(
 ) -> DataFrame:
     """The files that match ``pattern``, as a stream in which each arrives once.
 
-    Files must appear in a directory complete, by a rename. Spark skips those of zero bytes.
+    Files must appear in a directory complete, by a rename. See also ``skipped_files``.
     """
-    if _is_packed(location):
+    if is_packed(location):
         files = stream_table(spark, location, PACKED_SCHEMA, max_files_per_batch)
     else:
         options = {**_listing_options(pattern), "maxFileAge": NEVER_TOO_OLD}
         if max_files_per_batch:
             options["maxFilesPerTrigger"] = str(max_files_per_batch)
-        arriving = spark.readStream.load(location, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+        arriving = spark.readStream.load(location, "binaryFile", BINARY_FILE_SCHEMA, **options)
         files = _as_texts(arriving, Folder(spark, location))
     return files.where(matches(pattern))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import evaluated_once
 from varvelake.functions.dates import load_time_in_path
+from varvelake.functions.names import quoted
 from varvelake.sources.folders import TOP_LEVEL_JSON, matches
 from varvelake.sources.parsed import REJECT_REASON
 
@@ -27,13 +28,18 @@ _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "{": "object"
 def _with_records(files: DataFrame, record_type: str, text: Column) -> DataFrame:
     """Add ``records``: the array in ``text``, or null unless it is a valid array of objects."""
     # On its own, from_json accepts a lone object and ignores whatever follows the first value.
-    # Inside this envelope both are errors, and partly readable text is flagged as corrupt.
-    envelope = F.concat(F.lit('{"arrays":['), text, F.lit(",[]]}"))
-    schema = f"arrays array<array<{record_type}>>, corrupt string"
+    # Inside this envelope both are errors, and partly readable text is flagged as corrupt. To
+    # close the envelope from within, a text would have to contain its own hash.
+    seal = F.xxhash64("file_text")
+    envelope = F.concat(
+        F.lit('{"arrays":['), text, F.lit(',[]],"seal":'), seal.cast("string"), F.lit("}")
+    )
+    schema = f"arrays array<array<{record_type}>>, seal bigint, corrupt string"
     arrays = F.col("envelope.arrays")
     records = F.get(arrays, 0)
     is_sound = (
         F.col("envelope.corrupt").isNull()
+        & (F.col("envelope.seal") == seal)
         & (F.size(arrays) == 2)
         & F.forall(records, lambda record: record.isNotNull())
     )
@@ -50,7 +56,7 @@ def parse_json(files: DataFrame, field_names: Iterable[str]) -> DataFrame:
     Fields match by exact name in any order. Absent ones are null and others are skipped. Each
     row keeps the columns of its file, except for the text.
     """
-    record_type = "struct<{}>".format(", ".join(f"`{name}` string" for name in field_names))
+    record_type = "struct<{}>".format(", ".join(f"{quoted(name)} string" for name in field_names))
     origin = files.drop("file_text").columns
     reason = F.when(F.col("records").isNull(), "not a well-formed array of objects")
     return (

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varvelake.functions.names import named
 from varvelake.functions.numbers import convert
 
 # The order in which records arrived, given that file names carry the time of their load.
@@ -27,7 +28,7 @@ Fields = Mapping[str, str]
 def with_types(parsed: DataFrame, fields: Fields) -> DataFrame:
     """Convert the text fields to their declared types; unreadable values become null."""
     return parsed.withColumns(
-        {name: convert(F.col(name), "string", dtype) for name, dtype in fields.items()}
+        {name: convert(named(name), "string", dtype) for name, dtype in fields.items()}
     )
 
 

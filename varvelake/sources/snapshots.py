@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from varvelake.errors import MalformedRawData, MissingInput
+from varvelake.errors import ConflictingDelivery, MalformedRawData, MissingInput
 from varvelake.functions.dates import LOSSLESS_JSON_TIMES, load_stamp
+from varvelake.functions.names import named
 from varvelake.sources.storage import Folder
 
 logger = logging.getLogger(__name__)
@@ -26,13 +27,17 @@ JSON_LINES, PARQUET = "jsonl", "parquet"
 # Below this many rows per file, creating the files costs more than a shuffle that avoids them.
 _MIN_FILE_ROWS = 50_000
 
+# A source with more load times than this stamps rows, not loads; each would become a folder.
+MAX_LOADS_PER_LANDING = 100_000
+
 
 class _Load(NamedTuple):
-    """The rows of one snapshot, and the number of input partitions they are spread over."""
+    """The rows of one snapshot: their count and digest, and over how many partitions they lie."""
 
     second: int | None
     stamp: str | None
     rows: int
+    digest: str
     pieces: int
 
 
@@ -53,11 +58,27 @@ def _second_of(loaded_at: str) -> Column:
     return (_local_time(loaded_at) - _time_literal(datetime.min)).cast("bigint")
 
 
-def _find_loads(records: DataFrame, loaded_at: str) -> list[_Load]:
-    pieces = records.select(loaded_at, F.spark_partition_id().alias("_piece"))
-    sizes = pieces.groupBy(loaded_at, "_piece").count()
-    snapshots = sizes.groupBy(_second_of(loaded_at), load_stamp(F.col(loaded_at)))
-    loads = [_Load(*row) for row in snapshots.agg(F.sum("count"), F.count("*")).collect()]
+def _row_digest(records: DataFrame) -> Column:
+    """A number to sum over the rows of a load, so that their order does not matter."""
+    parts = []
+    for field in records.schema:
+        value = named(field.name)
+        is_plain = isinstance(field.dataType, AtomicType)
+        parts += [value.isNull(), value if is_plain else F.to_json(value, LOSSLESS_JSON_TIMES)]
+    return F.xxhash64(*parts).cast("decimal(20)")
+
+
+def _find_loads(records: DataFrame, loaded_at: str, with_digest: bool) -> list[_Load]:
+    digest = F.sum(_row_digest(records) if with_digest else F.lit(0)).alias("_digest")
+    pieces = records.withColumn("_piece", F.spark_partition_id()).groupBy(loaded_at, "_piece")
+    snapshots = (
+        pieces.agg(F.count("*").alias("_rows"), digest)
+        .groupBy(_second_of(loaded_at), load_stamp(F.col(loaded_at)))
+        .agg(F.sum("_rows"), F.sum("_digest").cast("string"), F.count("*"))
+    )
+    loads = [_Load(*row) for row in snapshots.take(MAX_LOADS_PER_LANDING + 1)]
+    if len(loads) > MAX_LOADS_PER_LANDING:
+        raise MalformedRawData(f"{loaded_at} names over {MAX_LOADS_PER_LANDING} different loads")
     for load in loads:
         if load.second is None:
             raise MalformedRawData(f"{load.rows} records have no {loaded_at}")
@@ -86,6 +107,30 @@ def _landed(folder: Folder, dataset: str) -> dict[str, str]:
     return {match[1]: f"{folder.path}/{match[0]}" for match in matches}
 
 
+def _read(
+    spark: SparkSession, paths: Collection[str], dataset: str, schema: StructType | str
+) -> DataFrame:
+    def read(file_format: str, reader: DataFrameReader) -> DataFrame:
+        rows = reader.schema(schema).load([path for path in paths if path.endswith(file_format)])
+        # Only the stamp is taken from the path, in which the dataset's name is URL-encoded.
+        stamp = F.substring_index(F.substring_index("_metadata.file_path", "_", -2), ".", 1)
+        return rows.withColumn("snapshot", F.concat(F.lit(f"{dataset}_"), stamp))
+
+    as_text = read(JSON_LINES, spark.read.format("json").option("mode", "FAILFAST"))
+    return as_text.unionByName(read(PARQUET, spark.read.format("parquet")))
+
+
+def _require_same(repeated: Sequence[_Load], snapshots: DataFrame, loaded_at: str) -> None:
+    """Stop the run unless each load has exactly the rows of the snapshot with its stamp."""
+    landed = {load._replace(pieces=0) for load in _find_loads(snapshots, loaded_at, True)}
+    different = sorted(load.stamp for load in repeated if load._replace(pieces=0) not in landed)
+    if different:
+        raise ConflictingDelivery(
+            f"other rows have been landed for {', '.join(different)}; snapshots never change, "
+            f"so deliver the new rows under a {loaded_at} of their own"
+        )
+
+
 def land_loads(
     records: DataFrame,
     raw_dir: str,
@@ -97,7 +142,8 @@ def land_loads(
 
     A snapshot is a folder of files, so a load of any size is written and read in parallel. New
     loads are written under a hidden name, and each gets its own name only once it is complete.
-    A load whose snapshot exists is skipped, so a repeated or restarted run lands nothing twice.
+    A load that equals its snapshot is skipped, so a repeated or restarted run lands nothing twice.
+    One that differs from it raises ``ConflictingDelivery`` before anything is landed.
     Records without a ``loaded_at`` column form one load, stamped now.
     """
     if file_format not in (JSON_LINES, PARQUET):
@@ -106,7 +152,13 @@ def land_loads(
     if loaded_at not in records.columns:
         records = records.withColumn(loaded_at, _time_literal(datetime.now(timezone.utc)))
     known = _landed(folder, dataset)
-    new = sorted(load for load in _find_loads(records, loaded_at) if load.stamp not in known)
+    loads = _find_loads(records, loaded_at, with_digest=bool(known))
+    new = sorted(load for load in loads if load.stamp not in known)
+    repeated = [load for load in loads if load.stamp in known]
+    if repeated:
+        paths = [known[load.stamp] for load in repeated]
+        snapshots = _read(records.sparkSession, paths, dataset, records.schema)
+        _require_same(repeated, snapshots.drop("snapshot"), loaded_at)
 
     staging = f"_landing-{uuid.uuid4().hex}"
     if new:
@@ -133,12 +185,4 @@ def read_snapshots(
     paths = _landed(folder, dataset).values()
     if not paths and not folder.exists(f"_{dataset}.ingested"):
         raise MissingInput(f"{raw_dir} holds no snapshot of '{dataset}'; run the ingest first")
-
-    def read(file_format: str, reader: DataFrameReader) -> DataFrame:
-        rows = reader.schema(schema).load([path for path in paths if path.endswith(file_format)])
-        # Only the stamp is taken from the path, in which the dataset's name is URL-encoded.
-        stamp = F.substring_index(F.substring_index("_metadata.file_path", "_", -2), ".", 1)
-        return rows.withColumn("snapshot", F.concat(F.lit(f"{dataset}_"), stamp))
-
-    as_text = read(JSON_LINES, spark.read.format("json").option("mode", "FAILFAST"))
-    return as_text.unionByName(read(PARQUET, spark.read.format("parquet")))
+    return _read(spark, paths, dataset, schema)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from varvelake.functions.names import quoted
 from varvelake.plans.incremental import IncrementalTable
 from varvelake.plans.lake import Lake
+from varvelake.sources.folders import TOP_LEVEL_JSON, skipped_files, stream_folder
 from varvelake.sources.json_files import parse_json
 from varvelake.sources.parsed import REJECT_REASON, Fields, records_of, rejects_of, with_types
 from varvelake.sources.tables import PartitionedTable
@@ -15,21 +17,32 @@ from varvelake.streaming.runner import StreamJob
 
 
 class RawFileStream(StreamJob):
-    """Appends the typed records of arriving JSON files to a table, each exactly once.
+    """Appends the typed records of the JSON files arriving in ``inbox`` to a table, each once.
 
     Rejected files go to a partition of the same table, so one commit covers both.
     """
 
-    def __init__(self, spark: SparkSession, lake: Lake, fields: Fields):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lake: Lake,
+        fields: Fields,
+        inbox: str,
+        pattern: str = TOP_LEVEL_JSON,
+    ):
         super().__init__(lake, "raw_files")
-        self._fields = fields
-        declared = ", ".join(f"`{name}` {dtype}" for name, dtype in fields.items())
+        self._fields, self._inbox = fields, (spark, inbox, pattern)
+        declared = ", ".join(f"{quoted(name)} {dtype}" for name, dtype in fields.items())
         schema = (
             f"file_path string, record_position int, {declared}, "
             f"{REJECT_REASON} string, rejected int"
         )
         self._table = PartitionedTable(spark, lake.parsed, schema, ["rejected"])
 
+    def arrivals(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """The stream to start this job with."""
+        return stream_folder(*self._inbox, max_files_per_batch)
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         parsed = with_types(parse_json(stream, self._fields), self._fields)
         return (
@@ -43,7 +56,9 @@ class RawFileStream(StreamJob):
         return records_of(self._table.read().where("rejected = 0").drop("rejected"))
 
     def rejected_files(self) -> DataFrame:
-        return rejects_of(self._table.read().where("rejected = 1"))
+        """The malformed files that have arrived, and those in the inbox that never will."""
+        malformed = rejects_of(self._table.read().where("rejected = 1"))
+        return malformed.unionByName(skipped_files(*self._inbox))
 
 
 class MergeStream(StreamJob):
