@@ -92,6 +92,18 @@ def test_without_training_rows_the_model_predicts_the_recent_median(spark, lake)
     assert_rows(scores.select("record_id", "prediction"), [(1, 0.0), (2, 0.0), (3, 2.0)])
 
 
+def test_a_weekday_factor_of_any_size_is_learnt(spark, lake):
+    rows = spark.range(400).selectExpr(
+        "id AS record_id",
+        "1L AS id",
+        "if(id % 7 = 0, 50D, 1D) AS valor",
+        "string(date_add('2024-01-01', int(id))) AS data",
+    )
+    scores = learning.score_holdout(rows, "2025-01-01", lake.models, lake.reports).collect()
+    expected = [50 if row.data.weekday() == 0 else 1 for row in scores]
+    assert [row.prediction for row in scores] == pytest.approx(expected, rel=0.001) != []
+
+
 def test_a_constant_series_is_forecast_exactly(spark):
     forecasts = learning.moving_average_forecast(series(spark, [0.1] * 9)).collect()
     assert [row.forecast for row in forecasts] == [0.1] * 7

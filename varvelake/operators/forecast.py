@@ -19,12 +19,13 @@ _RULE_SCHEMA = "situation int, level int, factor double"
 # A situation is a weekday together with a pattern; see with_model_inputs.
 _WEEKDAYS, _PATTERNS = 7, 6
 _SITUATIONS = range(_PATTERNS * _WEEKDAYS)
-# Ratios are binned in thousandths up to 10, so training keeps a bounded histogram.
-_BINS_PER_UNIT, _GREATEST_RATIO = 1_000, 10.0
+# Ratios are binned in steps of a thousandth of their size, so the histogram is bounded by the
+# range of a double and not by the data.
+_BINS_PER_LOG_UNIT = 1_000
 
 
-def _clamped(value: Column, greatest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(greatest))
+def _finite_and_not_negative(value: Column) -> Column:
+    return F.least(F.greatest(value, F.lit(0.0)), F.lit(sys.float_info.max))
 
 
 def roll_forward(tails: DataFrame, horizon: int) -> DataFrame:
@@ -66,10 +67,11 @@ def _best_factors(examples: DataFrame, value: str) -> DataFrame:
     """
     trials = examples.select("situation", value, F.posexplode("levels").alias("level", "weight"))
     weight = F.greatest("weight", F.lit(0.0))
-    ratio = _clamped(F.try_divide(value, weight), _GREATEST_RATIO)
-    histogram = trials.groupBy(
-        "situation", "level", (F.rint(ratio * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("ratio")
-    ).agg(F.sum(weight).alias("weight"), F.sum(value).alias("total"))
+    log_bin = F.rint(F.log(F.try_divide(value, weight)) * _BINS_PER_LOG_UNIT)
+    ratio = _finite_and_not_negative(F.exp(log_bin / _BINS_PER_LOG_UNIT)).alias("ratio")
+    histogram = trials.groupBy("situation", "level", ratio).agg(
+        F.sum(weight).alias("weight"), F.sum(value).alias("total")
+    )
 
     trial = Window.partitionBy("situation", "level")
     share = F.try_divide(F.sum("weight").over(trial.orderBy("ratio")), F.sum("weight").over(trial))
@@ -113,7 +115,7 @@ class WeekdayModel:
         """Finite and at least 0 for every row that has a previous value."""
         level = F.get("levels", F.get(number_array(self.levels, "int"), "situation"))
         factor = F.get(number_array(self.factors, "double"), "situation")
-        return _clamped(level * factor, sys.float_info.max)
+        return _finite_and_not_negative(level * factor)
 
     def save(self, spark: SparkSession, path: str) -> None:
         rules = [
