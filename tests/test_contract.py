@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,9 +53,11 @@ def test_every_failure_of_every_row_is_listed(table):
             (2, "id", "coerce", "x"),
             (2, "kind", "isin", "zz"),
             (2, "kind", "short", "zz"),
-            (3, "id", "not_nullable", "NaN"),
+            (3, "id", "coerce", "NaN"),
         ],
     )
+    hand_typed = replace(CONTRACT, nan_text_is_missing=True).failure_cases(rows, ["n"])
+    assert_rows(hand_typed.where("n = 3"), [(3, "id", "not_nullable", "NaN")])
     assert_rows(CONTRACT.failure_counts(rows, []), [(4, 3, 2, 1, 3)])
 
 

@@ -44,7 +44,7 @@ def test_losing_the_executors_before_every_write(spark, awkward_dir, monkeypatch
 
     monkeypatch.setattr(DataFrameWriter, "parquet", forget_and_write)
     assert assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir) > 0
-    assert any(lost_caches)
+    assert len(lost_caches) > 1 and any(lost_caches) == (query is not features.raw_to_feature_store)
 
 
 def test_a_task_that_fails_halfway_lands_no_row_twice(spark, awkward_dir, lake):

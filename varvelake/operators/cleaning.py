@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varvelake.functions.names import all_named, named
 from varvelake.operators.dedup import KeepRule, flag_survivors, survivors
 from varvelake.sources.scratch import cached
 
@@ -87,7 +88,7 @@ def label_discards(rows: DataFrame, steps: Sequence[Step], label: str) -> DataFr
         elif isinstance(step, Discard):
             rows = rows.withColumn(label, labelled(step, step.when))
         else:
-            before = {name: F.col(name) for name in step.columns if name in rows.columns}
+            before = {name: named(name) for name in step.columns if name in rows.columns}
             rows = rows.withColumns(
                 {
                     name: F.when(remains, value).otherwise(before.get(name))
@@ -131,19 +132,24 @@ def audit(
     reasons = [step.reason for step in steps if not isinstance(step, Rewrite)]
     if len(set(reasons)) < len(reasons):
         raise ValueError("every discarding step needs a reason of its own")
-    tallies, names = [], []
-    for deduplication, row_steps in _stretches(steps):
-        if deduplication:
-            rows = reuse(survivors(rows, deduplication.rule))
+    tallies, names, groups, stretches = [], [], all_named(by), _stretches(steps)
+    # A deduplication that comes first also counts the input, which then needs no scan of its own.
+    counts_input = not by and len(stretches) > 1 and not stretches[0][1]
+    for deduplication, row_steps in stretches[counts_input:]:
         remaining = _remaining_counts(row_steps, "_reason")
+        if counts_input and not tallies:
+            rows = reuse(survivors(rows, deduplication.rule, "_copies"))
+            remaining.insert(0, F.sum("_copies"))
+        elif deduplication:
+            rows = reuse(survivors(rows, deduplication.rule))
         counts = {f"_count_{place}": count for place, count in enumerate(remaining, len(names))}
-        labelled = label_discards(rows, row_steps, "_reason")
-        tallies.append(labelled.groupBy(*by).agg(*[counts[name].alias(name) for name in counts]))
+        labelled = label_discards(rows, row_steps, "_reason").groupBy(*groups)
+        tallies.append(labelled.agg(*[counts[name].alias(name) for name in counts]))
         names += counts
-        rows = clean(rows, row_steps)
+        rows = clean(rows.drop("_copies"), row_steps)
     tally = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
     totals = F.array(*[F.coalesce(F.sum(name), F.lit(0)) for name in names])
-    return Audit(rows, tally.groupBy(*by).agg(totals.alias("remaining")), reasons)
+    return Audit(rows, tally.groupBy(*groups).agg(totals.alias("remaining")), reasons)
 
 
 @contextmanager

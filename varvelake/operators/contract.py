@@ -6,6 +6,7 @@ one scan, and a value that cannot be converted is a reported failure rather than
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varvelake.errors import ContractViolation
+from varvelake.functions.names import all_named, named, quoted
 from varvelake.functions.numbers import convert, is_missing
 from varvelake.operators.joins import lookup
 from varvelake.sources.scratch import materialize
-from varvelake.sources.storage import Folder
-from varvelake.sources.tables import write_table
+from varvelake.sources.tables import table_exists, write_table
+
+logger = logging.getLogger(__name__)
 
 _CASE_TYPE = "struct<column_name string, check_name string, failure_case string>"
 
@@ -66,7 +69,7 @@ NOT_EMPTY = TableCheck("table_not_empty", "count(*) > 0")
 
 @dataclass(frozen=True)
 class Field:
-    """A required column. Null, NaN and, for other types than string, the text 'NaN' are missing."""
+    """A required column. Null and NaN are missing."""
 
     name: str
     dtype: str
@@ -83,11 +86,16 @@ class _Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Contract:
-    """Fields and table checks. Columns that are not declared are allowed and left alone."""
+    """Fields and table checks. Columns that are not declared are allowed and left alone.
+
+    Two options suit hand-typed data: ``round_fractions`` lets a fraction become an integer, and
+    ``nan_text_is_missing`` takes the text 'NaN' for a missing value instead of an unreadable one.
+    """
 
     fields: Sequence[Field]
     table_checks: Sequence[TableCheck] = ()
     round_fractions: bool = False
+    nan_text_is_missing: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -99,7 +107,7 @@ class Contract:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"`{field.name}` {field.dtype}" for field in self.fields)
+        return ", ".join(f"{quoted(field.name)} {field.dtype}" for field in self.fields)
 
     def _source_types(self, rows: DataFrame) -> dict[str, str]:
         types = dict(rows.dtypes)
@@ -109,7 +117,7 @@ class Contract:
         return types
 
     def _converted(self, field: Field, source: str) -> Column:
-        return convert(F.col(field.name), source, field.dtype, self.round_fractions)
+        return convert(named(field.name), source, field.dtype, self.round_fractions)
 
     def coerce(self, rows: DataFrame) -> DataFrame:
         """Convert the declared columns to their types; what cannot be converted becomes null."""
@@ -124,9 +132,9 @@ class Contract:
         rules = []
         for field in self.fields:
             source = types[field.name]
-            given, value = F.col("_given")[field.name], F.col(field.name)
+            given, value = F.col("_given")[field.name], named(field.name)
             missing = is_missing(given, source)
-            if source == "string" and field.dtype != "string":
+            if self.nan_text_is_missing and source == "string" and field.dtype != "string":
                 missing = missing | (given == "NaN")
             if not field.nullable:
                 rules.append(_Rule(field.name, "not_nullable", "not_null", missing))
@@ -136,7 +144,8 @@ class Contract:
             for check in field.checks:
                 broken = ~is_missing(value, field.dtype) & ~check.holds(value).eqNullSafe(True)
                 rules.append(_Rule(field.name, check.name, check.label, broken))
-        return self.coerce(rows.withColumn("_given", F.struct(*self.column_names))), rules
+        as_given = F.struct(*all_named(self.column_names))
+        return self.coerce(rows.withColumn("_given", as_given)), rules
 
     def failure_cases(self, rows: DataFrame, identify_by: Sequence[str]) -> DataFrame:
         """One row per broken rule and input row: ``column_name``, ``check_name``, and the
@@ -151,9 +160,9 @@ class Contract:
 
         each_case = F.explode(F.array(*map(case, rules)).cast(f"array<{_CASE_TYPE}>"))
         return (
-            checked.select(*identify_by, each_case.alias("_case"))
+            checked.select(*all_named(identify_by), each_case.alias("_case"))
             .where(F.col("_case").isNotNull())
-            .select(*identify_by, "_case.*")
+            .select(*all_named(identify_by), "_case.*")
         )
 
     def failure_counts(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -165,7 +174,7 @@ class Contract:
         def rows_breaking(some: Iterable[_Rule]) -> Column:
             return F.count_if(reduce(or_, (rule.broken for rule in some), F.lit(False)))
 
-        return checked.groupBy(*by).agg(
+        return checked.groupBy(*all_named(by)).agg(
             F.count("*").alias("checked_rows"),
             *[
                 rows_breaking(rule for rule in rules if rule.column == name).alias(f"bad_{name}")
@@ -210,12 +219,15 @@ class Contract:
         self, rows: DataFrame, identify_by: Sequence[str], cases_path: str
     ) -> DataFrame:
         """Return the converted rows, or store every failure case and then stop the run."""
-        broken = self.rule_summary(rows).where("violations > 0").collect()
+        summary = self.rule_summary(rows).collect()
+        broken = [rule for rule in summary if rule.violations]
+        if summary:
+            logger.info("%d rows checked, %d rules broken", summary[0].checked_rows, len(broken))
         if broken:
             write_table(self.failure_cases(rows, identify_by), cases_path)
             violations = {rule.rule_name: rule.violations for rule in broken}
             raise ContractViolation(violations, cases_path)
-        if Folder(rows.sparkSession, cases_path).exists():
+        if table_exists(rows.sparkSession, cases_path):
             # The cases of an earlier run must not pass for those of this one.
             write_table(self.failure_cases(rows, identify_by).limit(0), cases_path)
         return self.coerce(rows)
@@ -227,6 +239,6 @@ def outside_domain(rows: DataFrame, domain: DataFrame, column: str) -> DataFrame
     Distinct values are compared first, which removes any skew. The rows are then matched against
     the unknown values only, which are usually few however large the domain is.
     """
-    used = rows.select(column).dropna().distinct()
-    unknown = materialize(used.join(domain.select(column).distinct(), column, "left_anti"))
+    used = rows.select(named(column)).dropna().distinct()
+    unknown = materialize(used.join(domain.select(named(column)).distinct(), column, "left_anti"))
     return lookup(rows, unknown, column, "left_semi")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from varvelake.functions.names import all_named, quoted
 from varvelake.functions.numbers import INTEGER_TYPES
 from varvelake.operators.joins import lookup
 from varvelake.sources.scratch import materialize
@@ -34,7 +35,8 @@ class KeepRule:
     def window(self) -> WindowSpec:
         """The rows of each key, survivors first."""
         direction = F.desc if self.latest else F.asc
-        return Window.partitionBy(*self.key).orderBy(*map(direction, self.order))
+        order = map(direction, all_named(self.order))
+        return Window.partitionBy(*all_named(self.key)).orderBy(*order)
 
 
 def keep_first(key: Sequence[str], order: Sequence[str]) -> KeepRule:
@@ -51,9 +53,10 @@ def _group_by(rows: DataFrame, key: Sequence[str]) -> GroupedData:
     Its sorter is fast only where the first eight bytes differ. Text keys often share those and
     compound keys repeat them, so a hash is put in front.
     """
+    columns = all_named(key)
     if len(key) == 1 and dict(rows.dtypes)[key[0]] in INTEGER_TYPES:
-        return rows.groupBy(*key)
-    return rows.groupBy(F.hash(*key).alias("_sort_prefix"), *key)
+        return rows.groupBy(*columns)
+    return rows.groupBy(F.hash(*columns).alias("_sort_prefix"), *columns)
 
 
 def _several_survivors(rows: DataFrame, rule: KeepRule) -> DataFrame:
@@ -79,13 +82,13 @@ def survivors(rows: DataFrame, rule: KeepRule, count_as: str | None = None) -> D
             raise ValueError("count_as needs a rule that keeps one row per key")
         return _several_survivors(rows, rule)
     # Structs compare field by field, so the order decides and the other columns ride along.
-    ordered_row = F.struct(*rule.order, *rows.drop(*rule.identity).columns)
+    ordered_row = F.struct(*all_named([*rule.order, *rows.drop(*rule.identity).columns]))
     best = F.max(ordered_row) if rule.latest else F.min(ordered_row)
     return (
         _group_by(rows, rule.key)
         .agg(best.alias("_best"), F.count("*").alias("_rows"))
         .select(
-            *[name if name in rule.key else f"_best.`{name}`" for name in rows.columns],
+            *[("" if name in rule.key else "_best.") + quoted(name) for name in rows.columns],
             *([F.col("_rows").alias(count_as)] if count_as else []),
         )
     )
@@ -97,9 +100,9 @@ def flag_survivors(rows: DataFrame, rule: KeepRule, among: Column, flag: str) ->
     Only repeated keys need a decision, so only their survivors are looked up. If those are few,
     the rows are not shuffled. The rule must keep one row per key.
     """
-    place = F.struct(*rule.order)
-    repeated = survivors(rows.where(among).select(rule.identity), rule, "_rows").where("_rows > 1")
-    kept_places = materialize(repeated.select(*rule.key, place.alias("_kept")))
+    place, identities = F.struct(*all_named(rule.order)), all_named(rule.identity)
+    repeated = survivors(rows.where(among).select(identities), rule, "_rows").where("_rows > 1")
+    kept_places = materialize(repeated.select(*all_named(rule.key), place.alias("_kept")))
     is_kept = F.when(among, place == F.coalesce("_kept", place)).otherwise(False)
     return lookup(rows, kept_places, rule.key).withColumn(flag, is_kept).drop("_kept")
 
@@ -110,20 +113,19 @@ def conflicting_keys(rows: DataFrame, rule: KeepRule, content: Sequence[str]) ->
     Gives the number of ``deliveries`` and of distinct ``variants``, and the order and content
     columns of the ``first`` and the ``last`` row as structs.
     """
-    repeated = materialize(rows.groupBy(*rule.key).count().where("count > 1").drop("count"))
-    deliveries = lookup(rows, repeated, rule.key, "left_semi")
+    key, place, values = all_named(rule.key), F.struct(*all_named(rule.order)), all_named(content)
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    deliveries = lookup(rows, materialize(repeated.drop("_rows")), rule.key, "left_semi")
     variants = _group_by(deliveries, [*rule.key, *content]).agg(
-        F.count("*").alias("_rows"),
-        F.min(F.struct(*rule.order)).alias("_first"),
-        F.max(F.struct(*rule.order)).alias("_last"),
+        F.count("*").alias("_rows"), F.min(place).alias("_first"), F.max(place).alias("_last")
     )
     return (
-        variants.groupBy(*rule.key)
+        variants.groupBy(*key)
         .agg(
             F.sum("_rows").alias("deliveries"),
             F.count("*").alias("variants"),
-            F.min(F.struct("_first.*", *content)).alias("first"),
-            F.max(F.struct("_last.*", *content)).alias("last"),
+            F.min(F.struct("_first.*", *values)).alias("first"),
+            F.max(F.struct("_last.*", *values)).alias("last"),
         )
         .where(F.col("variants") > 1)
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -32,13 +32,14 @@ def with_trailing_window(
     order: Sequence[Column | str],
     columns: WindowColumns,
     reach: int = SPAN,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add window columns that look at most ``reach`` rows back within each entity.
 
     The result is that of a plain window, with the same single shuffle. But a long series is cut
     into overlapping slices, so an entity with a third of all rows is shared among the tasks.
     """
-    sliced = cut_into_slices(rows, entity, order, overlap=reach)
+    sliced = cut_into_slices(rows, entity, order, reach, row_count)
     window = Window.partitionBy(*entity, SLICE).orderBy(*order)
     return (
         sliced.withColumns(dict(columns(window))).where(~F.col(IS_CONTEXT)).drop(SLICE, IS_CONTEXT)
@@ -56,12 +57,15 @@ def temporal_columns(window: WindowSpec, entity: Sequence[str], value: str) -> d
 
 
 def with_temporal_features(
-    rows: DataFrame, entity: Sequence[str], order: Sequence[Column | str], value: str
+    rows: DataFrame,
+    entity: Sequence[str],
+    order: Sequence[Column | str],
+    value: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the moving average and both lags to series of any length."""
-    return with_trailing_window(
-        rows, entity, order, lambda window: temporal_columns(window, entity, value)
-    )
+    columns = partial(temporal_columns, entity=entity, value=value)
+    return with_trailing_window(rows, entity, order, columns, row_count=row_count)
 
 
 def with_periodic_features(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from varvelake.functions.names import all_named, named
 from varvelake.operators.skew import hot_keys, key_hash
 from varvelake.settings import max_broadcast_bytes
 from varvelake.sources.scratch import small_frame
@@ -18,28 +19,33 @@ _FIELD_BYTES = 8
 def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on columns of the same name, with null matching null, and keep the left copies."""
     aliases = {name: f"_right_{name}" for name in on}
-    condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    condition = [named(name).eqNullSafe(named(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _variable_bytes(field: StructField) -> Column:
+def _variable_bytes(field: StructField) -> Column | None:
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
+        return F.coalesce(F.octet_length(named(field.name)), F.lit(0))
     if isinstance(field.dataType, AtomicType):
-        return F.lit(0)
-    return F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
+        return None
+    return F.coalesce(F.octet_length(F.to_json(named(field.name))), F.lit(0))
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """The size of a table's rows in memory. File sizes say little: Parquet compresses well."""
-    fixed_bytes = F.lit(_FIELD_BYTES * (len(table.columns) + 1))
-    row_bytes = sum(map(_variable_bytes, table.schema.fields), fixed_bytes)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def measure_bytes(table: DataFrame, row_count: int | None = None) -> int:
+    """The size of a table's rows in memory. File sizes say little: Parquet compresses well.
+
+    A known ``row_count`` spares a table of fixed-width columns the scan.
+    """
+    fixed_bytes = _FIELD_BYTES * (len(table.columns) + 1)
+    variable = [size for size in map(_variable_bytes, table.schema.fields) if size is not None]
+    if row_count is not None and not variable:
+        return row_count * fixed_bytes
+    return table.agg(F.sum(sum(variable, F.lit(fixed_bytes)))).first()[0] or 0
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
     """Measure ``table``, and tell whether every executor may get a copy of it."""
-    return measure_bytes(table) <= max_broadcast_bytes(table.sparkSession)
+    return measure_bytes(table, row_count) <= max_broadcast_bytes(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -74,17 +80,18 @@ def lookup(
     key: str | Sequence[str],
     how: str = "left",
     sample_from: DataFrame | None = None,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per ``key``; null matches null.
 
     The table is measured, and broadcast if it fits. Otherwise both sides are shuffled, with the
     hot keys salted. Those are found in a sample of ``rows`` or, if computing the rows is costly,
-    of ``sample_from``.
+    of ``sample_from``. Give ``table_rows`` if the table has been counted already.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if rows.select(key).dtypes != table.select(key).dtypes:
+    if rows.select(all_named(key)).dtypes != table.select(all_named(key)).dtypes:
         raise TypeError(f"both sides of a lookup need the same types for {', '.join(key)}")
-    if fits_broadcast(table):
+    if fits_broadcast(table, table_rows):
         return join_with_nulls(rows, F.broadcast(table), key, how)
     hot = hot_keys(rows if sample_from is None else sample_from, key)
     if hot:

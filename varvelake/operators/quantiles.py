@@ -12,17 +12,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import number_array
 from varvelake.operators.ranking import with_running_totals
+from varvelake.settings import slice_rows
 
 Bracket = tuple[float, float]
 _EVERYTHING = [(-math.inf, math.inf)]
 
 _SAMPLE_VALUES = 250_000
 _SKETCH_ACCURACY = 2_000
+# Brackets hold a few hundredths of a column, so those of this many slices of rows make one slice.
+_SLICES_PER_BRACKETED_SLICE = 20
 
 
 def _edges(probabilities: Sequence[float], sample_size: float) -> list[float]:
@@ -62,25 +65,31 @@ def _collapsed(value: Column, brackets: Sequence[Bracket]) -> Column:
 
 
 def _values_at(
-    numbers: DataFrame, positions: Mapping[str, set[int]], brackets: Mapping[str, list[Bracket]]
+    numbers: DataFrame,
+    positions: Mapping[str, set[int]],
+    brackets: Mapping[str, list[Bracket]],
+    is_short: bool,
 ) -> dict[tuple[str, int], float]:
-    """The values at zero-based positions of each sorted column."""
+    """The values at zero-based positions of each sorted column. One task sums a short one."""
     names = list(positions)
     collapsed = F.array(*[_collapsed(F.col(name), brackets[name]) for name in names])
     values = numbers.select(F.posexplode(collapsed).alias("column", "value")).dropna()
     ties = values.groupBy("column", "value").agg(F.count("*").alias("ties"))
-    own_ties = {f"end{n}": F.expr(f"if(column = {n}, ties, 0)") for n in range(len(names))}
+    if is_short:
+        ascending = Window.partitionBy("column").orderBy("value")
+        ends = ties.withColumn("end", F.sum("ties").over(ascending))
+    else:
+        own_ties = {f"end{n}": F.expr(f"if(column = {n}, ties, 0)") for n in range(len(names))}
+        totals = with_running_totals(ties, ["column", "value"], own_ties)
+        ends = totals.withColumn("end", F.get(F.array(*own_ties), "column"))
     wanted = F.array(*[number_array(sorted(positions[name]), "bigint") for name in names])
-    hits = (
-        with_running_totals(ties, ["column", "value"], own_ties)
-        .withColumn("end", F.get(F.array(*own_ties), "column"))
-        .withColumn("position", F.explode(F.get(wanted, "column")))
-        .where("end - ties <= position AND position < end")
+    hits = ends.withColumn("position", F.explode(F.get(wanted, "column"))).where(
+        "end - ties <= position AND position < end"
     )
     found = {(names[hit.column], hit.position): hit.value for hit in hits.collect()}
     for (name, _), value in found.items():
         if not any(low <= value <= high for low, high in brackets[name]):
-            return _values_at(numbers, positions, dict.fromkeys(names, _EVERYTHING))
+            return _values_at(numbers, positions, dict.fromkeys(names, _EVERYTHING), is_short=False)
     return found
 
 
@@ -102,7 +111,9 @@ def exact_quantiles(
         name: {side(place) for place in places[name] for side in (math.floor, math.ceil)}
         for name in counts
     }
-    values = _values_at(numbers, neighbours, _brackets(numbers, counts, probabilities))
+    longest_short = _SLICES_PER_BRACKETED_SLICE * slice_rows(numbers.sparkSession, 0)
+    brackets = _brackets(numbers, counts, probabilities)
+    values = _values_at(numbers, neighbours, brackets, max(counts.values()) <= longest_short)
 
     def interpolated(name: str, place: float) -> float:
         low, high = values[name, math.floor(place)], values[name, math.ceil(place)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +20,14 @@ from varvelake.sources.scratch import materialize
 _RANGE = "_range"
 
 
-def with_running_totals(
+def _running_totals(
     rows: DataFrame, order: Sequence[Column | str], counts: Mapping[str, Column]
-) -> DataFrame:
-    """Add, for each named count, its total over this row and all rows before it in ``order``.
+) -> tuple[DataFrame, dict[str, int]]:
+    """The rows with their running totals, and the grand total of each count.
 
-    The order must tell the rows apart. They are split into ranges of it, and each range is
-    summed by itself and shifted by the totals of the ranges before. Spark draws new range bounds
-    for every action, so the split is stored first.
+    The rows are split into ranges of the order, and each range is summed by itself and shifted by
+    the totals of the ranges before. Spark draws new range bounds for every action, so the split
+    is stored first.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
     sums = [F.sum(count).alias(name) for name, count in counts.items()]
@@ -37,25 +38,51 @@ def with_running_totals(
         return F.get(number_array(list(accumulate(each, initial=0)), "bigint"), _RANGE)
 
     so_far = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumns(
-        {name: carried(name) + F.sum(count).over(so_far) for name, count in counts.items()}
-    ).drop(_RANGE)
+    running = {name: carried(name) + F.sum(count).over(so_far) for name, count in counts.items()}
+    grand_totals = {name: sum(row[name] or 0 for row in totals.values()) for name in counts}
+    return ranged.withColumns(running).drop(_RANGE), grand_totals
 
 
-def with_global_rank(
-    rows: DataFrame, value: str, name: str, population: DataFrame | None = None
+def with_running_totals(
+    rows: DataFrame, order: Sequence[Column | str], counts: Mapping[str, Column]
 ) -> DataFrame:
+    """Add, for each named count, its total over this row and all rows before it in ``order``.
+
+    The order must tell the rows apart.
+    """
+    return _running_totals(rows, order, counts)[0]
+
+
+class Ranking(NamedTuple):
+    """The rank of each distinct value in a column of a stored table, the ``population``."""
+
+    population: DataFrame
+    value: str
+    ranks: DataFrame
+    value_count: int
+    row_count: int
+
+    @classmethod
+    def of(cls, population: DataFrame, value: str) -> Ranking:
+        ties = population.groupBy(value).agg(F.count("*").alias("_ties"))
+        counts = {"_rows": F.col("_ties"), "_values": F.lit(1)}
+        through, totals = _running_totals(ties, [F.desc_nulls_last(value)], counts)
+        ranks = through.select(value, (F.col("_rows") - F.col("_ties") + 1).alias("_rank"))
+        return cls(population, value, ranks, totals["_values"], totals["_rows"])
+
+    def add_to(self, rows: DataFrame, name: str) -> DataFrame:
+        """Look up the rank of rows that are derived from the population."""
+        ranks = self.ranks.withColumnRenamed("_rank", name)
+        return lookup(rows, ranks, self.value, "left", self.population, self.value_count)
+
+
+def with_global_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows ahead, in the order NaN, numbers descending, null.
 
     Ranks are worked out for the distinct values and then looked up, so ties of any size cost
     nothing, and the rows are not shuffled at all if the distinct values fit a broadcast.
-    ``population`` is the stored table to rank within, if ``rows`` are derived from it.
     """
-    ranked = rows if population is None else population
-    ties = ranked.groupBy(value).agg(F.count("*").alias("_ties"))
-    totals = with_running_totals(ties, [F.desc_nulls_last(value)], {"_through": F.col("_ties")})
-    ranks = totals.select(value, (F.col("_through") - F.col("_ties") + 1).alias(name))
-    return lookup(rows, ranks, value, sample_from=ranked)
+    return Ranking.of(rows, value).add_to(rows, name)
 
 
 def with_approximate_rank(

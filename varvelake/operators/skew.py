@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varvelake.functions.dates import LOSSLESS_JSON_TIMES
+from varvelake.functions.names import all_named
 from varvelake.operators.search import with_count_at_most
 from varvelake.settings import shuffle_width, slice_rows
 
@@ -24,9 +25,11 @@ IS_CONTEXT = "_is_context"
 _SAMPLES_PER_SLICE = 32
 
 
-def _sample(rows: DataFrame, per_slice: int) -> tuple[DataFrame, int] | None:
+def _sample(
+    rows: DataFrame, per_slice: int, row_count: int | None = None
+) -> tuple[DataFrame, int] | None:
     """A sample and how many of its rows stand for one slice; None if all rows fit one slice."""
-    total = rows.count()
+    total = rows.count() if row_count is None else row_count
     size = slice_rows(rows.sparkSession, total)
     if total <= size:
         return None
@@ -45,12 +48,12 @@ def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
 
 def key_hash(key: Sequence[str]) -> Column:
     """Stands in for a key of any type, null included, wherever a collision does no harm."""
-    return F.xxhash64(*key)
+    return F.xxhash64(*all_named(key))
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The ``key_hash`` of each key that fills more than one slice, with how many it fills."""
-    sampled = _sample(rows.select(*key), _SAMPLES_PER_SLICE)
+    sampled = _sample(rows.select(all_named(key)), _SAMPLES_PER_SLICE)
     if sampled is None:
         return {}
     sample, per_slice = sampled
@@ -64,9 +67,11 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     return key_hash([key]).isin(list(hot)) if hot else None
 
 
-def _marks(rows: DataFrame, key: Sequence[str], position: Column, overlap: int) -> list[str]:
+def _marks(
+    rows: DataFrame, key: Sequence[str], position: Column, overlap: int, row_count: int | None
+) -> list[str]:
     """The positions at which slices and their context start, sorted and each as JSON."""
-    sampled = _sample(rows, _SAMPLES_PER_SLICE * (overlap + 1))
+    sampled = _sample(rows, _SAMPLES_PER_SLICE * (overlap + 1), row_count)
     if sampled is None:
         return []
     sample, per_slice = sampled
@@ -85,12 +90,16 @@ def _marks(rows: DataFrame, key: Sequence[str], position: Column, overlap: int)
 
 
 def cut_into_slices(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], overlap: int
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    overlap: int,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number the rows so that a window over (key, ``SLICE``) never gets too many of them.
 
     ``order`` is ascending with nulls first and must tell the rows of a key apart. Slice numbers
-    rise with key and order; a small key stays whole.
+    rise with key and order; a small key stays whole. A known ``row_count`` spares a pass.
 
     Each slice also gets copies of at least ``overlap`` rows of its key from just before it,
     flagged ``IS_CONTEXT``. They need no pass of their own: a slice starts at a sampled row, its
@@ -98,7 +107,7 @@ def cut_into_slices(
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
     position = F.struct(*[part.alias(f"part{number}") for number, part in enumerate(parts)])
-    marks = _marks(rows, key, position, overlap)
+    marks = _marks(rows, key, position, overlap, row_count)
     placed = rows.withColumn("_position", position)
     # Marks alternate between context start and slice start, so a row that has passed an odd
     # number of them belongs to one slice and is context for the next.

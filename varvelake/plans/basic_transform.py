@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +20,9 @@ from varvelake.sources.feeds import FEED_SCHEMAS, LOAD_ORDER
 from varvelake.sources.folders import TOP_LEVEL_JSON, read_folder
 from varvelake.sources.json_files import parse_json
 from varvelake.sources.parsed import FILE_ORDER, with_types
-from varvelake.sources.scratch import cached
 from varvelake.sources.snapshots import read_snapshots
 from varvelake.sources.tables import write_table
 
-logger = logging.getLogger(__name__)
-
 
 def publish_records(
     cleaned: DataFrame, trusted_path: str, report_dir: str, contract: Contract = RECORD_CONTRACT
@@ -36,10 +32,14 @@ def publish_records(
     If the contract is broken, every failure case is stored under ``report_dir`` and
     ``ContractViolation`` is raised before the table is touched.
     """
-    with cached(cleaned):
-        logger.info("%d records are left after cleaning", cleaned.count())
-        valid = contract.enforce_all(cleaned, ["id"], f"{report_dir}/{FAILURE_CASES}")
-        return write_table(valid, trusted_path)
+    converted = contract.coerce(cleaned)
+
+    def validate(written: DataFrame) -> None:
+        # The new files are cheaper to check, but no longer show what a conversion was given.
+        checked = written if converted.dtypes == cleaned.dtypes else cleaned
+        contract.enforce_all(checked, ["id"], f"{report_dir}/{FAILURE_CASES}")
+
+    return write_table(converted, trusted_path, approve=validate)
 
 
 def _latest(records: DataFrame, arrival: Sequence[str], filter_first: bool) -> DataFrame:
@@ -61,9 +61,9 @@ def transform_files(
     is dropped, unless ``filter_first`` lets its latest valid record stand in.
     """
     files = read_folder(spark, raw_folder, pattern)
-    with cached(with_types(parse_json(files, RECORD_FIELDS), RECORD_FIELDS)) as parsed:
-        records = set_rejects_aside(parsed, f"{report_dir}/{REJECTS}")
-        return publish_records(_latest(records, FILE_ORDER, filter_first), trusted_path, report_dir)
+    parsed = with_types(parse_json(files, RECORD_FIELDS), RECORD_FIELDS)
+    records = set_rejects_aside(parsed, f"{report_dir}/{REJECTS}")
+    return publish_records(_latest(records, FILE_ORDER, filter_first), trusted_path, report_dir)
 
 
 def transform_snapshots(

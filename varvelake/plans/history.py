@@ -25,7 +25,7 @@ def publish_history(
     records: DataFrame, lake: Lake, layout: SeriesLayout = HISTORY_LAYOUT
 ) -> DataFrame:
     """Deduplicate by record key rather than by entity, validate, and replace the trusted table."""
-    history = record_history(records, layout.record_key)
+    history = record_history(records, layout.record_key, [*layout.keys, *layout.attributes])
     return publish_records(history, lake.trusted, lake.reports, DATED_RECORD_CONTRACT)
 
 

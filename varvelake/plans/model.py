@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.errors import MissingInput
@@ -15,9 +15,9 @@ from varvelake.functions.dates import day_of
 from varvelake.operators import features
 from varvelake.operators.dictionary import column_types, data_dictionary
 from varvelake.operators.dimensions import time_dimension
-from varvelake.operators.ranking import with_global_rank
+from varvelake.operators.ranking import Ranking
 from varvelake.plans.reports import DATA_DICTIONARY
-from varvelake.sources.tables import name_table, read_table, write_table
+from varvelake.sources.tables import gathered, name_table, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,13 +31,15 @@ class SeriesLayout:
     """Which columns of a trusted table play which role.
 
     ``record_key`` identifies a row; ``entity`` names the thing whose rows form a series. If the
-    two are the same, no row has a predecessor and the feature table is empty.
+    two are the same, no row has a predecessor and the feature table is empty. ``attributes``
+    are further columns that the facts keep, for a dashboard to filter on.
     """
 
     record_key: Sequence[str] = ("record_id",)
     entity: Sequence[str] = ("id",)
     value: str = "valor"
     date: str = "data"
+    attributes: Sequence[str] = ()
 
     @property
     def keys(self) -> list[str]:
@@ -61,13 +63,17 @@ class Mart(NamedTuple):
 
 def fact_rows(trusted: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One fact per trusted row. Its day, null if unreadable, refers to the time dimension."""
-    return trusted.select(*layout.keys, layout.value, layout.day(trusted).alias(layout.date))
+    attributes = [name for name in layout.attributes if name not in layout.keys]
+    day = layout.day(trusted).alias(layout.date)
+    return trusted.select(*layout.keys, layout.value, day, *attributes)
 
 
 def write_fact(
     trusted: DataFrame, mart_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    return write_table(fact_rows(trusted, layout), f"{mart_dir}/{FACT}")
+    """Replace the fact table. Its files are clustered by year, so a date filter skips most."""
+    facts = fact_rows(trusted, layout).withColumn("_year", F.year(layout.date))
+    return write_table(gathered(facts, ["_year"]).drop("_year"), f"{mart_dir}/{FACT}")
 
 
 def write_time_dimension(fact: DataFrame, mart_dir: str, day: str = "data") -> DataFrame:
@@ -107,14 +113,15 @@ def feature_rows(trusted: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> D
     entity, value, date = layout.entity, layout.value, layout.date
     dated = trusted.select(*layout.keys, value, date, layout.day(trusted).alias("_day"))
     tie_break = [name for name in layout.keys if name not in entity]
+    ranking = Ranking.of(trusted, value)
     if not tie_break and dict(trusted.dtypes)[date] == "date":
         series = features.with_periodic_features(dated, entity, date, value)
     else:
         # Readable dates sort like their days, whether they are text or times.
         order = [F.col("_day").isNull(), date, *tie_break]
-        series = features.with_temporal_features(dated, entity, order, value)
+        series = features.with_temporal_features(dated, entity, order, value, ranking.row_count)
     usable = features.with_known_predecessor(series)
-    return with_global_rank(usable, value, VALUE_RANK, population=trusted).select(
+    return ranking.add_to(usable, VALUE_RANK).select(
         *layout.keys,
         F.col("_day").alias(date),
         value,
@@ -129,8 +136,10 @@ def build_feature_store(
     trusted: DataFrame, feature_path: str, layout: SeriesLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Replace the feature table with the ``feature_rows`` of a stored trusted table."""
-    stored = write_table(feature_rows(trusted, layout), feature_path)
-    logger.info("wrote %d feature rows to %s", stored.count(), feature_path)
+    tally = Observation()
+    counted = feature_rows(trusted, layout).observe(tally, F.count("*").alias("rows"))
+    stored = write_table(counted, feature_path)
+    logger.info("wrote %d feature rows to %s", tally.get["rows"], feature_path)
     return stored
 
 

@@ -39,7 +39,7 @@ ORDER_CONTRACT = Contract(
     ],
     [NOT_EMPTY],
 )
-HAND_TYPED_ORDER_CONTRACT = replace(ORDER_CONTRACT, round_fractions=True)
+HAND_TYPED_ORDER_CONTRACT = replace(ORDER_CONTRACT, round_fractions=True, nan_text_is_missing=True)
 ORDER_FIELDS = ORDER_CONTRACT.column_types
 ORDER_CONTENT = [name for name in ORDER_FIELDS if name != "id_pedido"]
 

@@ -14,6 +14,9 @@ from varvelake.operators.contract import Contract, Field, greater_than, greater_
 from varvelake.operators.dedup import KeepRule, keep_latest, survivors
 from varvelake.sources.feeds import LOAD_ORDER
 
+# What the names of the records' snapshots start with.
+RECORD_SNAPSHOTS = "dataset"
+
 _ID = Field("id", "bigint", [greater_than(0)])
 _AMOUNT = Field("valor", "double", [greater_than_or_equal_to(0)])
 
@@ -49,15 +52,23 @@ def latest_valid_record_steps(arrival: Sequence[str] = LOAD_ORDER) -> list[Step]
     ]
 
 
-def dated_records(records: DataFrame) -> DataFrame:
-    """The records with a usable id, and with ``data`` as a day; null where it is unreadable."""
-    return records.where("id > 0").select(
-        "id", day_of(F.col("data")).alias("data"), "valor", *LOAD_ORDER
-    )
+def dated_records(records: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """The records with a usable id, and with ``data`` as a day; null where it is unreadable.
+
+    They keep the contract's columns, the ``further`` ones and their order of arrival.
+    """
+    columns = dict.fromkeys([*RECORD_FIELDS, *further, *LOAD_ORDER])
+    return records.where("id > 0").select(*columns).withColumn("data", day_of(F.col("data")))
+
+
+def last_valid_deliveries(dated: DataFrame, record_key: Sequence[str]) -> DataFrame:
+    """Of ``dated_records`` with a day, the last per ``record_key``, if its amount is valid."""
+    latest = survivors(dated.dropna(subset="data"), keep_latest(record_key, LOAD_ORDER))
+    return latest.where(is_valid_amount(F.col("valor"))).drop("loaded_at")
 
 
-def record_history(records: DataFrame, record_key: Sequence[str] = ("id", "data")) -> DataFrame:
-    """The last delivery of each ``record_key``, if its amount is valid: ids keep all their days."""
-    deliveries = dated_records(records).dropna(subset="data")
-    latest = survivors(deliveries, keep_latest(record_key, LOAD_ORDER))
-    return latest.where(is_valid_amount(F.col("valor"))).select(*RECORD_FIELDS)
+def record_history(
+    records: DataFrame, record_key: Sequence[str] = ("id", "data"), further: Sequence[str] = ()
+) -> DataFrame:
+    """The history, in which ids keep all their days; ``row_id`` tells each row's delivery."""
+    return last_valid_deliveries(dated_records(records, [*record_key, *further]), record_key)
