@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_files, tuples
+from tests.support import assert_rows, data_files, frame, tuples
 from varvelake.errors import RunStopped
 from varvelake.operators.dedup import keep_latest
 from varvelake.operators.survivor_log import SIGN, SurvivorLog
@@ -41,14 +41,14 @@ each_table = pytest.mark.parametrize(
 def load(spark, month, *records):
     loaded_at = datetime(2025, month, 1)
     rows = [(100 * month + n, loaded_at, *record, None, None) for n, record in enumerate(records)]
-    return spark.createDataFrame(rows, FEED_SCHEMAS["raw_records"])
+    return frame(spark, rows, FEED_SCHEMAS["raw_records"])
 
 
 def order_load(spark, day, *keys):
     """Valid orders of one month, whose amount tells the day they were loaded on."""
     loaded_at, content = datetime(2025, 1, day), (2024, 10, "x", None, float(day), None, None)
     rows = [(100 * day + n, loaded_at, key, *content) for n, key in enumerate(keys)]
-    return spark.createDataFrame(rows, FEED_SCHEMAS["raw_orders"])
+    return frame(spark, rows, FEED_SCHEMAS["raw_orders"])
 
 
 def rebuilt(spark, kind, rows):
@@ -66,7 +66,7 @@ def test_the_log_holds_the_survivors_of_everything_merged(spark, lake, keep):
         batch = rng.sample(universe, 15)
         seen.update(batch)
         log = SurvivorLog(spark, lake.state, keep_latest(["key"], ["n"], keep), base_every=2)
-        log.record(spark.createDataFrame(batch, "key string, n int"))
+        log.record(frame(spark, batch, "key string, n int"))
         expected = [(key, n) for key, n in seen if sum(k == key and m > n for k, m in seen) < keep]
         assert_rows(log.current(), expected)
         assert log.entries().agg(F.sum(SIGN)).first()[0] == len(expected)

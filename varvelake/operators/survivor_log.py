@@ -9,26 +9,36 @@ changed: a row with sign +1 for each new survivor and with sign -1 for each disp
     marks/000007.recorded       empty markers: a folder counts only once it is marked
     marks/000007.published      everything up to merge 7 has reached the published tables
 
+So that a merge costs what its batch does, a log has one of two layouts. Where a row's key fixes
+its partition, every folder is split by partition and a merge opens only those of its batch.
+Otherwise the first folder to read, which holds nearly everything, is bucketed by key: a batch of
+any size is brought to the stored rows, and only its rivals among them are shuffled.
+
 Nothing is ever modified or removed. One job at a time may write to a log.
 """
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varvelake.operators.dedup import KeepRule, survivors
 from varvelake.operators.joins import broadcast_if_small, fits_broadcast, join_with_nulls
 from varvelake.operators.skew import key_hash
+from varvelake.sources.buckets import read_bucketed, write_bucketed
 from varvelake.sources.scratch import cached
 from varvelake.sources.storage import Folder
-from varvelake.sources.tables import write_table
+from varvelake.sources.tables import Partition, in_partitions, write_table
 
 SIGN = "sign"
 
+_KEY_HASH, _SLOT, _SCHEMA_FILE = "key_hash", "slot", "schema.json"
+
 
 def _mark_name(event: str, number: int) -> str:
     return f"marks/{number:06d}.{event}"
@@ -37,7 +47,8 @@ def _mark_name(event: str, number: int) -> str:
 class SurvivorLog:
     """The survivors, under ``rule``, of all rows merged so far, in whatever order they came.
 
-    A base is sorted by ``sort_by``, so that filters on those columns skip most of it.
+    ``partition_by`` are the integer columns that the published table is partitioned by.
+    ``key_fixes_partition`` says that all rows of a key agree in them.
     """
 
     def __init__(
@@ -45,13 +56,13 @@ class SurvivorLog:
         spark: SparkSession,
         path: str,
         rule: KeepRule,
-        sort_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        key_fixes_partition: bool = False,
         base_every: int = 16,
     ):
         self.spark, self.rule, self.base_every = spark, rule, base_every
-        self._base_order = [*sort_by, *rule.key]
+        self._partition_by, self._is_split = list(partition_by), key_fixes_partition
         self._folder = Folder(spark, path)
-        self._schema = None
         self._last = defaultdict(int)
         self.catch_up()
 
@@ -72,27 +83,42 @@ class SurvivorLog:
     def unpublished_merges(self) -> int:
         return self.merges - self._last["published"]
 
-    def _path(self, kind: str, number: int) -> str:
-        return f"{self._folder.path}/{kind}-{number:06d}"
-
     def _mark(self, event: str, number: int) -> None:
         self._folder.mark(_mark_name(event, number))
         self._last[event] = number
 
     def _changes_after(self, number: int) -> list[str]:
-        return [self._path("changes", later) for later in range(number + 1, self.merges + 1)]
+        return [f"changes-{later:06d}" for later in range(number + 1, self.merges + 1)]
 
-    def _live_paths(self) -> list[str]:
+    def _live_folders(self) -> list[str]:
         base = self._last["based"]
-        return ([self._path("base", base)] if base else []) + self._changes_after(base)
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths)
-
-    def entries(self) -> DataFrame:
-        """Signed rows. Summing ``SIGN`` counts the current survivors without any join."""
-        return self._read(self._live_paths())
+        return ([f"base-{base:06d}"] if base else []) + self._changes_after(base)
+
+    def _schema(self) -> StructType:
+        """As recorded; a log from before schemas were recorded has it in its files."""
+        recorded = self._folder.read_text(_SCHEMA_FILE)
+        if recorded:
+            return StructType.fromJson(json.loads(recorded))
+        return self.spark.read.parquet(f"{self._folder.path}/{self._live_folders()[0]}").schema
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema()).option("recursiveFileLookup", True)
+        return reader.parquet(*[f"{self._folder.path}/{name}" for name in names])
+
+    def entries(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Signed rows, of all or some partitions. Summing ``SIGN`` counts the survivors."""
+        names = self._live_folders()
+        if partitions is None:
+            return self._read(names)
+        if self._is_split:
+            wanted = {f"{_SLOT}={'_'.join(map(str, values))}" for values in partitions}
+            names = [
+                f"{name}/{entry}"
+                for name in names
+                for entry in self._folder.names(name)
+                if entry in wanted or entry.endswith(".parquet")
+            ]
+        return self._read(names).where(in_partitions(self._partition_by, partitions))
 
     def changes(self, since: int) -> DataFrame:
         """The signed rows of the merges after number ``since``."""
@@ -101,22 +127,41 @@ class SurvivorLog:
     def unpublished(self) -> DataFrame:
         return self.changes(since=self._last["published"])
 
-    def current(self, where: Column | None = None) -> DataFrame:
-        """The current survivors, or those of them ``where`` a condition holds."""
-        entries = self.entries() if where is None else self.entries().where(where)
+    def _standing(self, entries: DataFrame) -> DataFrame:
         added = entries.where(F.col(SIGN) == 1).drop(SIGN)
-        if len(self._live_paths()) == 1:
+        if len(self._live_folders()) == 1:
             return added
         displaced = entries.where(F.col(SIGN) == -1).select(self.rule.identity)
         return join_with_nulls(added, broadcast_if_small(displaced), displaced.columns, "left_anti")
 
-    def _rivals(self, arrivals: DataFrame) -> DataFrame:
-        """The entries of at least the arriving keys. Few arrivals spare the rest the shuffle."""
-        hashed = key_hash(self.rule.key)
-        arriving = arrivals.select(hashed.alias("_arriving"))
-        if not fits_broadcast(arriving):
-            return self.entries()
-        return self.entries().join(F.broadcast(arriving), hashed == F.col("_arriving"), "left_semi")
+    def current(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current survivors, of all or some partitions."""
+        return self._standing(self.entries(partitions))
+
+    def current_of(self, rows: DataFrame) -> DataFrame:
+        """All current survivors of at least the keys that ``rows`` have, and of few others."""
+        return self._standing(self.rivals(rows))
+
+    def rivals(self, rows: DataFrame) -> DataFrame:
+        """All entries of at least the keys that ``rows`` have, without shuffling the bulk."""
+        arriving = rows.select(key_hash(self.rule.key).alias(_KEY_HASH))
+        reached = rows.select(self._partition_by).distinct()
+        partitions = reached.collect() if self._is_split else None
+
+        def hashed(entries: DataFrame) -> DataFrame:
+            return entries.withColumn(_KEY_HASH, key_hash(self.rule.key))
+
+        def matching(entries: DataFrame, strategy: str) -> DataFrame:
+            return entries.join(arriving.hint(strategy), _KEY_HASH, "left_semi").drop(_KEY_HASH)
+
+        if fits_broadcast(arriving):
+            return matching(hashed(self.entries(partitions)), "broadcast")
+        first, *later = self._live_folders()
+        recent = hashed(self._read(later))
+        bulk = read_bucketed(self.spark, f"{self._folder.path}/{first}", recent.schema, _KEY_HASH)
+        if bulk is None:
+            return self.entries(partitions)
+        return matching(bulk, "merge").unionByName(matching(recent, "merge"))
 
     def _contest(self, arrivals: DataFrame) -> DataFrame:
         """The changes that follow from ranking the arrivals among the entries of their keys.
@@ -128,17 +173,30 @@ class SurvivorLog:
         held = F.sum(SIGN).over(rule.window().rangeBetween(0, 0)) == 1
         wins = F.dense_rank().over(rule.window()) <= rule.count
         change = F.when((sign == 0) & wins & ~held, 1).when((sign == 1) & held & ~wins, -1)
-        contestants = self._rivals(arrivals).unionByName(arrivals.withColumn(SIGN, F.lit(0)))
+        contestants = self.rivals(arrivals).unionByName(arrivals.withColumn(SIGN, F.lit(0)))
         return contestants.withColumn(SIGN, change).dropna(subset=SIGN)
 
+    def _write(self, entries: DataFrame, name: str, is_bulk: bool) -> None:
+        path = f"{self._folder.path}/{name}"
+        if self._is_split:
+            slot = F.concat_ws("_", *self._partition_by)
+            write_table(entries.withColumn(_SLOT, slot), path, [_SLOT])
+        elif is_bulk:
+            keyed = entries.withColumn(_KEY_HASH, key_hash(self.rule.key))
+            write_bucketed(keyed, path, _KEY_HASH, [*self._partition_by, _KEY_HASH])
+        else:
+            write_table(entries, path)
+
     def _write_base(self) -> None:
-        base = self.current().withColumn(SIGN, F.lit(1)).sortWithinPartitions(self._base_order)
-        write_table(base, self._path("base", self.merges))
+        base = self.current().withColumn(SIGN, F.lit(1))
+        self._write(base, f"base-{self.merges:06d}", is_bulk=True)
         self._mark("based", self.merges)
 
     def _append(self, changes: DataFrame) -> None:
         number = self.merges + 1
-        self._schema = write_table(changes, self._path("changes", number)).schema
+        if number == 1:
+            self._folder.write_text(_SCHEMA_FILE, changes.schema.json())
+        self._write(changes, f"changes-{number:06d}", is_bulk=number == 1)
         self._mark("recorded", number)
 
     def record(self, rows: DataFrame) -> int:

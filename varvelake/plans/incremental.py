@@ -11,7 +11,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varvelake.errors import ForeignTable
@@ -19,8 +19,8 @@ from varvelake.functions.dates import day_of
 from varvelake.functions.numbers import is_valid_amount
 from varvelake.operators import features
 from varvelake.operators.cleaning import clean
-from varvelake.operators.dedup import KeepRule, keep_latest
-from varvelake.operators.joins import broadcast_if_small
+from varvelake.operators.dedup import KeepRule, keep_latest, survivors
+from varvelake.operators.joins import broadcast_if_small, join_with_nulls
 from varvelake.operators.kpis import daily_totals
 from varvelake.operators.survivor_log import SIGN, SurvivorLog
 from varvelake.plans import orders
@@ -30,6 +30,7 @@ from varvelake.plans.model import FACT, TIME_DIMENSION, write_time_dimension
 from varvelake.plans.records import RECORD_FIELDS, dated_records, latest_record
 from varvelake.sources.feeds import LOAD_ORDER
 from varvelake.sources.scratch import cached
+from varvelake.sources.storage import Folder
 from varvelake.sources.tables import Partition, PartitionedTable, in_partitions, read_table
 
 BY_MONTH = ("ano", "mes")
@@ -45,29 +46,36 @@ def _month_of(day: Column) -> dict[str, Column]:
 class IncrementalTable(ABC):
     """A partitioned Parquet table that follows the survivors of all rows merged into it."""
 
-    def __init__(self, lake: Lake, name: str, table: PartitionedTable, rule: KeepRule):
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        table: PartitionedTable,
+        rule: KeepRule,
+        logged_partitions: Sequence[str] = BY_MONTH,
+    ):
         self.name, self.table = name, table
-        self.log = SurvivorLog(table.spark, f"{lake.state}/{name}", rule, table.partition_by)
+        path, key_holds_day = f"{lake.state}/{name}", "data" in rule.key
+        self.log = SurvivorLog(table.spark, path, rule, logged_partitions, key_holds_day)
 
     @abstractmethod
     def _candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that compete for their key, with the table's partition columns."""
 
-    def _publishable(self, survivors: DataFrame) -> DataFrame:
+    def _publishable(self, entries: DataFrame) -> DataFrame:
         """The survivors that belong in the table. The others only hold their key."""
-        return survivors.where(is_valid_amount(F.col("valor")))
+        return entries.where(is_valid_amount(F.col("valor")))
 
     def _touched(self, changes: DataFrame) -> DataFrame:
         """Rows that lie in every partition that the changes affect."""
         return self._publishable(changes)
 
-    def _content(self, in_touched: Column) -> DataFrame:
+    def _content(self, touched: Sequence[Partition]) -> DataFrame:
         """The new content of the touched partitions."""
-        return self._publishable(self.log.current(in_touched))
+        return self._publishable(self.log.current(touched))
 
     def _publish(self, touched: Sequence[Partition]) -> None:
-        in_touched = in_partitions(self.table.partition_by, touched)
-        self.table.replace_partitions(self._content(in_touched), touched)
+        self.table.replace_partitions(self._content(touched), touched)
 
     def _is_one_merge_behind(self) -> bool:
         """True if the stored table can be built on: it exists, and no merge broke off in it."""
@@ -141,11 +149,11 @@ class TrustedOrders(IncrementalTable):
     def _candidates(self, rows: DataFrame) -> DataFrame:
         return clean(rows.select(*orders.ORDER_FIELDS, *LOAD_ORDER), orders.admission_steps())
 
-    def _publishable(self, survivors: DataFrame) -> DataFrame:
-        return clean(survivors, orders.validity_steps())
+    def _publishable(self, entries: DataFrame) -> DataFrame:
+        return clean(entries, orders.validity_steps())
 
-    def _content(self, in_touched: Column) -> DataFrame:
-        return super()._content(in_touched).withColumns(orders.standard_names())
+    def _content(self, touched: Sequence[Partition]) -> DataFrame:
+        return super()._content(touched).withColumns(orders.standard_names())
 
     def _publish(self, touched: Sequence[Partition]) -> None:
         changes = self._publishable(self.log.unpublished())
@@ -174,11 +182,12 @@ class HistoryMart(IncrementalTable):
 
     def _publish(self, touched: Sequence[Partition]) -> None:
         super()._publish(touched)
-        years = {(year,) for year, _ in touched}
-        days = daily_totals(self.read().where(in_partitions(["ano"], years)), "data", "valor")
-        self.totals.replace_partitions(
-            days.withColumns({"valor": F.col("total"), "ano": F.year("data")}), years
-        )
+        years, in_touched = {(year,) for year, _ in touched}, in_partitions(BY_MONTH, touched)
+        days = daily_totals(self.read().where(in_touched), "data", "valor")
+        summed = days.withColumns({"valor": F.col("total"), "ano": F.year("data")})
+        stored = self.totals.read().withColumn("mes", F.month("data"))
+        unchanged = stored.where(in_partitions(["ano"], years) & ~in_touched).drop("mes")
+        self.totals.replace_partitions(unchanged.union(summed.select(unchanged.columns)), years)
         write_time_dimension(self.totals.read(), self._mart_dir)
 
     def time_dimension(self) -> DataFrame:
@@ -188,8 +197,8 @@ class HistoryMart(IncrementalTable):
 class HistoryFeatures(IncrementalTable):
     """Moving average and lags over each id's daily history, which the log holds.
 
-    Only the ids that received rows are recomputed, and only the months from their earliest
-    changed day on are rewritten.
+    Only the ids that received rows are recomputed, and only those months are rewritten
+    that hold a changed day or one of the seven rows after it.
     """
 
     SCHEMA = (
@@ -205,19 +214,28 @@ class HistoryFeatures(IncrementalTable):
         return dated_records(rows).withColumns(_month_of(F.col("data")))
 
     def _touched(self, changes: DataFrame) -> DataFrame:
+        days = changes.dropna(subset="data").select("id", "data", *BY_MONTH)
         if self.log.merges == 1:
-            return changes.dropna(subset="data")
-        earliest = changes.groupBy("id").agg(F.min("data").alias("since"))
-        months = self.log.entries().groupBy("id", *BY_MONTH).agg(F.max("data").alias("until"))
-        return months.join(earliest, "id").where("until >= since")
+            return days
+        changed = broadcast_if_small(days.select("id").distinct())
+        history = self._publishable(self.log.current()).join(changed, "id", "left_semi")
+        rows = history.dropna(subset="data").select(*days.columns, F.lit(1).alias("is_row"))
+        so_far = Window.partitionBy("id").orderBy("data")
+        latest_change = F.max(F.when(F.col("is_row") == 0, F.col("place"))).over(so_far)
+        return (
+            rows.union(days.withColumn("is_row", F.lit(0)))
+            .withColumn("place", F.sum("is_row").over(so_far))
+            .withColumn("rows_since_change", F.col("place") - latest_change)
+            .where(F.col("rows_since_change") <= features.SPAN)
+        )
 
     def _computed(self, history: DataFrame) -> DataFrame:
         series = self._publishable(history.dropna(subset="data"))
         featured = features.with_periodic_features(series, ["id"], "data", "valor")
         return features.with_known_predecessor(featured).select(self.table.columns)
 
-    def _content(self, in_touched: Column) -> DataFrame:
-        return self._computed(self.log.current()).where(in_touched)
+    def _content(self, touched: Sequence[Partition]) -> DataFrame:
+        return self._computed(self.log.current()).where(in_partitions(BY_MONTH, touched))
 
     def _publish(self, touched: Sequence[Partition]) -> None:
         if not self._is_one_merge_behind():
@@ -233,33 +251,51 @@ class HistoryFeatures(IncrementalTable):
 class LatestFeatures(IncrementalTable):
     """One row per id with the features of its newest record, ready for scoring.
 
-    The log keeps each id's last eight records, which is all that a late one can affect.
+    The log keeps each id's last eight records, which is all that a late one can affect. Any batch
+    has ids from all over the table, so a merge only adds their new rows, as a partition of its
+    own ``version``. ``read`` gives each id's row from its newest version.
     """
 
     SCHEMA = (
         "id bigint, record_id bigint, data date, valor double, media_movel_7d double, "
-        "lag_1d double, lag_7d double, bucket int"
+        "lag_1d double, lag_7d double, version int"
     )
-    # Buckets are the unit of rewriting, not of parallelism: a large one is written by many tasks.
-    BUCKETS = 32
+    # With this many versions stored, the next merge replaces them by one.
+    MAX_VERSIONS = 16
 
     def __init__(self, spark: SparkSession, lake: Lake):
-        table = PartitionedTable(spark, lake.features, self.SCHEMA, ["bucket"])
+        table = PartitionedTable(spark, lake.features, self.SCHEMA, ["version"])
         rule = keep_latest(["id"], SERIES_ORDER, features.SPAN + 1)
-        super().__init__(lake, "series_tails", table, rule)
+        super().__init__(lake, "series_tails", table, rule, logged_partitions=())
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(self.BUCKETS)).cast("int")
+    def _versions(self) -> list[Partition]:
+        names = Folder(self.table.spark, self.table.path).names()
+        parts = [name.partition("=") for name in names]
+        return sorted((int(number),) for column, _, number in parts if column == "version")
 
     def _candidates(self, rows: DataFrame) -> DataFrame:
         dated = rows.where(day_of(F.col("data")).isNotNull()).dropna(subset="valor")
-        return dated.select("id", *SERIES_ORDER, "valor", self._bucket().alias("bucket"))
+        return dated.select("id", *SERIES_ORDER, "valor")
 
-    def _publishable(self, survivors: DataFrame) -> DataFrame:
-        return survivors
+    def _touched(self, changes: DataFrame) -> DataFrame:
+        return changes.withColumn("version", F.lit(self.log.merges))
 
-    def _content(self, in_touched: Column) -> DataFrame:
-        tails = features.gather_tails(self.log.current(in_touched), ["id"], SERIES_ORDER, "valor")
-        return features.newest_features(tails).withColumns(
-            {"data": day_of(F.col("data")), "bucket": self._bucket()}
-        )
+    def _publish(self, touched: Sequence[Partition]) -> None:
+        versions = self._versions() if self.table.exists() else []
+        if 0 < len(versions) < self.MAX_VERSIONS:
+            last_rows, replaced = self.log.current_of(self.log.unpublished()), []
+        else:
+            last_rows, replaced = self.log.current(), versions
+        tails = features.gather_tails(last_rows, ["id"], SERIES_ORDER, "valor")
+        newest = features.newest_features(tails).withColumn("data", day_of(F.col("data")))
+        self.table.replace_partitions(self._touched(newest), replaced)
+
+    def read(self) -> DataFrame:
+        rows, versions = self.table.read(), self._versions()
+        if len(versions) > 1:
+            is_oldest = F.col("version") == versions[0][0]
+            updates = survivors(rows.where(~is_oldest), keep_latest(["id"], ["version"]))
+            updated = broadcast_if_small(rows.where(~is_oldest).select("id"))
+            unchanged = join_with_nulls(rows.where(is_oldest), updated, ["id"], "left_anti")
+            rows = unchanged.unionByName(updates)
+        return rows.drop("version")

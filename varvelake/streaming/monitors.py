@@ -18,16 +18,13 @@ from varvelake.operators.survivor_log import SIGN, SurvivorLog
 from varvelake.plans.lake import Lake
 from varvelake.plans.model import fact_rows
 from varvelake.plans.orders import FIRST_DELIVERY, content_steps, in_business_years
-from varvelake.sources.scratch import cached
+from varvelake.sources.scratch import cached, work_scope
 from varvelake.sources.tables import PartitionedTable
 from varvelake.streaming.runner import StreamJob
 
 
 class _AggregateStream(StreamJob):
-    """A streaming aggregation with one row per load or day, stored whole after each micro-batch.
-
-    The table is partitioned by year so that new files are swapped in only once they are written.
-    """
+    """A streaming aggregation with one row per load or day, stored whole after each batch."""
 
     def __init__(self, spark: SparkSession, lake: Lake, name: str, schema: str):
         super().__init__(lake, name)
@@ -83,14 +80,15 @@ class DailySeries(_AggregateStream):
 class QualityMonitor(StreamJob):
     """Tracks the share of each order load that cleaning discards, and flags loads over the limit.
 
-    Arrivals are counted once per micro-batch. What is kept comes from a survivor log, because an
-    earlier delivery that arrives late turns a row that was kept into a duplicate.
+    What is kept comes from a survivor log, because an earlier delivery that arrives late turns a
+    row that was kept into a duplicate. A micro-batch adds its arrivals and its signed changes to
+    the stored figures. These name the last batch and merge they include, so none counts twice.
     """
 
-    _ARRIVALS_SCHEMA = "loaded_at timestamp_ntz, arrived bigint, batch bigint"
     _FIGURES_SCHEMA = (
         "loaded_at timestamp_ntz, total_inicial bigint, total_descartado bigint, "
-        "pct_descartado double, pct_acumulado double, alert boolean, ano int"
+        "pct_descartado double, pct_acumulado double, alert boolean, "
+        "last_batch bigint, last_merge int"
     )
 
     def __init__(self, spark: SparkSession, lake: Lake, limit_pct: float = DEFAULT_LIMIT_PCT):
@@ -98,36 +96,37 @@ class QualityMonitor(StreamJob):
         state, report = f"{lake.state}/quality_monitor", f"{lake.reports}/quality_monitor"
         self._limit_pct = limit_pct
         self._log = SurvivorLog(spark, f"{state}/first_orders", FIRST_DELIVERY)
-        self._arrivals = PartitionedTable(
-            spark, f"{state}/arrivals", self._ARRIVALS_SCHEMA, ["batch"]
-        )
-        self._figures = PartitionedTable(spark, report, self._FIGURES_SCHEMA, ["ano"])
+        self._figures = PartitionedTable(spark, report, self._FIGURES_SCHEMA, ())
 
-    def _counts_per_load(self) -> DataFrame:
-        kept = clean(self._log.entries(), content_steps()).select("loaded_at", SIGN)
+    def _counts_per_load(self, stored: DataFrame, batch: DataFrame, last_merge: int) -> DataFrame:
+        """Every arrival counts as discarded, until the log says that it is kept."""
+        counts = ["total_inicial", "total_descartado"]
+        kept = clean(self._log.changes(since=last_merge), content_steps())
         return (
-            self._arrivals.read()
-            .unionByName(kept, allowMissingColumns=True)
+            stored.select("loaded_at", *counts)
+            .union(batch.select("loaded_at", F.lit(1), F.lit(1)))
+            .union(kept.select("loaded_at", F.lit(0), -F.col(SIGN)))
             .groupBy("loaded_at")
-            .agg(
-                F.sum("arrived").alias("total_inicial"),
-                (F.sum("arrived") - F.coalesce(F.sum(SIGN), F.lit(0))).alias("total_descartado"),
-            )
+            .agg(*[F.sum(name).alias(name) for name in counts])
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("loaded_at").agg(F.count("*").alias("arrived"))
-        self._arrivals.replace_partitions(arrived.withColumn("batch", F.lit(batch_id)))
-        self._log.record(batch)
+        stored = self._figures.read()
+        last_batch, last_merge = stored.select("last_batch", "last_merge").first() or (-1, 0)
+        if batch_id <= last_batch:
+            return
+        merge = self._log.record(batch)
 
         initial, discarded = F.col("total_inicial"), F.col("total_descartado")
         figures = {
             "pct_descartado": percentage(discarded, initial),
             "pct_acumulado": percentage(F.col("discarded_so_far"), F.col("initial_so_far")),
             "alert": percentage(discarded, initial) > self._limit_pct,
-            "ano": F.year("loaded_at"),
+            "last_batch": F.lit(batch_id).cast("bigint"),
+            "last_merge": F.lit(merge),
         }
-        with cached(self._counts_per_load()) as loads:
+        counts = self._counts_per_load(stored, batch, last_merge)
+        with work_scope(stored.sparkSession), cached(counts) as loads:
             so_far = with_running_totals(
                 loads, ["loaded_at"], {"initial_so_far": initial, "discarded_so_far": discarded}
             )
@@ -138,4 +137,4 @@ class QualityMonitor(StreamJob):
         return counted.writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
-        return self._figures.read().drop("ano")
+        return self._figures.read().drop("last_batch", "last_merge")
