@@ -6,15 +6,17 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, data_files, tuples
+from tests.support import assert_rows, data_files, rows_counted, tuples
+from varvelake.cli import main
 from varvelake.errors import SurrogateKeyCollision
 from varvelake.operators.dimensions import require_unique
 from varvelake.plans import model, serving
-from varvelake.plans.history import reconcile_layers
+from varvelake.plans.history import publish_history, reconcile_layers
 from varvelake.plans.order_mart import build_order_star
 from varvelake.plans.orders import trusted_orders
-from varvelake.sources.feeds import feed_path, read_feed
+from varvelake.sources.feeds import FEED_SCHEMAS, feed_path, read_feed
 from varvelake.sources.scratch import materialize
+from varvelake.sources.tables import write_table
 
 
 @pytest.mark.parametrize("database", [None, "analytics"])
@@ -71,12 +73,62 @@ def test_the_dashboard_filters_by_year_in_date_order_and_only_reads(spark, awkwa
     assert data_files(lake.mart) == before
 
 
-def test_the_report_can_preview_an_extract(spark, sample_dir, lake):
-    fact = model.write_fact(read_feed(spark, sample_dir, "trusted_series"), lake.mart)
-    statistics = serving.write_report(spark, lake.mart, lake.reports, extract_size=100)
-    assert {row.total_rows for row in statistics.collect()} == {100}
-    expected = serving.report_extract(fact, 100).dropna().groupBy("data").sum("valor")
-    assert_rows(spark.read.parquet(f"{lake.reports}/daily_sums"), expected)
+def test_record_key_and_entity_are_parameters_from_the_raw_layer_on(spark, lake):
+    deliveries = [("api", 1, 1.0), ("lote", 1, 10.0), ("api", 2, 2.0)]
+    deliveries += [("lote", 3, 30.0), ("api", 2, 4.0)]
+    rows = [
+        (n, datetime(2025, 1, 1), 1, valor, f"2024-01-0{day}", origem, None)
+        for n, (origem, day, valor) in enumerate(deliveries)
+    ]
+    records = spark.createDataFrame(rows, FEED_SCHEMAS["raw_records"])
+
+    def lags(record_key, entity):
+        layout = model.SeriesLayout(record_key, entity)
+        featured = model.feature_rows(publish_history(records, lake, layout), layout)
+        return featured.select("origem", "valor", "lag_1d")
+
+    both = lags(("id", "data", "origem"), ("id", "origem"))
+    assert_rows(both, [("api", 4.0, 1.0), ("lote", 30.0, 10.0)])
+    assert_rows(lags(("id", "data"), ("origem",)), [("lote", 30.0, 10.0)])
+
+
+def test_dashboard_and_report_cope_with_any_selection_and_absent_columns(spark, lake):
+    first, second = date(2024, 1, 1), date(2025, 6, 1)
+    rows = [(1, 2.0, first, "api"), (2, 4.0, second, "api"), (3, 9.0, second, None)]
+    rows.append((4, 1.0, None, "api"))
+    trusted = spark.createDataFrame(rows, "id int, valor double, data date, origem string")
+    layout = model.SeriesLayout(["id"], attributes=["origem"])
+    mart = model.write_mart(trusted, lake.mart, layout)
+
+    def served(**selection):
+        headline, series = serving.serve_dashboard(spark, lake.mart, selection, layout)
+        return headline, [(row.data, row.valor) for row in series.collect()]
+
+    assert served() == ((15.0, 5.0, 3), [(first, 2.0), (second, 13.0)])
+    assert served(origem=["api"], mes=[6], canal=["web"]) == ((4.0, 4.0, 1), [(second, 4.0)])
+    assert served(ano=[]) == ((0.0, None, 0), [])
+    choices = [("ano", "2024", 1, 1), ("ano", "2025", 2, 2), ("origem", "api", 1, 3)]
+    assert_rows(serving.dashboard_choices(spark, lake.mart, layout), choices)
+
+    serving.write_report(spark, lake.mart, lake.reports, layout)
+    write_table(mart.fact.drop("valor"), f"{lake.mart}/{model.FACT}")
+    assert served(ano=[2025]) == ((0.0, 0.0, 2), [])
+    statistics = serving.write_report(spark, lake.mart, lake.reports, layout)
+    assert_rows(statistics.select("column_name", "total_rows"), [("id", 4), ("data", 4)])
+    assert spark.read.parquet(f"{lake.reports}/daily_sums").isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_choosing_a_year_skips_other_years_and_prints_every_day(spark, lake, configure, capsys):
+    configure("spark.sql.shuffle.partitions", 64)
+    trusted = spark.range(21_920).selectExpr(
+        "id", "1D AS valor", "date_add('2020-01-01', int(id % 2192)) AS data"
+    )
+    mart = model.write_mart(trusted, lake.mart, model.SeriesLayout(["id"]))
+    one_year = serving.selected_facts(mart, {"ano": [2022]})
+    assert rows_counted(spark, "inputRecords", one_year.toArrow) == 3650
+    assert main(["dashboard", lake.mart, "--years", "2022", "--filter", "trimestre", "1", "2"]) == 0
+    assert capsys.readouterr().out.count("|2022-") == 181
 
 
 def test_surrogate_keys_are_unique_referenced_and_stable(spark, awkward_dir, lake):

@@ -7,11 +7,14 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_files, write_files
 from varvelake.errors import ContractViolation, DiscardLimitExceeded, MalformedRawData
-from varvelake.operators.cleaning import Deduplicate
+from varvelake.operators.cleaning import Deduplicate, Rewrite
 from varvelake.operators.contract import Contract, Field
 from varvelake.operators.dedup import keep_first
 from varvelake.plans.audited_transform import order_dataset, run_audited_transform
@@ -32,6 +35,11 @@ def orders(*changes):
     return json.dumps(rows)
 
 
+def reported_verdict(lake) -> str:
+    (verdict,) = pq.read_table(f"{lake.reports}/quality_summary")["veredicto"].to_pylist()
+    return verdict
+
+
 @pytest.fixture
 def basic(spark, lake):
     def run(files, **options):
@@ -91,27 +99,31 @@ def test_the_audited_transform_publishes_partitions_and_a_report(spark, lake, au
         (orders({"ano": "last"}), ContractViolation, "ano_convertible"),
         (orders({"mes": 1.5}), ContractViolation, "mes_convertible"),
         (orders({"valor": -1}), ContractViolation, "valor_not_negative"),
+        (orders({}, {}, {}, {"valor": "NaN"}), ContractViolation, "valor_convertible"),
         (orders({"ano": 2019}), ContractViolation, "table_not_empty"),
         (orders({}, {"valor": None}), DiscardLimitExceeded, r"50.00% .*limit: 30%"),
     ],
 )
-def test_every_stop_comes_before_any_trusted_data(lake, audited, text, stop, reason):
+def test_every_stop_is_reported_and_writes_no_trusted_data(lake, audited, text, stop, reason):
     with pytest.raises(stop, match=reason):
         audited({"a.json": text})
     assert not Path(lake.trusted).exists()
+    assert reported_verdict(lake) == ("REPROVADO" if stop is DiscardLimitExceeded else "CONTRATO")
 
 
-def test_a_rejected_run_still_leaves_its_report(spark, lake, audited):
-    with pytest.raises(DiscardLimitExceeded):
-        audited({"a.json": orders({}, {}, {}, {"valor": None})}, limit_pct=10)
-    assert spark.read.parquet(f"{lake.reports}/quality_summary").first().veredicto == "REPROVADO"
+def test_a_run_whose_export_fails_is_not_reported_as_approved(lake, audited):
+    audited({"a.json": orders({})})
+    with pytest.raises(PySparkException):
+        audited({}, steps=[Rewrite({"regiao": F.raise_error("stop").cast("string")})])
+    assert reported_verdict(lake) == "FALHOU"
 
 
-def test_validating_after_cleaning_lets_the_steps_remove_faults(audited):
+def test_validating_after_cleaning_lets_the_steps_remove_faults(lake, audited):
     options = {"validate_after_cleaning": True, "limit_pct": 50, "partition_by": ()}
     assert audited({"a.json": orders({}, {"valor": -1})}, **options).count() == 1
     with pytest.raises(ContractViolation, match="mes_in_domain"):
         audited({"a.json": orders({}, {"mes": 13})}, **options)
+    assert reported_verdict(lake) == "CONTRATO"
 
 
 @pytest.mark.parametrize(
@@ -135,6 +147,20 @@ def test_fields_may_have_spaces_or_the_names_of_working_columns(audited, files):
     assert_rows(trusted.select(*types), [("P", 2, "x", date(2024, 1, 2))])
 
 
+def test_fields_may_have_dots_and_back_quotes(audited):
+    types = {"nr.`pedido`": "string", "vl.total": "double", "dt.ano": "int"}
+    trusted = audited(
+        {"a.csv": "nr.`pedido`,vl.total,dt.ano\nP,2.5,2024\nP,9,2024\n"},
+        pattern="*.csv",
+        projection=lambda records: records,
+        contract=Contract([Field(name, dtype) for name, dtype in types.items()]),
+        steps=[Deduplicate("repeat", keep_first(["nr.`pedido`"], FILE_ORDER))],
+        partition_by=["dt.ano"],
+        limit_pct=50,
+    )
+    assert_rows(trusted, [("a.csv", 1, "P", 2.5, 2024)])
+
+
 def test_custom_datasets_agree_with_pandas(spark, sample_dir):
     exports = raw.raw_csv_scan(spark, sample_dir).toPandas().sort_values("file_path", kind="stable")
     first = exports[exports.ano.between(2020, 2025)].dropna(subset="id_pedido")

@@ -9,11 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from varvelake.errors import DiscardLimitExceeded, RunStopped
+from varvelake.functions.names import quoted
 from varvelake.functions.numbers import parse_double
 from varvelake.operators.cleaning import Audit, Step, cached_audit
 from varvelake.operators.contract import Contract
 from varvelake.operators.quality import (
+    APPROVED,
+    CONTRACT_BROKEN,
     DEFAULT_LIMIT_PCT,
+    FAILED,
+    REJECTED,
     discard_log,
     enforce_limit,
     evaluated,
@@ -24,9 +30,9 @@ from varvelake.plans.ingest import parse_folder, set_rejects_aside
 from varvelake.plans.reports import QUALITY_DISCARDS, QUALITY_SUMMARY, REJECTS
 from varvelake.sources.folders import TOP_LEVEL_JSON
 from varvelake.sources.parsed import FILE_ORDER
-from varvelake.sources.scratch import cached
+from varvelake.sources.scratch import materialize, small_frame
 from varvelake.sources.snapshots import read_snapshots
-from varvelake.sources.tables import file_statistics, replace_partitions, write_table
+from varvelake.sources.tables import replace_partitions, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +51,7 @@ class Dataset:
         projection: Renames, derives and filters the raw fields before anything is counted.
         skip_malformed: Set unparseable files and records aside instead of stopping.
         validate_after_cleaning: Check the contract on the cleaned rather than the loaded rows.
+        replace_whole_table: Also drop the partitions for which this run has no rows.
     """
 
     pattern: str
@@ -56,6 +63,7 @@ class Dataset:
     projection: Callable[[DataFrame], DataFrame] = lambda records: records
     skip_malformed: bool = False
     validate_after_cleaning: bool = False
+    replace_whole_table: bool = False
 
 
 def order_dataset() -> Dataset:
@@ -76,14 +84,18 @@ def order_dataset() -> Dataset:
     )
 
 
+def _store_report(account: Audit, summary: DataFrame, report_dir: str) -> DataFrame:
+    write_table(discard_log(account), f"{report_dir}/{QUALITY_DISCARDS}")
+    stamped = summary.withColumn("gerado_em", F.current_timestamp())
+    return write_table(stamped, f"{report_dir}/{QUALITY_SUMMARY}")
+
+
 def write_quality_report(
     audit: Audit, report_dir: str, limit_pct: float = DEFAULT_LIMIT_PCT
 ) -> DataFrame:
     """Store the summary and the discards by reason, whatever the verdict; return the summary."""
-    audit = evaluated(audit)
-    write_table(discard_log(audit), f"{report_dir}/{QUALITY_DISCARDS}")
-    summary = quality_summary(audit, limit_pct).withColumn("gerado_em", F.current_timestamp())
-    return write_table(summary, f"{report_dir}/{QUALITY_SUMMARY}")
+    account = evaluated(audit)
+    return _store_report(account, quality_summary(account, limit_pct), report_dir)
 
 
 def export_if_approved(
@@ -94,35 +106,60 @@ def export_if_approved(
     return replace_partitions(rows, trusted_path, partition_by)
 
 
+def _nothing_counted(spark: SparkSession) -> Audit:
+    return Audit(spark.range(0), small_frame(spark, [{}], "remaining array<bigint>"), ())
+
+
 def publish_audited(
-    records: DataFrame, dataset: Dataset, trusted_path: str, report_dir: str
+    spark: SparkSession,
+    load_records: Callable[[], DataFrame],
+    dataset: Dataset,
+    trusted_path: str,
+    report_dir: str,
 ) -> DataFrame:
-    """Validate, clean and publish raw records that have a ``FILE_ORDER``; return the table.
+    """Load, validate, clean and publish raw records; return the trusted table.
 
-    Every stop raises a ``RunStopped`` before any trusted data is written. Published rows keep the
-    file and position they came from. The records are read several times.
+    Every stop raises a ``RunStopped`` before any trusted data is written. However the run ends,
+    its quality report says so: it is approved only once the table has been published.
     """
     contract, late_check = dataset.contract, dataset.validate_after_cleaning
-    loaded = dataset.projection(records)
-    typed = contract.coerce(loaded) if late_check else contract.enforce(loaded)
-    with cached_audit(typed, dataset.steps) as audit:
-        summary = write_quality_report(audit, report_dir, dataset.limit_pct).first()
-        logger.info("cleaning kept %d of %d rows", summary.total_final, summary.total_inicial)
-        cleaned = contract.enforce(audit.rows) if late_check else audit.rows
-        trusted = export_if_approved(cleaned, summary, trusted_path, dataset.partition_by)
-    rows, files, size = file_statistics(trusted).first()
-    logger.info("%s holds %d rows in %d files (%.2f MB)", trusted_path, rows, files, size / 2**20)
-    return trusted
+    export = write_table if dataset.replace_whole_table else replace_partitions
+    account, outcome = None, FAILED
+    try:
+        loaded = dataset.projection(load_records())
+        typed = contract.coerce(loaded) if late_check else contract.enforce(loaded)
+        with cached_audit(typed, dataset.steps) as audit:
+            account = evaluated(audit)
+            cleaned = contract.enforce(audit.rows) if late_check else audit.rows
+            totals = quality_summary(account, dataset.limit_pct).first()
+            enforce_limit(totals)
+            trusted = export(cleaned, trusted_path, dataset.partition_by)
+        outcome = APPROVED
+        logger.info("published %d of %d rows", totals.total_final, totals.total_inicial)
+        return trusted
+    except RunStopped as stop:
+        outcome = REJECTED if isinstance(stop, DiscardLimitExceeded) else CONTRACT_BROKEN
+        raise
+    finally:
+        account = account or _nothing_counted(spark)
+        summary = quality_summary(account, dataset.limit_pct)
+        _store_report(account, summary.withColumn("veredicto", F.lit(outcome)), report_dir)
 
 
 def run_audited_transform(
     spark: SparkSession, dataset: Dataset, raw_folder: str, trusted_path: str, report_dir: str
 ) -> DataFrame:
-    """Put a folder of delivered files through ``publish_audited``, parsing them only once."""
-    field_names = dataset.source_fields or dataset.contract.column_names
-    with cached(parse_folder(spark, raw_folder, dataset.pattern, field_names)) as parsed:
-        records = set_rejects_aside(parsed, f"{report_dir}/{REJECTS}", dataset.skip_malformed)
-        return publish_audited(records, dataset, trusted_path, report_dir)
+    """Put a folder of delivered files through ``publish_audited``, parsing them only once.
+
+    Published rows keep the file and position they came from.
+    """
+
+    def parsed_records() -> DataFrame:
+        field_names = dataset.source_fields or dataset.contract.column_names
+        parsed = parse_folder(spark, raw_folder, dataset.pattern, field_names)
+        return set_rejects_aside(parsed, f"{report_dir}/{REJECTS}", dataset.skip_malformed)
+
+    return publish_audited(spark, parsed_records, dataset, trusted_path, report_dir)
 
 
 def audit_snapshots(
@@ -138,8 +175,11 @@ def audit_snapshots(
     A field has its type in the contract, or is text if the contract does not name it.
     """
     types = dataset.contract.column_types
-    fields = [f"`{name}` {types.get(name, 'string')}" for name in dataset.source_fields or types]
-    landed = read_snapshots(spark, raw_dir, landed_as, ", ".join(["row_id bigint", *fields]))
-    origin = dict(zip(["snapshot", "row_id"], FILE_ORDER))
-    with cached(landed.withColumnsRenamed(origin)) as records:
-        return publish_audited(records, dataset, trusted_path, report_dir)
+    names = dataset.source_fields or types
+    fields = ["row_id bigint", *(f"{quoted(name)} {types.get(name, 'string')}" for name in names)]
+
+    def landed_records() -> DataFrame:
+        landed = read_snapshots(spark, raw_dir, landed_as, ", ".join(fields))
+        return materialize(landed.withColumnsRenamed(dict(zip(["snapshot", "row_id"], FILE_ORDER))))
+
+    return publish_audited(spark, landed_records, dataset, trusted_path, report_dir)

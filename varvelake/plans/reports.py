@@ -15,10 +15,15 @@ FAILURE_CASES = "failure_cases"
 QUALITY_SUMMARY = "quality_summary"
 QUALITY_DISCARDS = "quality_discards"
 DATA_DICTIONARY = "data_dictionary"
+DASHBOARD_HEADLINE = "dashboard_headline"
 DASHBOARD_SERIES = "dashboard_series"
 DAILY_SUMS = "daily_sums"
 STATISTICS = "statistics"
 RECONCILIATION = "reconciliation"
+RETRACTIONS = "retractions"
+
+# The subfolder in which whole runs keep their own quality reports.
+PAST_RUNS = "runs"
 
 # Each document's tables, with their sort columns. All have one row per run, step or column, so
 # their size does not depend on the amount of data.

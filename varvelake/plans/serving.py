@@ -4,26 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.operators.joins import lookup
-from varvelake.operators.kpis import daily_totals, roll_up, selected
+from varvelake.operators.kpis import (
+    Selection,
+    daily_totals,
+    filter_options,
+    roll_up,
+    selected,
+    subtotals,
+)
 from varvelake.operators.skew import with_bounded_fan_in
 from varvelake.operators.statistics import describe
 from varvelake.plans.model import DEFAULT_LAYOUT, FACT, Mart, SeriesLayout, read_mart
-from varvelake.plans.reports import DAILY_SUMS, STATISTICS
-from varvelake.sources.scratch import materialize
-from varvelake.sources.tables import read_table, write_table
+from varvelake.plans.reports import DAILY_SUMS, DASHBOARD_HEADLINE, DASHBOARD_SERIES, STATISTICS
+from varvelake.sources.scratch import materialize, small_frame
+from varvelake.sources.tables import read_table, table_exists, write_table
 
 EXTRACT_ROWS = 1_000
 
+_CALENDAR = ("ano", "mes", "trimestre")
+_HEADLINE_TYPES = {"total_acumulado": "double", "media": "double", "registros": "bigint"}
+
 
 def with_calendar(rows: DataFrame, time: DataFrame, day: str = "data") -> DataFrame:
     """Add year, month and quarter from the time dimension; null for a row without a day."""
-    attributes = ["ano", "mes", "trimestre"]
-    return lookup(rows.drop(*attributes), time.select(day, *attributes), day)
+    return lookup(rows.drop(*_CALENDAR), time.select(day, *_CALENDAR), day)
 
 
 def dashboard_rows(mart: Mart, day: str = "data") -> DataFrame:
@@ -35,38 +47,99 @@ def dashboard_rows(mart: Mart, day: str = "data") -> DataFrame:
     return with_calendar(mart.fact, mart.time, day).orderBy(F.asc_nulls_last(day), *tie_break)
 
 
-def refresh_dashboard(
+class Headline(NamedTuple):
+    """Sum, mean and count of the selected facts. Over nothing they are 0, None and 0."""
+
+    total_acumulado: float
+    media: float | None
+    registros: int
+
+
+class Dashboard(NamedTuple):
+    """The answer to one request. Each day of the ``series``, in date order, has its calendar
+    attributes, its sum, ``registros_dia`` and ``media_dia``.
+    """
+
+    headline: Headline
+    series: DataFrame
+
+    def headline_table(self) -> DataFrame:
+        schema = ", ".join(map(" ".join, _HEADLINE_TYPES.items()))
+        return small_frame(self.series.sparkSession, [self.headline._asdict()], schema)
+
+    def store(self, report_dir: str) -> None:
+        write_table(self.series, f"{report_dir}/{DASHBOARD_SERIES}")
+        write_table(self.headline_table(), f"{report_dir}/{DASHBOARD_HEADLINE}")
+
+
+def selected_facts(mart: Mart, selection: Selection, day: str = "data") -> DataFrame:
+    """The facts that pass the year filter and the filters on their own columns.
+
+    The years become date ranges, with which Parquet skips the files of all other years.
+    """
+    facts = mart.fact.where(selected(mart.fact, selection))
+    if "ano" not in mart.time.columns or selection.get("ano") is None:
+        return facts
+    years = map(int, selection["ano"])
+    in_year = [F.col(day).between(date(year, 1, 1), date(year, 12, 31)) for year in years]
+    return facts.where(reduce(or_, in_year, F.lit(False)))
+
+
+def serve_dashboard(
     spark: SparkSession,
     mart_dir: str,
-    years: Collection[int] | None = None,
+    selection: Selection | None = None,
     layout: SeriesLayout = DEFAULT_LAYOUT,
-) -> DataFrame:
-    """The daily series of the selected years, by default all, in date order.
+) -> Dashboard:
+    """Headline figures and daily series under filters on any column of the stored mart.
 
-    Each day has its calendar attributes, its sum and ``registros_dia``, and repeats the headline
-    figures of the whole selection. Facts are summed by day before they meet the dimension.
+    The year filter is always on and by default selects all years, which leaves out facts without
+    a day. A filter on a column that the mart lacks is skipped. A mart without amounts has a total
+    and mean of 0, and no series. Facts are scanned once, and summed by day before they meet the
+    time dimension.
     """
-    fact, time = read_mart(spark, mart_dir)
-    if years:
-        # The selection below implies this range, but Parquet can skip row groups with it.
-        first_day, last_day = date(min(years), 1, 1), date(max(years), 12, 31)
-        fact = fact.where(F.col(layout.date).between(first_day, last_day))
-    days = with_calendar(daily_totals(fact, layout.date, layout.value), time, layout.date)
-    series = materialize(days.where(selected(days, {"ano": years})))
-    overall = roll_up(series, []).first()
-    return series.orderBy(layout.date).select(
-        layout.date,
-        "ano",
-        "mes",
-        "trimestre",
-        F.col("total").alias(layout.value),
+    mart, day, value = read_mart(spark, mart_dir), layout.date, layout.value
+    selection = {"ano": None, **(selection or {})}
+    facts, has_amounts = selected_facts(mart, selection, day), value in mart.fact.columns
+    sums = subtotals(facts if has_amounts else facts.withColumn(value, F.lit(0.0)), [day], value)
+    days = materialize(lookup(sums, mart.time, day).where(selected(mart.time, selection)))
+
+    overall = roll_up(days, []).first()
+    mean = overall.media if has_amounts else 0.0
+    series = days.where(F.col(day).isNotNull() & F.lit(has_amounts)).select(
+        day,
+        *[name for name in _CALENDAR if name in days.columns],
+        F.col("total").alias(value),
         F.col("registros").alias("registros_dia"),
-        F.lit(overall.total).cast("double").alias("total_acumulado"),
-        F.lit(overall.media).cast("double").alias("media"),
-        F.lit(overall.registros).cast("bigint").alias("registros"),
+        F.col("media").alias("media_dia"),
+    )
+    headline = Headline(overall.total or 0.0, mean, overall.registros or 0)
+    return Dashboard(headline, series.orderBy(day))
+
+
+def refresh_dashboard(
+    spark: SparkSession,
+    mart_dir: str,
+    years: Collection[int] | None = None,
+    layout: SeriesLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """The dashboard of some years, by default all, as one table: each day repeats the headline."""
+    headline, series = serve_dashboard(spark, mart_dir, {"ano": years}, layout)
+    figures = headline._asdict()
+    return series.drop("media_dia").withColumns(
+        {name: F.lit(figures[name]).cast(dtype) for name, dtype in _HEADLINE_TYPES.items()}
     )
 
 
+def dashboard_choices(
+    spark: SparkSession, mart_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """The sorted values that the filters on year and attributes offer, with their fact counts."""
+    facts = with_calendar(*read_mart(spark, mart_dir), layout.date)
+    present = [name for name in layout.attributes if name in facts.columns]
+    return filter_options(facts, ["ano", *present], count_as="registros")
+
+
 def report_extract(
     fact: DataFrame, size: int = EXTRACT_ROWS, layout: SeriesLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
@@ -75,19 +148,17 @@ def report_extract(
 
 
 def write_report(
-    spark: SparkSession,
-    mart_dir: str,
-    report_dir: str,
-    layout: SeriesLayout = DEFAULT_LAYOUT,
-    extract_size: int | None = None,
+    spark: SparkSession, mart_dir: str, report_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Store the report's daily sums and statistics; return the statistics.
+    """Store the daily sums and statistics of the whole fact table; return the statistics.
 
-    Both cover the whole fact table, unless ``extract_size`` asks for a preview on an extract.
+    Facts without an amount or a date have statistics for their other columns, and no daily sums.
     """
-    fact = read_table(spark, f"{mart_dir}/{FACT}")
-    if extract_size is not None:
-        fact = materialize(report_extract(fact, extract_size, layout))
-    daily = daily_totals(fact, layout.date, layout.value).select(layout.date, "total")
-    write_table(daily.withColumnRenamed("total", layout.value), f"{report_dir}/{DAILY_SUMS}")
+    fact, sums_path = read_table(spark, f"{mart_dir}/{FACT}"), f"{report_dir}/{DAILY_SUMS}"
+    if {layout.date, layout.value} <= set(fact.columns):
+        daily = daily_totals(fact, layout.date, layout.value)
+        write_table(daily.select(layout.date, F.col("total").alias(layout.value)), sums_path)
+    elif table_exists(spark, sums_path):
+        # The sums of an earlier mart must not pass for those of this one.
+        write_table(read_table(spark, sums_path).limit(0), sums_path)
     return write_table(describe(fact), f"{report_dir}/{STATISTICS}")
