@@ -77,6 +77,10 @@ STATED = {
     streams.stream_quality_guardrail: streams.LOAD_DISCARDS_SQL,
     streams.stream_daily_series: streams.DAILY_TOTALS_SQL,
     streams.stream_latest_features: streams.NEWEST_FEATURES_SQL,
+    mart.orders_audited_run: mart.MART_AFTER_EACH_RUN_SQL,
+    incremental.load_retraction: incremental.RETRACTED_ROWS_SQL,
+    mart.orders_product_as_of: mart.ORDERS_WITH_VERSION_SQL,
+    trusted.trusted_compaction: trusted.LOADS_PER_MONTH_SQL,
     trusted.partitioned_export_stats: trusted.PARTITION_ROW_COUNTS_SQL,
     mart.dim_product: mart.CURRENT_PRODUCTS_SQL,
     mart.dim_region: mart.REGIONS_SQL,
@@ -86,6 +90,8 @@ STATED = {
 # Columns that depend on hashing or file layout. Other tests check their properties.
 BEYOND_SQL = {
     trusted.partitioned_export_stats: ["file_count", "size_bytes"],
+    trusted.trusted_compaction: ["bytes_before"],
+    mart.orders_product_as_of: ["versao_sk"],
     mart.dim_product: ["produto_sk"],
     mart.dim_region: ["regiao_sk"],
     mart.orders_star_schema: ["regiao_sk", "produto_sk"],

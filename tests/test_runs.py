@@ -13,8 +13,9 @@ from tests.awkward_feeds import write_feeds
 from tests.support import assert_matches_sql, assert_rows, data_files, tuples, write_files
 from varvelake.cli import main
 from varvelake.errors import MissingInput
+from varvelake.plans import retraction
 from varvelake.plans.lake import run_stages
-from varvelake.plans.medallion import MONTHLY_ORDERS, order_stages
+from varvelake.plans.medallion import MONTHLY_ORDERS, open_lake, order_stages
 from varvelake.plans.orders import ORDER_PARTITIONS, clean_orders, order_totals
 from varvelake.plans.reports import DASHBOARD_SERIES, DATA_DICTIONARY, RECONCILIATION, STATISTICS
 from varvelake.queries import features, mart
@@ -54,12 +55,58 @@ def test_a_partly_written_layer_is_never_read_and_then_replaced(spark, awkward_d
     with pytest.raises(MissingInput, match="needs stage 'transform'"):
         run_stages(spark, lake, stages, only="model")
 
-    assert main(["run", lake.root, "--orders", "--run-id", "monday"]) == 0
+    assert main(["run", lake.root, "--orders", "--run-id", "monday", "--limit-pct", "99"]) == 0
     assert data_files(lake.raw) == landed
     expected = order_totals(clean_orders(source), ORDER_PARTITIONS)
     assert_rows(spark.read.parquet(f"{lake.mart}/{MONTHLY_ORDERS}"), expected)
 
 
+def test_an_order_run_above_its_limit_reports_stops_and_changes_nothing(spark, tmp_path, lake):
+    loaded_at = datetime(2025, 1, 1)
+    deliveries = [(n, loaded_at, key, 2024, 1, "x", None, 1.0) for n, key in enumerate("ABCA")]
+    source = feed_path(write_feeds(tmp_path, {"raw_orders": deliveries}), "raw_orders")
+    assert main(["run", lake.root, "--orders", "--source", source]) == 0
+    published = data_files(lake.trusted), data_files(lake.mart)
+    assert main(["run", lake.root, "--orders", "--source", source, "--limit-pct", "20"]) == 1
+    assert (data_files(lake.trusted), data_files(lake.mart)) == published
+
+    reports = spark.read.parquet(f"{lake.reports}/runs/*/quality_summary")
+    expected = [(25.0, "APROVADO"), (25.0, "REPROVADO")]
+    assert_rows(reports.select("pct_descartado", "veredicto"), expected)
+    assert_rows(spark.read.parquet(f"{lake.reports}/dashboard_headline"), [(3.0, 1.0, 3)])
+    later = spark.newSession()
+    assert open_lake(later, lake) == ["trusted", "dim_tempo", "fato_principal", MONTHLY_ORDERS]
+    joined = later.sql("SELECT id_pedido, ano FROM fato_principal JOIN dim_tempo USING (data)")
+    assert_rows(joined, later.sql("SELECT id_pedido, ano FROM trusted"))
+
+
+def test_a_withdrawal_survives_a_failure_and_later_runs(spark, tmp_path, lake, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    good, bad = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    records = [(1, good, 1, 5.0, "2024-01-01"), (2, bad, 1, 9.0, "2024-01-01")]
+    records.append((3, bad, 1, 9.0, "2024-01-02"))
+    source = feed_path(write_feeds(tmp_path, {"raw_records": records}), "raw_records")
+    run = ["run", lake.root, "--history", "--source", source, "--only"]
+    assert [main([*run, stage]) for stage in ("ingest", "transform", "model")] == [0, 0, 0]
+    landed, withdraw = data_files(lake.raw), ["withdraw", lake.root, "2025-02-01"]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(retraction, "write_mart", stop)
+        main(withdraw)
+
+    assert main(withdraw) == 0
+    assert_rows(spark.read.parquet(f"{lake.mart}/fato_principal").select("valor"), [(5.0,)])
+    assert spark.read.parquet(f"{lake.mart}/dim_tempo").count() == 1
+    assert spark.read.parquet(lake.features).isEmpty()
+    listed = spark.read.parquet(f"{lake.reports}/retractions").select("action")
+    assert_rows(listed, [("reverted",), ("removed",)])
+    repaired = data_files(lake.root)
+    assert main(withdraw) == 0 and data_files(lake.root) == repaired
+    assert main([*run, "transform"]) == 0 and data_files(lake.raw) == landed
+    assert_rows(spark.read.parquet(lake.trusted).select("row_id"), [(1,)])
+
+
 def test_a_repeated_run_leaves_the_same_contents(spark, awkward_dir, lake):
     def contents():
         names = (DASHBOARD_SERIES, STATISTICS, DATA_DICTIONARY)

@@ -7,6 +7,7 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from typing import Any
 
@@ -18,17 +19,21 @@ from varvelake.operators.quality import DEFAULT_LIMIT_PCT
 from varvelake.plans import incremental, learning, medallion, serving
 from varvelake.plans.audited_transform import audit_snapshots, run_audited_transform
 from varvelake.plans.basic_transform import transform_files, transform_snapshots
+from varvelake.plans.compaction import TARGET_FILE_BYTES, compact_table
+from varvelake.plans.history import HISTORY_LAYOUT
 from varvelake.plans.ingest import land_distinct_files
 from varvelake.plans.lake import Lake, run_stages
 from varvelake.plans.model import SeriesLayout, run_model
 from varvelake.plans.order_gates import gate_loads, split_into_quarantine
 from varvelake.plans.order_mart import build_order_star
-from varvelake.plans.records import RECORD_CONTRACT, RECORD_FIELDS
+from varvelake.plans.records import RECORD_CONTRACT, RECORD_FIELDS, RECORD_SNAPSHOTS
 from varvelake.plans.reports import QUALITY_SUMMARY, write_documents
+from varvelake.plans.retraction import withdraw_loads
 from varvelake.session import build_session
 from varvelake.sources.feeds import FEED_SCHEMAS
-from varvelake.sources.folders import ALL_FILES, TOP_LEVEL_JSON, read_folder, stream_folder
+from varvelake.sources.folders import ALL_FILES, TOP_LEVEL_JSON, read_folder, refuse_hidden_files
 from varvelake.sources.json_files import file_inventory
+from varvelake.sources.scratch import small_frame
 from varvelake.sources.snapshots import JSON_LINES, PARQUET, land_loads
 from varvelake.sources.tables import read_table, stream_table, write_table
 from varvelake.streaming.monitors import ContractMonitor, DailySeries, QualityMonitor
@@ -39,9 +44,6 @@ logger = logging.getLogger(__name__)
 _Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 _Option = tuple[str, dict[str, Any]]
 
-# A command shows this many rows of its result; what it stores is always complete.
-_SHOWN_ROWS = 50
-
 # Each incremental table and monitor, with the feed whose schema its source has.
 _TABLES = {
     "latest-records": (incremental.LatestRecords, "raw_records"),
@@ -84,16 +86,36 @@ _SNAPSHOTS = _option("--snapshots", "read what ingest landed under this name", m
 _RAW_FORMAT = _option(
     "--raw-format", "the format of new snapshots", choices=[JSON_LINES, PARQUET], default=JSON_LINES
 )
+_LIMIT = _option("--limit-pct", "greatest share to discard", type=float, default=DEFAULT_LIMIT_PCT)
+_DATABASE = _option("--database", "catalog database to register the tables in")
+
+
+def _key_options(default: SeriesLayout) -> list[_Option]:
+    return [
+        _option("--record-key", "what identifies a row", nargs="+", default=default.record_key),
+        _option("--entity", "what identifies a series", nargs="+", default=default.entity),
+        _option("--attributes", "further columns that facts keep", nargs="+", default=()),
+    ]
+
+
 _LAYOUT = [
-    _option("--record-key", "the columns that identify a row", nargs="+", default=["id"]),
-    _option("--entity", "the columns that identify a series", nargs="+", default=["id"]),
+    *_key_options(medallion.ONE_ROW_PER_ID),
     _option("--value", "the amount column", default="valor"),
     _option("--date", "the date column", default="data"),
 ]
 
 
+def _keys(args: Namespace) -> SeriesLayout:
+    return SeriesLayout(args.record_key, args.entity, attributes=args.attributes)
+
+
 def _layout(args: Namespace) -> SeriesLayout:
-    return SeriesLayout(args.record_key, args.entity, args.value, args.date)
+    return replace(_keys(args), value=args.value, date=args.date)
+
+
+def _show(result: DataFrame) -> None:
+    """Print every row. Commands give only summaries: a row per day, partition or column at most."""
+    result.show(result.count(), truncate=False)
 
 
 def _read_as(spark: SparkSession, path: str, feed: str) -> DataFrame:
@@ -103,7 +125,7 @@ def _read_as(spark: SparkSession, path: str, feed: str) -> DataFrame:
 @_command(
     "source",
     "raw",
-    _option("--dataset", "what snapshot names start with", default=medallion.RECORD_SNAPSHOTS),
+    _option("--dataset", "what snapshot names start with", default=RECORD_SNAPSHOTS),
     _RAW_FORMAT,
 )
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +143,7 @@ def _pack(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("raw", _PATTERN)
 def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """count the usable, empty, broken and ignored files of a raw folder"""
+    refuse_hidden_files(spark, args.raw, args.pattern)
     files = file_inventory(read_folder(spark, args.raw, ALL_FILES), args.pattern)
     return files.groupBy("status").agg({"*": "count", "record_count": "sum", "size_bytes": "sum"})
 
@@ -177,12 +200,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     return quarantined.groupBy("motivo").count()
 
 
-@_command(
-    "source",
-    "trusted",
-    "verdicts",
-    _option("--limit-pct", "greatest share to discard", type=float, default=DEFAULT_LIMIT_PCT),
-)
+@_command("source", "trusted", "verdicts", _LIMIT)
 def _gate(spark: SparkSession, args: Namespace) -> DataFrame:
     """judge each load of orders by itself, and publish the approved ones"""
     orders = _read_as(spark, args.source, "raw_orders")
@@ -191,13 +209,27 @@ def _gate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command(
-    "trusted",
-    "mart",
-    "features",
-    "reports",
-    *_LAYOUT,
-    _option("--database", "catalog database to register the tables in"),
+    "table",
+    _option("--target-bytes", "the size to aim for per file", type=int, default=TARGET_FILE_BYTES),
 )
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """gather the small files of a partitioned table, changing no row"""
+    return compact_table(spark, args.table, args.target_bytes)
+
+
+@_command(
+    "lake",
+    _option("loaded_at", "the times of the loads", nargs="+", type=datetime.fromisoformat),
+    *_key_options(HISTORY_LAYOUT),
+)
+def _withdraw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """take loads out of a history lake's published tables, and keep them out"""
+    loads = small_frame(spark, [{"at": time.isoformat()} for time in args.loaded_at], "at string")
+    loads = loads.selectExpr("CAST(at AS timestamp_ntz) AS loaded_at")
+    return withdraw_loads(spark, Lake(args.lake), loads, _keys(args)).groupBy("action").count()
+
+
+@_command("trusted", "mart", "features", "reports", *_LAYOUT, _DATABASE)
 def _model(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the star schema, the feature table and the data dictionary"""
     folders = (args.trusted, args.mart, args.features, args.reports)
@@ -222,23 +254,37 @@ def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     "mart",
     *_LAYOUT,
     _option("--years", "the years to select; by default all", nargs="*", type=int),
-    _option("--output", "store the series here"),
+    _option(
+        "--filter",
+        "a column and its allowed values; may be repeated",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar=("COLUMN", "VALUE"),
+    ),
+    _option("--output", "also store the figures and the series in this folder"),
 )
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """compute the daily series and headline figures from the mart"""
-    series = serving.refresh_dashboard(spark, args.mart, args.years, _layout(args))
-    return write_table(series, args.output).orderBy(args.date) if args.output else series
+    """compute the headline figures and the whole daily series from the mart"""
+    selection = {"ano": args.years} | {column: values for column, *values in args.filter}
+    dashboard = serving.serve_dashboard(spark, args.mart, selection, _layout(args))
+    if args.output:
+        dashboard.store(args.output)
+    _show(dashboard.headline_table())
+    return dashboard.series
 
 
-@_command(
-    "mart",
-    "reports",
-    *_LAYOUT,
-    _option("--extract", "preview on this many facts", type=int, metavar="ROWS"),
-)
+@_command("mart", *_LAYOUT)
+def _choices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """list the values that the dashboard's filters offer"""
+    choices = serving.dashboard_choices(spark, args.mart, _layout(args))
+    return choices.orderBy("filter_name", "option_position")
+
+
+@_command("mart", "reports", *_LAYOUT)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """write the report's statistics and daily sums"""
-    return serving.write_report(spark, args.mart, args.reports, _layout(args), args.extract)
+    return serving.write_report(spark, args.mart, args.reports, _layout(args))
 
 
 @_command("reports")
@@ -267,22 +313,32 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "lake",
-    _option("--source", "the Parquet source that the ingest stage lands"),
+    _option("--source", "what the ingest stage lands: a Parquet table, unless --order-files"),
     _RAW_FORMAT,
     _option("--orders", "the source holds orders, not records", action="store_true"),
-    _option("--history", "keep every day of each record id", action="store_true"),
+    _option("--order-files", "the source is a folder of JSON order files", action="store_true"),
+    _LIMIT,
+    _option("--history", "keep every day of each record id, by these keys:", action="store_true"),
+    *_key_options(HISTORY_LAYOUT),
+    _DATABASE,
     _option("--only", "run just this stage", metavar="STAGE"),
     _option("--run-id", "give the id of a stopped run to resume it"),
 )
 def _run(spark: SparkSession, args: Namespace) -> None:
     """run all stages, or one, under a lake folder"""
-    if args.orders:
-        stages = medallion.order_stages
-    else:
-        stages = medallion.history_stages if args.history else medallion.record_stages
     lake = Lake(args.lake)
-    source = read_table(spark, args.source) if args.source else None
-    run_stages(spark, lake, stages(spark, lake, source, args.raw_format), args.run_id, args.only)
+    source = read_table(spark, args.source) if args.source and not args.order_files else None
+    if args.order_files:
+        stages = medallion.order_file_stages(spark, lake, args.source, args.limit_pct)
+    elif args.orders:
+        stages = medallion.order_stages(spark, lake, source, args.raw_format, args.limit_pct)
+    elif args.history:
+        stages = medallion.history_stages(spark, lake, source, args.raw_format, _keys(args))
+    else:
+        stages = medallion.record_stages(spark, lake, source, args.raw_format)
+    run_stages(spark, lake, stages, args.run_id, args.only)
+    if args.database:
+        medallion.open_lake(spark, lake, args.database)
 
 
 @_command("source", "lake", _option("--table", "the table to feed", required=True, choices=_TABLES))
@@ -303,8 +359,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """keep a table or monitor current from the files that arrive in a folder"""
     lake = Lake(args.lake)
     if args.job == "raw-files":
-        job = RawFileStream(spark, lake, RECORD_FIELDS)
-        stream = stream_folder(spark, args.source, max_files_per_batch=args.max_files)
+        job = RawFileStream(spark, lake, RECORD_FIELDS, args.source)
+        stream = job.arrivals(args.max_files)
     else:
         kind, feed = {**_TABLES, **_MONITORS}[args.job]
         job = MergeStream(lake, kind(spark, lake)) if args.job in _TABLES else kind(spark, lake)
@@ -322,5 +378,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         logger.error("stopped: %s", stop)
         return 1
     if result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+        _show(result)
     return 0

@@ -2,47 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime, timezone
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varvelake.errors import MissingInput
+from varvelake.operators.cleaning import Rewrite
+from varvelake.operators.quality import DEFAULT_LIMIT_PCT
+from varvelake.plans import orders
+from varvelake.plans.audited_transform import order_dataset, publish_audited, run_audited_transform
 from varvelake.plans.basic_transform import transform_snapshots
 from varvelake.plans.history import HISTORY_LAYOUT, publish_history, reconcile_layers
+from varvelake.plans.ingest import land_files
 from varvelake.plans.lake import Lake, Stages
-from varvelake.plans.model import FACT, SeriesLayout, run_model
-from varvelake.plans.orders import ORDER_CONTRACT, ORDER_PARTITIONS, order_totals, trusted_orders
-from varvelake.plans.reports import DASHBOARD_SERIES, RECONCILIATION
-from varvelake.plans.serving import refresh_dashboard, write_report
-from varvelake.sources.feeds import FEED_SCHEMAS
+from varvelake.plans.model import FACT, TRUSTED, SeriesLayout, run_model, write_mart
+from varvelake.plans.records import RECORD_SNAPSHOTS
+from varvelake.plans.reports import PAST_RUNS, QUALITY_DISCARDS, QUALITY_SUMMARY, RECONCILIATION
+from varvelake.plans.retraction import standing_records
+from varvelake.plans.serving import serve_dashboard, write_report
+from varvelake.sources.feeds import FEED_SCHEMAS, LOAD_ORDER
+from varvelake.sources.folders import read_folder
 from varvelake.sources.snapshots import JSON_LINES, land_loads, read_snapshots
-from varvelake.sources.tables import read_table, write_table
+from varvelake.sources.storage import HIDING_PREFIXES, Folder
+from varvelake.sources.tables import name_table, read_table, table_exists, write_table
 
-# The names that the two datasets' snapshots start with, and the table the order run ends in.
-RECORD_SNAPSHOTS, ORDER_SNAPSHOTS = "dataset", "vendas"
+# The name that the orders are landed under, and the mart's table of their monthly totals.
+ORDER_SNAPSHOTS = "vendas"
 MONTHLY_ORDERS = "pedidos_mensais"
 
 ONE_ROW_PER_ID = SeriesLayout(record_key=("id",))
+ORDER_LAYOUT = SeriesLayout(("id_pedido",), entity=(), attributes=("categoria", "regiao"))
 
+Source = TypeVar("Source")
 
-def _ingest(source: DataFrame | None, lake: Lake, dataset: str, file_format: str) -> None:
-    if source is None:
-        raise MissingInput("the ingest stage needs a source")
-    land_loads(source, lake.raw, dataset, file_format)
 
+def open_lake(spark: SparkSession, lake: Lake, database: str | None = None) -> list[str]:
+    """Let SQL find the lake's trusted, mart and feature tables by name; return the names.
 
-def _analytic_stages(spark: SparkSession, lake: Lake, layout: SeriesLayout) -> Stages:
-    """The stages that follow the trusted layer."""
+    The names last as long as the session or, with ``database``, as long as the catalog.
+    """
+    entries = Folder(spark, lake.mart).names()
+    mart = {name: f"{lake.mart}/{name}" for name in entries if not name.startswith(HIDING_PREFIXES)}
+    paths = {TRUSTED: lake.trusted, **mart, "features": lake.features}
+    names = [name for name, path in paths.items() if table_exists(spark, path)]
+    for name in names:
+        name_table(read_table(spark, paths[name]), paths[name], name, database)
+    return names
 
-    def model() -> None:
-        run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, layout)
 
-    def dashboard() -> None:
-        series = refresh_dashboard(spark, lake.mart, layout=layout)
-        write_table(series, f"{lake.reports}/{DASHBOARD_SERIES}")
+def _required(source: Source | None) -> Source:
+    if source is None:
+        raise MissingInput("the ingest stage needs a source")
+    return source
 
-    def report() -> None:
-        write_report(spark, lake.mart, lake.reports, layout)
 
-    return {"model": model, "dashboard": dashboard, "report": report}
+def _reader_stages(spark: SparkSession, lake: Lake, layout: SeriesLayout) -> Stages:
+    return {
+        "dashboard": lambda: serve_dashboard(spark, lake.mart, layout=layout).store(lake.reports),
+        "report": lambda: write_report(spark, lake.mart, lake.reports, layout),
+    }
+
+
+def _record_model(spark: SparkSession, lake: Lake, layout: SeriesLayout) -> None:
+    run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, layout)
 
 
 def record_stages(
@@ -57,48 +82,106 @@ def record_stages(
         transform_snapshots(spark, lake.raw, lake.trusted, lake.reports, RECORD_SNAPSHOTS)
 
     return {
-        "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS, raw_format),
+        "ingest": lambda: land_loads(_required(source), lake.raw, RECORD_SNAPSHOTS, raw_format),
         "transform": transform,
-        **_analytic_stages(spark, lake, ONE_ROW_PER_ID),
+        "model": lambda: _record_model(spark, lake, ONE_ROW_PER_ID),
+        **_reader_stages(spark, lake, ONE_ROW_PER_ID),
     }
 
 
 def history_stages(
-    spark: SparkSession, lake: Lake, source: DataFrame | None = None, raw_format: str = JSON_LINES
+    spark: SparkSession,
+    lake: Lake,
+    source: DataFrame | None = None,
+    raw_format: str = JSON_LINES,
+    layout: SeriesLayout = HISTORY_LAYOUT,
 ) -> Stages:
-    """The record run that keeps every day of each id, as features need, and then checks itself."""
+    """The record run that keeps every day of each id, as features need, and then checks itself.
 
-    def landed() -> DataFrame:
-        return read_snapshots(spark, lake.raw, RECORD_SNAPSHOTS, FEED_SCHEMAS["raw_records"])
+    Loads that have been withdrawn from the lake are left out.
+    """
 
     def reconcile() -> None:
         paths = (lake.trusted, f"{lake.mart}/{FACT}", lake.features)
-        balance = reconcile_layers(landed(), *[read_table(spark, path) for path in paths])
+        tables = [read_table(spark, path) for path in paths]
+        balance = reconcile_layers(standing_records(spark, lake), *tables)
         write_table(balance, f"{lake.reports}/{RECONCILIATION}")
 
     return {
-        "ingest": lambda: _ingest(source, lake, RECORD_SNAPSHOTS, raw_format),
-        "transform": lambda: publish_history(landed(), lake),
-        **_analytic_stages(spark, lake, HISTORY_LAYOUT),
+        "ingest": lambda: land_loads(_required(source), lake.raw, RECORD_SNAPSHOTS, raw_format),
+        "transform": lambda: publish_history(standing_records(spark, lake), lake, layout),
+        "model": lambda: _record_model(spark, lake, layout),
+        **_reader_stages(spark, lake, layout),
         "reconcile": reconcile,
     }
 
 
-def order_stages(
-    spark: SparkSession, lake: Lake, source: DataFrame | None = None, raw_format: str = JSON_LINES
+def _order_stages(
+    spark: SparkSession, lake: Lake, ingest: Callable[[], object], audit: Callable[[], object]
 ) -> Stages:
-    """The order run: raw snapshots, the partitioned trusted table, and monthly totals."""
-
     def transform() -> None:
-        landed = read_snapshots(spark, lake.raw, ORDER_SNAPSHOTS, FEED_SCHEMAS["raw_orders"])
-        write_table(trusted_orders(landed, "id_produto"), lake.trusted, ORDER_PARTITIONS)
+        own_folder = f"{lake.reports}/{PAST_RUNS}/{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
+        try:
+            audit()
+        finally:
+            for name in (QUALITY_SUMMARY, QUALITY_DISCARDS):
+                write_table(read_table(spark, f"{lake.reports}/{name}"), f"{own_folder}/{name}")
 
     def model() -> None:
-        trusted = read_table(spark, lake.trusted, ORDER_CONTRACT.schema)
-        write_table(order_totals(trusted, ORDER_PARTITIONS), f"{lake.mart}/{MONTHLY_ORDERS}")
+        trusted = read_table(spark, lake.trusted, orders.ORDER_CONTRACT.schema)
+        monthly = orders.order_totals(trusted, orders.ORDER_PARTITIONS)
+        write_table(monthly, f"{lake.mart}/{MONTHLY_ORDERS}")
+        write_mart(trusted.select("*", orders.month_start()), lake.mart, ORDER_LAYOUT)
 
-    return {
-        "ingest": lambda: _ingest(source, lake, ORDER_SNAPSHOTS, raw_format),
-        "transform": transform,
-        "model": model,
-    }
+    stages = {"ingest": ingest, "transform": transform, "model": model}
+    return {**stages, **_reader_stages(spark, lake, ORDER_LAYOUT)}
+
+
+def order_stages(
+    spark: SparkSession,
+    lake: Lake,
+    source: DataFrame | None = None,
+    raw_format: str = JSON_LINES,
+    limit_pct: float = DEFAULT_LIMIT_PCT,
+) -> Stages:
+    """The order run for a source of loaded rows, through the audited transform.
+
+    Rows that would break the contract are discarded and count towards ``limit_pct``. Above it the
+    run stops, and the published tables stay as they were. Every run's quality report is kept.
+    """
+    columns = [*orders.ORDER_FIELDS, "id_produto", *LOAD_ORDER]
+    dataset = replace(
+        order_dataset(),
+        steps=[*orders.tolerant_steps(), Rewrite(orders.standard_names())],
+        projection=lambda landed: orders.in_business_years(landed).select(columns),
+        limit_pct=limit_pct,
+        validate_after_cleaning=True,
+        replace_whole_table=True,
+    )
+
+    def landed() -> DataFrame:
+        return read_snapshots(spark, lake.raw, ORDER_SNAPSHOTS, FEED_SCHEMAS["raw_orders"])
+
+    return _order_stages(
+        spark,
+        lake,
+        lambda: land_loads(_required(source), lake.raw, ORDER_SNAPSHOTS, raw_format),
+        lambda: publish_audited(spark, landed, dataset, lake.trusted, lake.reports),
+    )
+
+
+def order_file_stages(
+    spark: SparkSession, lake: Lake, folder: str | None = None, limit_pct: float = DEFAULT_LIMIT_PCT
+) -> Stages:
+    """The order run for a ``folder`` of JSON files, each of which is landed once, unchanged.
+
+    It stops on a malformed file, on any breach of the contract, and above ``limit_pct``.
+    """
+    raw_files = f"{lake.raw}/{ORDER_SNAPSHOTS}.parquet"
+    dataset = replace(order_dataset(), limit_pct=limit_pct, replace_whole_table=True)
+    return _order_stages(
+        spark,
+        lake,
+        lambda: land_files(read_folder(spark, _required(folder), required=False), raw_files),
+        lambda: run_audited_transform(spark, dataset, raw_files, lake.trusted, lake.reports),
+    )

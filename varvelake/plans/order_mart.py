@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from varvelake.operators.dedup import keep_latest, survivors
 from varvelake.operators.dimensions import join_dimensions, require_unique, with_surrogate_key
-from varvelake.operators.features import with_known_predecessor, with_periodic_features
+from varvelake.operators.features import (
+    nulls_last,
+    with_known_predecessor,
+    with_periodic_features,
+    with_trailing_window,
+)
+from varvelake.operators.joins import lookup
 from varvelake.plans.model import write_time_dimension
 from varvelake.plans.orders import month_start, order_totals, standard_names
+from varvelake.sources.scratch import materialize
 from varvelake.sources.tables import write_table
 
 ORDER_FACT, REGION_DIMENSION, PRODUCT_DIMENSION = "fato_pedidos", "dim_regiao", "dim_produto"
+VERSIONED_FACT, PRODUCT_HISTORY = "fato_pedidos_versao", "dim_produto_versao"
 
 _CURRENT_VERSION = keep_latest(["id_produto"], ["atualizado_em", "nome", "descricao"])
 
@@ -77,6 +85,48 @@ def build_order_star(trusted: DataFrame, catalogue: DataFrame, mart_dir: str) ->
     return OrderStar(fact, time, region, product)
 
 
+def write_product_history(catalogue: DataFrame, mart_dir: str) -> DataFrame:
+    """One row per product and time of update, valid from then until just before the next.
+
+    A version without a time holds since always. Rows of the same time give the greatest name.
+    """
+    since = F.col("atualizado_em").alias("valid_from")
+    versions = catalogue.dropna(subset="id_produto").groupBy("id_produto", since)
+    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("valid_from")
+
+    def end_of_validity(newest_first: WindowSpec) -> dict[str, Column]:
+        return {"valid_to": F.lag("valid_from").over(newest_first)}
+
+    named = materialize(versions.agg(F.max("nome").alias("nome")))
+    periods = with_trailing_window(named, ["id_produto"], nulls_last(age), end_of_validity, reach=1)
+    keyed = periods.select(F.xxhash64("id_produto", "valid_from").alias("versao_sk"), "*")
+    path = f"{mart_dir}/{PRODUCT_HISTORY}"
+    return write_table(keyed, path, approve=lambda written: require_unique(written, "versao_sk"))
+
+
+def write_versioned_fact(clean: DataFrame, history: DataFrame, mart_dir: str) -> DataFrame:
+    """One fact per stored order, with the key of its product's version when its month began.
+
+    Only a version that spans the start of a month can be in force. The calendar thus bounds how
+    many of them a product has, and they are looked up as one row, without a range join.
+    """
+    start, end = F.col("valid_from"), F.col("valid_to")
+    just_before = (start - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
+    first_month = F.add_months(F.trunc(just_before, "month"), 1)
+    versions = F.collect_list(F.struct(first_month.alias("since"), "versao_sk"))
+    timelines = (
+        history.where(F.coalesce(first_month.cast("timestamp_ntz") < end, F.lit(True)))
+        .groupBy("id_produto")
+        .agg(versions.alias("versions"))
+    )
+    begun = F.filter("versions", lambda each: each.since.isNull() | (each.since <= F.col("data")))
+    dated = clean.select("id_pedido", "id_produto", "valor", month_start())
+    keyed = lookup(dated, materialize(timelines), "id_produto").select(
+        *dated.columns, F.array_max(begun)["versao_sk"].alias("versao_sk")
+    )
+    return write_table(keyed, f"{mart_dir}/{VERSIONED_FACT}")
+
+
 def build_segment_features(clean: DataFrame, feature_path: str) -> DataFrame:
     """Replace the feature table of monthly totals per category and region.
 

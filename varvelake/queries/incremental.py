@@ -6,14 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.operators.joins import lookup
+from varvelake.plans.history import HISTORY_LAYOUT, publish_history
 from varvelake.plans.incremental import HistoryFeatures, HistoryMart, LatestRecords, TrustedOrders
 from varvelake.plans.lake import Lake
+from varvelake.plans.model import write_mart
 from varvelake.plans.orders import ORDER_CONTENT, ORDER_PARTITIONS, clean_orders
+from varvelake.plans.records import RECORD_SNAPSHOTS
+from varvelake.plans.retraction import loads_with_bad_amounts, standing_records, withdraw_loads
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import read_feed
 from varvelake.sources.scratch import materialize
+from varvelake.sources.snapshots import PARQUET, land_loads
 from varvelake.sources.tables import replace_partitions
 
+# The share of invalid amounts, in percent, above which a load is withdrawn.
+WITHDRAWAL_LIMIT_PCT = 30
+
 LATER_LOADS_START = "2025-01-01"
 _EARLIER = f"loaded_at < '{LATER_LOADS_START}'"
 
@@ -118,3 +126,26 @@ SELECT *, {sql.MOVING_AVERAGE}, {sql.LAGS},
 FROM ({sql.HISTORY})
 WINDOW series AS (PARTITION BY id ORDER BY data) QUALIFY lag_1d IS NOT NULL
 """
+
+
+def load_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all loads, withdraw those with too many invalid amounts, and list what changed."""
+    lake = Lake.temporary(spark)
+    land_loads(read_feed(spark, data_dir, "raw_records"), lake.raw, RECORD_SNAPSHOTS, PARQUET)
+    landed = standing_records(spark, lake)
+    write_mart(publish_history(landed, lake), lake.mart, HISTORY_LAYOUT)
+    return withdraw_loads(spark, lake, loads_with_bad_amounts(landed, WITHDRAWAL_LIMIT_PCT))
+
+
+RETRACTED_ROWS_SQL = f"""
+WITH sound AS (
+    SELECT loaded_at FROM raw_records GROUP BY loaded_at
+    HAVING 100 * count(*) FILTER (NOT {sql.VALID_AMOUNT}) <= {WITHDRAWAL_LIMIT_PCT} * count(*)
+)
+SELECT id, data, CASE WHEN new.row_id IS NULL THEN 'removed' WHEN old.row_id IS NULL THEN 'restored'
+        ELSE 'reverted' END AS action,
+    new.row_id, new.valor, old.row_id AS old_row_id, old.valor AS old_valor
+FROM ({sql.history()}) AS old
+FULL JOIN ({sql.history("loaded_at IN (FROM sound)")}) AS new USING (id, data)
+WHERE new.row_id IS DISTINCT FROM old.row_id
+"""

@@ -6,18 +6,22 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varvelake.errors import DataRejected
+from varvelake.errors import DataRejected, RunStopped
 from varvelake.operators.dictionary import approximate_profile, data_dictionary, exact_profile
+from varvelake.operators.joins import lookup
+from varvelake.operators.quality import DEFAULT_LIMIT_PCT
 from varvelake.plans import model, order_mart, orders
 from varvelake.plans.history import HISTORY_LAYOUT, publish_history, reconcile_layers
 from varvelake.plans.lake import Lake, run_stages
-from varvelake.plans.medallion import RECORD_SNAPSHOTS, record_stages
-from varvelake.plans.reports import DASHBOARD_SERIES
+from varvelake.plans.medallion import MONTHLY_ORDERS, order_file_stages, record_stages
+from varvelake.plans.records import RECORD_SNAPSHOTS
+from varvelake.plans.reports import DASHBOARD_SERIES, QUALITY_SUMMARY
 from varvelake.queries import shared_sql as sql
+from varvelake.queries.quality import STRICT_LIMIT_PCT
 from varvelake.sources.feeds import feed_path, read_feed
-from varvelake.sources.scratch import small_frame
+from varvelake.sources.scratch import materialize, small_frame
 from varvelake.sources.snapshots import PARQUET, land_loads, read_snapshots
-from varvelake.sources.tables import read_table, write_table
+from varvelake.sources.tables import read_table, table_exists, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -110,6 +114,29 @@ FROM ({sql.TRUSTED_ORDERS}) LEFT JOIN ({CURRENT_PRODUCTS_SQL}) USING (id_produto
 """
 
 
+def orders_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every product version, and give each order the one in force when its month began."""
+    mart_dir = Lake.temporary(spark).mart
+    history = order_mart.write_product_history(read_feed(spark, data_dir, "raw_products"), mart_dir)
+    cleaned = orders.clean_orders(read_feed(spark, data_dir, "raw_orders"), "id_produto")
+    fact = order_mart.write_versioned_fact(materialize(cleaned), history, mart_dir)
+    return lookup(fact, history.select("versao_sk", "nome", "valid_from", "valid_to"), "versao_sk")
+
+
+ORDERS_WITH_VERSION_SQL = f"""
+WITH versions AS (
+    SELECT id_produto AS product, max(nome) AS nome, atualizado_em AS valid_from,
+        lead(atualizado_em) OVER (PARTITION BY id_produto ORDER BY atualizado_em NULLS FIRST)
+            AS valid_to
+    FROM raw_products GROUP BY id_produto, atualizado_em
+)
+SELECT id_pedido, id_produto, valor, data, nome, valid_from, valid_to
+FROM (SELECT *, make_date(ano, mes, 1) AS data FROM ({sql.clean_orders()}))
+LEFT JOIN versions ON product = id_produto
+    AND coalesce(valid_from <= data, true) AND coalesce(data < valid_to, true)
+"""
+
+
 def data_dictionary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values, exact distinct values and range of every column of the main feeds."""
     feeds = {name: read_feed(spark, data_dir, name) for name in _PROFILED_FEEDS}
@@ -172,6 +199,40 @@ GROUP BY day
 """
 
 
+def orders_audited_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order files through all stages of one lake, under the default and a strict limit.
+
+    After each run: its verdict beside every month of the stored mart, or beside zeros without one.
+    """
+    lake, folder, lines = Lake.temporary(spark), feed_path(data_dir, "order_files"), []
+    monthly = f"{lake.mart}/{MONTHLY_ORDERS}"
+    for limit_pct in (DEFAULT_LIMIT_PCT, STRICT_LIMIT_PCT):
+        try:
+            run_stages(spark, lake, order_file_stages(spark, lake, folder, limit_pct))
+        except RunStopped as stop:
+            logger.error("the run stopped: %s", stop)
+        summary = read_table(spark, f"{lake.reports}/{QUALITY_SUMMARY}").first().asDict()
+        months = [{"ano": 0, "mes": 0, "pedidos": 0, "valor": 0.0}]
+        if table_exists(spark, monthly):
+            months = [month.asDict() for month in read_table(spark, monthly).collect()]
+        lines += [summary | month for month in months]
+    verdict = "limite_pct int, veredicto string, pct_descartado double"
+    return small_frame(spark, lines, f"{verdict}, ano int, mes int, pedidos bigint, valor double")
+
+
+MART_AFTER_EACH_RUN_SQL = f"""
+WITH {sql.AUDITED_FILES}, months AS (
+    SELECT ano, mes, count(*) AS pedidos, sum(valor) AS valor FROM cleaned
+    WHERE (SELECT discarded_pct <= 30 FROM outcome) GROUP BY ALL
+)
+SELECT limite_pct, CASE WHEN discarded_pct <= limite_pct THEN 'APROVADO'
+        WHEN discarded_pct > limite_pct THEN 'REPROVADO' ELSE 'CONTRATO' END AS veredicto,
+    discarded_pct AS pct_descartado, coalesce(ano, 0) AS ano, coalesce(mes, 0) AS mes,
+    coalesce(pedidos, 0) AS pedidos, coalesce(valor, 0) AS valor
+FROM (SELECT unnest([30, 10]) AS limite_pct, * FROM outcome) LEFT JOIN months ON true
+"""
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four layers of the record history, then compare them month by month."""
     lake, source = Lake.temporary(spark), read_feed(spark, data_dir, "raw_records")

@@ -67,12 +67,17 @@ def latest_records(where: str = "true") -> str:
 
 DATED_RECORDS = f"SELECT * REPLACE ({DAY} AS data) FROM raw_records"
 
-HISTORY = f"""
-    SELECT id, data, valor FROM (
-        SELECT * FROM ({DATED_RECORDS}) WHERE id > 0 AND data IS NOT NULL
+
+def history(where: str = "true") -> str:
+    return f"""
+    SELECT * FROM (
+        SELECT * FROM ({DATED_RECORDS}) WHERE id > 0 AND data IS NOT NULL AND {where}
         QUALIFY row_number() OVER (PARTITION BY id, data ORDER BY loaded_at DESC, row_id DESC) = 1
     ) WHERE {VALID_AMOUNT}"""
 
+
+HISTORY = f"SELECT id, data, valor FROM ({history()})"
+
 FACTS = f"SELECT record_id, id, valor, {DAY} AS data FROM trusted_series"
 SERIES_WITH_DAY = f"SELECT *, {DAY} AS day FROM trusted_series"
 
@@ -118,3 +123,24 @@ FILE_ORDERS = f"""
         {number("(record ->> 'valor')")} AS valor,
         record ->> 'canal' AS canal, record ->> 'observacao' AS observacao
     FROM ({json_records("order_files")})"""
+
+# The order files as ``cleaned`` rows, and as the ``outcome`` their discarded share, which is null
+# if a file is malformed or the contract is broken.
+AUDITED_FILES = f"""
+loaded AS (
+    SELECT typed.*, record ->> 'valor' AS valor_text
+    FROM ({FILE_ORDERS}) AS typed
+    JOIN ({json_records("order_files")}) USING (file_path, record_position)
+    WHERE coalesce({number("(record ->> 'ano')")} BETWEEN 2020 AND 2025,
+        (record ->> 'ano') IS NOT NULL)
+), cleaned AS (
+    SELECT * FROM loaded QUALIFY valor IS NOT NULL
+        AND row_number() OVER (PARTITION BY id_pedido ORDER BY file_path, record_position) = 1
+), outcome AS (
+    SELECT CASE WHEN (SELECT count(*) FROM order_files WHERE {TOP_LEVEL_JSON})
+            = (SELECT count(*) FROM ({json_files("order_files")}))
+        AND NOT bool_or(id_pedido IS NULL OR categoria IS NULL OR ano IS NULL
+            OR coalesce(mes, 0) NOT BETWEEN 1 AND 12 OR coalesce(valor < 0, valor_text IS NOT NULL))
+        THEN {percent("count(*) - (SELECT count(*) FROM cleaned)", "count(*)")} END AS discarded_pct
+    FROM loaded
+)"""

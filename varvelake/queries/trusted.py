@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varvelake.errors import DataRejected
 from varvelake.operators.cleaning import clean
@@ -13,11 +14,12 @@ from varvelake.operators.statistics import fill_with_median
 from varvelake.plans import orders, records
 from varvelake.plans.audited_transform import order_dataset, run_audited_transform
 from varvelake.plans.basic_transform import transform_files
+from varvelake.plans.compaction import compact_table
 from varvelake.plans.lake import Lake
 from varvelake.queries import shared_sql as sql
 from varvelake.sources.feeds import LOAD_ORDER, feed_path, read_feed
 from varvelake.sources.scratch import small_frame
-from varvelake.sources.tables import file_statistics, write_table
+from varvelake.sources.tables import append_to_table, file_statistics, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -54,27 +56,9 @@ def transform_audited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISHED_ORDERS_SQL = f"""
-WITH loaded AS (
-    SELECT typed.*, record ->> 'valor' AS valor_text
-    FROM ({sql.FILE_ORDERS}) AS typed
-    JOIN ({sql.json_records("order_files")}) USING (file_path, record_position)
-    WHERE coalesce({sql.number("(record ->> 'ano')")} BETWEEN 2020 AND 2025,
-        (record ->> 'ano') IS NOT NULL)
-), cleaned AS (
-    SELECT * FROM loaded QUALIFY valor IS NOT NULL
-        AND row_number() OVER (PARTITION BY id_pedido ORDER BY file_path, record_position) = 1
-), totals AS (
-    SELECT count(*) AS initial, count(*) - (SELECT count(*) FROM cleaned) AS discarded FROM loaded
-)
+WITH {sql.AUDITED_FILES}
 SELECT id_pedido, ano, mes, {sql.CATEGORY} AS categoria, {sql.REGION} AS regiao, valor
-FROM cleaned
-WHERE (SELECT count(*) FROM order_files WHERE {sql.TOP_LEVEL_JSON})
-        = (SELECT count(*) FROM ({sql.json_files("order_files")}))
-    AND NOT EXISTS (
-        FROM loaded WHERE id_pedido IS NULL OR categoria IS NULL OR ano IS NULL
-            OR coalesce(mes, 0) NOT BETWEEN 1 AND 12
-            OR coalesce(valor < 0, valor_text <> 'NaN'))
-    AND (SELECT {sql.percent("discarded", "initial")} FROM totals) <= 30
+FROM cleaned WHERE (SELECT discarded_pct <= 30 FROM outcome)
 """
 
 
@@ -199,6 +183,24 @@ SELECT ano, mes, count(*) AS row_count FROM ({sql.clean_orders()}) GROUP BY ALL
 """
 
 
+def trusted_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean orders load by load and compact them; give each month's rows and files."""
+    path, months = Lake.temporary(spark).trusted, list(orders.ORDER_PARTITIONS)
+    cleaned = clean(read_feed(spark, data_dir, "raw_orders"), orders.tolerant_steps())
+    append_to_table(cleaned, path, months, file_per="loaded_at")
+    files = compact_table(spark, path, partition_by=dict.fromkeys(months, "int"))
+    loads = orders.order_totals(read_table(spark, path, cleaned.schema), [*months, "loaded_at"])
+    totals = [F.sum(name).alias(name) for name in ("pedidos", "valor")]
+    return loads.groupBy(months).agg(*totals, F.count("*").alias("loads")).join(files, months)
+
+
+LOADS_PER_MONTH_SQL = f"""
+SELECT ano, mes, count(*) AS pedidos, sum(valor) AS valor, count(DISTINCT loaded_at) AS loads,
+    loads AS files_before, 1::BIGINT AS files_after, loads > 1 AS compacted
+FROM ({sql.clean_orders()}) GROUP BY ano, mes
+"""
+
+
 def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all trusted orders, then total the last quarter of 2024 from its three folders."""
     trusted = orders.trusted_orders(read_feed(spark, data_dir, "raw_orders"))
