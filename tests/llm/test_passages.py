@@ -65,14 +65,14 @@ def test_removals_equal_brute_force(spark, block_size):
 
 def test_cuts_and_odd_rows(spark):
     fifty, forty_nine, long = prose(50, "fifty"), prose(49, "short"), prose(50_000, "long")
-    own_repeat = "\n".join([prose(60, "own")] * 2)
+    own_repeat, after, rest = "\n".join([prose(60, "own")] * 2), prose(20, 2), prose(20, 3)
     cases = [
         (1, f"{fifty}\n{forty_nine}", f"{fifty}\n{forty_nine}"),
-        (2, f"before {fifty} after", "before after"),
-        (2, f"before {fifty} after", "before after"),
+        (2, f"before {fifty} {after}", f"before {after}"),
+        (2, f"before {fifty} {after}", f"before {after}"),
         (2, "another text under the same id", "another text under the same id"),
-        (3, f"é\n\n{fifty} rest", "é\n\nrest"),
-        (4, f" {fifty}\n", ""),
+        (3, f"é\n\n{fifty} {rest}", f"é\n\n{rest}"),
+        (4, f" nearly {fifty}\n", ""),
         (5, f"x {forty_nine} y", f"x {forty_nine} y"),
         (6, own_repeat, own_repeat),
         (7, None, None),

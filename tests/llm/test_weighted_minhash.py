@@ -9,7 +9,11 @@ import pytest
 
 from tests.llm.support import TEXTS, by_id, edited, frame, made_up_words, prose, smallest_reachable
 from tests.support import assert_rows
-from varvelake.llm.weighted_minhash import consistent_samples, near_duplicate_classes
+from varvelake.llm.weighted_minhash import (
+    consistent_samples,
+    keep_one_per_class,
+    near_duplicate_classes,
+)
 from varvelake.llm.words import mix
 
 
@@ -78,9 +82,12 @@ def test_odd_rows(spark):
     texts = [None, None, "", " \n", "two words", "Two  words", "two", " ".join(long)]
     rows = [*enumerate([*texts, edited(long, 50, 0)]), (4, "two words"), (None, "two words")]
     schema = f"{TEXTS}, class_id string, part string, item string"
-    found = near_duplicate_classes(frame(spark, [(*row, "x", "y", "z") for row in rows], schema))
+    documents = frame(spark, [(*row, "x", "y", "z") for row in rows], schema)
+    found = near_duplicate_classes(documents)
     classes = [0, 1, 2, 3, 4, 4, 6, 7, 7]
     assert_rows(found, [(doc_id, first, doc_id == first) for doc_id, first in enumerate(classes)])
+    kept = keep_one_per_class(documents, found).select("doc_id", "class_id")
+    assert_rows(kept, [(doc_id, "x") for doc_id in [None, *set(classes)]])
 
 
 def test_empty_table(spark):

@@ -103,15 +103,13 @@ def similarity_classes(
     """The components of the items that share a band key and are at least ``threshold`` similar.
 
     ``items`` is a stored table of ``item`` (bigint), ``bands`` (array of keys), ``features``
-    (packed sorted 64-bit hashes), ``weights`` (packed floats; null means 1 each) and ``total``
-    (the weight of the whole set). A task gets a small multiple of ``block_size`` features at a
-    time. The result is that of ``connected_components``.
+    (packed sorted 64-bit hashes), ``weights`` (packed floats; null means 1 each), and the
+    ``digest`` and ``total`` weight of the whole set. Features that no other set has may be left
+    out. A task gets a small multiple of ``block_size`` features at a time. The result is that of
+    ``connected_components``.
     """
-    content = F.concat_ws(" ", F.sha2("features", 256), F.sha2("weights", 256), "total")
     size = F.octet_length("features") / 8 + F.size("bands")
-    described = stored(
-        items.select("item", "bands", F.unhex(F.md5(content)).alias("digest"), size.alias("size"))
-    )
+    described = stored(items.select("item", "bands", "digest", size.alias("size")))
     copies = stored(with_group_totals(described, "digest", "item", node=(F.min, "item")))
     buckets = copies.where("item = node").select("node", "size", F.explode("bands").alias("bucket"))
     led = with_group_totals(buckets, "bucket", "node", leader=(F.min, "node"), last=(F.max, "node"))

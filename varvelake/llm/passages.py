@@ -129,7 +129,11 @@ class _SuspectWindows:
 
 def _repeated_paragraphs(paragraphs: DataFrame, threshold: float, block_size: int) -> DataFrame:
     sets = paragraphs.withColumns(
-        {"weights": F.lit(None).cast("binary"), "total": F.octet_length("features") / 8}
+        {
+            "digest": F.unhex(F.sha2("features", 256)),
+            "weights": F.lit(None).cast("binary"),
+            "total": F.octet_length("features") / 8,
+        }
     )
     classes = similarity_classes(sets, threshold, block_size)
     classed = stored(with_component(paragraphs.select("item", *_SPAN_COLUMNS), classes, "item"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,17 @@ from pyspark.sql import functions as F
 
 from varvelake.llm.banding import Banding
 from varvelake.llm.components import with_component
+from varvelake.llm.frames import unwrapped, wrapped
 from varvelake.llm.linking import BLOCK_FEATURES, similarity_classes
 from varvelake.llm.ragged import offsets_of, starts_run, to_binary, to_lists
 from varvelake.llm.tally import with_corpus_totals
 from varvelake.llm.tasks import Columns, stored
 from varvelake.llm.words import GOLDEN, Words, mix, salted
+from varvelake.operators.joins import broadcast_if_small, lookup
 
-_WEIGHTED_SETS = "item bigint, bands array<bigint>, features binary, weights binary, total double"
+_WEIGHTED_SETS = (
+    "item bigint, digest binary, bands array<bigint>, features binary, weights binary, total double"
+)
 
 # Few enough for all intermediate arrays of the sampling to stay in the processor's cache.
 _SHINGLES_AT_ONCE = 128
@@ -86,16 +91,18 @@ def _weigh_and_sample(
     can_link = (totals > 0) & (per_document(weights * is_shared) >= (threshold - 1e-9) * totals)
 
     offsets = offsets_of(per_document())
-    signatures = np.empty((can_link.sum(), banding.samples), np.uint64)
+    signatures, digests = np.empty((can_link.sum(), banding.samples), np.uint64), []
     for row, document in enumerate(np.flatnonzero(can_link)):
         own = slice(offsets[document], offsets[document + 1])
         signatures[row] = consistent_samples(shingles.keys[own], weights[own], banding.samples)
+        digests.append(sha256(shingles.keys[own].tobytes() + weights[own].tobytes()).digest())
     band_keys = banding.keys(signatures).view(np.int64).ravel()
 
     is_sent = is_shared & can_link[shingles.owners]
     sent_offsets = offsets_of(per_document(is_sent)[can_link])
     return (
         shingles.doc_ids[can_link],
+        digests,
         to_lists(band_keys, np.arange(len(signatures) + 1) * banding.bands),
         to_binary(shingles.keys[is_sent], sent_offsets),
         to_binary(weights[is_sent], sent_offsets),
@@ -127,7 +134,9 @@ def near_duplicate_classes(
     Rows with the same id count as one document, rows with a null id are left out, and columns
     other than ``doc_id`` and ``text`` are ignored. An empty table gives an empty result.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
+    texts = documents.where("doc_id is not null").select(
+        F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
+    )
     finish = partial(
         _weigh_and_sample,
         corpus_size=texts.count(),
@@ -143,3 +152,20 @@ def near_duplicate_classes(
         F.col("component").alias("class_id"),
         (F.col("doc_id") == F.col("component")).alias("kept"),
     )
+
+
+def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows that their ``near_duplicate_classes`` keep, with all columns.
+
+    Of rows with the same id, one with the least text stays. Rows with a null id all stay.
+    """
+    rows = wrapped(documents).withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
+    copies = stored(classes.where("not kept").select("doc_id"))
+    kept = rows.join(broadcast_if_small(copies), "doc_id", "anti")
+    row_counts = rows.where("doc_id is not null").groupBy("doc_id").count()
+    repeated = stored(row_counts.where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return unwrapped(kept)
+    least = F.min_by("row", F.struct("row.text")).alias("row")
+    chosen = lookup(kept, repeated, "doc_id", "semi").groupBy("doc_id").agg(least)
+    return unwrapped(lookup(kept, repeated, "doc_id", "anti").unionByName(chosen))
