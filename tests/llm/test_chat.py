@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import by_id, frame
 from tests.support import assert_rows
 from varvelake.llm.chat_format import ChatTemplate, format_chats, read_chats, unescape
-from varvelake.llm.chat_layouts import LAYOUTS, SayEach, canonical_turns
+from varvelake.llm.chat_layouts import LAYOUTS, SayEach, canonical_turns, turns_from_rows
 from varvelake.llm.queries import chat_digests
 from varvelake.llm.tables import CORPUS_SCHEMAS
 
@@ -98,6 +98,10 @@ def test_digests_of_odd_rows(spark):
         return conv_id, len(turns), digests[0], len(loss), digests[1]
 
     schema = f"{CORPUS_SCHEMAS['conversations']}, record string"
-    found = chat_digests(frame(spark, rows, schema)).drop("formatted_chars", "layout")
+    segments = turns_from_rows(frame(spark, rows, schema), segment_turns=2)
+    assert segments.count() == 7
+    messages = "transform(turns, turn -> struct(turn.role AS role, turn.text AS content))"
+    records = segments.selectExpr("*", f"to_json(struct({messages} AS messages)) AS record")
+    found = chat_digests(records).drop("formatted_chars", "layout")
     assert_rows(found, map(expected, conversations, conversations.values()))
-    assert_rows(chat_digests(frame(spark, [], schema)), [])
+    assert_rows(chat_digests(records.limit(0)), [])

@@ -20,6 +20,7 @@ from varvelake.llm.frames import unwrapped, wrapped
 from varvelake.llm.tasks import Columns, with_computed
 
 TURNS = "array<struct<role: string, text: string>>"
+SEGMENT_TURNS = 1000
 
 Turn = tuple[str, str]
 
@@ -143,20 +144,18 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     return unwrapped(rows, "fingerprint", "layout", "turns")
 
 
-def records_from_rows(turn_rows: DataFrame) -> DataFrame:
-    """A ``record`` in the messages layout per ``conv_id``, from rows of turn, role and text.
+def turns_from_rows(turn_rows: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """The canonical ``turns`` per ``conv_id`` and ``segment``, from rows of turn, role and text.
 
-    Rows are ordered by ``turn``, null last, and ties by role and then text. A null role or text
-    is empty, and repeated rows stay. Rows with a null id are left out. A conversation is one
-    training example and, like a document, must fit in one row.
+    A segment spans ``segment_turns`` turn numbers. Usual conversations are thus one row, and an
+    endless one is shared among tasks; its formatted segments only need joining in order.
+
+    Rows are ordered by ``turn``, and ties by role and then text. Those without a number form the
+    null segment, which comes last. A null role or text is empty, repeated rows stay, rows with a
+    null id are left out, and other columns are ignored.
     """
-    turn = F.struct(
-        F.col("turn").isNull().alias("is_unnumbered"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("content"),
-    )
-    in_order = F.sort_array(F.collect_list(turn))
-    messages = F.transform(in_order, lambda each: each.dropFields("is_unnumbered", "turn"))
-    record = F.to_json(F.struct(messages.alias("messages"))).alias("record")
-    return turn_rows.where("conv_id is not null").groupBy("conv_id").agg(record)
+    spoken = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    in_order = F.sort_array(F.collect_list(F.struct("turn", *spoken)))
+    turns = F.transform(in_order, lambda each: each.dropFields("turn")).alias("turns")
+    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
+    return turn_rows.where("conv_id is not null").groupBy("conv_id", segment).agg(turns)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varvelake.llm import warc
 from varvelake.llm.byte_pairs import encode_texts
 from varvelake.llm.chat_format import format_chats, read_chats
-from varvelake.llm.chat_layouts import canonical_turns, records_from_rows
+from varvelake.llm.chat_layouts import canonical_turns
 from varvelake.llm.embedding_dedup import embedding_components
 from varvelake.llm.licenses import scan_licenses
 from varvelake.llm.packing import packing_manifest
@@ -20,6 +26,12 @@ from varvelake.llm.tasks import stored
 from varvelake.llm.weighted_minhash import near_duplicate_classes
 from varvelake.sources.scratch import new_work_folder
 
+_CHAT_DIGESTS = (
+    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+    "formatted_chars bigint, layout string"
+)
+_DIGESTS_PER_BATCH = 10_000
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -83,20 +95,43 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turn_rows: DataFrame) -> DataFrame:
-    """Format and store conversations, then digest the turns and loss text that are read back."""
-    formatted = format_chats(canonical_turns(records_from_rows(turn_rows)))
-    written = stored(formatted.select("conv_id", "layout", "formatted", "loss_spans"))
-    newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    return read_chats(written).select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-        "layout",
+def _digest_conversation(conv_id: int, segments: Iterable[dict]) -> tuple:
+    whole, trained, turn_count, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+    for segment in segments:
+        for turn in segment["turns"]:
+            whole.update(f"{turn['role']}\n{turn['text']}\n".encode())
+        trained.update(segment["loss_text"].encode())
+        turn_count += len(segment["turns"])
+        loss_chars += len(segment["loss_text"])
+        formatted_chars += segment["formatted_chars"]
+    digests = whole.hexdigest(), loss_chars, trained.hexdigest()
+    return conv_id, turn_count, *digests, formatted_chars, segment["layout"]
+
+
+def _digest_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A digest cannot be split, but it takes its conversation one segment at a time."""
+    segments = (segment for batch in batches for segment in batch.to_pylist())
+    digests = (_digest_conversation(*group) for group in groupby(segments, itemgetter("conv_id")))
+    names = [column.split()[0] for column in _CHAT_DIGESTS.split(", ")]
+    while some := list(islice(digests, _DIGESTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), names)
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Format and store conversations, then digest the turns and loss text that are read back.
+
+    ``records`` has a non-null ``conv_id``, a ``segment`` and the JSON ``record``; those that no
+    layout fits give no row.
+    """
+    formatted = format_chats(canonical_turns(records).where("layout is not null"))
+    written = stored(formatted.select("conv_id", "segment", "layout", "formatted", "loss_spans"))
+    return (
+        read_chats(written)
+        .withColumn("formatted_chars", F.length("formatted"))
+        .drop("formatted", "loss_spans")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+        .mapInArrow(_digest_in_order, _CHAT_DIGESTS)
     )
 
 
