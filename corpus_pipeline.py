@@ -16,8 +16,7 @@ from varvelake.llm.pseudonyms import pseudonymize, session_key
 from varvelake.llm.quality_rules import apply_rules, calibrate_cutoffs
 from varvelake.llm.tables import read_corpus_table
 from varvelake.llm.tasks import stored
-from varvelake.llm.weighted_minhash import near_duplicate_classes
-from varvelake.operators.joins import broadcast_if_small
+from varvelake.llm.weighted_minhash import keep_one_per_class, near_duplicate_classes
 
 
 def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
@@ -40,10 +39,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class. Its repeated rows, null ids and blank texts stay."""
-    copies = stored(near_duplicate_classes(docs).where("not kept").select("doc_id"))
-    rows = _working_copy(docs, "doc_id", "text")
-    return _as_documents(rows.join(broadcast_if_small(copies), "doc_id", "anti"))
+    """Keep one row of the smallest id in each class. Null ids and blank texts stay."""
+    return keep_one_per_class(docs, near_duplicate_classes(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
