@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import frame, smallest_reachable
+from tests.llm.support import frame, prose, smallest_reachable
 from tests.support import assert_rows, tuples
+from varvelake.llm import tally
 from varvelake.llm.banding import Banding, WeightedSets, cluster_colliding
 from varvelake.llm.components import LINKS, connected_components
 from varvelake.llm.frames import unwrapped, with_group_totals, wrapped
@@ -33,6 +36,28 @@ def test_words_are_split_at_ascii_spaces_and_hash_alike_only_if_equal(texts):
     assert len(set(zip(pairs, hashes, strict=True))) == len(set(pairs)) == len(set(hashes))
 
 
+@pytest.mark.parametrize("fan_out", [1000, 3, 2], ids=["direct", "one relay", "two relays"])
+def test_every_word_gets_its_count_in_the_whole_corpus(spark, monkeypatch, fan_out):
+    def read(block: pa.Table) -> SimpleNamespace:
+        hashes, owners, _ = Words(block["text"]).text_windows(1)
+        ones = np.ones(len(hashes), np.int64)
+        return SimpleNamespace(keys=hashes, values=ones, doc_ids=block["doc_id"].take(owners))
+
+    monkeypatch.setattr(tally, "_MAX_FAN_OUT", fan_out)
+    texts = [f"the {prose(n % 20, n % 7)} {prose(3, -n)} the" for n in range(100)] + [""]
+    counted = tally.with_corpus_totals(
+        frame(spark, enumerate(texts)),
+        "text",
+        read,
+        np.add,
+        lambda block, totals: (block.doc_ids, totals),
+        "doc_id bigint, count bigint",
+    )
+    counts = Counter(" ".join(texts).split())
+    expected = [(n, counts[word]) for n, text in enumerate(texts) for word in text.split()]
+    assert_rows(counted, expected)
+
+
 def test_banding_is_tuned_to_the_recall_asked_for():
     banding = Banding.tuned(0.8, 0.9999, 128)
     assert banding == Banding(bands=24, rows=5)

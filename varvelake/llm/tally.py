@@ -2,13 +2,20 @@
 
 A corpus has about as many shingles as words, too many to shuffle as one row each. Documents are
 therefore dealt into blocks. Each block aggregates its own keys and sends them, packed, to the
-shards that own them; a shard answers only where its total differs from the block's. A key reaches
-its shard once per block however frequent it is, so no key is hot.
+shards that own them; a shard answers only where its total differs from the sender's.
+
+With millions of shards, a block would have one key for each, and a shard would get a frequent key
+from millions of blocks. Keys then travel through relays, as in a butterfly network: a relay is a
+shard to its senders and a block to the next hop. No task hears from more than ``_MAX_FAN_OUT``
+others, so no key is hot however frequent it is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -21,6 +28,10 @@ from varvelake.llm.tasks import PART, Columns, count_parts, map_parts, part_by_h
 
 _BLOCK_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 16
+_MAX_FAN_OUT = 20_000
+
+_QUESTIONS = f"{PART} int, sender int, start int, keys binary, totals binary"
+_ANSWERS = f"{PART} int, places binary, totals binary"
 
 
 class Keyed(Protocol):
@@ -33,19 +44,82 @@ class Keyed(Protocol):
 Block = TypeVar("Block", bound=Keyed)
 
 
-def _aggregate(
-    keys: np.ndarray, values: np.ndarray, combine: np.ufunc
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, their totals, and the place of every given key among them."""
-    order = np.argsort(keys)
-    ascending = keys[order]
-    is_new = starts_run(ascending)
-    places = np.empty(len(keys), np.int32)
-    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    values = values[order]
-    totals, again = values[is_new], np.flatnonzero(~is_new)
-    combine.at(totals, places[order[again]], values[again])
-    return ascending[is_new], totals, places
+class _Questions:
+    """The keys that a shard or relay has been sent."""
+
+    def __init__(self, key_bytes: int, part: pa.Table):
+        self._part = part
+        self.values, self._offsets = from_binary(part["totals"], np.int64)
+        padded = np.zeros((len(self.values), 8), np.uint8)
+        padded[:, :key_bytes] = from_binary(part["keys"], np.uint8)[0].reshape(-1, key_bytes)
+        self.keys = padded.view(np.uint64).ravel()
+
+    def answers(self, totals: np.ndarray) -> Columns:
+        changed = np.flatnonzero(totals != self.values)
+        places = ranges(self._part["start"].to_numpy(), np.diff(self._offsets))[changed]
+        offsets = np.searchsorted(changed, self._offsets)
+        packed = to_binary(places.astype(np.int32), offsets), to_binary(totals[changed], offsets)
+        return [column.filter(np.diff(offsets) > 0) for column in (self._part["sender"], *packed)]
+
+
+@dataclass(frozen=True)
+class _Network:
+    """Parts are numbered with ``hops`` digits of base ``fan_out``.
+
+    Each hop replaces one digit of the sender's number by that of the key's shard, highest first.
+    """
+
+    fan_out: int
+    hops: int
+    key_bytes: int
+    combine: np.ufunc
+
+    @property
+    def part_count(self) -> int:
+        return self.fan_out**self.hops
+
+    def _aggregate(self, block: Keyed) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted distinct keys, their totals, and the place of every given key among them."""
+        order = np.argsort(block.keys)
+        keys, values = block.keys[order], block.values[order]
+        is_new = starts_run(keys)
+        places = np.empty(len(keys), np.int32)
+        places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        totals, again = values[is_new], np.flatnonzero(~is_new)
+        self.combine.at(totals, places[order[again]], values[again])
+        return keys[is_new], totals, places
+
+    def _ask(self, read: Callable, hop: int, part: pa.Table) -> Columns:
+        keys, totals, _ = self._aggregate(read(part))
+        shards = (keys >> np.uint64(32)).astype(np.int64) * self.part_count >> 32
+        sender, unit = part[PART][0].as_py(), self.fan_out ** (self.hops - hop)
+        starts = np.flatnonzero(starts_run(shards // unit))
+        receivers = shards[starts] // unit * unit + sender % unit
+        offsets = np.append(starts, len(keys))
+        short_keys = keys.view(np.uint8).reshape(-1, 8)[:, : self.key_bytes]
+        packed = to_binary(short_keys, offsets), to_binary(totals, offsets)
+        return receivers, np.full(len(starts), sender), starts, *packed
+
+    def _conclude(
+        self, read: Callable, finish: Callable, part: pa.Table, answers: pa.Table | None = None
+    ) -> Columns:
+        block = read(part)
+        _, totals, places = self._aggregate(block)
+        if answers:
+            changed = from_binary(answers["places"], np.int32)[0]
+            totals[changed] = from_binary(answers["totals"], np.int64)[0]
+        return finish(block, totals[places])
+
+    def resolve(
+        self, parts: DataFrame, read: Callable, finish: Callable, schema: str, hop: int = 1
+    ) -> DataFrame:
+        conclude = partial(self._conclude, read, finish)
+        if hop > self.hops:
+            return map_parts(parts, conclude, schema)
+        questions = map_parts(parts, partial(self._ask, read, hop), _QUESTIONS)
+        listen = partial(_Questions, self.key_bytes)
+        answers = self.resolve(questions, listen, _Questions.answers, _ANSWERS, hop + 1)
+        return zip_parts(parts, answers, conclude, schema)
 
 
 def with_corpus_totals(
@@ -62,43 +136,13 @@ def with_corpus_totals(
     Blocks are dealt by ``doc_id`` and sized by the column ``payload``. ``read_block`` is called
     twice on each. ``combine`` is ``np.add`` or ``np.minimum``.
 
-    A shard tells its keys apart by their lowest ``key_bytes`` bytes. It holds about a million
-    keys at any corpus size, so with six bytes one key in 300 million is confused with another.
+    Keys that need no relay are cut to their lowest ``key_bytes`` bytes. A shard holds about a
+    million keys, so with six bytes one key in 300 million is confused with another.
     """
     size = F.coalesce(F.octet_length(payload), F.lit(0)) + _ROW_OVERHEAD_BYTES
-    part_count = count_parts(rows, size, _BLOCK_BYTES)
-
-    def ask(part: pa.Table) -> Columns:
-        block = read_block(part)
-        keys, totals, _ = _aggregate(block.keys, block.values, combine)
-        shards = (keys >> np.uint64(32)) * np.uint64(part_count) >> np.uint64(32)
-        starts = np.flatnonzero(starts_run(shards))
-        offsets = np.append(starts, len(keys))
-        short_keys = keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-        sender = np.full(len(starts), part[PART][0].as_py())
-        packed = to_binary(short_keys, offsets), to_binary(totals, offsets)
-        return shards[starts], sender, starts, *packed
-
-    def answer(shard: pa.Table) -> Columns:
-        values, offsets = from_binary(shard["totals"], np.int64)
-        keys = np.zeros((len(values), 8), np.uint8)
-        keys[:, :key_bytes] = from_binary(shard["keys"], np.uint8)[0].reshape(-1, key_bytes)
-        _, totals, places = _aggregate(keys.view(np.uint64).ravel(), values, combine)
-        changed = np.flatnonzero(totals[places] != values)
-        in_block = ranges(shard["start"].to_numpy(), np.diff(offsets))[changed].astype(np.int32)
-        offsets = np.searchsorted(changed, offsets)
-        packed = to_binary(in_block, offsets), to_binary(totals[places[changed]], offsets)
-        return [column.filter(np.diff(offsets) > 0) for column in (shard["sender"], *packed)]
-
-    def receive(part: pa.Table, answers: pa.Table) -> Columns:
-        block = read_block(part)
-        _, totals, places = _aggregate(block.keys, block.values, combine)
-        if answers.num_rows:
-            changed = from_binary(answers["places"], np.int32)[0]
-            totals[changed] = from_binary(answers["totals"], np.int64)[0]
-        return finish(block, totals[places])
-
-    blocks = rows.select("*", part_by_hash(part_count, "doc_id"))
-    asked = map_parts(blocks, ask, f"{PART} int, sender int, start int, keys binary, totals binary")
-    answered = map_parts(asked, answer, f"{PART} int, places binary, totals binary")
-    return zip_parts(blocks, answered, receive, schema)
+    block_count = count_parts(rows, size, _BLOCK_BYTES)
+    hops = max(1, math.ceil(math.log(block_count, _MAX_FAN_OUT)))
+    fan_out = math.ceil(block_count ** (1 / hops))
+    network = _Network(fan_out, hops, key_bytes if hops == 1 else 8, combine)
+    blocks = rows.select("*", part_by_hash(network.part_count, "doc_id"))
+    return network.resolve(blocks, read_block, finish, schema)
