@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -61,6 +62,15 @@ def test_crossover_hands_on_whole_bins_and_loses_no_item():
         assert bins(child) & bins(donor) - bins(receiver)
 
 
+def test_an_island_sends_its_best_packing_on_around_its_ring():
+    lengths = hard_lengths(30, 0)
+    elite = Island(lengths, 1000, np.random.default_rng(0)).evolve([], 4, 200)[0]
+    one_each = np.arange(len(lengths))
+    residents = pa.table({"part": [5, 5], "lengths": [lengths] * 2, "bins": [one_each, elite]})
+    places, _, packings, *_ = packing._run_epoch(1000, Evolution(children=0), 0, residents)
+    assert places == [5, 5, 3] and packings[-1].tolist() == elite.tolist()
+
+
 def test_islands_beat_best_fit_decreasing_however_the_input_is_partitioned(spark):
     lengths = hard_lengths(60, 1)
     greedy = Island(lengths, 1000, np.random.default_rng(0)).evolve([], 1, 0)[0].max() + 1
@@ -96,6 +106,12 @@ def test_sequences_hold_every_piece_of_several_shards(spark):
         assert (row["shard"], row["rank"]) == ("a", "b")
 
 
+def test_shards_do_not_each_leave_a_sequence_half_empty(spark):
+    pieces = frame(spark, [(n, 0, 1) for n in range(1000)], PIECES)
+    rows = tuples(pack_pieces(pieces, 10, Evolution(shard_pieces=40)))
+    assert sequence_count([(s, o, n) for _, _, n, s, o in rows], 10) == 100 == len(rows) / 10
+
+
 def test_empty_table_and_impossible_length(spark):
     assert_rows(packing.packing_manifest(frame(spark, [])), [])
     with pytest.raises(Exception, match="from 1 to 10"):

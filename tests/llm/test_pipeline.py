@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import by_id, edited, frame, made_up_words, prose
 from tests.support import assert_rows
+from tests.test_lost_work import forget_caches_and_shuffles
 from varvelake.llm.tables import CORPUS_SCHEMAS
 from varvelake.sources.scratch import materialize
 
@@ -17,7 +19,7 @@ def write_corpus(spark, folder, texts: dict[int, str | None], labels: dict[int,
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     clean = {n: prose(200, n) for n in range(150)}
     junk = {200 + n: " | ".join(made_up_words(60, -n - 1)) for n in range(10)}
     own = prose(100, "own")
@@ -48,6 +50,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert "jo@mail" not in final[306]["text"] and "@" in final[306]["text"]
     assert all(row["n_chars"] == len(row["text"]) for row in final.values())
     assert {final[0][name] for name in clashing} == {"mine"}
+
+    def lose_the_executors_and_write(*args, write=DataFrameWriter.parquet, **options):
+        forget_caches_and_shuffles(spark)
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_the_executors_and_write)
     assert_rows(corpus_pipeline.run(spark, data_dir), docs)
 
 

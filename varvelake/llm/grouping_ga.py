@@ -30,6 +30,9 @@ class Island:
         loads = self._loads(packing)
         return len(loads), -int((loads**2).sum())
 
+    def emptiest_bin(self, packing: np.ndarray) -> int:
+        return int(self._loads(packing).argmin())
+
     def best_fit(self, packing: np.ndarray) -> np.ndarray:
         """Put each unplaced item, longest first, into the fullest bin that has room for it."""
         packing, items = packing.copy(), np.flatnonzero(packing == _UNPLACED)

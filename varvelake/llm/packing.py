@@ -27,7 +27,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 
 _ID_BYTES = 4
-_PACKINGS = f"{PART} int, lengths array<int>, bins array<int>, cost array<bigint>"
+_PACKINGS = f"{PART} int, lengths array<int>, bins array<int>, cost array<bigint>, emptiest int"
+_MOVES = "map<int, struct<sequence_id: bigint, offset: bigint>>"
 
 # Words are tokenized many to a call, with this word between them to mark where each ends.
 _DIVIDER = "~"
@@ -137,11 +138,12 @@ def _run_epoch(capacity: int, evolution: Evolution, epoch: int, residents: pa.Ta
     next_in_ring = place - place % evolution.islands + (place + 1) % evolution.islands
     places, packings = [place] * len(population) + [next_in_ring], [*population, population[0]]
     bins = [packing.astype(np.int32) for packing in packings]
-    return places, [lengths] * len(places), bins, [list(island.cost(each)) for each in packings]
+    costs = [list(island.cost(packing)) for packing in packings]
+    return places, [lengths] * len(places), bins, costs, list(map(island.emptiest_bin, packings))
 
 
 def _best_packings(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
-    """For each ``shard``, the ``bins`` of its pieces from the longest to the shortest."""
+    """For each ``shard``, the ``lengths`` and ``bins`` of its pieces, from long to short."""
     first_island = F.col("shard") * evolution.islands
     packings = (
         pieces.groupBy("shard")
@@ -155,7 +157,25 @@ def _best_packings(pieces: DataFrame, capacity: int, evolution: Evolution) -> Da
     for epoch in range(evolution.epochs):
         packings = map_parts(packings, partial(_run_epoch, capacity, evolution, epoch), _PACKINGS)
     shard = F.floor(F.col(PART) / evolution.islands).cast("int").alias("shard")
-    return packings.groupBy(shard).agg(F.min(F.struct("cost", "bins"))["bins"].alias("bins"))
+    best = F.min(F.struct("cost", "bins", "lengths", "emptiest")).alias("best")
+    return stored(packings.groupBy(shard).agg(best).select("shard", "best.*"))
+
+
+def _with_moves(packings: DataFrame, capacity: int, evolution: Evolution, most: int) -> DataFrame:
+    """Pack the pieces in the shards' emptiest bins together, unless there are over ``most``.
+
+    ``moves`` gives the new place of each of them by its rank in the shard.
+    """
+    leftovers = (
+        packings.select("*", F.posexplode("bins").alias("place", "bin"))
+        .where("bin = emptiest")
+        .selectExpr("shard AS doc_id", "place + 1 AS piece", "lengths[place] AS length")
+    )
+    if not most or leftovers.count() > most:
+        return packings.withColumn("moves", F.lit(None).cast(_MOVES))
+    moves = F.map_from_entries(F.collect_list(F.struct("piece", F.struct("sequence_id", "offset"))))
+    repacked = pack_pieces(leftovers, capacity, evolution).withColumnRenamed("doc_id", "shard")
+    return packings.join(repacked.groupBy("shard").agg(moves.alias("moves")), "shard")
 
 
 def pack_pieces(
@@ -165,27 +185,36 @@ def pack_pieces(
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``; a length that is null or not from 1 to
     ``capacity`` fails the job. Every row and column stays, and repeated rows get places of their
-    own. No shard needs more sequences than best-fit decreasing would. Equal lengths are ordered
-    by id and piece, so the result does not depend on how the input is partitioned.
+    own. No shard needs more sequences than best-fit decreasing would, and the emptiest sequences
+    of all shards are packed once more, together. Equal lengths are ordered by id and piece, so the
+    result does not depend on how the input is partitioned.
     """
     rows = stored(wrapped(pieces))
-    shard_count = max(1, math.ceil(rows.count() / evolution.shard_pieces))
+    piece_count = rows.count()
+    shard_count = max(1, math.ceil(piece_count / evolution.shard_pieces))
     length = F.when(F.col("row.length").between(1, capacity), F.col("row.length")).otherwise(
         F.raise_error(f"the length of a piece must be from 1 to {capacity}")
     )
     shard = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(shard_count))
     dealt = rows.withColumns({"shard": shard.cast("int"), "length": length.cast("int")})
 
+    # Each repacking takes at most half of the pieces, so it comes to an end.
+    most_leftovers = piece_count // 2 if shard_count > 1 else 0
+    packings = _best_packings(dealt, capacity, evolution)
+    packings = _with_moves(packings, capacity, evolution, most_leftovers)
+
     by_length = Window.partitionBy("shard").orderBy(F.desc("length"), "row.doc_id", "row.piece")
     in_sequence = Window.partitionBy("shard", "bin").orderBy("rank")
     placed = (
         dealt.withColumn("rank", F.row_number().over(by_length))
-        .join(_best_packings(dealt, capacity, evolution).hint("merge"), "shard")
+        .join(packings.select("shard", "bins", "moves").hint("merge"), "shard")
         .withColumn("bin", F.element_at("bins", F.col("rank")))
+        .withColumn("move", F.try_element_at("moves", "rank"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
-        .withColumn("sequence_id", F.col("bin").cast("bigint") * shard_count + F.col("shard"))
     )
-    return unwrapped(placed, "sequence_id", "offset")
+    own_id = F.col("bin").cast("bigint") * shard_count + F.col("shard")
+    sequence_id = F.coalesce(2 * F.col("move.sequence_id") + 1, 2 * own_id)
+    return unwrapped(placed, sequence_id=sequence_id, offset=F.coalesce("move.offset", "offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
