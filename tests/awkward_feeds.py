@@ -75,6 +75,8 @@ def _raw_records(rng: random.Random) -> list[tuple]:
         (LOADS[4], 102, -INF, "2021-05-06", None, None),
         (LOADS[4], 103, 2.0, "n/d", None, "long " * 5_000),
     ]
+    mostly_invalid = [(102, None, "2021-05-05"), (104, 3.0, "2021-05-05"), (104, -3.0, "n/d")]
+    rows += [(datetime(2026, 2, 1), *record, None, None) for record in mostly_invalid]
     return [(row_id, *row) for row_id, row in enumerate(rows)]
 
 

@@ -110,9 +110,9 @@ def test_a_constant_series_is_forecast_exactly(spark):
 
 
 def test_clipping_logs_what_each_pass_discards(spark, lake, caplog):
-    with caplog.at_level(logging.INFO, "varvelake"):
+    with caplog.at_level(logging.INFO, learning.__name__):
         learning.write_outliers(series(spark, [1] * 30 + [50, 9_000, 9_001]), lake.quarantine)
-    assert caplog.messages == [
+    assert [text for name, _, text in caplog.record_tuples if name == learning.__name__] == [
         "clipping round 1 discarded 2 rows",
         "clipping round 2 discarded 1 rows",
     ]

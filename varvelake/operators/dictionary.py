@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZType, TimestampType
 
+from varvelake.functions.names import named
 from varvelake.functions.numbers import nan_to_null
-from varvelake.operators.skew import with_bounded_fan_in
 from varvelake.sources.scratch import small_frame
 
 # 2**14 registers give a standard error of 0.8 percent and take 16 kB per column.
 _SKETCH_PRECISION = 14
+# The sketches of all file splits are first merged into this many, in parallel.
+_SKETCH_GROUPS = 1_000
 
 
 def data_dictionary(
@@ -39,7 +41,7 @@ def _one_row_each(rows: DataFrame, entries: Iterable[Mapping[str, object]]) -> D
 
 
 def _missing_as_null(table: DataFrame) -> DataFrame:
-    return table.withColumns({name: nan_to_null(F.col(name), kind) for name, kind in table.dtypes})
+    return table.withColumns({name: nan_to_null(named(name), kind) for name, kind in table.dtypes})
 
 
 def column_types(table: DataFrame) -> DataFrame:
@@ -64,9 +66,9 @@ def _cells(table: DataFrame) -> DataFrame:
 
     def cell(number: int, field: StructField) -> Column:
         slots = [F.lit(None).cast(dtype) for dtype in types]
-        slots[types.index(field.dataType)] = F.col(field.name)
-        named = [slot.alias(f"slot{place}") for place, slot in enumerate(slots)]
-        return F.struct(F.lit(number).alias("column"), *named)
+        slots[types.index(field.dataType)] = named(field.name)
+        labelled = [slot.alias(f"slot{place}") for place, slot in enumerate(slots)]
+        return F.struct(F.lit(number).alias("column"), *labelled)
 
     return table.select(F.inline(F.array(*starmap(cell, enumerate(table.schema)))))
 
@@ -119,17 +121,25 @@ def exact_profile(table: DataFrame) -> DataFrame:
 
 
 def approximate_profile(table: DataFrame) -> DataFrame:
-    """Missing values and an estimate of the distinct values of each column, without a shuffle."""
+    """Missing values and estimated distinct values of each column. Only sketches are shuffled."""
 
-    def entry(name: str) -> dict[str, object]:
+    def summary(number: int, name: str) -> Column:
         # Hashing first lets the sketch take every type, and the empty text it would ignore.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_PRECISION))
+        hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
+        sketch = F.hll_sketch_agg(hashed, _SKETCH_PRECISION).alias("sketch")
+        return F.struct(sketch, F.count(named(name)).alias("present")).alias(f"column{number}")
+
+    def entry(number: int, name: str) -> dict[str, object]:
+        own = F.col(f"column{number}")
+        rows, present = (F.coalesce(F.sum(count), F.lit(0)) for count in ("rows", own.present))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(own.sketch))
         return {
             "column_name": name,
-            "row_count": F.count("*"),
-            "missing_count": F.count("*") - F.count(name),
-            "distinct_estimate": F.least(estimate, F.count(name)),
+            "row_count": rows,
+            "missing_count": rows - present,
+            "distinct_estimate": F.least(estimate, present),
         }
 
-    return _one_row_each(with_bounded_fan_in(_missing_as_null(table)), map(entry, table.columns))
+    grouped = _missing_as_null(table).groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+    summaries = grouped.agg(F.count("*").alias("rows"), *starmap(summary, enumerate(table.columns)))
+    return _one_row_each(summaries, starmap(entry, enumerate(table.columns)))

@@ -142,10 +142,9 @@ def append_to_table(
         return f"{partition}part-{rest.replace('/part', '')}" if marker else staged
 
     with _staged(gathered(rows, folders), path, folders) as staging:
-        if file_per or Folder(rows.sparkSession, path).exists():
-            staging.switch([], {name: name_in_table(name) for name in staging.files.data_files()})
-        else:
-            staging.switch([], {WHOLE: WHOLE})
+        moves = {name: name_in_table(name) for name in staging.files.data_files()}
+        file_by_file = (file_per and moves) or Folder(rows.sparkSession, path).exists()
+        staging.switch([], moves if file_by_file else {WHOLE: WHOLE})
 
 
 class PartitionedTable:
