@@ -15,8 +15,10 @@ from varvelake.llm.passages import remove_repeated_passages
 from varvelake.llm.pseudonyms import pseudonymize, session_key
 from varvelake.llm.quality_rules import apply_rules, calibrate_cutoffs
 from varvelake.llm.tables import read_corpus_table
-from varvelake.llm.tasks import stored
+from varvelake.llm.tasks import freeing_shuffle_files
 from varvelake.llm.weighted_minhash import keep_one_per_class, near_duplicate_classes
+from varvelake.sources.scratch import new_work_folder, work_scope
+from varvelake.sources.tables import write_table
 
 
 def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
@@ -70,8 +72,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each reads what the one before wrote as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``; each reads what the one before wrote as Parquet.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_work_folder(spark)
+    for name, stage in STAGES:
+        with work_scope(spark), freeing_shuffle_files(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
