@@ -145,14 +145,16 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         .select(*_SPLIT, "entry_state", "carried")
     )
     start = F.coalesce(F.max(start_of_record(F.col("entry_state"))).over(in_split), "carried")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_number", "line")))["line"]
+    own_line = F.struct("split", "line_number", "line").alias("own")
+    in_order = F.sort_array(F.collect_list("own"))["line"]
     return (
         chained.join(entries, _SPLIT)
-        .withColumn("start", start)
-        .groupBy("file_path", "start")
+        .select("file_path", start.alias("start"), own_line)
+        .select("file_path", "start.*", "own")
+        .repartition(*_SPLIT)
+        .groupBy(*_SPLIT, "line_number")
         .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
-        .select("file_path", "start.*", F.posexplode(_records_in(F.col("text"))))
-        .withColumnRenamed("col", "line")
+        .select("*", F.posexplode(_records_in(F.col("text"))).alias("pos", "line"))
     )
 
 
