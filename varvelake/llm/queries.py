@@ -21,7 +21,7 @@ from varvelake.llm.packing import packing_manifest
 from varvelake.llm.passages import remove_repeated_passages
 from varvelake.llm.pseudonyms import pseudonymize, session_key
 from varvelake.llm.quality_rules import apply_rules, calibrate_cutoffs
-from varvelake.llm.tables import read_corpus_table
+from varvelake.llm.tables import read_corpus_table, read_spread_texts
 from varvelake.llm.tasks import stored
 from varvelake.llm.weighted_minhash import near_duplicate_classes
 from varvelake.sources.scratch import new_work_folder
@@ -44,7 +44,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-    return encode_texts(_texts(spark, data_dir), decode_again=True).select(
+    return encode_texts(read_spread_texts(spark, data_dir), decode_again=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -63,7 +63,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
-    return packing_manifest(_texts(spark, data_dir))
+    return packing_manifest(read_spread_texts(spark, data_dir))
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def chat_digests(records: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence statements in each document."""
-    return scan_licenses(_texts(spark, data_dir)).drop("text")
+    return scan_licenses(read_spread_texts(spark, data_dir)).drop("text")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

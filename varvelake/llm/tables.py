@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varvelake.sources.feeds import feed_path
+from varvelake.sources.storage import Folder
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -14,6 +15,20 @@ CORPUS_SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_USUAL_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(feed_path(data_dir, name))
+
+
+def read_spread_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id and text of all documents, for costly work that has no shuffle of its own.
+
+    A single small file is one row group and so one task; it is dealt out to all cores first.
+    """
+    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    is_small = Folder(spark, feed_path(data_dir, "documents")).size_bytes() < _USUAL_ROW_GROUP_BYTES
+    if is_small and len(texts.inputFiles()) == 1:
+        return texts.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return texts
