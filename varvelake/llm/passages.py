@@ -26,7 +26,6 @@ from varvelake.llm.ragged import from_binary, offsets_of, ranges, row_numbers, s
 from varvelake.llm.tally import with_corpus_totals
 from varvelake.llm.tasks import Columns, stored, with_computed
 from varvelake.llm.words import Words, mix
-from varvelake.operators.joins import broadcast_if_small
 
 # A range of words in a text. The hash tells apart different texts that share an id.
 _SPAN = "doc_id bigint, text_hash bigint, first_word int, end_word int"
@@ -232,7 +231,7 @@ def remove_repeated_passages(
     spans = F.collect_list(F.struct("first_word", "end_word")).alias("spans")
     cuts = stored(similar.union(verbatim).groupBy("doc_id", "text_hash").agg(spans))
 
-    marked = rows.join(broadcast_if_small(cuts), ["doc_id", "text_hash"], "left")
+    marked = rows.join(cuts.hint("merge"), ["doc_id", "text_hash"], "left")
     affected_text = F.when(F.col("spans").isNotNull(), F.col("row.text"))
     cut = with_computed(marked, _cut, _CUT, affected_text, "spans")
     return unwrapped(cut, "removed", "n_removed_words", text=F.coalesce("remainder", "row.text"))
