@@ -20,7 +20,7 @@ from varvelake.llm.ragged import offsets_of, starts_run, to_binary, to_lists
 from varvelake.llm.tally import with_corpus_totals
 from varvelake.llm.tasks import Columns, stored
 from varvelake.llm.words import GOLDEN, Words, mix, salted
-from varvelake.operators.joins import broadcast_if_small, lookup
+from varvelake.operators.joins import lookup
 
 _WEIGHTED_SETS = (
     "item bigint, digest binary, bands array<bigint>, features binary, weights binary, total double"
@@ -161,7 +161,7 @@ def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """
     rows = wrapped(documents).withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
     copies = stored(classes.where("not kept").select("doc_id"))
-    kept = rows.join(broadcast_if_small(copies), "doc_id", "anti")
+    kept = rows.join(copies.hint("merge"), "doc_id", "anti")
     row_counts = rows.where("doc_id is not null").groupBy("doc_id").count()
     repeated = stored(row_counts.where("count > 1").drop("count"))
     if repeated.isEmpty():
