@@ -14,6 +14,7 @@ from varvelake.functions.names import all_named, named
 from varvelake.operators.joins import lookup
 from varvelake.sources.folders import BINARY_FILE_SCHEMA
 from varvelake.sources.scratch import small_frame
+from varvelake.sources.storage import Folder
 from varvelake.sources.tables import switch_partitions, table_exists
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -63,6 +64,8 @@ def compact_table(
     keys = list(key_types)
 
     def files_on_storage() -> dict[tuple, tuple[int, int]]:
+        if not any(Folder(spark, path).data_files()):
+            return {}
         schema = _with_text_keys(listing, keys)
         partitions = spark.read.load(path, "binaryFile", schema).groupBy(*all_named(keys))
         sizes = partitions.agg(F.count("*"), F.sum("length")).collect()
