@@ -175,7 +175,7 @@ def _with_moves(packings: DataFrame, capacity: int, evolution: Evolution, most:
         return packings.withColumn("moves", F.lit(None).cast(_MOVES))
     moves = F.map_from_entries(F.collect_list(F.struct("piece", F.struct("sequence_id", "offset"))))
     repacked = pack_pieces(leftovers, capacity, evolution).withColumnRenamed("doc_id", "shard")
-    return packings.join(repacked.groupBy("shard").agg(moves.alias("moves")), "shard")
+    return packings.join(repacked.groupBy("shard").agg(moves.alias("moves")).hint("merge"), "shard")
 
 
 def pack_pieces(
