@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -13,23 +14,33 @@ from varvelake.llm.feistel import Permuter
 from varvelake.llm.pseudonyms import KEY_SETTING, pseudonymize, rewrite_text, session_key
 
 KEY = b"made up for the test"
+YEARS = range(1900, 2100)
 VALUES = {
     "4111111111111111": "card",
     "5500 0000 0000 0004": "card",
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
+    "BE68 5390 0754 7034": "iban",
     "078-05-1120": "ssn",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.14": "ipv4",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "2001:0DB8:0000:0000:00AB:FF00:0042:8329": "ipv6",
     "Jo.Doe7@mail.example.com": "email",
     "1984-02-29": "date",
     "31.12.1999": "date",
     "12/31/1999": "date",
     "March 3, 1984": "date",
     "3 March 1984": "date",
+    "1984/02/29": "date",
+    "29-02-1984": "date",
+    "March 3rd, 1984": "date",
+    "22nd of March 1984": "date",
+    "Mar. 3, 1984": "date",
+    "13-MAR-1984": "date",
 }
 
 
@@ -57,7 +68,7 @@ def test_a_pseudonym_is_valid_keeps_its_format_and_can_be_undone(value):
     (pseudonym,) = {text[start:end] for _, start, end in spans}
     assert [kind for kind, _, _ in spans] == [VALUES[value]] * 2
     assert text == original.replace(value, pseudonym) and pseudonym != value
-    assert VALUES[value] == "date" or shape(pseudonym) == shape(value)
+    assert VALUES[value] in ("date", "ipv6") or shape(pseudonym) == shape(value)
     assert rewrite_text(text, Permuter(KEY, undo=True))[0] == original
     assert hidden(value, b"another key") != pseudonym
 
@@ -77,8 +88,23 @@ def test_equal_values_stay_linked_across_notations():
     assert digits_of("+1 (202) 555-0143")[1:] == digits_of("202-555-0143")
     assert hidden("JO@Example.com").lower() == hidden("jo@example.com")
     day = date.fromisoformat(hidden("1999-12-31T10:00")[:10])
-    for text, layout in [("12/31/1999", "%m/%d/%Y"), ("31 December 1999", "%d %B %Y")]:
-        assert datetime.strptime(hidden(text), layout).date() == day
+    for layout in ["%m/%d/%Y", "%m-%d-%Y", "%Y/%m/%d", "%d %B %Y", "%d-%b-%Y", "%b %d, %Y"]:
+        assert datetime.strptime(hidden(f"{date(1999, 12, 31):{layout}}"), layout).date() == day
+    address = IPv6Address("2001:db8::ab:42")
+    short, long = hidden(address.compressed), hidden(address.exploded.upper())
+    assert IPv6Address(short) == IPv6Address(long) and len(short) == len(address.compressed)
+
+
+@pytest.mark.parametrize("after", ["EUR", "BIC GKCCBEBB", "2024", "12"])
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "ES9121000418450200051332"])
+def test_an_iban_ends_at_its_countrys_length(iban, after):
+    assert hidden(f"{iban} {after}") == f"{hidden(iban)} {after}" != f"{iban} {after}"
+
+
+def test_an_ordinal_day_gets_its_own_ending():
+    days = {hidden(f"{day}th June {year}").split()[0] for day in (4, 14) for year in YEARS}
+    assert {"1st", "2nd", "3rd", "11th", "12th", "13th", "21st", "22nd", "23rd"} < days
+    assert len(days) == len({day[:-2] for day in days})
 
 
 def test_neighbouring_values_are_told_apart():
@@ -94,6 +120,7 @@ def test_neighbouring_values_are_told_apart():
         "666-12-3456, 256.1.1.1, 1.2.3.4.5 and 2023-02-30 cannot exist",
         "Version 2.0 of 1984 costs 1,234.56 at 12:30, says @someone",
         "x4111111111111111 and 0.4111111111111111",
+        "rows[2000::2] at 2024:01:15, 2001:db8::1::2, 1999/31/12 and 31.12/1999",
     ],
 )
 def test_other_numbers_are_left_alone(text):

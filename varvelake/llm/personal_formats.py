@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from varvelake.llm.feistel import Permuter
@@ -14,6 +15,14 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
+# Each month's number, by its name in full or in three letters, also in capitals.
+_MONTH_NUMBERS = {
+    spelling: number
+    for number, name in enumerate(MONTHS, start=1)
+    for spelling in (name, name.upper(), name[:3], name[:3].upper())
+}
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
 # The days that count as dates of people's lives.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
@@ -23,6 +32,30 @@ _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), ra
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = (range(10), range(10, 100), range(100, 256))
 
+# The values of an IPv6 group with one to four significant digits.
+_HEX_GROUPS = [range(16**size, 16 ** (size + 1)) for size in range(4)]
+
+# The countries whose IBANs have each length, as registered under ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -112,6 +145,20 @@ def _ipv4(match: re.Match, permuter: Permuter) -> str | None:
     return ".".join(map(str, permuter.symbols(octets, _classes(octets, _OCTETS), "ipv4")))
 
 
+def _ipv6(match: re.Match, permuter: Permuter) -> str | None:
+    """Keeps the first group, which names the registry, and all zeros that may be left out."""
+    try:
+        IPv6Address(match[0])
+    except AddressValueError:
+        return None
+    registry, *groups = match[0].split(":")
+    values = [value for value in (int(group or "0", 16) for group in groups) if value]
+    new = iter(permuter.symbols(values, _classes(values, _HEX_GROUPS), "ipv6"))
+    groups = [f"{next(new):0{len(group)}x}" if group.strip("0") else group for group in groups]
+    address = ":".join([registry, *groups])
+    return address.upper() if match[0].isupper() else address
+
+
 def _american_phone(match: re.Match, permuter: Permuter) -> str:
     """An area code or exchange that starts with 2 to 9, as assigned ones do, still does."""
     number = _only(match[0], digits)
@@ -131,12 +178,17 @@ def _other_phone(match: re.Match, permuter: Permuter) -> str | None:
     return _refill(match[0], digits, [*zone, *new])
 
 
+def _month_name(month: int, like: str) -> str:
+    name = MONTHS[month - 1] if like.title() in MONTHS else MONTHS[month - 1][:3]
+    return name.upper() if like.isupper() else name
+
+
 def _date(match: re.Match, permuter: Permuter) -> str | None:
     """A day after the 12th stays one, so a date's day and month are read the same way again."""
-    in_words = match["month"] in MONTHS
-    month = MONTHS.index(match["month"]) + 1 if in_words else int(match["month"])
+    in_words = match["month"] in _MONTH_NUMBERS
+    month = _MONTH_NUMBERS[match["month"]] if in_words else int(match["month"])
     day = int(match["day"])
-    month_first = month > 12 and "/" in match[0]
+    month_first = month > 12 and match.start("day") == match.start() and "." not in match[0]
     try:
         old = date(int(match["year"]), *((day, month) if month_first else (month, day)))
     except ValueError:
@@ -146,12 +198,16 @@ def _date(match: re.Match, permuter: Permuter) -> str | None:
         place = permuter.number(_DAYS.index(new.toordinal()), len(_DAYS), "date")
         new = date.fromordinal(_DAYS[place])
     day, month = (new.month, new.day) if month_first else (new.day, new.month)
-    width = 1 if in_words else min(len(match["day"]), len(match["month"]))
+    width = min(len(match["day"]), len(match["month"]))
+    if in_words and not match["day"].startswith("0"):
+        width = 1
     fields = {
         "year": str(new.year),
-        "month": MONTHS[month - 1] if in_words else str(month).zfill(width),
+        "month": _month_name(month, match["month"]) if in_words else str(month).zfill(width),
         "day": str(day).zfill(width),
     }
+    if match.groupdict().get("ending"):
+        fields["ending"] = _ORDINAL_ENDINGS.get(day, "th")
     text = match[0]
     for name in sorted(fields, key=match.start, reverse=True):
         start, end = (position - match.start() for position in match.span(name))
@@ -159,8 +215,28 @@ def _date(match: re.Match, permuter: Permuter) -> str | None:
     return text
 
 
+def _iban_pattern() -> str:
+    """A known country's length ends its IBAN, whatever capitals or digits come after it."""
+    known = [
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    any_other = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+    return r"(?=[A-Z]{2}\d\d)(?:" + "|".join([*known, any_other]) + ")"
+
+
 _YEAR = r"(?P<year>(?:19|20)\d\d)"
-_MONTH_NAME = f"(?P<month>{'|'.join(MONTHS)})"
+_MONTH_NAME = f"(?P<month>{'|'.join(_MONTH_NUMBERS)})"
+_DAY = r"(?P<day>\d\d?)"
+_ORDINAL = f"{_DAY}(?P<ending>st|nd|rd|th)?"
+_DATES = (
+    rf"{_YEAR}(?P<mark>[./-])(?P<month>\d\d)(?P=mark)(?P<day>\d\d)",
+    rf"{_DAY}(?P<mark>[./-])(?P<month>\d\d?)(?P=mark){_YEAR}",
+    rf"{_DAY}-{_MONTH_NAME}-{_YEAR}",
+    rf"{_ORDINAL}(?: of)? {_MONTH_NAME}\.?,? {_YEAR}",
+    rf"(?=[A-Z]){_MONTH_NAME}\.? {_ORDINAL},? {_YEAR}",
+)
+_PUBLIC_IPV6 = r"[23][\dA-Fa-f]{3}(?:::?[\dA-Fa-f]{1,4}){2,7}"
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
@@ -168,14 +244,12 @@ _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1
 # Each format sees only what the earlier ones have left, so those of no fixed length come last.
 FORMATS = (
     Format("email", re.compile(_EMAIL), _email),
-    Format("iban", _alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
+    Format("iban", _alone(_iban_pattern()), _iban),
+    Format("ipv6", _alone(_PUBLIC_IPV6), _ipv6),
     Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
     Format("phone", _alone(_AMERICAN_PHONE), _american_phone),
     Format("card", _alone(_CARD), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
-    Format("date", _alone(rf"{_YEAR}-(?P<month>\d\d)-(?P<day>\d\d)"), _date),
-    Format("date", _alone(rf"(?P<day>\d\d?)[./](?P<month>\d\d?)[./]{_YEAR}"), _date),
-    Format("date", _alone(rf"(?P<day>\d\d?) {_MONTH_NAME} {_YEAR}"), _date),
-    Format("date", _alone(rf"{_MONTH_NAME} (?P<day>\d\d?), {_YEAR}"), _date),
+    *(Format("date", _alone(notation), _date) for notation in _DATES),
     Format("phone", _alone(r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){4,12}"), _other_phone),
 )
