@@ -62,6 +62,16 @@ def test_statements_are_found_wherever_they_stand(spark):
     assert_rows(scan_licenses(frame(spark, [])), [])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_licence_of_several_paragraphs_is_found_in_a_source_file(spark, line_end):
+    code = [prose(8, line) for line in range(60)]
+    licence = f"{wordings.BSD_TWO_CLAUSES}\n\n{wordings.BSD_DISCLAIMER}"
+    header = [f" * {line}" for line in licence.splitlines()]
+    files = [["/*", *header, " */", *code], [*code[:30], *header, *code[30:]]]
+    found = scan_licenses(frame(spark, enumerate(map(line_end.join, files))))
+    assert_rows(found.select("licenses", "dice"), [(["BSD-2-Clause"], 1.0)] * 2)
+
+
 def test_the_scan_needs_neither_python_nor_a_shuffle(spark, larger_sample_dir):
     scan = scan_licenses(read_corpus_table(spark, larger_sample_dir, "documents"))
     assert not re.search("Python|Arrow|Exchange|Join", physical_plan(scan))

@@ -20,6 +20,8 @@ from varvelake.sources.scratch import small_frame
 
 # What parts a text into paragraphs, into lines, and into sentences within or across lines.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s+|\n", r"(?<=[.!?])\s+")
+_STRETCH_BREAK = "\0"
+_SPACES = " \t\r\n"
 
 _COMPILED = "array<struct<license: string, bigrams: array<string>, fewest: int, most: int>>"
 _MATCHES = "array<struct<shared: int, dice: double, license: string, passage: string>>"
@@ -71,6 +73,23 @@ def _telltale_bigrams(compiled: list[dict]) -> list[str]:
     return sorted({bigram for bigrams, fewest in by_length for bigram in bigrams[fewest - 1 :]})
 
 
+def _stretches(text: Column, known_bigrams: list[str]) -> Column:
+    """The runs of consecutive lines that are mostly in the templates' wording.
+
+    They set a licence of several paragraphs apart from the code or prose around it. A line of
+    fewer than two words ends no run.
+    """
+
+    def is_worded_alike(bigrams: Column) -> Column:
+        known = F.filter(bigrams, lambda bigram: bigram.isin(known_bigrams))
+        return 2 * F.size(known) >= F.size(bigrams)
+
+    def marked(line: Column) -> Column:
+        return F.when(_let(_bigrams(line), is_worded_alike), line).otherwise(_STRETCH_BREAK)
+
+    return F.split(F.array_join(F.transform(F.split(text, "\n"), marked), "\n"), _STRETCH_BREAK)
+
+
 def _best_match(passage: Column, templates: Column) -> Column:
     def against_templates(bigrams: Column) -> Column:
         size = F.size(bigrams)
@@ -99,9 +118,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the licence statements found in each ``text``.
 
-    The whole text and each of its paragraphs, lines and sentences is compared with the templates
-    (pairs of licence name and wording) whose size allows a match. It matches the most similar
-    one if the Dice coefficient of their sets of word bigrams is at least ``threshold``.
+    The whole text, each of its paragraphs, lines and sentences, and each run of lines in licence
+    wording is compared with the templates (pairs of licence name and wording) whose size allows a
+    match. It matches the most similar one if the Dice coefficient of their sets of word bigrams
+    is at least ``threshold``.
 
     ``matches`` lists those passages, the one with most ``shared`` bigrams first. ``license`` and
     ``dice`` are that one's, and ``licenses`` has all names, sorted. Ties go to the higher
@@ -113,10 +133,13 @@ def scan_licenses(
     compiled = _compile(documents.sparkSession, templates, threshold)
     constant = F.from_json(F.lit(json.dumps(compiled)), _COMPILED)
     telltales = _telltale_bigrams(compiled)
+    known_bigrams = sorted({bigram for each in compiled for bigram in each["bigrams"]})
 
     text = F.coalesce("row.text", F.lit(""))
-    passages = F.concat(F.array(text), *[F.split(text, pattern) for pattern in _PASSAGE_BREAKS])
-    best = F.transform(F.array_distinct(passages), lambda each: _best_match(each, constant))
+    parts = [F.split(text, pattern) for pattern in _PASSAGE_BREAKS]
+    passages = F.concat(F.array(text), *parts, _stretches(text, known_bigrams))
+    trimmed = F.transform(passages, lambda each: F.btrim(each, F.lit(_SPACES)))
+    best = F.transform(F.array_distinct(trimmed), lambda each: _best_match(each, constant))
     found = F.filter(best.cast(_MATCHES), lambda match: match["dice"] >= threshold)
     may_match = F.exists(_bigrams(text), lambda bigram: bigram.isin(telltales))
     matches = F.when(may_match, F.sort_array(found, asc=False)).otherwise(F.array())
