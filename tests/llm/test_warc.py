@@ -5,10 +5,11 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, data_files, tuples
 from varvelake.llm import warc
 from varvelake.llm.queries import archived_pages
 from varvelake.llm.warc_files import read_warc_files, write_warc_files
@@ -81,6 +82,39 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, tmp_path):
     assert_rows(warc.read_archive(spark, f"{tmp_path}/archive"), [(each, None) for each in records])
 
 
+def resources(spark, *payloads: bytes):
+    records = [(record("WARC-Type: resource", payload),) for payload in payloads]
+    return frame(spark, records, "record binary")
+
+
+def test_a_later_crawl_stores_only_its_new_payloads(spark, tmp_path, as_if_huge):
+    warc.archive_records(resources(spark, b"old", b"both"), str(tmp_path))
+    files = data_files(tmp_path)
+    warc.archive_records(resources(spark, b"both", b"new", b"new"), str(tmp_path), append=True)
+    assert files.items() < data_files(tmp_path).items()
+    payloads = spark.read.parquet(f"{tmp_path}/payloads").select("payload")
+    assert_rows(payloads, [(b"old",), (b"both",), (b"new",)])
+    everything = resources(spark, b"old", b"both", b"both", b"new", b"new")
+    assert_rows(warc.read_archive(spark, str(tmp_path)).select("record"), everything)
+
+
+@pytest.mark.parametrize("failing", ["payloads", "heads"])
+def test_a_failed_write_leaves_the_earlier_records(spark, tmp_path, monkeypatch, failing):
+    def fail_at_one_table(writer, path, write=DataFrameWriter.parquet, **options):
+        if f"/_{failing}." in path:
+            raise OSError("no space left")
+        write(writer, path, **options)
+
+    old, new = resources(spark, b"old"), resources(spark, b"new")
+    warc.archive_records(old, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DataFrameWriter, "parquet", fail_at_one_table)
+        warc.archive_records(new, str(tmp_path))
+    assert_rows(warc.read_archive(spark, str(tmp_path)).select("record"), old)
+    warc.archive_records(new, str(tmp_path))
+    assert_rows(warc.read_archive(spark, str(tmp_path)).select("record"), new)
+
+
 def test_damage_is_noticed(spark, tmp_path):
     warc.archive_pages(pages(spark, PAGES[:1]), str(tmp_path))
     ((address, _),) = tuples(spark.read.parquet(f"{tmp_path}/payloads"))

@@ -3,6 +3,9 @@
 An archive is a folder with two tables. ``payloads`` holds each distinct payload once, under its
 SHA-256. ``heads`` holds, for every record, the exact bytes before its payload (the WARC header
 and any HTTP header) and that address. Joining them gives back the records byte for byte.
+
+Payloads are only ever added, and before the heads that refer to them. A later crawl therefore
+stores just what is new, and a write that fails leaves every earlier record readable.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from varvelake.llm.frames import with_group_totals
 from varvelake.llm.tasks import freeing_shuffle_files, stored
 from varvelake.operators.joins import lookup
-from varvelake.sources.tables import read_table, write_table
+from varvelake.sources.tables import append_to_table, read_table, table_exists, write_table
 
 BLANK_LINE = "\r\n\r\n"
 PAGE_URN = "urn:page:"
@@ -62,9 +65,9 @@ def split_record(record: Column) -> tuple[Column, Column]:
     return F.substring(record, 1, head_size), F.substring(record, head_size + 1, size - head_size)
 
 
-def _write_archive(heads: DataFrame, payloads: DataFrame, path: str) -> None:
-    """Store the payloads first, so that no head is ever published without its payload."""
-    payload = F.col("payload")
+def _write_archive(heads: DataFrame, payloads: DataFrame, path: str, append: bool) -> None:
+    """Store the new payloads first, so that no head is ever published without its payload."""
+    spark, store, payload = heads.sparkSession, f"{path}/payloads", F.col("payload")
     witness = F.xxhash64(payload, F.octet_length(payload))
     verified = F.when(F.min("witness") == F.max("witness"), F.first(payload)).otherwise(
         F.raise_error("different payloads have the same SHA-256")
@@ -74,15 +77,20 @@ def _write_archive(heads: DataFrame, payloads: DataFrame, path: str) -> None:
         .groupBy("address")
         .agg(verified.alias("payload"))
     )
-    with freeing_shuffle_files(heads.sparkSession):
-        write_table(distinct, f"{path}/payloads")
-        write_table(heads, f"{path}/heads")
+    if table_exists(spark, store):
+        known = read_table(spark, store, _PAYLOADS).select("address")
+        distinct = distinct.join(known.hint("merge"), "address", "anti")
+    write_heads = append_to_table if append else write_table
+    with freeing_shuffle_files(spark):
+        append_to_table(distinct, store)
+        write_heads(heads, f"{path}/heads")
 
 
-def archive_records(records: DataFrame, path: str) -> None:
+def archive_records(records: DataFrame, path: str, append: bool = False) -> None:
     """Make ``path`` the archive of the whole WARC records in the binary column ``record``.
 
-    Repeated records stay repeated, and null ones are left out.
+    With ``append`` they join the records that it has. Repeated records stay repeated, and null
+    ones are left out.
     """
     head, payload = split_record(F.col("record"))
     parts = records.where("record is not null").select(head, payload).toDF("head", "payload")
@@ -90,7 +98,7 @@ def archive_records(records: DataFrame, path: str) -> None:
     heads = parts.select(
         "head", _address(F.col("payload")).alias("address"), F.lit(True).alias("holds_payload")
     )
-    _write_archive(heads, parts, path)
+    _write_archive(heads, parts, path, append)
 
 
 def _page_head(captured_at: str) -> Column:
@@ -132,11 +140,14 @@ def archive_pages(
     path: str,
     min_revisit_bytes: int = 0,
     captured_at: str = "1970-01-01T00:00:00Z",
+    append: bool = False,
 ) -> None:
     """Make ``path`` an archive with one record per row of ``page_id``, ``url`` and ``html``.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id
-    is a response and the others revisit it. The record id is ``PAGE_URN`` and the page id.
+    is a response and the others revisit it. The record id is ``PAGE_URN`` and the page id. With
+    ``append`` the records join those of earlier crawls, whose payloads they share; a revisit
+    always refers to a page of its own crawl.
 
     Null html is an empty payload, and a null or empty URL is ``about:blank``. White space in a
     URL is percent-encoded, so it cannot forge a header. Repeated rows give repeated records, rows
@@ -160,7 +171,7 @@ def archive_pages(
         .select(_page_head(captured_at), "address", F.col("refers_to").isNull())
         .toDF("head", "address", "holds_payload")
     )
-    _write_archive(heads, pages, path)
+    _write_archive(heads, pages, path, append)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
