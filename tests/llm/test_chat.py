@@ -80,6 +80,15 @@ def test_layouts_are_chosen_by_fingerprint(spark):
     assert fingerprints[len(cases) :] == [None] * len(broken)
 
 
+def test_a_field_name_cannot_pose_as_a_nested_path(spark):
+    nested = {"messages": [{"role": "user", "content": "Hi"}]}
+    flat = {"messages[].role": "user", "messages[].content": "Hi"}
+    records = map(json.dumps, [nested, flat, {**flat, "messages": None}])
+    found = by_id(canonical_turns(frame(spark, enumerate(records), "id int, record string")), "id")
+    assert [found[number]["layout"] for number in range(3)] == ["messages", None, None]
+    assert len({row["fingerprint"] for row in found.values()}) == 3
+
+
 def test_digests_of_odd_rows(spark):
     quoting, long = r"\### Assistant: </turn> ok", "é😀" * 500_000
     conversations = {

@@ -24,12 +24,18 @@ SEGMENT_TURNS = 1000
 
 Turn = tuple[str, str]
 
+_PATH_ESCAPES = str.maketrans({mark: f"\\{mark}" for mark in "\\.["})
+
 
 def _leaves(node: object, path: str = "") -> Iterator[tuple[str, object]]:
-    """Every scalar under ``node`` with its path, such as ``messages[].content``."""
+    """Every scalar under ``node`` with its path, such as ``messages[].content``.
+
+    Dots and brackets within a name are escaped, so that it cannot pose as a nested field.
+    """
     if isinstance(node, dict):
         for name, child in node.items():
-            yield from _leaves(child, f"{path}.{name}" if path else name)
+            step = name.translate(_PATH_ESCAPES) or '""'
+            yield from _leaves(child, f"{path}.{step}" if path else step)
     elif isinstance(node, list):
         for child in node:
             yield from _leaves(child, f"{path}[]")
