@@ -58,6 +58,25 @@ def test_every_word_gets_its_count_in_the_whole_corpus(spark, monkeypatch, fan_o
     assert_rows(counted, expected)
 
 
+@pytest.mark.parametrize("shared", ["doc_id", "text"])
+def test_rows_that_share_an_id_or_a_text_are_spread_over_the_blocks(spark, shared):
+    def read(block: pa.Table) -> SimpleNamespace:
+        keys = np.zeros(block.num_rows, np.uint64)
+        return SimpleNamespace(keys=keys, values=np.ones(len(keys), np.int64))
+
+    rows = spark.range(800).selectExpr("id AS doc_id", "string(id) AS text")
+    sizes = tally.with_corpus_totals(
+        rows.withColumn(shared, F.lit(0).cast(rows.schema[shared].dataType)),
+        "text",
+        read,
+        np.add,
+        lambda block, totals: ([len(totals)], totals[:1]),
+        "in_block bigint, in_all bigint",
+    )
+    in_blocks, in_all = zip(*tuples(sizes))
+    assert max(in_blocks) < 200 and set(in_all) == {800}
+
+
 def test_banding_is_tuned_to_the_recall_asked_for():
     banding = Banding.tuned(0.8, 0.9999, 128)
     assert banding == Banding(bands=24, rows=5)

@@ -228,7 +228,7 @@ def remove_repeated_passages(
         _SuspectWindows.repeated,
         _SPAN,
     )
-    spans = F.collect_list(F.struct("first_word", "end_word")).alias("spans")
+    spans = F.collect_set(F.struct("first_word", "end_word")).alias("spans")
     cuts = stored(similar.union(verbatim).groupBy("doc_id", "text_hash").agg(spans))
 
     marked = rows.join(cuts.hint("merge"), ["doc_id", "text_hash"], "left")

@@ -133,8 +133,9 @@ def with_corpus_totals(
 ) -> DataFrame:
     """Call ``finish`` on every block of ``rows`` with the corpus-wide total of each of its keys.
 
-    Blocks are dealt by ``doc_id`` and sized by the column ``payload``. ``read_block`` is called
-    twice on each. ``combine`` is ``np.add`` or ``np.minimum``.
+    Blocks are sized by the column ``payload``, and dealt by it and ``doc_id`` together, so that
+    neither copies of a text nor the texts of a placeholder id crowd into one. ``read_block`` is
+    called twice on each. ``combine`` is ``np.add`` or ``np.minimum``.
 
     Keys that need no relay are cut to their lowest ``key_bytes`` bytes. A shard holds about a
     million keys, so with six bytes one key in 300 million is confused with another.
@@ -144,5 +145,5 @@ def with_corpus_totals(
     hops = max(1, math.ceil(math.log(block_count, _MAX_FAN_OUT)))
     fan_out = math.ceil(block_count ** (1 / hops))
     network = _Network(fan_out, hops, key_bytes if hops == 1 else 8, combine)
-    blocks = rows.select("*", part_by_hash(network.part_count, "doc_id"))
+    blocks = rows.select("*", part_by_hash(network.part_count, "doc_id", payload))
     return network.resolve(blocks, read_block, finish, schema)
