@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -59,5 +60,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert_rows(corpus_pipeline.run(spark, data_dir), docs)
 
 
+@pytest.mark.parametrize(
+    "name, surviving_ids",
+    [
+        ("quality_rules", [None, 3, 3, 4, 5]),
+        ("near_dedup", [None, None, 1, 2, 3, 5]),
+        ("substring_dedup", [None, None, 1, 2, 3, 3, 5]),
+        ("pii", [None, None, 1, 2, 3, 3, 4, 5]),
+        ("packing", [None, None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, surviving_ids):
+    twice = (3, prose(80, "twice"))
+    texts = [(None, None), (None, prose(80, "no id")), (1, None), (2, ""), twice, twice]
+    texts += [(4, twice[1]), (5, prose(60_000, "long"))]
+    schema = f"{CORPUS_SCHEMAS['documents']}, part int, piece int, class_id int, `a.b` int"
+    rows = [(*row, None, None, row[1] and len(row[1]) or None, 1, 2, 3, 4) for row in texts]
+    docs = frame(spark, rows, schema)
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(spark, tmp_path, {}, {}))
+    if name == "packing":
+        found = found.where("piece = 0")
+    else:
+        assert found.dtypes == docs.dtypes
+        assert found.drop("n_chars").exceptAll(docs.drop("n_chars")).isEmpty()
+    assert_rows(found.select("doc_id"), zip(surviving_ids))
+
+
 def test_empty_corpus(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, {})), [])
