@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, data_files, rows_counted, tuples
+from tests.support import assert_rows, data_files, frame, rows_counted, tuples
 from varvelake.cli import main
 from varvelake.errors import SurrogateKeyCollision
 from varvelake.operators.dimensions import require_unique
@@ -51,6 +51,29 @@ def test_any_columns_can_play_the_roles(spark, lake):
     assert_rows(series, [(day, 2024, 1, 1, 12.0, 2, 12.0, 6.0, 2)])
 
 
+@pytest.mark.parametrize("record_key", [["r.n"], ["m`id", "dt.day"]])
+def test_names_with_dots_can_play_the_roles(spark, lake, as_if_huge, record_key):
+    days = [date(2024, 1, day) for day in range(1, 31)]
+    rows = [(day.day, 7, day, float(day.day), "ab"[day.day % 2]) for day in days]
+    schema = "`r.n` int, `m``id` int, `dt.day` date, `vl.total` double, `site.name` string"
+    write_table(frame(spark, rows, schema), lake.trusted)
+    layout = model.SeriesLayout(record_key, ["m`id"], "vl.total", "dt.day", ["site.name"])
+    model.run_model(spark, lake.trusted, lake.mart, lake.features, lake.reports, layout)
+
+    featured = spark.read.parquet(lake.features).select("rank_valor", "lag_1d", "lag_7d")
+    assert_rows(featured, [(31 - n, n - 1.0, n - 7.0 if n > 7 else None) for n in range(2, 31)])
+    selection = {"ano": [2024], "site.name": ["a"]}
+    headline, series = serving.serve_dashboard(spark, lake.mart, selection, layout)
+    assert headline == (240.0, 16.0, 15)
+    assert tuples(series)[0] == (days[1], 2024, 1, 1, 2.0, 1, 2.0)
+    choices = [("ano", "2024", 1, 30), ("site.name", "a", 1, 15), ("site.name", "b", 2, 15)]
+    assert_rows(serving.dashboard_choices(spark, lake.mart, layout), choices)
+    statistics = serving.write_report(spark, lake.mart, lake.reports, layout)
+    assert_rows(statistics.where("column_name = 'vl.total'").select("p50"), [(15.5,)])
+    (first,) = serving.report_extract(model.read_mart(spark, lake.mart).fact, 1, layout).collect()
+    assert first["dt.day"] == days[0]
+
+
 @pytest.mark.parametrize("record_key", [["n"], ["day"]])
 def test_without_an_entity_the_table_is_one_series_with_unknown_days_last(spark, record_key):
     first, second = date(2024, 1, 1), date(2024, 1, 2)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from varvelake.errors import SurrogateKeyCollision
 from varvelake.functions.dates import calendar_attributes
+from varvelake.functions.names import named, quoted
 from varvelake.operators.joins import lookup
 
 
 def time_dimension(rows: DataFrame, day: str) -> DataFrame:
     """One row per distinct day that occurs, with its calendar attributes. Null is no day."""
-    days = rows.select(day).distinct().dropna()
-    return days.withColumns(calendar_attributes(F.col(day)))
+    days = rows.select(named(day)).distinct().dropna(subset=quoted(day))
+    return days.withColumns(calendar_attributes(named(day)))
 
 
 def with_surrogate_key(members: DataFrame, natural_key: str, name: str) -> DataFrame:

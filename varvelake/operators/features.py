@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import array_mean, last_values
+from varvelake.functions.names import all_named, named
 from varvelake.functions.numbers import is_missing
 from varvelake.operators.skew import IS_CONTEXT, SLICE, cut_into_slices
 
@@ -40,7 +41,7 @@ def with_trailing_window(
     into overlapping slices, so an entity with a third of all rows is shared among the tasks.
     """
     sliced = cut_into_slices(rows, entity, order, reach, row_count)
-    window = Window.partitionBy(*entity, SLICE).orderBy(*order)
+    window = Window.partitionBy(*all_named(entity), SLICE).orderBy(*order)
     return (
         sliced.withColumns(dict(columns(window))).where(~F.col(IS_CONTEXT)).drop(SLICE, IS_CONTEXT)
     )
@@ -48,11 +49,12 @@ def with_trailing_window(
 
 def temporal_columns(window: WindowSpec, entity: Sequence[str], value: str) -> dict[str, Column]:
     """The moving average and both lags. Rows that belong to no known entity get no lags."""
-    is_known = reduce(and_, (F.col(name).isNotNull() for name in entity), F.lit(True))
+    is_known = reduce(and_, (named(name).isNotNull() for name in entity), F.lit(True))
+    amount = named(value)
     return {
-        MOVING_AVERAGE: F.avg(value).over(window.rowsBetween(1 - SPAN, 0)),
-        SHORT_LAG: F.when(is_known, F.lag(value, 1).over(window)),
-        LONG_LAG: F.when(is_known, F.lag(value, SPAN).over(window)),
+        MOVING_AVERAGE: F.avg(amount).over(window.rowsBetween(1 - SPAN, 0)),
+        SHORT_LAG: F.when(is_known, F.lag(amount, 1).over(window)),
+        LONG_LAG: F.when(is_known, F.lag(amount, SPAN).over(window)),
     }
 
 
@@ -75,7 +77,7 @@ def with_periodic_features(
 
     The calendar bounds the length of such a series, so it needs no slicing.
     """
-    window = Window.partitionBy(*entity).orderBy(F.asc_nulls_last(day))
+    window = Window.partitionBy(*all_named(entity)).orderBy(named(day).asc_nulls_last())
     return rows.withColumns(temporal_columns(window, entity, value))
 
 

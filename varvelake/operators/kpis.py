@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varvelake.functions.names import all_named, named, quoted
 from varvelake.functions.numbers import nan_to_null, sum_or_zero
 from varvelake.operators.ranking import with_running_totals
 
@@ -19,7 +20,7 @@ Selection = Mapping[str, Collection[object] | None]
 def selected(rows: DataFrame, selection: Selection) -> Column:
     """True for the selected rows. A filter on a column that ``rows`` lacks does not apply."""
     conditions = [
-        F.col(name).isNotNull() if allowed is None else F.col(name).isin(list(allowed))
+        named(name).isNotNull() if allowed is None else named(name).isin(list(allowed))
         for name, allowed in selection.items()
         if name in rows.columns
     ]
@@ -36,7 +37,7 @@ def headline_figures(rows: DataFrame, value: str, selections: Mapping[str, Selec
     def figures(name: str, condition: Column) -> Column:
         total = mean = F.lit(0.0)
         if value in rows.columns:
-            amount = F.when(condition, F.col(value))
+            amount = F.when(condition, named(value))
             total, mean = sum_or_zero(amount), F.avg(nan_to_null(amount))
         return F.struct(
             F.lit(name).alias("selection"),
@@ -53,7 +54,7 @@ def subtotals(rows: DataFrame, by: Sequence[Column | str], value: str) -> DataFr
     """Per group: ``registros``, the ``total`` and ``media`` of the present values, and their
     number, ``valores``. Subtotals can be rolled up further without the rows.
     """
-    amount = F.col(value)
+    amount = named(value)
     return _with_mean(
         rows.groupBy(*by).agg(
             F.count("*").alias("registros"),
@@ -75,7 +76,7 @@ def _with_mean(sums: DataFrame) -> DataFrame:
 
 def daily_totals(rows: DataFrame, day: str, value: str) -> DataFrame:
     """The ``subtotals`` of each day that has rows. Rows without a day are left out."""
-    return subtotals(rows, [day], value).dropna(subset=day)
+    return subtotals(rows, [named(day)], value).dropna(subset=quoted(day))
 
 
 def period_totals(daily: DataFrame, year: str, levels: Sequence[str]) -> DataFrame:
@@ -88,21 +89,22 @@ def period_totals(daily: DataFrame, year: str, levels: Sequence[str]) -> DataFra
 
 def filter_options(rows: DataFrame, columns: Sequence[str], count_as: str) -> DataFrame:
     """The choices of each filter: its distinct values as text, numbered in their sort order."""
-    each_alone = rows.groupingSets([[name] for name in columns], *columns)
-    choices = each_alone.agg(F.count("*").alias(count_as))
+    filters = all_named(columns)
+    counted = rows.groupingSets([[each] for each in filters], *filters).count()
+    choices = counted.toDF(*columns, count_as).dropna("all", subset=list(map(quoted, columns)))
     # Each row is a choice of one filter, and null in the columns of the others.
-    belongs_to = {f"_{name}_place": F.col(name).isNotNull().cast("int") for name in columns}
+    belongs_to = {f"_{name}_place": named(name).isNotNull().cast("int") for name in columns}
 
     def option(name: str) -> Column:
         described = F.struct(
             F.lit(name).alias("filter_name"),
-            F.col(name).cast("string").alias("option_value"),
-            F.col(f"_{name}_place").cast("int").alias("option_position"),
+            named(name).cast("string").alias("option_value"),
+            named(f"_{name}_place").cast("int").alias("option_position"),
         )
-        return F.when(F.col(name).isNotNull(), described)
+        return F.when(named(name).isNotNull(), described)
 
     return (
-        with_running_totals(choices.dropna("all", subset=list(columns)), columns, belongs_to)
+        with_running_totals(choices, filters, belongs_to)
         .select(F.coalesce(*map(option, columns)).alias("option"), count_as)
         .select("option.*", count_as)
     )

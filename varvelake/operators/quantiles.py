@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import number_array
+from varvelake.functions.names import named
 from varvelake.operators.ranking import with_running_totals
 from varvelake.settings import slice_rows
 
@@ -45,7 +46,7 @@ def _brackets(
     """For each column, ranges of values that very probably hold the wanted quantiles."""
     fraction = min(1.0, _SAMPLE_VALUES / max(counts.values()))
     sketches = [
-        F.percentile_approx(name, _edges(probabilities, count * fraction), _SKETCH_ACCURACY)
+        F.percentile_approx(named(name), _edges(probabilities, count * fraction), _SKETCH_ACCURACY)
         for name, count in counts.items()
     ]
     found = numbers.sample(fraction, seed=0).agg(*sketches).first()
@@ -72,7 +73,7 @@ def _values_at(
 ) -> dict[tuple[str, int], float]:
     """The values at zero-based positions of each sorted column. One task sums a short one."""
     names = list(positions)
-    collapsed = F.array(*[_collapsed(F.col(name), brackets[name]) for name in names])
+    collapsed = F.array(*[_collapsed(named(name), brackets[name]) for name in names])
     values = numbers.select(F.posexplode(collapsed).alias("column", "value")).dropna()
     ties = values.groupBy("column", "value").agg(F.count("*").alias("ties"))
     if is_short:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import number_array
+from varvelake.functions.names import named
 from varvelake.functions.numbers import nan_to_null
 from varvelake.operators.joins import lookup
 from varvelake.operators.search import with_count_at_most
@@ -64,10 +65,11 @@ class Ranking(NamedTuple):
 
     @classmethod
     def of(cls, population: DataFrame, value: str) -> Ranking:
-        ties = population.groupBy(value).agg(F.count("*").alias("_ties"))
+        amount = named(value)
+        ties = population.groupBy(amount).agg(F.count("*").alias("_ties"))
         counts = {"_rows": F.col("_ties"), "_values": F.lit(1)}
-        through, totals = _running_totals(ties, [F.desc_nulls_last(value)], counts)
-        ranks = through.select(value, (F.col("_rows") - F.col("_ties") + 1).alias("_rank"))
+        through, totals = _running_totals(ties, [amount.desc_nulls_last()], counts)
+        ranks = through.select(amount, (F.col("_rows") - F.col("_ties") + 1).alias("_rank"))
         return cls(population, value, ranks, totals["_values"], totals["_rows"])
 
     def add_to(self, rows: DataFrame, name: str) -> DataFrame:
@@ -94,7 +96,7 @@ def with_approximate_rank(
     Equal values get equal estimates, and a greater value never gets a greater one.
     """
     points = round(2 / relative_error)
-    amount = F.col(value).cast("double")
+    amount = named(value).cast("double")
     number = nan_to_null(amount)
     midpoints = number_array([(point + 0.5) / points for point in range(points)], "double")
     nans, numbers, grid = with_bounded_fan_in(rows).agg(

@@ -75,11 +75,11 @@ def _marks(
     if sampled is None:
         return []
     sample, per_slice = sampled
-    in_order = Window.partitionBy(*key).orderBy("_position")
+    in_order = Window.partitionBy(*all_named(key)).orderBy("_position")
     context_start = F.lag("_position", overlap).over(in_order)
     starts_slice = F.row_number().over(in_order) % max(per_slice, overlap + 1) == 0
     marks = (
-        sample.select(*key, position.alias("_position"))
+        sample.select(*all_named(key), position.alias("_position"))
         .select(F.array(context_start, "_position").alias("pair"), starts_slice.alias("cut"))
         .where("cut")
         .select(F.explode("pair").alias("mark"))
@@ -105,7 +105,7 @@ def cut_into_slices(
     flagged ``IS_CONTEXT``. They need no pass of their own: a slice starts at a sampled row, its
     context starts ``overlap`` sampled rows earlier, and sampled rows are real rows.
     """
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*key, *order)]
+    parts = all_named(key) + [F.col(part) if isinstance(part, str) else part for part in order]
     position = F.struct(*[part.alias(f"part{number}") for number, part in enumerate(parts)])
     marks = _marks(rows, key, position, overlap, row_count)
     placed = rows.withColumn("_position", position)

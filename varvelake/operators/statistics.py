@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
+from varvelake.functions.names import named
 from varvelake.functions.numbers import is_missing, nan_to_null
 from varvelake.operators.quantiles import exact_quantiles
 from varvelake.operators.skew import with_bounded_fan_in
@@ -25,15 +26,15 @@ STATISTICS_SCHEMA = (
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
     """The median of a column's present values; None if it has none."""
-    numbers = rows.select(nan_to_null(F.col(column).cast("double")).alias(column))
-    count = numbers.agg(F.count(column)).first()[0]
+    numbers = rows.select(nan_to_null(named(column).cast("double")).alias(column))
+    count = numbers.agg(F.count(named(column))).first()[0]
     return exact_quantiles(numbers, {column: count}, [0.5])[column][0] if count else None
 
 
 def fill_with_median(rows: DataFrame, column: str, flag: str) -> DataFrame:
     """Replace missing values by the column's exact median; ``flag`` marks the filled rows."""
     median = exact_median(rows, column)
-    value = F.col(column)
+    value = named(column)
     return rows.withColumns(
         {
             column: F.coalesce(nan_to_null(value), F.lit(median)),
@@ -52,18 +53,19 @@ def describe(table: DataFrame) -> DataFrame:
     for field in table.schema:
         if isinstance(field.dataType, DateType):
             dates.add(field.name)
-            as_numbers[field.name] = F.unix_date(field.name).cast("double")
+            as_numbers[field.name] = F.unix_date(named(field.name)).cast("double")
         elif isinstance(field.dataType, NumericType):
-            as_numbers[field.name] = nan_to_null(F.col(field.name).cast("double"))
+            as_numbers[field.name] = nan_to_null(named(field.name).cast("double"))
     numbers = table.withColumns(as_numbers)
 
     def moments_of(name: str) -> Column:
+        value = named(name)
         return F.struct(
-            F.count(name).alias("value_count"),
-            F.avg(name).alias("mean_value"),
-            (F.lit(None) if name in dates else F.stddev_samp(name)).alias("std_value"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
+            F.count(value).alias("value_count"),
+            F.avg(value).alias("mean_value"),
+            (F.lit(None) if name in dates else F.stddev_samp(value)).alias("std_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
         )
 
     total_rows, *moments = numbers.agg(F.count("*"), *map(moments_of, as_numbers)).first()

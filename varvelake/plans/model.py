@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from varvelake.errors import MissingInput
 from varvelake.functions.dates import day_of
+from varvelake.functions.names import all_named, named
 from varvelake.operators import features
 from varvelake.operators.dictionary import column_types, data_dictionary
 from varvelake.operators.dimensions import time_dimension
@@ -48,7 +49,7 @@ class SeriesLayout:
         return [name for name in names if name != self.date]
 
     def day(self, trusted: DataFrame) -> Column:
-        return day_of(F.col(self.date), dict(trusted.dtypes)[self.date])
+        return day_of(named(self.date), dict(trusted.dtypes)[self.date])
 
 
 DEFAULT_LAYOUT = SeriesLayout()
@@ -65,14 +66,14 @@ def fact_rows(trusted: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> Data
     """One fact per trusted row. Its day, null if unreadable, refers to the time dimension."""
     attributes = [name for name in layout.attributes if name not in layout.keys]
     day = layout.day(trusted).alias(layout.date)
-    return trusted.select(*layout.keys, layout.value, day, *attributes)
+    return trusted.select(*all_named([*layout.keys, layout.value]), day, *all_named(attributes))
 
 
 def write_fact(
     trusted: DataFrame, mart_dir: str, layout: SeriesLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Replace the fact table. Its files are clustered by year, so a date filter skips most."""
-    facts = fact_rows(trusted, layout).withColumn("_year", F.year(layout.date))
+    facts = fact_rows(trusted, layout).withColumn("_year", F.year(named(layout.date)))
     return write_table(gathered(facts, ["_year"]).drop("_year"), f"{mart_dir}/{FACT}")
 
 
@@ -111,20 +112,21 @@ def feature_rows(trusted: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> D
     The features are computed over all rows first, so the remaining ranks may have holes.
     """
     entity, value, date = layout.entity, layout.value, layout.date
-    dated = trusted.select(*layout.keys, value, date, layout.day(trusted).alias("_day"))
+    keys = all_named(layout.keys)
+    dated = trusted.select(*keys, named(value), named(date), layout.day(trusted).alias("_day"))
     tie_break = [name for name in layout.keys if name not in entity]
     ranking = Ranking.of(trusted, value)
     if not tie_break and dict(trusted.dtypes)[date] == "date":
         series = features.with_periodic_features(dated, entity, date, value)
     else:
         # Readable dates sort like their days, whether they are text or times.
-        order = [F.col("_day").isNull(), date, *tie_break]
+        order = [F.col("_day").isNull(), *all_named([date, *tie_break])]
         series = features.with_temporal_features(dated, entity, order, value, ranking.row_count)
     usable = features.with_known_predecessor(series)
     return ranking.add_to(usable, VALUE_RANK).select(
-        *layout.keys,
+        *keys,
         F.col("_day").alias(date),
-        value,
+        named(value),
         features.MOVING_AVERAGE,
         VALUE_RANK,
         features.SHORT_LAG,

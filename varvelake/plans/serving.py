@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varvelake.functions.names import all_named, named
 from varvelake.operators.joins import lookup
 from varvelake.operators.kpis import (
     Selection,
@@ -35,7 +36,7 @@ _HEADLINE_TYPES = {"total_acumulado": "double", "media": "double", "registros":
 
 def with_calendar(rows: DataFrame, time: DataFrame, day: str = "data") -> DataFrame:
     """Add year, month and quarter from the time dimension; null for a row without a day."""
-    return lookup(rows.drop(*_CALENDAR), time.select(day, *_CALENDAR), day)
+    return lookup(rows.drop(*_CALENDAR), time.select(named(day), *_CALENDAR), day)
 
 
 def dashboard_rows(mart: Mart, day: str = "data") -> DataFrame:
@@ -43,8 +44,8 @@ def dashboard_rows(mart: Mart, day: str = "data") -> DataFrame:
 
     The other columns break ties, so that the sort can split a day that holds very many rows.
     """
-    tie_break = mart.fact.drop(day).columns
-    return with_calendar(mart.fact, mart.time, day).orderBy(F.asc_nulls_last(day), *tie_break)
+    order = named(day).asc_nulls_last(), *all_named(mart.fact.drop(day).columns)
+    return with_calendar(mart.fact, mart.time, day).orderBy(*order)
 
 
 class Headline(NamedTuple):
@@ -81,7 +82,7 @@ def selected_facts(mart: Mart, selection: Selection, day: str = "data") -> DataF
     if "ano" not in mart.time.columns or selection.get("ano") is None:
         return facts
     years = map(int, selection["ano"])
-    in_year = [F.col(day).between(date(year, 1, 1), date(year, 12, 31)) for year in years]
+    in_year = [named(day).between(date(year, 1, 1), date(year, 12, 31)) for year in years]
     return facts.where(reduce(or_, in_year, F.lit(False)))
 
 
@@ -101,20 +102,21 @@ def serve_dashboard(
     mart, day, value = read_mart(spark, mart_dir), layout.date, layout.value
     selection = {"ano": None, **(selection or {})}
     facts, has_amounts = selected_facts(mart, selection, day), value in mart.fact.columns
-    sums = subtotals(facts if has_amounts else facts.withColumn(value, F.lit(0.0)), [day], value)
+    amounts = facts if has_amounts else facts.withColumn(value, F.lit(0.0))
+    sums = subtotals(amounts, [named(day)], value)
     days = materialize(lookup(sums, mart.time, day).where(selected(mart.time, selection)))
 
     overall = roll_up(days, []).first()
     mean = overall.media if has_amounts else 0.0
-    series = days.where(F.col(day).isNotNull() & F.lit(has_amounts)).select(
-        day,
+    series = days.where(named(day).isNotNull() & F.lit(has_amounts)).select(
+        named(day),
         *[name for name in _CALENDAR if name in days.columns],
         F.col("total").alias(value),
         F.col("registros").alias("registros_dia"),
         F.col("media").alias("media_dia"),
     )
     headline = Headline(overall.total or 0.0, mean, overall.registros or 0)
-    return Dashboard(headline, series.orderBy(day))
+    return Dashboard(headline, series.orderBy(named(day)))
 
 
 def refresh_dashboard(
@@ -144,7 +146,7 @@ def report_extract(
     fact: DataFrame, size: int = EXTRACT_ROWS, layout: SeriesLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """The facts with the least record keys: a sample that is the same on every run."""
-    return with_bounded_fan_in(fact).orderBy(*layout.record_key).limit(size)
+    return with_bounded_fan_in(fact).orderBy(*all_named(layout.record_key)).limit(size)
 
 
 def write_report(
@@ -157,7 +159,7 @@ def write_report(
     fact, sums_path = read_table(spark, f"{mart_dir}/{FACT}"), f"{report_dir}/{DAILY_SUMS}"
     if {layout.date, layout.value} <= set(fact.columns):
         daily = daily_totals(fact, layout.date, layout.value)
-        write_table(daily.select(layout.date, F.col("total").alias(layout.value)), sums_path)
+        write_table(daily.select(named(layout.date), F.col("total").alias(layout.value)), sums_path)
     elif table_exists(spark, sums_path):
         # The sums of an earlier mart must not pass for those of this one.
         write_table(read_table(spark, sums_path).limit(0), sums_path)
