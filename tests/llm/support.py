@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import support
+from varvelake.llm import linking, tally, tasks
 
 TEXTS = "doc_id bigint, text string"
 
@@ -23,6 +24,21 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in listed}
 
 
+def limit_part_rows(monkeypatch, most: int) -> None:
+    """Make counting and verifying fail wherever they are handed over ``most`` rows at once."""
+
+    def map_small_parts(rows: DataFrame, function, schema: str) -> DataFrame:
+        def checked(part):
+            if part.num_rows > most:
+                raise MemoryError(f"{part.num_rows} rows in one part")
+            return function(part)
+
+        return tasks.map_parts(rows, checked, schema)
+
+    for module in (linking, tally):
+        monkeypatch.setattr(module, "map_parts", map_small_parts)
+
+
 def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

@@ -5,7 +5,16 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.support import TEXTS, by_id, edited, frame, made_up_words, prose, smallest_reachable
+from tests.llm.support import (
+    TEXTS,
+    by_id,
+    edited,
+    frame,
+    limit_part_rows,
+    made_up_words,
+    prose,
+    smallest_reachable,
+)
 from tests.support import assert_rows
 from varvelake.llm.passages import remove_repeated_passages
 
@@ -87,5 +96,13 @@ def test_cuts_and_odd_rows(spark):
     assert_rows(found, [(doc_id, text, 1, 2) for doc_id, _, text in cases])
 
 
+def test_a_much_repeated_row_is_examined_once_and_cut_everywhere(spark, monkeypatch):
+    passage, own = prose(60, "passage"), prose(30, "own")
+    limit_part_rows(monkeypatch, 100)
+    rows = [(1, passage), *[(2, f"{own}\n{passage}")] * 500]
+    found = remove_repeated_passages(frame(spark, rows))
+    assert_rows(found.select("doc_id", "text"), [(1, passage), *[(2, own)] * 500])
+
+
 def test_empty_table(spark):
     assert_rows(remove_repeated_passages(frame(spark, [])), [])

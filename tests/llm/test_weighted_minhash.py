@@ -6,8 +6,18 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-
-from tests.llm.support import TEXTS, by_id, edited, frame, made_up_words, prose, smallest_reachable
+from pyspark.sql import functions as F
+
+from tests.llm.support import (
+    TEXTS,
+    by_id,
+    edited,
+    frame,
+    limit_part_rows,
+    made_up_words,
+    prose,
+    smallest_reachable,
+)
 from tests.support import assert_rows
 from varvelake.llm.weighted_minhash import (
     consistent_samples,
@@ -77,6 +87,16 @@ def test_boilerplate_weighs_less_and_large_groups_still_hold(spark):
     assert found == {**{doc_id: doc_id for doc_id in pages}, **dict.fromkeys(copies, 100)}
 
 
+def test_neither_a_repeated_row_nor_a_placeholder_id_crowds_a_task(spark, monkeypatch):
+    texts = [prose(20, number) for number in range(300)]
+    placeholders = [(-1, f"{text} {ending}") for text in texts for ending in ("yes", "no")]
+    others = [(1, f"{texts[0]} maybe"), (2, prose(20, "b")), (2, texts[1]), (3, prose(20, "b"))]
+    repeated = spark.range(600).select(F.lit(4).cast("bigint"), F.lit(prose(20, "repeated")))
+    limit_part_rows(monkeypatch, 300)
+    found = near_duplicate_classes(frame(spark, placeholders + others).union(repeated))
+    assert_rows(found.drop("kept"), [(-1, -1), (1, -1), (2, -1), (3, -1), (4, 4)])
+
+
 def test_odd_rows(spark):
     long = made_up_words(60_000, "long")
     texts = [None, None, "", " \n", "two words", "Two  words", "two", " ".join(long)]

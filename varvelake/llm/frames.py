@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varvelake.functions.names import all_named
+from varvelake.llm.tasks import stored
+from varvelake.operators.joins import lookup
 from varvelake.settings import shuffle_width
 
 
@@ -26,6 +28,25 @@ def unwrapped(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """A stored table of each non-null ``doc_id`` that several rows have. It reads only the ids."""
+    row_counts = rows.where("doc_id is not null").groupBy("doc_id").count()
+    return stored(row_counts.where("count > 1").drop("count"))
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows that have a ``doc_id``.
+
+    Only rows of repeated ids are compared. Equal ones are merged by the task that reads them, so
+    one row may make up any share of the table.
+    """
+    rows, repeated = rows.where("doc_id is not null"), repeated_ids(rows)
+    if repeated.isEmpty():
+        return rows
+    merged = stored(lookup(rows, repeated, "doc_id", "semi").distinct())
+    return lookup(rows, repeated, "doc_id", "anti").unionByName(merged)
+
+
 def with_group_totals(
     rows: DataFrame,
     group: str,

@@ -124,3 +124,16 @@ def similarity_classes(
         remaining = stored(_bucket_tiles(classed, block_size))
         links = links.union(_verify(remaining, items, threshold, block_size))
     return connected_components(links.union(copies.where("item != node").select("item", "node")))
+
+
+def with_first_document(
+    items: DataFrame, threshold: float, block_size: int, *carried: str
+) -> DataFrame:
+    """Each item's ``doc_id`` and ``carried`` columns, with the least id in its class, ``first_id``.
+
+    ``items`` is as for ``similarity_classes``. A document may own any share of the items.
+    """
+    classes = similarity_classes(items, threshold, block_size)
+    classed = stored(with_component(items.select("item", "doc_id", *carried), classes, "item"))
+    owned = with_group_totals(classed, "component", "item", first_id=(F.min, "doc_id"))
+    return owned.select("doc_id", *carried, "first_id")

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varvelake.llm.banding import Banding
-from varvelake.llm.components import with_component
-from varvelake.llm.frames import unwrapped, with_group_totals, wrapped
-from varvelake.llm.linking import BLOCK_FEATURES, similarity_classes
+from varvelake.llm.frames import unwrapped, without_repeats, wrapped
+from varvelake.llm.linking import BLOCK_FEATURES, with_first_document
 from varvelake.llm.ragged import from_binary, offsets_of, ranges, row_numbers, starts_run, to_binary
 from varvelake.llm.tally import with_corpus_totals
 from varvelake.llm.tasks import Columns, stored, with_computed
@@ -134,9 +133,7 @@ def _repeated_paragraphs(paragraphs: DataFrame, threshold: float, block_size: in
             "total": F.octet_length("features") / 8,
         }
     )
-    classes = similarity_classes(sets, threshold, block_size)
-    classed = stored(with_component(paragraphs.select("item", *_SPAN_COLUMNS), classes, "item"))
-    owned = with_group_totals(classed, "component", "item", first_id=(F.min, "doc_id"))
+    owned = with_first_document(sets, threshold, block_size, "text_hash", "first_word", "end_word")
     return owned.where("doc_id > first_id").select(*_SPAN_COLUMNS)
 
 
@@ -213,7 +210,7 @@ def remove_repeated_passages(
     rows = wrapped(documents).withColumns(
         {"doc_id": F.col("row.doc_id").cast("bigint"), "text_hash": F.xxhash64("row.text")}
     )
-    texts = rows.select("doc_id", "text_hash", "row.text").where("doc_id is not null")
+    texts = without_repeats(rows.select("doc_id", "text_hash", "row.text"))
     banding = Banding.tuned(threshold, recall, max_samples)
     sketch = partial(_Sketches, min_words, shingle_words, banding)
     found = with_corpus_totals(texts, "text", sketch, np.add, _Sketches.suspects, _SUSPECTS, 6)

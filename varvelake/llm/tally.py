@@ -134,8 +134,9 @@ def with_corpus_totals(
     """Call ``finish`` on every block of ``rows`` with the corpus-wide total of each of its keys.
 
     Blocks are sized by the column ``payload``, and dealt by it and ``doc_id`` together, so that
-    neither copies of a text nor the texts of a placeholder id crowd into one. ``read_block`` is
-    called twice on each. ``combine`` is ``np.add`` or ``np.minimum``.
+    neither copies of a text nor the texts of a placeholder id crowd into one. Rows that are equal
+    in both would, so pass them through ``without_repeats`` first. ``read_block`` is called twice
+    on each block. ``combine`` is ``np.add`` or ``np.minimum``.
 
     Keys that need no relay are cut to their lowest ``key_bytes`` bytes. A shard holds about a
     million keys, so with six bytes one key in 300 million is confused with another.

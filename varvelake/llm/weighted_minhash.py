@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varvelake.llm.banding import Banding
-from varvelake.llm.components import with_component
-from varvelake.llm.frames import unwrapped, wrapped
-from varvelake.llm.linking import BLOCK_FEATURES, similarity_classes
+from varvelake.llm.components import connected_components, with_component
+from varvelake.llm.frames import repeated_ids, unwrapped, without_repeats, wrapped
+from varvelake.llm.linking import BLOCK_FEATURES, with_first_document
 from varvelake.llm.ragged import offsets_of, starts_run, to_binary, to_lists
 from varvelake.llm.tally import with_corpus_totals
 from varvelake.llm.tasks import Columns, stored
@@ -23,7 +23,8 @@ from varvelake.llm.words import GOLDEN, Words, mix, salted
 from varvelake.operators.joins import lookup
 
 _WEIGHTED_SETS = (
-    "item bigint, digest binary, bands array<bigint>, features binary, weights binary, total double"
+    "doc_id bigint, digest binary, bands array<bigint>, features binary, weights binary, "
+    "total double"
 )
 
 # Few enough for all intermediate arrays of the sampling to stay in the processor's cache.
@@ -131,11 +132,12 @@ def near_duplicate_classes(
     their edits, and the group would fall apart.
 
     A text with fewer words than a shingle is one shingle. A null or blank text links to nothing.
-    Rows with the same id count as one document, rows with a null id are left out, and columns
-    other than ``doc_id`` and ``text`` are ignored. An empty table gives an empty result.
+    A repeated row counts once, also in the weights, and an id with several texts has the links of
+    them all. Rows with a null id are left out, and columns other than ``doc_id`` and ``text`` are
+    ignored. An empty table gives an empty result.
     """
-    texts = documents.where("doc_id is not null").select(
-        F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
+    texts = without_repeats(
+        documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     )
     finish = partial(
         _weigh_and_sample,
@@ -146,7 +148,9 @@ def near_duplicate_classes(
     )
     read = partial(_Shingles, shingle_words)
     sets = with_corpus_totals(texts, "text", read, np.add, finish, _WEIGHTED_SETS, key_bytes=6)
-    classes = similarity_classes(stored(sets), threshold, block_size)
+    items = stored(sets.withColumn("item", F.monotonically_increasing_id()))
+    links = with_first_document(items, threshold, block_size).toDF("node", "target")
+    classes = connected_components(stored(links.where("node != target")))
     return with_component(texts.select("doc_id").distinct(), classes, "doc_id").select(
         "doc_id",
         F.col("component").alias("class_id"),
@@ -162,8 +166,7 @@ def keep_one_per_class(documents: DataFrame, classes: DataFrame) -> DataFrame:
     rows = wrapped(documents).withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
     copies = stored(classes.where("not kept").select("doc_id"))
     kept = rows.join(copies.hint("merge"), "doc_id", "anti")
-    row_counts = rows.where("doc_id is not null").groupBy("doc_id").count()
-    repeated = stored(row_counts.where("count > 1").drop("count"))
+    repeated = repeated_ids(rows)
     if repeated.isEmpty():
         return unwrapped(kept)
     least = F.min_by("row", F.struct("row.text")).alias("row")
