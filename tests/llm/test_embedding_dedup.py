@@ -28,6 +28,13 @@ def test_the_forest_reaches_its_recall_at_the_threshold_with_small_leaves():
     assert np.unique(leaves, return_counts=True)[1].mean() <= 32
 
 
+def test_a_vector_reaches_the_same_leaves_in_any_batch():
+    vectors, forest = unit(np.random.default_rng(2).standard_normal((200, 300))), SpillForest()
+    rows, leaves = forest.route(vectors, 8)
+    for row in range(0, 200, 20):
+        assert sorted(forest.route(vectors[[row]], 8)[1]) == sorted(leaves[rows == row])
+
+
 @pytest.mark.parametrize("block_vectors", [1024, 25], ids=["whole leaves", "in blocks"])
 def test_links_and_components_equal_brute_force(spark, block_vectors):
     choose = np.random.default_rng(1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from varvelake.llm.components import connected_components, unite, with_component
 from varvelake.llm.frames import with_group_totals
-from varvelake.llm.ragged import from_lists, offsets_of, ranges, row_numbers, starts_run, to_lists
+from varvelake.llm.ragged import from_lists, offsets_of, row_numbers, starts_run, to_lists
 from varvelake.llm.spill_trees import SpillForest
 from varvelake.llm.tasks import Columns, count_parts, map_parts, part_by_hash, stored, with_computed
 from varvelake.llm.words import salted
@@ -19,6 +19,7 @@ from varvelake.operators.joins import lookup
 
 _NUMBERS_PER_PART = 2_000_000
 _LEAVES_AT_ONCE = 1024
+_ROUTED_BY = ("vector", "scope", "count")
 
 
 def _unit_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -44,7 +45,8 @@ def _route(forest: SpillForest, vectors: pa.Array, scopes: pa.Array, counts: pa.
 
 def _tiles(routed: DataFrame, block_vectors: int) -> DataFrame:
     """Each vector once per leaf, or in a crowded leaf once per pair of blocks that has its own."""
-    in_leaves = routed.withColumn("leaf", F.explode("leaves"))
+    sized = routed.withColumn("numbers", F.size("vector") + F.size("leaves"))
+    in_leaves = sized.withColumn("leaf", F.explode("leaves")).drop("leaves")
     block_count = F.ceil(F.count("*") / block_vectors).alias("blocks")
     crowded = stored(in_leaves.groupBy("leaf").agg(block_count).where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
@@ -54,46 +56,55 @@ def _tiles(routed: DataFrame, block_vectors: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("tile", F.xxhash64("leaf", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.signum(own - other).cast("int"))
-        .select("tile", "leaf", "side", "node", "copies", "vector", "leaves")
+        .select("tile", "leaf", "side", "node", "copies", "numbers", *_ROUTED_BY)
     )
 
 
+def _meet_before(leaf: int, leaf_lists: pa.Array) -> np.ndarray:
+    """Which pairs of the lists share a leaf with a smaller name than ``leaf``."""
+    names, offsets = from_lists(leaf_lists)
+    count, is_earlier = len(leaf_lists), names < leaf
+    distinct, columns = np.unique(names[is_earlier], return_inverse=True)
+    owners, meet = row_numbers(np.diff(offsets))[is_earlier], np.zeros((count, count), bool)
+    for first in range(0, len(distinct), _LEAVES_AT_ONCE):
+        width = min(_LEAVES_AT_ONCE, len(distinct) - first)
+        is_member = np.zeros((count, width), np.float32)
+        now = (columns >= first) & (columns < first + width)
+        is_member[owners[now], columns[now] - first] = 1
+        meet |= is_member @ is_member.T > 0
+    return meet
+
+
 class _TileComparison:
-    """Compares the vectors of each tile in a part. Only counts and spanning links leave it."""
+    """Compares the vectors of each tile in a part. Only counts and spanning links leave it.
+
+    A pair counts only in the first leaf that it shares. To tell which that is, linked vectors are
+    routed again: sending a vector's leaves along to each of them would cost their number squared.
+    """
 
-    def __init__(self, threshold: float, part: pa.Table):
-        self._threshold = threshold
-        self._vectors, self._leaves = from_lists(part["vector"]), from_lists(part["leaves"])
+    def __init__(self, forest: SpillForest, part: pa.Table):
+        self._forest, self._part, self._vectors = forest, part, from_lists(part["vector"])
         self._tile, self._leaf, self._side, self._node, self._copies = (
             part[name].to_numpy() for name in ("tile", "leaf", "side", "node", "copies")
         )
 
-    def _meet_earlier(self, rows: np.ndarray) -> np.ndarray:
-        """Which pairs of ``rows`` also share a leaf with a smaller name; they are counted there."""
-        leaves, offsets = self._leaves
-        counts = offsets[rows + 1] - offsets[rows]
-        owners, names = row_numbers(counts), leaves[ranges(offsets[rows], counts)]
-        is_earlier = names < self._leaf[rows[0]]
-        distinct, columns = np.unique(names[is_earlier], return_inverse=True)
-        owners, meet = owners[is_earlier], np.zeros((len(rows), len(rows)), bool)
-        for first in range(0, len(distinct), _LEAVES_AT_ONCE):
-            width = min(_LEAVES_AT_ONCE, len(distinct) - first)
-            is_member = np.zeros((len(rows), width), np.float32)
-            now = (columns >= first) & (columns < first + width)
-            is_member[owners[now], columns[now] - first] = 1
-            meet |= is_member @ is_member.T > 0
-        return meet
-
-    def _compare(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _compare(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of a tile's ``rows`` that have a link in it, and the upper triangle of links."""
         vectors, sides = _unit_rows(*self._vectors, rows), self._side[rows]
         linked = np.zeros((len(rows), len(rows)), bool)
         left, right = slice(0, np.sum(sides <= 0)), slice(np.sum(sides < 0), None)
-        linked[left, right] = vectors[left] @ vectors[right].T >= self._threshold
+        linked[left, right] = vectors[left] @ vectors[right].T >= self._forest.threshold
         linked = np.triu(linked, 1)
         involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-        rows, linked = rows[involved], linked[np.ix_(involved, involved)]
-        if len(rows):
-            linked &= ~self._meet_earlier(rows)
+        return rows[involved], linked[np.ix_(involved, involved)]
+
+    def _leaves_by_node(self, rows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The sorted distinct nodes of ``rows``, and the leaves of each."""
+        nodes, firsts = np.unique(self._node[rows], return_index=True)
+        inputs = (self._part[name].take(rows[firsts]).combine_chunks() for name in _ROUTED_BY)
+        return nodes, _route(self._forest, *inputs)[0]
+
+    def _summarize(self, rows: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, ...]:
         link_counts = (linked | linked.T) @ self._copies[rows]
         roots = unite(np.arange(len(rows)), *np.nonzero(linked))
         nodes, has_links = self._node[rows], link_counts > 0
@@ -102,11 +113,20 @@ class _TileComparison:
     def results(self) -> Columns:
         order = np.lexsort((self._node, self._side, self._tile))
         tiles = np.split(order, np.flatnonzero(starts_run(self._tile[order]))[1:])
-        return list(map(np.concatenate, zip(*map(self._compare, tiles))))
+        compared = [(rows, linked) for rows, linked in map(self._compare, tiles) if len(rows)]
+        if not compared:
+            return [], [], []
+        nodes, leaves = self._leaves_by_node(np.concatenate([rows for rows, _ in compared]))
+        summaries = []
+        for rows, linked in compared:
+            own_leaves = leaves.take(np.searchsorted(nodes, self._node[rows]))
+            counts_here = linked & ~_meet_before(self._leaf[rows[0]], own_leaves)
+            summaries.append(self._summarize(rows, counts_here))
+        return list(map(np.concatenate, zip(*summaries)))
 
 
-def _compare_tiles(threshold: float, part: pa.Table) -> Columns:
-    return _TileComparison(threshold, part).results()
+def _compare_tiles(forest: SpillForest, part: pa.Table) -> Columns:
+    return _TileComparison(forest, part).results()
 
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
@@ -148,15 +168,15 @@ def embedding_components(
     firsts = members.where("vec_id = node and key != string(vec_id)")
     distinct = stored(keyed.join(firsts.hint("merge"), ["vec_id", "key"]).drop("key").distinct())
     counted = lookup(distinct, stored(distinct.groupBy("scope").count()), "scope")
-    route, inputs = partial(_route, forest), ("vector", "scope", "count")
-    routed = stored(with_computed(counted, route, "leaves array<bigint>", *inputs))
+    route = partial(_route, forest)
+    routed = stored(with_computed(counted, route, "leaves array<bigint>", *_ROUTED_BY))
 
     tiles = _tiles(routed, block_vectors)
-    part_count = count_parts(tiles, F.size("vector") + F.size("leaves"), _NUMBERS_PER_PART)
+    part_count = count_parts(tiles, F.col("numbers"), _NUMBERS_PER_PART)
     found = stored(
         map_parts(
-            tiles.select("*", part_by_hash(part_count, "tile")),
-            partial(_compare_tiles, forest.threshold),
+            tiles.drop("numbers").select("*", part_by_hash(part_count, "tile")),
+            partial(_compare_tiles, forest),
             "node bigint, target bigint, n_links bigint",
         )
     )

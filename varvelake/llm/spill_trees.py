@@ -20,6 +20,11 @@ from varvelake.llm.words import mix, salted
 _DIRECTIONS_PER_LEVEL = 8
 
 
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    """Rounded so that projections are exact, in whatever order or company they are summed."""
+    return np.rint(values * 2**20) / 2**20
+
+
 @dataclass(frozen=True)
 class SpillForest:
     """Brings vectors of cosine ``threshold`` into a common leaf with probability ``recall``.
@@ -54,6 +59,7 @@ class SpillForest:
 
     def route(self, vectors: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row of ``vectors`` and the 64-bit name of a leaf that it reaches."""
+        vectors = _on_grid(vectors)
         reached = [self._descend(vectors, tree, depth) for tree in range(self.tree_count(depth))]
         return tuple(map(np.concatenate, zip(*reached)))
 
@@ -61,7 +67,7 @@ class SpillForest:
         rows, nodes = np.arange(len(vectors)), mix(np.full(len(vectors), tree + 1, np.uint64))
         for level in range(depth):
             random = np.random.default_rng([self.seed, tree, level])
-            directions = random.standard_normal((vectors.shape[1], _DIRECTIONS_PER_LEVEL))
+            directions = _on_grid(random.standard_normal((vectors.shape[1], _DIRECTIONS_PER_LEVEL)))
             projections = (vectors @ directions)[rows, nodes % np.uint64(_DIRECTIONS_PER_LEVEL)]
             sides, going = np.nonzero([projections <= self.spill, projections >= -self.spill])
             rows, nodes = rows[going], salted(nodes[going], sides + 1)
