@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +112,21 @@ def test_shards_do_not_each_leave_a_sequence_half_empty(spark):
     assert sequence_count([(s, o, n) for _, _, n, s, o in rows], 10) == 100 == len(rows) / 10
 
 
+def test_the_pieces_of_a_null_or_placeholder_id_are_spread_over_the_shards(spark, monkeypatch):
+    shard_sizes, best_packings = [], packing._best_packings
+
+    def measured(*arguments):
+        best = best_packings(*arguments)
+        shard_sizes.extend(len(row.lengths) for row in best.collect())
+        return best
+
+    monkeypatch.setattr(packing, "_best_packings", measured)
+    rows = [(doc_id, 0, 1 + n % 4) for n in range(300) for doc_id in (n, None, -1)]
+    packed = tuples(pack_pieces(frame(spark, rows, PIECES), 10, Evolution(shard_pieces=60)))
+    assert max(shard_sizes) <= 120 and Counter(row[:3] for row in packed) == Counter(rows)
+    assert sequence_count([(s, o, n) for _, _, n, s, o in packed], 10) <= 226
+
+
 def test_empty_table_and_impossible_length(spark):
     assert_rows(packing.packing_manifest(frame(spark, [])), [])
     with pytest.raises(Exception, match="from 1 to 10"):

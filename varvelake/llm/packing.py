@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 from varvelake.llm.frames import unwrapped, wrapped
 from varvelake.llm.grouping_ga import Island
 from varvelake.llm.ragged import offsets_of, to_binary
-from varvelake.llm.tasks import PART, Columns, map_parts, stored, with_computed
+from varvelake.llm.tasks import PART, Columns, map_parts, part_by_hash, stored, with_computed
 from varvelake.llm.token_cache import TokenCache, read_vocabulary
+from varvelake.operators.joins import lookup
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -142,6 +143,17 @@ def _run_epoch(capacity: int, evolution: Evolution, epoch: int, residents: pa.Ta
     return places, [lengths] * len(places), bins, costs, list(map(island.emptiest_bin, packings))
 
 
+def _with_shard(rows: DataFrame, shard_count: int, most: int) -> DataFrame:
+    """Deal pieces by id and number. Those of a shard that gets over ``most`` are dealt again."""
+    by_id = rows.withColumn("shard", part_by_hash(shard_count, "row.doc_id", "row.piece"))
+    crowded = by_id.groupBy("shard").count().where(F.col("count") > most)
+    if shard_count == 1 or crowded.isEmpty():
+        return by_id
+    by_position = part_by_hash(shard_count, F.monotonically_increasing_id())
+    shard = F.when(F.col("count").isNull(), F.col("shard")).otherwise(by_position)
+    return stored(lookup(by_id, stored(crowded), "shard").withColumn("shard", shard).drop("count"))
+
+
 def _best_packings(pieces: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """For each ``shard``, the ``lengths`` and ``bins`` of its pieces, from long to short."""
     first_island = F.col("shard") * evolution.islands
@@ -186,8 +198,11 @@ def pack_pieces(
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``; a length that is null or not from 1 to
     ``capacity`` fails the job. Every row and column stays, and repeated rows get places of their
     own. No shard needs more sequences than best-fit decreasing would, and the emptiest sequences
-    of all shards are packed once more, together. Equal lengths are ordered by id and piece, so the
-    result does not depend on how the input is partitioned.
+    of all shards are packed once more, together.
+
+    Equal lengths are ordered by id and piece, so the result does not depend on how the input is
+    partitioned. The exception is an id, null included, with more rows than a shard should hold:
+    they are spread over all shards by their position.
     """
     rows = stored(wrapped(pieces))
     piece_count = rows.count()
@@ -195,8 +210,8 @@ def pack_pieces(
     length = F.when(F.col("row.length").between(1, capacity), F.col("row.length")).otherwise(
         F.raise_error(f"the length of a piece must be from 1 to {capacity}")
     )
-    shard = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(shard_count))
-    dealt = rows.withColumns({"shard": shard.cast("int"), "length": length.cast("int")})
+    dealt = _with_shard(rows, shard_count, 2 * evolution.shard_pieces)
+    dealt = dealt.withColumn("length", length.cast("int"))
 
     # Each repacking takes at most half of the pieces, so it comes to an end.
     most_leftovers = piece_count // 2 if shard_count > 1 else 0
