@@ -11,7 +11,7 @@ from tests.llm.support import TEXTS, by_id, frame, made_up_words, prose, sample_
 from tests.support import assert_rows
 from varvelake.llm.quality_rules import apply_rules, calibrate_cutoffs
 from varvelake.llm.queries import quality_verdicts
-from varvelake.llm.risk_control import binomial_tail, choose_setting, upper_bound
+from varvelake.llm.risk_control import binomial_tail, choose_setting, fewest_trials, upper_bound
 from varvelake.llm.text_measures import MEASURES
 
 DOCUMENTS, LABELS = f"{TEXTS}, lang string", "doc_id bigint, quality int"
@@ -34,6 +34,8 @@ def test_binomial_bounds_are_exact():
     assert binomial_tail(3, 40, 0.1) == pytest.approx(by_formula)
     assert upper_bound(0, 100, 0.05) == pytest.approx(1 - 0.05 ** (1 / 100))
     assert upper_bound(5, 5, 0.05) == 1
+    enough = fewest_trials(0.05, 0.01)
+    assert upper_bound(0, enough, 0.01) <= 0.05 < upper_bound(0, enough - 1, 0.01)
 
 
 def test_the_chosen_setting_rarely_exceeds_the_allowed_rate():
@@ -78,6 +80,15 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_prove(spark):
     assert_rows(apply_rules(documents, cutoffs).select("doc_id", "kept"), expected)
 
 
+def test_strata_too_small_to_prove_anything_cost_the_others_nothing(spark):
+    good = ["enough"] * 106 + ["one short"] * 105 + [f"tiny {n}" for n in range(50)]
+    rows = [(n, prose(60, n), lang) for n, lang in enumerate(good)]
+    rows += [(-1 - n, f"{prose(60, n)} {'#' * 40}", lang) for n, lang in enumerate(set(good))]
+    labels = frame(spark, [(n, int(n >= 0)) for n, _, _ in rows], LABELS)
+    cutoffs = calibrate_cutoffs(frame(spark, rows, DOCUMENTS), labels)
+    assert_rows(cutoffs.where("size(cutoffs) > 0").select("stratum", "n_good"), [("enough", 106)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     half_repeated = f"{prose(15, 'a')} {prose(30, 'b')} {prose(15, 'a')}"
     cases = [

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from varvelake.functions.arrays import number_array
 from varvelake.functions.names import named
 from varvelake.llm.frames import unwrapped, wrapped
-from varvelake.llm.risk_control import choose_setting
+from varvelake.llm.risk_control import choose_setting, fewest_trials
 from varvelake.llm.tasks import Columns, stored, with_computed
 from varvelake.llm.text_measures import MEASURES, with_measures
 from varvelake.operators.joins import broadcast_if_small, lookup
@@ -114,12 +114,15 @@ def calibrate_cutoffs(
     With probability ``confidence``, in all strata at once, the rules together reject at most the
     share ``max_false_rejection`` of the good documents that pass the base rules. This assumes
     that the labelled ones are a random sample of them. A stratum with too few good examples to
-    prove that, about 150 with the defaults, gets no cutoffs.
+    prove that gets no cutoffs: the defaults take 106 for one stratum and 151 each for ten. Strata
+    too small to prove it even alone do not count towards that number (Tarone's correction).
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; all its rows are used.
     Null labels are ignored, and a document labelled both ways is good. A document that is there
     twice is one example. Null is a stratum like any other.
     """
+    if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
+        raise ValueError("the false rejection rate and the confidence must be between 0 and 1")
     verdicts = labels.where("quality is not null").groupBy("doc_id")
     verdicts = stored(verdicts.agg((F.max("quality") > 0).alias("is_good")))
     texts = documents.select("doc_id", "text", named(stratum).cast("string").alias("stratum"))
@@ -135,16 +138,20 @@ def calibrate_cutoffs(
         F.array_min(F.array(*[F.col("levels")[rules.index(rule)] for rule in chain]))
         for chain in chains
     ]
+    histogram = F.collect_list(F.struct("is_good", "chain", "level", "count"))
+    trials = F.sum(F.when(F.col("is_good") & (F.col("chain") == 0), F.col("count")))
     histograms = stored(
         examples.select("*", F.posexplode(F.array(*chain_levels)).alias("chain", "level"))
         .groupBy("stratum", "is_good", "chain", "level")
         .count()
         .groupBy("stratum")
-        .agg(F.collect_list(F.struct("is_good", "chain", "level", "count")).alias("histogram"))
+        .agg(histogram.alias("histogram"), trials.alias("trials"))
     )
-    per_stratum = (1 - confidence) / max(1, histograms.count())
+    enough = fewest_trials(max_false_rejection, (1 - confidence) / len(chains))
+    per_stratum = (1 - confidence) / max(1, histograms.where(F.col("trials") >= enough).count())
     choose = partial(_choose, chains, max_false_rejection, per_stratum)
-    return stored(with_computed(histograms, choose, _CUTOFFS, "histogram").drop("histogram"))
+    chosen = with_computed(histograms, choose, _CUTOFFS, "histogram")
+    return stored(chosen.drop("histogram", "trials"))
 
 
 def apply_rules(

@@ -34,6 +34,11 @@ def upper_bound(errors: int, trials: int, error_probability: float) -> float:
     return high
 
 
+def fewest_trials(max_rate: float, error_probability: float) -> int:
+    """With fewer trials than this, not even a result without errors proves ``max_rate``."""
+    return math.ceil(math.log(error_probability) / math.log1p(-max_rate))
+
+
 class Choice(NamedTuple):
     chain: int
     level: int
