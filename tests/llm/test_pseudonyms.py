@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.support import TEXTS, frame, prose
 from tests.support import assert_rows, physical_plan, tuples
+from varvelake.llm import personal_formats
 from varvelake.llm.feistel import Permuter
 from varvelake.llm.pseudonyms import KEY_SETTING, pseudonymize, rewrite_text, session_key
 
@@ -41,6 +42,11 @@ VALUES = {
     "22nd of March 1984": "date",
     "Mar. 3, 1984": "date",
     "13-MAR-1984": "date",
+    "1er août 1984": "date",
+    "14 février 1984": "date",
+    "3. März 1984": "date",
+    "23. April 1984": "date",
+    "3 de marzo de 1984": "date",
 }
 
 
@@ -73,6 +79,19 @@ def test_a_pseudonym_is_valid_keeps_its_format_and_can_be_undone(value):
     assert hidden(value, b"another key") != pseudonym
 
 
+def test_a_date_keeps_its_language_and_gets_the_same_day_in_each():
+    born = date.fromisoformat(rewrite_text("1990-03-01", Permuter(KEY, undo=True))[0])
+    notations = {
+        "1er mars 1990": ("{} {} {}", personal_formats._FRENCH),
+        "1. März 1990": ("{}. {} {}", personal_formats._GERMAN),
+        "1 de marzo de 1990": ("{} de {} de {}", personal_formats._SPANISH),
+    }
+    for expected, (notation, months) in notations.items():
+        assert hidden(notation.format(born.day, months[born.month - 1], born.year)) == expected
+    impossible = "30 février 1984, 31. Juni 1984, 0 de mayo de 1984"
+    assert hidden(impossible) == impossible
+
+
 def test_check_digits_are_recomputed():
     card = [int(digit) for digit in reversed(hidden("4111111111111111"))]
     assert (sum(card[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in card[1::2])) % 10 == 0

@@ -6,21 +6,32 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from ipaddress import AddressValueError, IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from varvelake.llm.feistel import Permuter
 
-MONTHS = (
+# The names of the months, as each language writes them in a date.
+_ENGLISH = (
     "January February March April May June July August September October November December"
 ).split()
+_FRENCH = (
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+).split()
+_GERMAN = (
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+).split()
+_SPANISH = (
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
 
-# Each month's number, by its name in full or in three letters, also in capitals.
-_MONTH_NUMBERS = {
-    spelling: number
-    for number, name in enumerate(MONTHS, start=1)
-    for spelling in (name, name.upper(), name[:3], name[:3].upper())
-}
+# English months are written in full or in three letters, also in capitals.
+_ENGLISH_SPELLINGS = [
+    [in_case(name[:length]) for name in _ENGLISH]
+    for length in (None, 3)
+    for in_case in (str.title, str.upper)
+]
 _ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 # The days that count as dates of people's lives.
@@ -178,15 +189,13 @@ def _other_phone(match: re.Match, permuter: Permuter) -> str | None:
     return _refill(match[0], digits, [*zone, *new])
 
 
-def _month_name(month: int, like: str) -> str:
-    name = MONTHS[month - 1] if like.title() in MONTHS else MONTHS[month - 1][:3]
-    return name.upper() if like.isupper() else name
-
+def _date(spellings: Sequence[list[str]], match: re.Match, permuter: Permuter) -> str | None:
+    """A month in words is written in the first of the ``spellings`` that has the old one.
 
-def _date(match: re.Match, permuter: Permuter) -> str | None:
-    """A day after the 12th stays one, so a date's day and month are read the same way again."""
-    in_words = match["month"] in _MONTH_NUMBERS
-    month = _MONTH_NUMBERS[match["month"]] if in_words else int(match["month"])
+    A day after the 12th stays one, so a date's day and month are read the same way again.
+    """
+    names = next((names for names in spellings if match["month"] in names), None)
+    month = names.index(match["month"]) + 1 if names else int(match["month"])
     day = int(match["day"])
     month_first = month > 12 and match.start("day") == match.start() and "." not in match[0]
     try:
@@ -199,15 +208,17 @@ def _date(match: re.Match, permuter: Permuter) -> str | None:
         new = date.fromordinal(_DAYS[place])
     day, month = (new.month, new.day) if month_first else (new.day, new.month)
     width = min(len(match["day"]), len(match["month"]))
-    if in_words and not match["day"].startswith("0"):
+    if names and not match["day"].startswith("0"):
         width = 1
     fields = {
         "year": str(new.year),
-        "month": _month_name(month, match["month"]) if in_words else str(month).zfill(width),
+        "month": names[month - 1] if names else str(month).zfill(width),
         "day": str(day).zfill(width),
     }
     if match.groupdict().get("ending"):
         fields["ending"] = _ORDINAL_ENDINGS.get(day, "th")
+    if "premier" in match.groupdict():
+        fields["premier"] = "er" if fields["day"] == "1" else ""
     text = match[0]
     for name in sorted(fields, key=match.start, reverse=True):
         start, end = (position - match.start() for position in match.span(name))
@@ -215,6 +226,12 @@ def _date(match: re.Match, permuter: Permuter) -> str | None:
     return text
 
 
+def _date_format(notation: str, spellings: Sequence[list[str]]) -> Format:
+    any_month = "|".join(name for names in spellings for name in names)
+    pattern = _alone(notation.replace("MONTH", f"(?P<month>{any_month})"))
+    return Format("date", pattern, partial(_date, spellings))
+
+
 def _iban_pattern() -> str:
     """A known country's length ends its IBAN, whatever capitals or digits come after it."""
     known = [
@@ -226,16 +243,20 @@ def _iban_pattern() -> str:
 
 
 _YEAR = r"(?P<year>(?:19|20)\d\d)"
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTH_NUMBERS)})"
 _DAY = r"(?P<day>\d\d?)"
 _ORDINAL = f"{_DAY}(?P<ending>st|nd|rd|th)?"
-_DATES = (
-    rf"{_YEAR}(?P<mark>[./-])(?P<month>\d\d)(?P=mark)(?P<day>\d\d)",
-    rf"{_DAY}(?P<mark>[./-])(?P<month>\d\d?)(?P=mark){_YEAR}",
-    rf"{_DAY}-{_MONTH_NAME}-{_YEAR}",
-    rf"{_ORDINAL}(?: of)? {_MONTH_NAME}\.?,? {_YEAR}",
-    rf"(?=[A-Z]){_MONTH_NAME}\.? {_ORDINAL},? {_YEAR}",
-)
+
+# Each notation of a date, with the spellings of the months that its MONTH stands for.
+_DATES = {
+    rf"{_YEAR}(?P<mark>[./-])(?P<month>\d\d)(?P=mark)(?P<day>\d\d)": [],
+    rf"{_DAY}(?P<mark>[./-])(?P<month>\d\d?)(?P=mark){_YEAR}": [],
+    rf"{_DAY}-MONTH-{_YEAR}": _ENGLISH_SPELLINGS,
+    rf"{_ORDINAL}(?: of)? MONTH\.?,? {_YEAR}": _ENGLISH_SPELLINGS,
+    rf"(?=[A-Z])MONTH\.? {_ORDINAL},? {_YEAR}": _ENGLISH_SPELLINGS,
+    rf"{_DAY}(?P<premier>er|) MONTH {_YEAR}": [_FRENCH],
+    rf"{_DAY}\. ?MONTH {_YEAR}": [_GERMAN],
+    rf"{_DAY} de MONTH del? {_YEAR}": [_SPANISH],
+}
 _PUBLIC_IPV6 = r"[23][\dA-Fa-f]{3}(?:::?[\dA-Fa-f]{1,4}){2,7}"
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
@@ -250,6 +271,6 @@ FORMATS = (
     Format("phone", _alone(_AMERICAN_PHONE), _american_phone),
     Format("card", _alone(_CARD), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _ssn),
-    *(Format("date", _alone(notation), _date) for notation in _DATES),
+    *(_date_format(notation, spellings) for notation, spellings in _DATES.items()),
     Format("phone", _alone(r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){4,12}"), _other_phone),
 )

@@ -82,8 +82,8 @@ def pseudonymize(
     Card, IBAN, social security and phone numbers, IP and e-mail addresses and dates are replaced
     if they are valid, by valid values of the same format. Under one ``key`` equal values get equal
     pseudonyms, in every document and however they are punctuated, and different values different
-    ones. With ``undo`` the same key restores the values; a date may gain or lose a leading zero,
-    or have its month written out.
+    ones. With ``undo`` the same key restores the values; a date may gain or lose a leading zero
+    or the ending of "1er", or have its month written out.
 
     ``pseudonyms`` is added, or replaced: the kind and range of each replacement in the new text,
     in code points from 0, end excluded. Every row and other column stays. A text without personal
