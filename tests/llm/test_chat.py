@@ -114,3 +114,14 @@ def test_digests_of_odd_rows(spark):
     found = chat_digests(records).drop("formatted_chars", "layout")
     assert_rows(found, map(expected, conversations, conversations.values()))
     assert_rows(chat_digests(records.limit(0)), [])
+
+
+def test_turns_with_one_number_or_none_are_cut_into_ordered_segments(spark, as_if_huge):
+    # Made up for the test: a logger that stopped counting, and then dropped the number.
+    said = {7: [f"{n % 50:02d}" for n in range(200)], None: ["again"] * 150 + ["b", "a"], 99: ["z"]}
+    rows = [(1, turn, "user", text) for turn, texts in said.items() for text in texts]
+    table = frame(spark, [*rows, (2, 7, "user", "other")], CORPUS_SCHEMAS["conversations"])
+    *first, second = turns_from_rows(table, 10).orderBy("conv_id", "segment").collect()
+    assert max(len(row.turns) for row in first) <= 20 and second.turns == [("user", "other")]
+    in_order = [*sorted(said[7]), "z", *sorted(said[None])]
+    assert [turn.text for row in first for turn in row.turns] == in_order

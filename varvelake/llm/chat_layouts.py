@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varvelake.llm.frames import unwrapped, wrapped
-from varvelake.llm.tasks import Columns, with_computed
+from varvelake.llm.tasks import Columns, stored, with_computed
+from varvelake.operators.joins import lookup
 
 TURNS = "array<struct<role: string, text: string>>"
 SEGMENT_TURNS = 1000
@@ -150,18 +151,40 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     return unwrapped(rows, "fingerprint", "layout", "turns")
 
 
+def _with_share(rows: DataFrame, most: int) -> DataFrame:
+    """Cut each ``span`` of over ``most`` rows into shares, numbered in the order of its turns."""
+    key = ["conv_id", "span"]
+    crowded = stored(rows.groupBy(key).count().where(F.col("count") > most).drop("count"))
+    whole = rows.withColumn("share", F.lit(0).cast("bigint"))
+    if crowded.isEmpty():
+        return whole
+    # The serial number lets the sort part even equal rows.
+    serial = F.monotonically_increasing_id()
+    tied = stored(lookup(rows, crowded, key, "semi").withColumn("serial", serial))
+    in_order = tied.orderBy(*key, "turn", "role", "text", "serial")
+    cut = stored(in_order.withColumn("share", F.floor(F.monotonically_increasing_id() / most)))
+    return lookup(whole, crowded, key, "anti").unionByName(cut.drop("serial"))
+
+
 def turns_from_rows(turn_rows: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
     """The canonical ``turns`` per ``conv_id`` and ``segment``, from rows of turn, role and text.
 
-    A segment spans ``segment_turns`` turn numbers. Usual conversations are thus one row, and an
-    endless one is shared among tasks; its formatted segments only need joining in order.
+    A segment spans ``segment_turns`` turn numbers, and has at most twice that many rows however
+    many share a number. Usual conversations are thus one row, and an endless one is shared among
+    tasks; its formatted segments only need joining in the order of ``segment``.
 
-    Rows are ordered by ``turn``, and ties by role and then text. Those without a number form the
-    null segment, which comes last. A null role or text is empty, repeated rows stay, rows with a
-    null id are left out, and other columns are ignored.
+    Rows are ordered by ``turn``, and ties by role and then text. Those without a number come
+    last. A null role or text is empty, repeated rows stay, rows with a null id are left out, and
+    other columns are ignored.
     """
     spoken = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct("turn", *spoken)))
-    turns = F.transform(in_order, lambda each: each.dropFields("turn")).alias("turns")
-    segment = F.floor(F.col("turn") / segment_turns).alias("segment")
-    return turn_rows.where("conv_id is not null").groupBy("conv_id", segment).agg(turns)
+    span = F.floor(F.col("turn") / segment_turns).alias("span")
+    rows = turn_rows.where("conv_id is not null").select("conv_id", span, "turn", *spoken)
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    segment = F.struct(F.isnull("span").alias("is_unnumbered"), "span", "share")
+    return (
+        _with_share(rows, 2 * segment_turns)
+        .groupBy("conv_id", "span", "share")
+        .agg(F.transform(in_order, lambda each: each.dropFields("turn")).alias("turns"))
+        .select("conv_id", segment.alias("segment"), "turns")
+    )

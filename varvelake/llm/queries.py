@@ -120,8 +120,8 @@ def _digest_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format and store conversations, then digest the turns and loss text that are read back.
 
-    ``records`` has a non-null ``conv_id``, a ``segment`` and the JSON ``record``; those that no
-    layout fits give no row.
+    ``records`` has a non-null ``conv_id``, a ``segment`` to order by and the JSON ``record``;
+    those that no layout fits give no row.
     """
     formatted = format_chats(canonical_turns(records).where("layout is not null"))
     written = stored(formatted.select("conv_id", "segment", "layout", "formatted", "loss_spans"))
@@ -131,6 +131,7 @@ def chat_digests(records: DataFrame) -> DataFrame:
         .drop("formatted", "loss_spans")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+        .drop("segment")
         .mapInArrow(_digest_in_order, _CHAT_DIGESTS)
     )
 
