@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, run_sql, tuples
+from tests.support import INF, NAN, assert_rows, frame, physical_plan, run_sql, tuples
 from varvelake.operators import quantiles, statistics
 from varvelake.operators.dictionary import exact_profile
+from varvelake.operators.sketches import sketched_quantiles
 from varvelake.queries import dashboard, features, mart
 
 
@@ -81,6 +83,22 @@ def test_approximate_quartiles_are_within_a_thousandth(spark, data_dir):
             assert (values <= row[name]).sum() >= (probability - 0.001) * count - 1
 
 
+def test_sketches_of_many_splits_merge_within_their_error(spark):
+    rows = spark.range(2_000_000, numPartitions=50)
+    sketched = sketched_quantiles(rows, [], F.col("id"), [0.1, 0.5, 0.999], 0.001)
+    assert sketched.first().quantiles == pytest.approx([200_000, 1_000_000, 1_998_000], abs=2000)
+    assert "Coalesce" not in physical_plan(sketched)
+
+
+def test_sketches_of_infinite_missing_and_no_values(spark):
+    values = [("a", value) for value in (-INF, 2.0, INF, NAN, None)] + [(None, NAN)]
+    rows = frame(spark, values, "group string, value double")
+    found = sketched_quantiles(rows, ["group"], F.col("value"), [0.0, 0.5, 1.0], 0.01)
+    assert_rows(found, [("a", 3, 1, -INF, INF, [-INF, 2.0, INF]), (None, 0, 1, None, None, None)])
+    of_nothing = sketched_quantiles(rows.limit(0), [], F.col("value"), [0.5], 0.01)
+    assert_rows(of_nothing, [(0, 0, None, None, None)])
+
+
 def test_approximate_ranks_are_close_and_in_order(spark, data_dir):
     exact = dict(tuples(run_sql(features.EXACT_RANKS_SQL, data_dir)))
     estimates = features.value_rank_approx(spark, data_dir).collect()

@@ -13,12 +13,11 @@ from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZTy
 
 from varvelake.functions.names import named
 from varvelake.functions.numbers import nan_to_null
+from varvelake.operators.sketches import SKETCH_GROUPS
 from varvelake.sources.scratch import small_frame
 
 # 2**14 registers give a standard error of 0.8 percent and take 16 kB per column.
 _SKETCH_PRECISION = 14
-# The sketches of all file splits are first merged into this many, in parallel.
-_SKETCH_GROUPS = 1_000
 
 
 def data_dictionary(
@@ -140,6 +139,6 @@ def approximate_profile(table: DataFrame) -> DataFrame:
             "distinct_estimate": F.least(estimate, present),
         }
 
-    grouped = _missing_as_null(table).groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+    grouped = _missing_as_null(table).groupBy(F.spark_partition_id() % SKETCH_GROUPS)
     summaries = grouped.agg(F.count("*").alias("rows"), *starmap(summary, enumerate(table.columns)))
     return _one_row_each(summaries, starmap(entry, enumerate(table.columns)))

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from varvelake.functions.arrays import number_array
 from varvelake.functions.names import named
-from varvelake.functions.numbers import nan_to_null
 from varvelake.operators.joins import lookup
 from varvelake.operators.search import with_count_at_most
-from varvelake.operators.skew import with_bounded_fan_in
+from varvelake.operators.sketches import sketched_quantiles
 from varvelake.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -97,13 +96,9 @@ def with_approximate_rank(
     """
     points = round(2 / relative_error)
     amount = named(value).cast("double")
-    number = nan_to_null(amount)
-    midpoints = number_array([(point + 0.5) / points for point in range(points)], "double")
-    nans, numbers, grid = with_bounded_fan_in(rows).agg(
-        F.count_if(F.isnan(amount)),
-        F.count(number),
-        F.percentile_approx(number, midpoints, 2 * points),
-    ).first()
+    midpoints = [(point + 0.5) / points for point in range(points)]
+    sketched = sketched_quantiles(rows, [], amount, midpoints, relative_error / 2)
+    nans, numbers, grid = sketched.select("nan_count", "value_count", "quantiles").first()
     grid_json = [json.dumps(point) for point in grid or ()]
     placed = with_count_at_most(rows.withColumn("_amount", amount), "_amount", grid_json, "_below")
     points_above = points - F.col("_below")

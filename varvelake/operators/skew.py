@@ -40,8 +40,8 @@ def _sample(
 def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
     """The same rows in no more partitions than a shuffle has, without shuffling them.
 
-    A sketch or top list is made for each partition, and a single task merges them all. For the
-    million file splits of a very large table, that task would take longer than the scan.
+    A top list is made for each partition, and a single task merges them all. For the million file
+    splits of a very large table, that task would take longer than the scan.
     """
     return rows.coalesce(shuffle_width(rows.sparkSession))
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
-from varvelake.functions.names import named
+from varvelake.functions.names import all_named, named
 from varvelake.functions.numbers import is_missing, nan_to_null
 from varvelake.operators.quantiles import exact_quantiles
-from varvelake.operators.skew import with_bounded_fan_in
+from varvelake.operators.sketches import sketched_quantiles
 from varvelake.sources.scratch import small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -91,14 +90,12 @@ def approximate_quartiles(
 
     One scan; only a small sketch per task and group is shuffled.
     """
-    sketch = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / relative_error))
-    return (
-        with_bounded_fan_in(rows.dropna(subset=value))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min(value).alias("min_value"),
-            *[sketch[number].alias(name) for number, name in enumerate(QUARTILES)],
-            F.max(value).alias("max_value"),
-        )
+    probabilities = list(QUARTILES.values())
+    present = rows.where(nan_to_null(named(value).cast("double")).isNotNull())
+    return sketched_quantiles(present, by, named(value), probabilities, relative_error).select(
+        *all_named(by),
+        "value_count",
+        "min_value",
+        *[F.col("quantiles")[number].alias(name) for number, name in enumerate(QUARTILES)],
+        "max_value",
     )
