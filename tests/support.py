@@ -110,6 +110,24 @@ def rows_counted(spark: SparkSession, metric: str, work: Callable[[], object]) -
     return sum(rows for stage, rows in _task_totals(spark, metric).items() if stage > earlier)
 
 
+def fullest_task(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The most bytes of memory, and the most shuffled rows, that one task of ``work`` takes."""
+    earlier = max(_task_totals(spark, "numCompleteTasks"), default=-1)
+    work()
+    store = spark.sparkContext._jsc.sc().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    tasks = [
+        task.taskMetrics().get()
+        for stage, count in _task_totals(spark, "numCompleteTasks").items()
+        if stage > earlier and count
+        for task in as_java(store.taskList(stage, 0, count))
+    ]
+    return (
+        max(task.peakExecutionMemory() for task in tasks),
+        max(task.shuffleReadMetrics().recordsRead() for task in tasks),
+    )
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as output:
         rows.explain("formatted")

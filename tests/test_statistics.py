@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, frame, physical_plan, run_sql, tuples
-from varvelake.operators import quantiles, statistics
+from tests.support import INF, NAN, assert_rows, frame, fullest_task, physical_plan, run_sql, tuples
+from varvelake.operators import dictionary, quantiles, statistics
 from varvelake.operators.dictionary import exact_profile
 from varvelake.operators.sketches import sketched_quantiles
 from varvelake.queries import dashboard, features, mart
@@ -49,6 +49,50 @@ def test_a_profile_takes_any_number_of_columns_and_types(spark):
     assert_rows(exact_profile(table), expected)
 
 
+def test_a_profile_of_more_keys_takes_no_more_memory_per_task(spark):
+    def memory(size: int) -> int:
+        keys = spark.range(size, numPartitions=1)
+        expected = [("id", "bigint", size, 0, size, 0.0, size - 1.0, None, None)]
+        return fullest_task(spark, lambda: assert_rows(exact_profile(keys), expected))[0]
+
+    assert memory(8_000_000) <= 1.5 * memory(2_500_000)
+
+
+def test_a_frequent_value_crowds_no_task_of_a_profile(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "_TASK_BYTES", 200_000)
+    monkeypatch.setattr(dictionary, "_SAMPLE_BYTES", 50_000)
+    table = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END AS id")
+    expected = [("id", "bigint", 90_000, 30_000, 30_001, 0.0, 89_997.0, None, None)]
+    _, rows = fullest_task(spark, lambda: assert_rows(exact_profile(table), expected))
+    assert rows < 3_000
+
+
+@pytest.mark.parametrize(
+    ("task_bytes", "sample_bytes"), [(10**9, 10**8), (5_000, 2_000), (5_000, 0)]
+)
+def test_a_profile_is_the_same_whatever_its_tasks_and_sample(
+    spark, monkeypatch, task_bytes, sample_bytes
+):
+    monkeypatch.setattr(dictionary, "_TASK_BYTES", task_bytes)
+    monkeypatch.setattr(dictionary, "_SAMPLE_BYTES", sample_bytes)
+    table = spark.range(200).selectExpr(
+        "double(array('-0.0', '0.0', 'NaN', 'Infinity', NULL)[id % 5]) AS value",
+        "array('', 'a', 'A', 'a ', NULL)[id % 5] AS `a.b`",
+        "array(id % 2, NULL) AS count",
+        "if(id < 100, 'a', string(id)) AS place",
+        "string(NULL) AS empty",
+        "NULL AS untyped",
+    )
+    assert tuples(exact_profile(table)) == [
+        ("value", "double", 200, 80, 2, 0.0, INF, None, None),
+        ("a.b", "string", 200, 40, 4, None, None, "", "a "),
+        ("count", "array<bigint>", 200, 0, 2, None, None, "[0, null]", "[1, null]"),
+        ("place", "string", 200, 0, 101, None, None, "100", "a"),
+        ("empty", "string", 200, 200, 0, None, None, None, None),
+        ("untyped", "void", 200, 200, 0, None, None, None, None),
+    ]
+
+
 def test_the_median_stays_exact_if_the_sketch_misleads(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "_brackets", lambda *_: {"valor": [(10.0, 20.0)]})
     assert statistics.exact_median(amounts(spark, map(float, range(100))), "valor") == 49.5

@@ -1,24 +1,43 @@
-"""Data dictionaries: one row per column of each table, from its schema and one scan."""
+"""Data dictionaries: one row per column of each table, from its schema and its values."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import starmap
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZType, TimestampType
-
-from varvelake.functions.names import named
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from varvelake.functions.names import all_named, named
 from varvelake.functions.numbers import nan_to_null
 from varvelake.operators.sketches import SKETCH_GROUPS
-from varvelake.sources.scratch import small_frame
+from varvelake.sources.scratch import materialize, small_frame
 
 # 2**14 registers give a standard error of 0.8 percent and take 16 kB per column.
 _SKETCH_PRECISION = 14
 
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+
+# What a value takes as an entry of a hash table, apart from its text.
+_ENTRY_BYTES = 48
+# The entries that one task gets to tell apart.
+_TASK_BYTES = 128 * 1024 * 1024
+# Only entries that the sample has twice are broadcast, which is half of this at most.
+_SAMPLE_BYTES = 32 * 1024 * 1024
+
+_COUNTS_SCHEMA = "column_name string, column_type string, row_count bigint, missing_count bigint"
+
 
 def data_dictionary(
     tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]
@@ -59,17 +78,38 @@ def column_types(table: DataFrame) -> DataFrame:
     )
 
 
-def _cells(table: DataFrame) -> DataFrame:
-    """One row per value: the number of its ``column``, and the value in the slot for its type."""
-    types = list(dict.fromkeys(field.dataType for field in table.schema))
+def _size(field: StructField) -> Column:
+    """Aggregates: how many values a column has ``present``, and their ``bytes`` as entries."""
+    value = named(field.name)
+    size = F.count(value) * _ENTRY_BYTES
+    if not isinstance(field.dataType, _FIXED_WIDTH):
+        size += F.coalesce(F.sum(F.octet_length(value.cast("string"))), F.lit(0))
+    return F.struct(F.count(value).alias("present"), size.alias("bytes"))
+
+
+def _cells(columns: DataFrame) -> DataFrame:
+    """One row per present ``value`` in ``columns`` of one type, with its column's ``place``."""
+    cell = F.posexplode(F.array(*all_named(columns.columns))).alias("place", "value")
+    return columns.select(cell).where(F.col("value").isNotNull())
+
 
-    def cell(number: int, field: StructField) -> Column:
-        slots = [F.lit(None).cast(dtype) for dtype in types]
-        slots[types.index(field.dataType)] = named(field.name)
-        labelled = [slot.alias(f"slot{place}") for place, slot in enumerate(slots)]
-        return F.struct(F.lit(number).alias("column"), *labelled)
+def _distinct_cells(columns: DataFrame, size: int) -> DataFrame:
+    """Each cell of ``columns`` once, from as many tasks as their ``size`` in bytes calls for.
 
-    return table.select(F.inline(F.array(*starmap(cell, enumerate(table.schema)))))
+    A plain ``distinct`` holds all values of a file split in one task, and Spark sizes the tasks
+    after it by compressed bytes, of which a column of keys has very few. So the cells of a large
+    table are dealt out first. Those that repeat in a sample are sent only once, which keeps a
+    frequent value from crowding its task. The result is the same whatever the sample holds.
+    """
+    cells = _cells(columns)
+    if size <= _TASK_BYTES:
+        return cells.distinct()
+    sample = _cells(columns.sample(_SAMPLE_BYTES / size, seed=0))
+    # Stored, so that the cells that are taken out are just those that are put back.
+    frequent = materialize(sample.groupBy(cells.columns).count().where("count > 1").drop("count"))
+    others = cells.join(F.broadcast(frequent), cells.columns, "left_anti")
+    tasks = math.ceil(size / _TASK_BYTES)
+    return others.unionByName(frequent).repartition(tasks, *cells.columns).distinct()
 
 
 def _as_text(value: Column, dtype: DataType) -> Column:
@@ -78,45 +118,49 @@ def _as_text(value: Column, dtype: DataType) -> Column:
     return F.substring_index(text, ".", 1) if is_time else text
 
 
-def _ranges(slots: Sequence[StructField]) -> list[Column]:
-    """Aggregates: the least and greatest value, as a number if it is one and else as text."""
+def _ranges(dtype: DataType) -> list[Column]:
+    """Aggregates: the least and greatest ``value``, as a number if it is one and else as text."""
     numbers, texts = [], []
-    for name, extreme in (("min", F.min), ("max", F.max)):
-        as_number, as_text = [F.lit(None).cast("double")], [F.lit(None).cast("string")]
-        for slot in slots:
-            if isinstance(slot.dataType, NumericType):
-                as_number.append(extreme(slot.name).cast("double"))
-            else:
-                as_text.append(_as_text(extreme(slot.name), slot.dataType))
-        numbers.append(F.coalesce(*as_number).alias(f"{name}_number"))
-        texts.append(F.coalesce(*as_text).alias(f"{name}_text"))
+    is_number, nothing = isinstance(dtype, NumericType), F.lit(None)
+    for name, extreme in (("min", F.min("value")), ("max", F.max("value"))):
+        number, text = (extreme, nothing) if is_number else (nothing, extreme)
+        numbers.append(number.cast("double").alias(f"{name}_number"))
+        texts.append(_as_text(text, dtype).alias(f"{name}_text"))
     return numbers + texts
 
 
 def exact_profile(table: DataFrame) -> DataFrame:
     """Type, missing values, exact number of distinct values and range of each column.
 
-    One scan counts each distinct value of each column; everything else follows from those counts.
+    One scan counts and measures the values, and another tells them apart; a large table is also
+    sampled in between. A larger table takes more tasks, not larger ones.
     """
-    cells = _cells(_missing_as_null(table))
-    slots = cells.drop("column").schema.fields
-    is_present = reduce(or_, (F.col(slot.name).isNotNull() for slot in slots))
-    # These counts of nothing give every column its row, even if the table is empty.
-    zeros = [{"column": number, "count": 0} for number in range(len(table.columns))]
-    counts = small_frame(table.sparkSession, zeros, "column int, count bigint").unionByName(
-        cells.groupBy(cells.columns).count(), allowMissingColumns=True
-    )
-    profile = counts.groupBy("column").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(is_present, 0).otherwise(F.col("count"))).alias("missing_count"),
-        F.count_if(is_present).alias("distinct_count"),
-        *_ranges(slots),
-    )
-    return profile.select(
-        F.get(F.lit(table.columns), "column").alias("column_name"),
-        F.get(F.lit([dtype for _, dtype in table.dtypes]), "column").alias("column_type"),
-        *profile.drop("column").columns,
-    )
+    values = _missing_as_null(table)
+    row_count, *measured = values.agg(F.count("*"), *map(_size, table.schema)).first()
+    sizes = dict(zip(table.columns, measured))
+
+    def of_type(dtype: DataType) -> DataFrame:
+        names = [field.name for field in table.schema if field.dataType == dtype]
+        size = sum(sizes[name].bytes for name in names)
+        distinct = _distinct_cells(values.select(all_named(names)), size)
+        found = distinct.groupBy("place").agg(F.count("*").alias("distinct_count"), *_ranges(dtype))
+        return found.withColumn("column_name", F.get(F.lit(names), "place")).drop("place")
+
+    lines = [
+        {
+            "column_name": name,
+            "column_type": dtype,
+            "row_count": row_count,
+            "missing_count": row_count - sizes[name].present,
+        }
+        for name, dtype in table.dtypes
+    ]
+    counts = small_frame(table.sparkSession, lines, _COUNTS_SCHEMA)
+    types = dict.fromkeys(field.dataType for field in table.schema)
+    figures = reduce(DataFrame.unionByName, map(of_type, types))
+    profile = counts.join(figures, "column_name", "left").fillna({"distinct_count": 0})
+    position = F.array_position(F.lit(table.columns), F.col("column_name"))
+    return profile.coalesce(1).sortWithinPartitions(position)
 
 
 def approximate_profile(table: DataFrame) -> DataFrame:
